@@ -1,7 +1,8 @@
 """The ``.sql`` files beside the queries, as complete DuckDB statements.
 
 Each file is one SELECT, named for what it computes. A line ``-- uses: a, b`` names other files that it
-reads as if they were tables.
+reads as if they were tables. ``{{name}}`` stands for that file's whole statement, which lets a file run
+it over inputs of its own.
 """
 
 import re
@@ -9,6 +10,12 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_NESTED = re.compile(r"\{\{(\w+)\}\}")
+
+
+def has_statement(name: str) -> bool:
+    """Whether SQL states the result of that name."""
+    return name in _FILES
 
 
 def statement(name: str) -> str:
@@ -17,10 +24,10 @@ def statement(name: str) -> str:
 
     def add(part: str) -> None:
         text = _FILES[part].read_text(encoding="utf-8")
-        for used in ",".join(_USES.findall(text)).replace(",", " ").split():
+        for used in " ".join(_USES.findall(text)).replace(",", " ").split():
             if used not in parts:
                 add(used)
-        parts[part] = f"{part} AS MATERIALIZED (\n{text})"
+        parts[part] = _NESTED.sub(lambda nested: statement(nested[1]), text)
 
     add(name)
-    return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"
+    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
