@@ -70,6 +70,8 @@ class RandomForest:
             bootstrap=fitted.bootstrap,
             featureSubsetStrategy=str(fitted.split_features),
             seed=fitted.seed,
+            # Without this, every pass ships all the trees grown so far to every task.
+            cacheNodeIds=True,
             weightCol="weight",
             **_COLUMNS,
         )

@@ -17,14 +17,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="creditloom-")
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="creditloom-"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -4,14 +4,18 @@ import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom import schemas
+from creditloom.sources.tables import stream_table
 
 AS_OF = date(2021, 1, 1)
 
@@ -19,8 +23,31 @@ AS_OF = date(2021, 1, 1)
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
     """A small table that lives in the JVM, so that reading it starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_to_arrow(schema, rows), schema)
+
+
+def _to_arrow(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def matrix_of(spark: SparkSession, values: Iterable[Iterable[float]], targets: Iterable[int]) -> DataFrame:
+    rows = [(f"U{n}", None, int(target), list(map(float, row))) for n, (row, target) in enumerate(zip(values, targets))]
+    return table(spark, f"{schemas.APPLICATIONS.toDDL()}, features array<double>", rows)
+
+
+class Inbox:
+    """A stored table that grows by a file per delivery, and is streamed one file per batch."""
+
+    def __init__(self, spark: SparkSession, data_dir: Path, name: str) -> None:
+        self.spark, self.name, self.folder = spark, name, data_dir / f"{name}.parquet"
+        self.folder.mkdir()
+
+    def deliver(self, rows: Iterable[Sequence]) -> None:
+        number = len(list(self.folder.iterdir()))
+        pq.write_table(_to_arrow(schemas.TABLES[self.name], rows), self.folder / f"part-{number}.parquet")
+
+    def stream(self) -> DataFrame:
+        return stream_table(self.spark, str(self.folder.parent), self.name, files_per_batch=1)
 
 
 def account(uid="A", kind="Car loan", amount=100.0, overdue=0.0, opened="2020-03-02", closed=None, history="000"):
@@ -54,6 +81,12 @@ def by_key(df: DataFrame, key: str = "uid") -> dict:
     return found
 
 
+def pairwise_auc(scores: Iterable[float], targets: Iterable[int]) -> float:
+    """The ROC AUC by its definition, from every pair of a default and a repayment."""
+    scores, targets = np.asarray(scores), np.asarray(targets)
+    return float(np.mean(np.sign(np.subtract.outer(scores[targets == 1], scores[targets == 0])) + 1) / 2)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the stored tables as views."""
     connection = duckdb.connect()
