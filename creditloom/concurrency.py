@@ -28,3 +28,8 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``map_concurrently`` for different actions."""
+    return map_concurrently(spark, lambda action: action(), actions)

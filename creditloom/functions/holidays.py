@@ -1,4 +1,13 @@
-"""Observed US federal holidays as a test on a date, so that no calendar has to be joined."""
+"""Observed US federal holidays as a test on a date, so that no calendar has to be joined.
+
+Month, day and weekday together settle whether a date is a holiday. The rules below are expanded into
+the seventy or so such combinations that are, and a date is looked up among them.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,50 +15,58 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import FRIDAY, MONDAY, THURSDAY
 from creditloom.functions.names import quoted
 
-# Holidays on a fixed day, as month * 100 + day: New Year's, Independence, Veterans and Christmas Day.
-_FIXED_DAYS = (101, 704, 1111, 1225)
-_JUNETEENTH, _JUNETEENTH_FIRST_YEAR = 619, 2021
+_ALWAYS = 1
+
+# Holidays on a fixed day, as month, day and first year: New Year's, Independence, Veterans, Christmas.
+_FIXED_HOLIDAYS = ((1, 1, _ALWAYS), (7, 4, _ALWAYS), (11, 11, _ALWAYS), (12, 25, _ALWAYS))
+_JUNETEENTH = (6, 19, 2021)
 
-# Holidays on a weekday: the weekday, its earliest date as month * 100 + day, and its first year.
+# Holidays on a weekday, as weekday, month, earliest day of the month and first year.
 _WEEKDAY_HOLIDAYS = (
-    (MONDAY, 115, 1986),  # third Monday of January
-    (MONDAY, 215, 1),  # third Monday of February
-    (MONDAY, 525, 1),  # last Monday of May
-    (MONDAY, 901, 1),  # first Monday of September
-    (MONDAY, 1008, 1),  # second Monday of October
-    (THURSDAY, 1122, 1),  # fourth Thursday of November
+    (MONDAY, 1, 15, 1986),  # third Monday of January
+    (MONDAY, 2, 15, _ALWAYS),  # third Monday of February
+    (MONDAY, 5, 25, _ALWAYS),  # last Monday of May
+    (MONDAY, 9, 1, _ALWAYS),  # first Monday of September
+    (MONDAY, 10, 8, _ALWAYS),  # second Monday of October
+    (THURSDAY, 11, 22, _ALWAYS),  # fourth Thursday of November
 )
 
 
+class _Observance(NamedTuple):
+    month: int
+    day: int
+    weekday: int
+    first_year: int
+    is_moved: bool = False
+
+
 def is_holiday(column: str, juneteenth: bool = False) -> Column:
     """True if a holiday is observed on the column's date; false for null. June 19 counts only on request."""
-    day = quoted(column)
-    rules = [f"weekday({day}) <= {FRIDAY} AND {_is_fixed_day(day, juneteenth)}", _is_moved(day, juneteenth)]
-    rules += [
-        f"weekday({day}) = {weekday} AND {_month_day(day)} BETWEEN {first} AND {first + 6} AND year({day}) >= {year}"
-        for weekday, first, year in _WEEKDAY_HOLIDAYS
-    ]
-    return F.expr(f"coalesce({' OR '.join(rules)}, false)")
+    return _is_among(column, _observances(juneteenth))
 
 
 def is_moved_holiday(column: str, juneteenth: bool = False) -> Column:
     """True on the Friday before a Saturday holiday and on the Monday after a Sunday one."""
-    return F.expr(_is_moved(quoted(column), juneteenth))
-
+    return _is_among(column, (observance for observance in _observances(juneteenth) if observance.is_moved))
 
-def _is_moved(day: str, juneteenth: bool) -> str:
-    return f"""CASE weekday({day})
-        WHEN {FRIDAY} THEN {_is_fixed_day(f"date_add({day}, 1)", juneteenth)}
-        WHEN {MONDAY} THEN {_is_fixed_day(f"date_sub({day}, 1)", juneteenth)}
-        ELSE false END"""
 
+def _observances(juneteenth: bool) -> Iterator[_Observance]:
+    for month, day, first_year in (*_FIXED_HOLIDAYS, _JUNETEENTH) if juneteenth else _FIXED_HOLIDAYS:
+        for weekday in range(MONDAY, FRIDAY + 1):
+            yield _Observance(month, day, weekday, first_year)
+        for weekday, shift in ((FRIDAY, -1), (MONDAY, 1)):
+            moved = date(2000, month, day) + timedelta(days=shift)
+            yield _Observance(moved.month, moved.day, weekday, first_year, is_moved=True)
+    for weekday, month, earliest, first_year in _WEEKDAY_HOLIDAYS:
+        for day in range(earliest, earliest + 7):
+            yield _Observance(month, day, weekday, first_year)
 
-def _is_fixed_day(day: str, juneteenth: bool) -> str:
-    rule = f"{_month_day(day)} IN {_FIXED_DAYS}"
-    if juneteenth:
-        rule += f" OR {_month_day(day)} = {_JUNETEENTH} AND year({day}) >= {_JUNETEENTH_FIRST_YEAR}"
-    return f"({rule})"
 
-
-def _month_day(day: str) -> str:
-    return f"month({day}) * 100 + dayofmonth({day})"
+def _is_among(column: str, observances: Iterable[_Observance]) -> Column:
+    codes_since = defaultdict(list)
+    for month, day, weekday, first_year, _ in observances:
+        codes_since[first_year].append(str(month * 1000 + day * 10 + weekday))
+    day = quoted(column)
+    code = f"month({day}) * 1000 + dayofmonth({day}) * 10 + weekday({day})"
+    tests = (f"{code} IN ({', '.join(codes)}) AND year({day}) >= {year}" for year, codes in codes_since.items())
+    return F.expr(f"coalesce({' OR '.join(tests)}, false)")

@@ -30,6 +30,9 @@ ALGORITHMS = ("discrete", "real")
 _BINS = 128
 _CODES = 2 * _BINS
 
+# A partition's sums take at most 4 KB per feature. Beyond this many, the cluster merges them first.
+_MAX_UNMERGED_PARTITIONS = 16
+
 # Shares of target 1 are kept this far from 0 and 1, so that their log-odds are finite.
 _SMALLEST_SHARE = 2.0**-52
 
@@ -156,10 +159,10 @@ def _candidate_thresholds(rows: DataFrame) -> dict[int, np.ndarray]:
 def _sum_weights(blocks: DataFrame, log_weights: np.ndarray, scale: float) -> np.ndarray:
     """The total weight per feature, bin and class."""
     partial = blocks.mapInArrow(_weigher(log_weights.reshape(-1, _CODES), scale), "cell long, weight double")
-    sums = partial.groupBy("cell").sum("weight").toArrow()
-    weights = np.zeros(log_weights.size)
-    weights[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
-    return weights.reshape(log_weights.shape)
+    if blocks.rdd.getNumPartitions() > _MAX_UNMERGED_PARTITIONS:
+        partial = partial.groupBy("cell").sum("weight")
+    cells, weights = (column.to_numpy() for column in partial.toArrow().columns)
+    return np.bincount(cells, weights, log_weights.size).reshape(log_weights.shape)
 
 
 def _best_split(weights: np.ndarray, is_candidate: np.ndarray) -> tuple[int, int, np.ndarray]:

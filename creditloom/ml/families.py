@@ -34,6 +34,7 @@ class RandomForest:
         min_leaf_share: The smallest share of the total weight in a leaf. Unlike a row count, this
             bounds the size of the model however large the data is.
         split_features: How many features each split tries: ``sqrt``, a number or a fraction.
+        bins: Thresholds are tried at this many quantiles of each feature.
         weighting: ``balanced`` or ``balanced_subsample``. A large bootstrap sample has the class ratio
             of the whole, so both are fitted alike.
     """
@@ -47,6 +48,7 @@ class RandomForest:
     min_leaf_share: float = 0.0
     bootstrap: bool = True
     split_features: str = "sqrt"
+    bins: int = 32
     weighting: str = "balanced"
     seed: int = DEFAULT_SEED
 
@@ -69,6 +71,7 @@ class RandomForest:
             minWeightFractionPerNode=fitted.min_leaf_share,
             bootstrap=fitted.bootstrap,
             featureSubsetStrategy=str(fitted.split_features),
+            maxBins=fitted.bins,
             seed=fitted.seed,
             # Without this, every pass ships all the trees grown so far to every task.
             cacheNodeIds=True,

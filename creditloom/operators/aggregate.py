@@ -130,15 +130,12 @@ def _group_hot_keys(rows: DataFrame, key: str, measures: Sequence[Measure]) -> D
 
 
 def _sliced_medians(rows: DataFrame, key: str, medians: Sequence[Measure]) -> DataFrame:
-    values = F.array(*(F.col(measure.column).cast("double") for measure in medians))
-    cells = rows.select(F.col(key).alias("key"), F.posexplode(values).alias("measure", "cell"))
-    found = exact_quantiles(cells, F.col("cell"), {"median": 0.5}, by=["key", "measure"])
-    return found.groupBy(F.col("key").alias(key)).agg(
-        *(
-            F.max(F.when(F.col("measure") == position, F.col("median"))).alias(measure.name)
-            for position, measure in enumerate(medians)
-        )
-    )
+    columns = list(dict.fromkeys(measure.column for measure in medians))
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    cells = rows.selectExpr(f"{quoted(key)} AS key", f"posexplode(array({values})) AS (position, cell)")
+    found = exact_quantiles(cells, F.col("cell"), {"median": 0.5}, by=["key", "position"])
+    picks = (F.expr(f"max(IF(position = {columns.index(measure.column)}, median, NULL))") for measure in medians)
+    return found.groupBy("key").agg(*picks).toDF(key, *(measure.name for measure in medians))
 
 
 def _counted_mode(rows: DataFrame, key: str, mode: Measure) -> DataFrame:

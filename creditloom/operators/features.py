@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.categories import STANDARD_VOCABULARY, Vocabulary
+from creditloom.concurrency import run_concurrently
 from creditloom.operators import rollups
 from creditloom.operators.aggregate import Measure, aggregate
 from creditloom.operators.calendar import calendar_end, with_account_dates, with_enquiry_dates
@@ -119,7 +120,11 @@ def applicant_history(
     accounts: DataFrame, enquiries: DataFrame, as_of: date, feature_set: FeatureSet = STANDARD_FEATURES
 ) -> DataFrame:
     """Both profiles side by side, one row per applicant with a history, with 0 for every gap."""
-    asked, borrowed = enquiry_profile(enquiries, as_of, feature_set), account_profile(accounts, as_of, feature_set)
+    asked, borrowed = run_concurrently(
+        accounts.sparkSession,
+        lambda: enquiry_profile(enquiries, as_of, feature_set),
+        lambda: account_profile(accounts, as_of, feature_set),
+    )
     return asked.join(borrowed.hint("merge"), "uid", "left" if feature_set.require_enquiry else "full").fillna(0)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditloom.sources.scratch import scratch_table
 
 MAX_GROUP_ROWS_SETTING = "spark.creditloom.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+DEFAULT_MAX_GROUP_ROWS = 50_000
 
 # At most this many keys, the hottest, are sent to the tasks as a list.
 MAX_LISTED_KEYS = 500

@@ -86,10 +86,11 @@ def _gini(weights: np.ndarray, targets: np.ndarray, left: np.ndarray) -> float:
     return sum(positive * (both - positive) / both for positive, both in sides)
 
 
-@pytest.mark.parametrize(("algorithm", "rate"), [("discrete", 1.0), ("real", 1.0), ("discrete", 0.3), ("real", 0.3)])
-def test_boosted_stumps_match_a_brute_force_replay(spark, algorithm, rate):
+@pytest.mark.parametrize("algorithm", ["discrete", "real"])
+@pytest.mark.parametrize(("rate", "partitions"), [(1.0, 3), (0.3, 17)])
+def test_boosted_stumps_match_a_brute_force_replay(spark, algorithm, rate, partitions):
     values, targets = _planted(500, seed=4)
-    examples = matrix_of(spark, values, targets).repartition(3)
+    examples = matrix_of(spark, values, targets).repartition(partitions)
     stumps = stump_table(spark, fit(BoostedStumps(8, rate, algorithm), examples), NAMES).collect()
     assert [stump.round_number for stump in stumps] == list(range(1, 9))
 
