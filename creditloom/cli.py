@@ -18,6 +18,7 @@ from creditloom.ml.families import COMPARISON_GRID, FAMILIES, FULL_GRID, TRAININ
 from creditloom.operators.features import FeatureSet, feature_table, training_feature_table
 from creditloom.operators.screening import DEFAULT_LEVEL, SELECTION_RULES
 from creditloom.operators.vocabulary import to_vocabulary
+from creditloom.session import session_builder
 from creditloom.sources.deliveries import Delivery, read_file_table
 from creditloom.sources.filesystem import read_text
 from creditloom.sources.tables import read_records, read_table, stream_table
@@ -34,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
-    options.run(SparkSession.builder.appName(f"creditloom {options.command}").getOrCreate(), options)
+    options.run(session_builder(f"creditloom {options.command}").getOrCreate(), options)
 
 
 def _profile(spark: SparkSession, options: Options) -> None:

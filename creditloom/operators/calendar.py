@@ -25,7 +25,8 @@ def account_period(accounts: DataFrame, as_of: date) -> DataFrame:
 
 def calendar_end(accounts: DataFrame, as_of: date) -> Column:
     """The last day of ``account_period``, as a scalar subquery."""
-    return account_period(accounts, as_of).select("last_day").scalar()
+    closed = accounts.where(F.isnotnull("closed_date"))
+    return account_period(closed, as_of).select("last_day").scalar()
 
 
 def holiday_calendar(accounts: DataFrame, as_of: date, juneteenth: bool = False) -> DataFrame:
@@ -54,34 +55,58 @@ def keep_dated_accounts(accounts: DataFrame, as_of: date, strict: bool = False)
     return accounts.where(is_dated(as_of))
 
 
-def with_account_dates(
-    accounts: DataFrame, as_of: date, holidays_until: Column | None = None, juneteenth: bool = False
-) -> DataFrame:
-    """Parse both dates and add nine features, all null for an account that is not ``is_dated``.
-
-    Openings after ``holidays_until``, normally ``calendar_end``, do not count as on a holiday.
-    """
+def with_parsed_dates(accounts: DataFrame) -> DataFrame:
+    """Turn both dates from text into days, and add ``is_active``: true if the closing is missing."""
     require_columns(accounts, ["open_date", "closed_date"])
-    opened, closed, active, today = F.col("open_date"), F.col("closed_date"), F.col("is_active"), F.lit(as_of)
-    parsed = accounts.withColumns(
+    opened, closed = F.col("open_date"), F.col("closed_date")
+    return accounts.withColumns(
         {"open_date": parse_date(opened), "closed_date": parse_date(closed), "is_active": is_missing_date(closed)}
     )
 
-    duration = F.datediff(F.when(active, today).otherwise(closed), opened)
-    in_calendar = F.lit(True) if holidays_until is None else opened <= holidays_until
-    features = {
-        "is_active": active,
-        "opened_on_holiday": is_holiday("open_date", juneteenth) & in_calendar,
-        "closed_on_holiday": is_holiday("closed_date", juneteenth),
-        "loan_duration": duration,
-        "time_since_opened": F.datediff(today, opened),
-        "open_month": F.month(opened),
-        "open_quarter": F.quarter(opened),
-        "open_year": F.year(opened),
-        "opened_on_weekend": is_weekend(opened),
-    }
-    dated = duration >= 0
-    return parsed.withColumns({name: F.when(dated, value) for name, value in features.items()})
+
+def with_holiday_flags(parsed: DataFrame, until: Column | None = None, juneteenth: bool = False) -> DataFrame:
+    """Add ``opened_on_holiday`` and ``closed_on_holiday``.
+
+    Openings after ``until``, normally ``calendar_end``, do not count as on a holiday.
+    """
+    require_columns(parsed, ["open_date", "closed_date"])
+    opened = is_holiday("open_date", juneteenth)
+    if until is not None:
+        opened &= F.col("open_date") <= until
+    return parsed.withColumns({"opened_on_holiday": opened, "closed_on_holiday": is_holiday("closed_date", juneteenth)})
+
+
+def with_loan_duration(parsed: DataFrame, as_of: date) -> DataFrame:
+    """Add ``loan_duration``, the days from opening to closing, or to ``as_of`` for an active loan."""
+    require_columns(parsed, ["open_date", "closed_date", "is_active"])
+    last_day = F.when(F.col("is_active"), F.lit(as_of)).otherwise(F.col("closed_date"))
+    return parsed.withColumn("loan_duration", F.datediff(last_day, "open_date"))
+
+
+def with_opening_parts(parsed: DataFrame, as_of: date) -> DataFrame:
+    """Add the age of the loan in days, and the calendar parts of the day on which it was opened."""
+    require_columns(parsed, ["open_date"])
+    return parsed.withColumns(
+        {
+            "time_since_opened": F.datediff(F.lit(as_of), "open_date"),
+            "open_month": F.month("open_date"),
+            "open_quarter": F.quarter("open_date"),
+            "open_year": F.year("open_date"),
+            "opened_on_weekend": is_weekend(F.col("open_date")),
+        }
+    )
+
+
+def with_account_dates(
+    accounts: DataFrame, as_of: date, holidays_until: Column | None = None, juneteenth: bool = False
+) -> DataFrame:
+    """Parse both dates and add all nine date features. They are meaningful for accounts that are ``is_dated``."""
+    return (
+        with_parsed_dates(accounts)
+        .transform(with_holiday_flags, holidays_until, juneteenth)
+        .transform(with_loan_duration, as_of)
+        .transform(with_opening_parts, as_of)
+    )
 
 
 def keep_past_enquiries(enquiries: DataFrame, as_of: date, strict: bool = False) -> DataFrame:

@@ -84,7 +84,10 @@ def account_profile(accounts: DataFrame, as_of: date, feature_set: FeatureSet =
 
     def prepare(rows: DataFrame) -> DataFrame:
         paid = with_payment_features(distinct_rows(rows))
-        return with_account_dates(paid, as_of, holidays_until, feature_set.juneteenth)
+        dated = with_account_dates(paid, as_of, holidays_until, feature_set.juneteenth)
+        # An account without a proper duration is hidden from the date features and counts for all others.
+        columns = {measure.column for measure in rollups.ACCOUNT_DATE_MEASURES}
+        return dated.withColumns({name: F.expr(f"IF(loan_duration >= 0, {name}, NULL)") for name in columns})
 
     measures = (*feature_set.account_measures(), Measure("credit_type", "count", "_typed"))
     profile = aggregate(accounts, "uid", measures, prepare).where(F.col("_typed") > 0).drop("_typed")

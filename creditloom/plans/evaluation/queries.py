@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.categories import CONTRACT_TYPES
+from creditloom.concurrency import map_concurrently
 from creditloom.jobs.selection import select_by_chi_square
 from creditloom.operators import correlation, metrics, monitoring, sampling, screening
 from creditloom.operators.features import FEATURE_NAMES
@@ -42,15 +43,17 @@ def cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cutoff_table(_scored_by_lateness(spark, data_dir), "score")
 
 
-def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def chi2_scores(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each feature's dependence on the label, by the chi-square statistic over class totals."""
-    return screening.chi_square(model_matrix(spark, data_dir), FEATURE_NAMES).scores
+    return screening.chi_square(model_matrix(spark, data_dir), FEATURE_NAMES, strict).scores
 
 
-def feature_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_selection_job(
+    spark: SparkSession, data_dir: str, rule: str = "significant", level: float = screening.DEFAULT_LEVEL
+) -> DataFrame:
     """Select features by chi-square score, write the reduced training table, and return the ranking."""
     output_path = scratch_folder(spark, "selection")
-    return select_by_chi_square(read_records(spark, data_dir), output_path, REPORTING_DATE).ranking
+    return select_by_chi_square(read_records(spark, data_dir), output_path, REPORTING_DATE, rule, level).ranking
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,9 @@ def correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the files to be scored has moved from the stored applications."""
-    return monitoring.feature_drift(feature_table(spark, data_dir), scoring_feature_table(spark, data_dir), FEATURE_NAMES)
+    builders = (feature_table, scoring_feature_table)
+    stored, delivered = map_concurrently(spark, lambda build: build(spark, data_dir), builders)
+    return monitoring.feature_drift(stored, delivered, FEATURE_NAMES)
 
 
 def cleaning_skew(spark: SparkSession, data_dir: str) -> DataFrame:

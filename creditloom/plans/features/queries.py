@@ -15,14 +15,14 @@ LOAN_BOOK_SPEC = {
 }
 
 
-def payment_history_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_history_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each account's readable history as monthly days past due, newest first."""
-    return payments.with_payments(_readable_accounts(spark, data_dir))
+    return payments.with_payments(_readable_accounts(spark, data_dir, strict))
 
 
-def payment_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_history_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Nine delinquency features for every account with a readable history."""
-    return payments.with_payment_features(_readable_accounts(spark, data_dir))
+    return payments.with_payment_features(_readable_accounts(spark, data_dir, strict))
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,16 +30,16 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.holiday_calendar(read_table(spark, data_dir, "accounts"), REPORTING_DATE)
 
 
-def account_date_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_date_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Activity, holiday, duration and calendar features of every properly dated account."""
     accounts = read_table(spark, data_dir, "accounts")
-    dated = distinct_rows(calendar.keep_dated_accounts(accounts, REPORTING_DATE))
+    dated = distinct_rows(calendar.keep_dated_accounts(accounts, REPORTING_DATE, strict))
     return calendar.with_account_dates(dated, REPORTING_DATE, calendar.calendar_end(accounts, REPORTING_DATE))
 
 
-def enquiry_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def enquiry_date_parts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Recency and calendar features of every enquiry up to the reporting date."""
-    past = calendar.keep_past_enquiries(read_table(spark, data_dir, "enquiries"), REPORTING_DATE)
+    past = calendar.keep_past_enquiries(read_table(spark, data_dir, "enquiries"), REPORTING_DATE, strict)
     return calendar.with_enquiry_dates(distinct_rows(past), REPORTING_DATE)
 
 
@@ -49,9 +49,9 @@ def aggregate_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.aggregate_by_spec(accounts, "credit_type", LOAN_BOOK_SPEC, prepare=distinct_rows)
 
 
-def payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_rollup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """How each applicant has paid so far, in 27 features."""
-    return rollups.payment_rollup(read_table(spark, data_dir, "accounts"))
+    return rollups.payment_rollup(read_table(spark, data_dir, "accounts"), strict)
 
 
 def loan_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,9 @@ def approx_applicant_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_applicant_medians(read_table(spark, data_dir, "accounts"))
 
 
-def account_date_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_date_rollup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The age, duration, activity and opening habits of each applicant's accounts, in 12 features."""
-    return rollups.account_date_rollup(read_table(spark, data_dir, "accounts"), REPORTING_DATE)
+    return rollups.account_date_rollup(read_table(spark, data_dir, "accounts"), REPORTING_DATE, strict)
 
 
 def enquiry_amount_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +79,9 @@ def enquiry_amount_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.enquiry_amount_rollup(read_table(spark, data_dir, "enquiries"))
 
 
-def enquiry_date_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def enquiry_date_rollup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """How recently and when each applicant sought credit."""
-    return rollups.enquiry_date_rollup(read_table(spark, data_dir, "enquiries"), REPORTING_DATE)
+    return rollups.enquiry_date_rollup(read_table(spark, data_dir, "enquiries"), REPORTING_DATE, strict)
 
 
 def credit_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,5 +131,5 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.model_matrix(training_feature_table(spark, data_dir), features.FEATURE_NAMES)
 
 
-def _readable_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_rows(payments.keep_readable_histories(read_table(spark, data_dir, "accounts")))
+def _readable_accounts(spark: SparkSession, data_dir: str, strict: bool) -> DataFrame:
+    return distinct_rows(payments.keep_readable_histories(read_table(spark, data_dir, "accounts"), strict))

@@ -5,30 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom import schemas
 from creditloom.concurrency import map_concurrently
 from creditloom.jobs.stores import AccountStore, EnquiryStore
-from creditloom.sources.csv_files import audit_application_files, parse_application_files
+from creditloom.sources.csv_files import audit_application_files, ingest_application_files
 from creditloom.sources.deliveries import Delivery, read_file_table, stack_by_source
-from creditloom.sources.files import accepted_records
-from creditloom.sources.json_files import audit_json_files, field_census, parse_json_files
+from creditloom.sources.json_files import audit_json_files, field_census, ingest_json_files
 from creditloom.sources.scratch import scratch_folder
 from creditloom.sources.tables import read_table
 
 _JSON_TABLES = {"account_files": schemas.ACCOUNTS, "enquiry_files": schemas.ENQUIRIES}
 
 
-def flag_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_csv_ingest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One typed row per data line of the accepted application files."""
-    parsed = parse_application_files(read_file_table(spark, data_dir, "flag_files"))
-    return accepted_records(parsed).select("file_id", *schemas.APPLICATION_COLUMNS)
+    ingested = ingest_application_files(read_file_table(spark, data_dir, "flag_files"), strict)
+    return ingested.records.select("file_id", *schemas.APPLICATION_COLUMNS)
 
 
-def account_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_json_ingest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One row per loan account in the accepted JSON files."""
-    return _json_records(spark, data_dir, "account_files")
+    ingested = ingest_json_files(read_file_table(spark, data_dir, "account_files"), schemas.ACCOUNTS, strict)
+    return ingested.records.select("file_id", *schemas.ACCOUNT_COLUMNS)
 
 
-def enquiry_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def enquiry_json_ingest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One row per credit enquiry in the accepted JSON files."""
-    return _json_records(spark, data_dir, "enquiry_files")
+    ingested = ingest_json_files(read_file_table(spark, data_dir, "enquiry_files"), schemas.ENQUIRIES, strict)
+    return ingested.records.select("file_id", *schemas.ENQUIRY_COLUMNS)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +72,3 @@ def latest_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store.start(read_table(spark, data_dir, "accounts"))
     store.merge(read_file_table(spark, data_dir, "account_files"))
     return store.read()
-
-
-def _json_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = _JSON_TABLES[name]
-    parsed = parse_json_files(read_file_table(spark, data_dir, name), schema)
-    return accepted_records(parsed).select("file_id", *schema.names)

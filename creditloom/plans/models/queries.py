@@ -1,12 +1,14 @@
 """Fitting, tuning, saving and applying models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.jobs import selection, training
 from creditloom.jobs.scoring import score_delivery
 from creditloom.ml import tuning
-from creditloom.ml.elimination import eliminate
+from creditloom.ml.elimination import ELIMINATION_FOREST, eliminate
 from creditloom.ml.families import COMPARISON_GRID, BoostedStumps, BoostedTrees, RandomForest, Setting
 from creditloom.ml.fitting import fit, importance_table, lay_out, predict, stump_table
 from creditloom.ml.risk_model import RiskModel
@@ -19,15 +21,21 @@ from creditloom.sources.deliveries import Delivery
 from creditloom.sources.scratch import scratch_folder
 from creditloom.sources.tables import read_records
 
+DEFAULT_FOREST = RandomForest(trees=100, depth=10, min_leaf=1)
+SCORING_SETTING = BoostedTrees(trees=100, depth=3, learning_rate=0.1)
+
 
-def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest(spark: SparkSession, data_dir: str, setting: RandomForest = DEFAULT_FOREST) -> DataFrame:
     """Training and holdout applications, scored by a class-weighted random forest."""
-    return _fit_and_score(spark, data_dir, RandomForest())
+    _, scores = _fit_and_score(spark, data_dir, setting)
+    return scores
 
 
-def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and holdout applications, scored by the gradient-boosted model that scoring uses."""
-    return _fit_and_score(spark, data_dir, BoostedTrees())
+def boosted_trees(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
+    """Training and holdout applications, scored by the gradient-boosted model that is saved for scoring."""
+    model, scores = _fit_and_score(spark, data_dir, setting)
+    model.save(spark, scratch_folder(spark, "model"))
+    return scores
 
 
 def adaboost_discrete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,37 +52,39 @@ def adaboost_real(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the random forest relies on."""
-    return importance_table(spark, training.fit_without_holdout(_matrix(spark, data_dir), RandomForest()), FEATURE_NAMES)
+    forest = training.fit_without_holdout(_matrix(spark, data_dir), DEFAULT_FOREST)
+    return importance_table(spark, forest, FEATURE_NAMES)
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate and defaults caught per decile of the boosted model, for training and holdout rows."""
-    scores = boosted_trees(spark, data_dir).withColumn("sample_name", F.expr("IF(is_holdout, 'holdout', 'train')"))
-    return metrics.score_deciles(scores, by="sample_name")
+    _, scores = _fit_and_score(spark, data_dir, SCORING_SETTING)
+    samples = scores.withColumn("sample_name", F.expr("IF(is_holdout, 'holdout', 'train')"))
+    return metrics.score_deciles(samples, by="sample_name")
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled application, scored by a boosted model that was not fitted on it."""
-    scores = tuning.out_of_fold_scores(tuning.Folds.deal(_matrix(spark, data_dir)), BoostedTrees())
+    scores = tuning.out_of_fold_scores(tuning.Folds.deal(_matrix(spark, data_dir)), SCORING_SETTING)
     return scores.select(*APPLICATION_COLUMNS, "fold", "probability_1", "fold_auc")
 
 
-def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two settings of each model family, compared by cross-validated ROC AUC."""
+def grid_search_cv(spark: SparkSession, data_dir: str, grid: Sequence[Setting] = COMPARISON_GRID) -> DataFrame:
+    """Model settings, by default two of each family, compared by cross-validated ROC AUC."""
     records, output_path = read_records(spark, data_dir), scratch_folder(spark, "trials")
-    return training.compare_settings(records, output_path, REPORTING_DATE, COMPARISON_GRID).drop("parameters")
+    return training.compare_settings(records, output_path, REPORTING_DATE, grid).drop("parameters")
 
 
-def recursive_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_elimination(spark: SparkSession, data_dir: str, forest: RandomForest = ELIMINATION_FOREST) -> DataFrame:
     """Cross-validated accuracy as the least important features are dropped, five at a time."""
     folds = selection.elimination_folds(selection.labelled_table(read_records(spark, data_dir), REPORTING_DATE))
-    return eliminate(folds, len(FEATURE_NAMES)).table(spark)
+    return eliminate(folds, len(FEATURE_NAMES), forest).table(spark)
 
 
-def elimination_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def elimination_ranking(spark: SparkSession, data_dir: str, forest: RandomForest = ELIMINATION_FOREST) -> DataFrame:
     """All features by how long they survive recursive elimination, with the ones to keep marked."""
     records, output_path = read_records(spark, data_dir), scratch_folder(spark, "selection")
-    return selection.select_by_elimination(records, output_path, REPORTING_DATE).ranking
+    return selection.select_by_elimination(records, output_path, REPORTING_DATE, forest).ranking
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,17 +122,17 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_scoring_model(spark: SparkSession, data_dir: str) -> RiskModel:
     """The model behind ``boosted_trees``, ready to be saved."""
-    return RiskModel(training.fit_without_holdout(_matrix(spark, data_dir), BoostedTrees()))
+    return RiskModel(training.fit_without_holdout(_matrix(spark, data_dir), SCORING_SETTING))
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.training_matrix(read_records(spark, data_dir), REPORTING_DATE)
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, setting: Setting) -> DataFrame:
+def _fit_and_score(spark: SparkSession, data_dir: str, setting: Setting) -> tuple[RiskModel, DataFrame]:
     matrix = _matrix(spark, data_dir)
-    scores = predict(training.fit_without_holdout(matrix, setting), matrix)
-    return scores.select(*APPLICATION_COLUMNS, "is_holdout", "probability_1")
+    model = RiskModel(training.fit_without_holdout(matrix, setting))
+    return model, predict(model.classifier, matrix).select(*APPLICATION_COLUMNS, "is_holdout", "probability_1")
 
 
 def _boost_stumps(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:

@@ -18,15 +18,15 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_copies(read_table(spark, data_dir, "accounts"))
 
 
-def account_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The accounts whose history or dates cannot be read, with the reason."""
-    return quarantine_accounts(read_table(spark, data_dir, "accounts"), scratch_folder(spark, "quarantine"))
+    return quarantine_accounts(read_table(spark, data_dir, "accounts"), scratch_folder(spark, "quarantine"), strict)
 
 
-def enquiry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def enquiry_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The enquiries whose date lies in the future or cannot be read."""
     enquiries = read_table(spark, data_dir, "enquiries")
-    return quarantine_enquiries(enquiries, scratch_folder(spark, "quarantine"), REPORTING_DATE)
+    return quarantine_enquiries(enquiries, scratch_folder(spark, "quarantine"), REPORTING_DATE, strict)
 
 
 def flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ The CSV and JSON readers turn such a table into *parsed rows*: the file's other
 single row that is no record. One pass thus yields the records and the rejects alike.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +41,17 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() * 2 <= cores else files
 
 
-def rejected_files(parsed: DataFrame) -> DataFrame:
-    """The ``file_id`` and ``reason`` of every rejected file among parsed rows."""
-    return parsed.where("NOT is_record").selectExpr("file_id", "status AS reason")
+@dataclass(frozen=True)
+class Ingested:
+    """The ``records`` of the accepted files, and the ``file_id`` and ``reason`` of the ``rejected_files``."""
 
+    records: DataFrame
+    rejected_files: DataFrame
 
-def accepted_records(parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """The records among parsed rows. Strict mode fails if any file was rejected."""
-    if strict:
-        fail_on_rejects(rejected_files(parsed), "files")
-    return parsed.where("is_record").drop("status", "is_record")
+    @classmethod
+    def of(cls, parsed: DataFrame, strict: bool = False) -> "Ingested":
+        """Split parsed rows. Strict mode fails if any file was rejected."""
+        rejected = parsed.where("NOT is_record").selectExpr("file_id", "status AS reason")
+        if strict:
+            fail_on_rejects(rejected, "files")
+        return cls(parsed.where("is_record").drop("status", "is_record"), rejected)

@@ -16,13 +16,18 @@ from pyspark.sql.types import StructType
 
 from creditloom.functions.amounts import with_finite_amounts
 from creditloom.functions.names import quoted
-from creditloom.sources.files import OK
+from creditloom.sources.files import OK, Ingested
 from creditloom.sources.scratch import checkpoint
 from creditloom.validation import require_columns
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "error"}
 
 
+def ingest_json_files(files: DataFrame, schema: StructType, strict: bool = False) -> Ingested:
+    """The records of the accepted files, and the rejected files. Strict mode fails if there are any."""
+    return Ingested.of(parse_json_files(files, schema), strict)
+
+
 def parse_json_files(files: DataFrame, schema: StructType) -> DataFrame:
     """Parsed rows with the fields of ``schema``. ``files`` may be a stream.
 

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom import schemas
 from creditloom.validation import require_columns
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+MAX_BATCH_BYTES = 64 * 2**30
+
+# By default a file stream skips files that are a week older than the newest one it has seen.
+_NO_AGE_LIMIT = "36500d"
+
 
 @dataclass(frozen=True)
 class Records:
@@ -36,8 +42,7 @@ def read_records(spark: SparkSession, data_dir: str) -> Records:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A stored table as a stream that picks up the files added to it."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = spark.readStream.schema(schemas.TABLES[name]).options(maxFileAge=_NO_AGE_LIMIT, **limit)
     # A file stream takes a folder or a pattern; the braces make a pattern that fits a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -5,6 +5,10 @@ number of different rows. That state is one digest per row, spread evenly whatev
 data, and RocksDB keeps it on disk.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from creditloom.functions.amounts import with_finite_amounts
 from creditloom.operators.upserts import UpsertTable
 
+# Folding the changes into a snapshot this often keeps a summary table quick to read.
+BATCHES_PER_COMPACTION = 100
+
 # Used for a stream unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,8 +30,15 @@ _STATE_DEFAULTS = {
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """The streaming form of ``distinct_rows``: each different row when it first arrives."""
-    digest = F.expr("unhex(sha2(to_json(struct(*)), 256))")
-    return with_finite_amounts(stream).withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+
+    # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies of one row
+    # would all go to one task. This thins them out where they are read.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["_digest"].unique(), batch["_digest"]))
+
+    rows = with_finite_amounts(stream).withColumn("_digest", F.expr("unhex(sha2(to_json(struct(*)), 256))"))
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def append_to_folder(rows: DataFrame, output_path: str, every: str | None, *partition_by: str) -> StreamingQuery:
@@ -38,8 +52,13 @@ def upsert_into_table(totals: DataFrame, table: UpsertTable, output_path: str, e
 
     The rows carry whole totals rather than increments, so writing a batch again after a stop is harmless.
     """
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_id: table.upsert(changed))
-    return _start(totals, writer, output_path, every)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            table.compact()
+
+    return _start(totals, totals.writeStream.outputMode("update").foreachBatch(write), output_path, every)
 
 
 def table_path(output_path: str) -> str:

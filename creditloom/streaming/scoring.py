@@ -9,7 +9,7 @@ from creditloom.ml.risk_model import RiskModel
 from creditloom.operators.features import applicant_history, attach_history
 from creditloom.schemas import APPLICATION_KEY, SCORE_COLUMNS, SCORES
 from creditloom.sources.scratch import scratch_table
-from creditloom.streaming.runtime import append_to_folder, table_path
+from creditloom.streaming.runtime import append_to_folder, first_sightings, table_path
 
 
 def score_applications(
@@ -27,7 +27,10 @@ def score_applications(
     """
     model = RiskModel.load(applications.sparkSession, model_path)
     history = scratch_table(applicant_history(accounts, enquiries, as_of, model.feature_set), "history")
-    new_applications = applications.select(*APPLICATION_KEY).dropDuplicates()
+    if every:
+        # Cached in the join's own layout, so that each small batch shuffles only its own rows.
+        history = history.repartition("uid").sortWithinPartitions("uid").persist()
+    new_applications = first_sightings(applications.select(*APPLICATION_KEY))
     scores = model.score(attach_history(new_applications, history, model.feature_set))
     return append_to_folder(scores.select(*SCORE_COLUMNS), output_path, every)
 

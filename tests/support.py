@@ -42,9 +42,11 @@ class Inbox:
         self.spark, self.name, self.folder = spark, name, data_dir / f"{name}.parquet"
         self.folder.mkdir()
 
-    def deliver(self, rows: Iterable[Sequence]) -> None:
-        number = len(list(self.folder.iterdir()))
-        pq.write_table(_to_arrow(schemas.TABLES[self.name], rows), self.folder / f"part-{number}.parquet")
+    def deliver(self, rows: Iterable[Sequence]) -> Path:
+        path = self.folder / f"part-{len(list(self.folder.iterdir()))}.parquet"
+        unfinished = self.folder.parent / path.name
+        pq.write_table(_to_arrow(schemas.TABLES[self.name], rows), unfinished)
+        return unfinished.rename(path)
 
     def stream(self) -> DataFrame:
         return stream_table(self.spark, str(self.folder.parent), self.name, files_per_batch=1)

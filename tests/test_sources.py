@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from creditloom import schemas
-from creditloom.sources.csv_files import audit_application_files, parse_application_files
+from creditloom.sources.csv_files import audit_application_files, ingest_application_files
 from creditloom.sources.deliveries import Delivery
-from creditloom.sources.files import accepted_records, read_files, rejected_files
+from creditloom.sources.files import read_files
 from creditloom.sources.filesystem import read_text, write_text
-from creditloom.sources.json_files import audit_json_files, field_census, parse_json_files
+from creditloom.sources.json_files import audit_json_files, field_census, ingest_json_files
 from creditloom.sources.scratch import scratch_folder, shared_folder
 from creditloom.sources.sinks import write_predictions
 from creditloom.sources.tables import read_table
@@ -53,11 +53,11 @@ def test_every_json_file_gets_a_verdict(spark):
     counts = [(audit[number].inner_lists, audit[number].empty_lists, audit[number].records) for number in range(4)]
     assert counts == [(0, 0, 0), (2, 2, 0), (3, 1, 3), (None, None, None)]
 
-    parsed = parse_json_files(files, schemas.ENQUIRIES)
-    assert_same_rows(rejected_files(parsed), [pair for pair in enumerate(statuses) if pair[1] != "ok"])
-    assert rows_of(accepted_records(parsed).select("file_id")) == [(2,)] * 3
+    ingested = ingest_json_files(files, schemas.ENQUIRIES)
+    assert_same_rows(ingested.rejected_files, [pair for pair in enumerate(statuses) if pair[1] != "ok"])
+    assert rows_of(ingested.records.select("file_id")) == [(2,)] * 3
     with pytest.raises(RejectedInputError, match="13 malformed, 1 unreadable, 8 wrong_shape"):
-        accepted_records(parsed, strict=True)
+        ingest_json_files(files, schemas.ENQUIRIES, strict=True)
 
 
 def test_json_fields_are_bound_by_exact_name(spark):
@@ -68,7 +68,7 @@ def test_json_fields_are_bound_by_exact_name(spark):
         {"uid": "c", "enquiry_amt": [1]},
         {"uid": "d", "enquiry_amt": 0.1234567890123457}
     ]]"""
-    records = accepted_records(parse_json_files(files_of(spark, [body]), schemas.ENQUIRIES), strict=True)
+    records = ingest_json_files(files_of(spark, [body]), schemas.ENQUIRIES, strict=True).records
     assert rows_of(records.select(*schemas.ENQUIRY_COLUMNS)) == [
         (" é ", None, 5.0, ""),
         (None, "007", None, None),
@@ -97,9 +97,9 @@ def test_csv_columns_are_bound_by_each_header(spark):
         "\n\n",
         None,
     ]
-    parsed = parse_application_files(files_of(spark, bodies))
+    ingested = ingest_application_files(files_of(spark, bodies))
     assert_same_rows(
-        accepted_records(parsed).select("file_id", *schemas.APPLICATION_COLUMNS),
+        ingested.records.select("file_id", *schemas.APPLICATION_COLUMNS),
         [
             (0, " a ", 'Bridge, "secured"', 1),
             (0, "b", None, -1),
@@ -112,7 +112,7 @@ def test_csv_columns_are_bound_by_each_header(spark):
         ],
     )
     assert_same_rows(
-        rejected_files(parsed), [(4, "missing_column"), (5, "missing_column"), (6, "empty"), (7, "unreadable")]
+        ingested.rejected_files, [(4, "missing_column"), (5, "missing_column"), (6, "empty"), (7, "unreadable")]
     )
     audit = audit_application_files(files_of(spark, bodies))
     assert_same_rows(audit.select("file_id", "records"), enumerate([2, 5, 1, 0, None, None, None, None]))
@@ -123,7 +123,7 @@ def test_csv_columns_are_bound_by_each_header(spark):
 def test_csv_written_by_python_reads_back_exactly(spark, rows):
     text = io.StringIO()
     csv.writer(text).writerows([("uid", "NAME_CONTRACT_TYPE"), *rows])
-    records = accepted_records(parse_application_files(files_of(spark, [text.getvalue()])))
+    records = ingest_application_files(files_of(spark, [text.getvalue()])).records
     assert rows_of(records.select(*schemas.APPLICATION_KEY)) == [(uid or None, kind or None) for uid, kind in rows]
 
 

@@ -1,9 +1,10 @@
 import math
+import os
 from datetime import date
 from pathlib import Path
 
 from creditloom import schemas
-from creditloom.streaming import ingest, rollups
+from creditloom.streaming import ingest, rollups, runtime
 from tests.support import AS_OF, Inbox, account, assert_same_rows, enquiry, file_row, json_body
 
 
@@ -63,16 +64,21 @@ def test_payment_summary_counts_an_account_once_across_restarts(spark, tmp_path)
     assert spark.conf.getAll == settings_before
 
 
-def test_a_late_enquiry_revises_its_month(spark, tmp_path):
+def test_a_late_enquiry_revises_its_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "BATCHES_PER_COMPACTION", 2)
     inbox, output = Inbox(spark, tmp_path, "enquiries"), str(tmp_path / "out")
     ignored = [enquiry(day="2021-01-02"), enquiry(day=""), enquiry(day="unknown"), enquiry(kind=None)]
     inbox.deliver([enquiry(day="2015-03-02"), enquiry(day="2021-01-01", amount=None), *ignored])
     inbox.deliver([enquiry(day="2015-03-02"), enquiry(None, day="2015-03-07T10:00", amount=5.0)])
 
+    rollups.track_monthly_demand(inbox.stream(), output, AS_OF).awaitTermination()
+
+    # This file was last modified years before those already read.
+    os.utime(inbox.deliver([enquiry("late", day="2015-03-31", amount=None)] * 3), (10**9, 10**9))
     stream = rollups.track_monthly_demand(inbox.stream(), output, AS_OF)
     stream.awaitTermination()
-    assert stream.lastProgress["batchId"] == 1
+    assert stream.lastProgress["batchId"] == 2
     assert_same_rows(
         rollups.monthly_demand(spark, output).read(),
-        [(date(2015, 3, 1), "Cash loans", 2, 1, 105.0), (date(2021, 1, 1), "Cash loans", 1, 0, 0.0)],
+        [(date(2015, 3, 1), "Cash loans", 3, 1, 105.0), (date(2021, 1, 1), "Cash loans", 1, 0, 0.0)],
     )
