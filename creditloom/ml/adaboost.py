@@ -126,7 +126,7 @@ class AdaBoostClassifier(
             slot, last_left_bin, sides = _best_split(weights, is_candidate)
             error = float(sides.min(axis=1).sum() / sides.sum())
             shares = np.clip(_share_of_positives(sides), _SMALLEST_SHARE, 1 - _SMALLEST_SHARE)
-            if discrete and error >= 0.5:
+            if discrete and (error >= 0.5 or math.isclose(error, 0.5, rel_tol=1e-12)):
                 return
             if discrete:
                 alpha = rate * math.log((1 - error) / error) if error > 0 else 1.0

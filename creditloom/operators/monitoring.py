@@ -7,18 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.amounts import comparable
 from creditloom.operators.cleaning import clean_training_accounts
+from creditloom.operators.divergence import NULL_BIN, compare_in_bins
 from creditloom.operators.encoding import feature_array, name_table
 from creditloom.operators.features import STANDARD_FEATURES, FeatureSet, applicant_history, attach_history
-from creditloom.operators.ordered import running_totals
 from creditloom.schemas import APPLICATION_COLUMNS, APPLICATION_KEY
 from creditloom.sources.tables import Records
 from creditloom.validation import require_columns
 
-# Shares are raised to this in the stability index, so that an empty bin does not make it infinite.
-_SMALLEST_SHARE = 0.0001
-
 
 def application_conflicts(applications: DataFrame) -> DataFrame:
     """Applicants with several different applications, and whether their labels contradict each other."""
@@ -65,28 +61,13 @@ def feature_drift(stored: DataFrame, delivered: DataFrame, names: Sequence[str],
 
     def cells(table: DataFrame, is_stored: bool) -> DataFrame:
         values = F.posexplode(feature_array(table, names, fill=None)).alias("position", "value")
-        return table.select(F.lit(is_stored).alias("is_stored"), values)
-
-    counts = (
-        cells(stored, True)
-        .unionByName(cells(delivered, False))
-        .groupBy("position", comparable(F.col("value")).alias("value"))
-        .agg(F.expr("count_if(is_stored) AS stored"), F.expr("count_if(NOT is_stored) AS delivered"))
-        .withColumn("known", F.expr("IF(value IS NULL, 0, stored)"))
-    )
-    ranked = running_totals(counts, ["value"], ["known", "stored", "delivered"], by=["position"])
+        return table.select(F.lit(is_stored).alias("is_base"), values)
 
-    # Cut k lies below a value exactly when at least k tenths of the stored values do.
-    bin_number = F.expr(f"IF(value IS NULL, -1, least({bins - 1}, known_before * {bins} div greatest(known_total, 1)))")
-    shares = ranked.groupBy("position", bin_number.alias("bin")).agg(
-        *(F.try_divide(F.sum(side), F.max(f"{side}_total")).alias(side) for side in ("stored", "delivered"))
-    )
-    before, after = (
-        F.when(F.col(side) < _SMALLEST_SHARE, _SMALLEST_SHARE).otherwise(F.col(side)) for side in ("stored", "delivered")
-    )
-    drift = shares.groupBy("position").agg(
-        F.sum((after - before) * F.log(after / before)).alias("psi"),
-        *(F.expr(f"sum({side} * int(bin = -1)) AS {side}_null_share") for side in ("stored", "delivered")),
+    binned = compare_in_bins(cells(stored, True).unionByName(cells(delivered, False)), bins)
+    drift = binned.groupBy("position").agg(
+        F.expr("sum(divergence) AS psi"),
+        F.expr(f"sum(base_share * int(bin = {NULL_BIN})) AS stored_null_share"),
+        F.expr(f"sum(other_share * int(bin = {NULL_BIN})) AS delivered_null_share"),
     )
     return name_table(stored.sparkSession, names).join(drift, "position", "left").drop("position")
 

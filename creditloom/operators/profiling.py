@@ -106,7 +106,7 @@ def amount_histograms(amounts: AmountColumns, bins: int = 25) -> DataFrame:
     guess = F.floor(F.try_divide(value - low, width) * bins)
     index = F.when(value < edge(guess), guess - 1).when(value >= edge(guess + 1), guess + 1).otherwise(guess)
     values = _measures([(distinct_rows(table), columns) for table, columns in amounts], with_logs=True)
-    binned = values.join(F.broadcast(ranges), "measure")
+    binned = values.join(F.broadcast(ranges), "measure")  # one row per measure
     counts = binned.groupBy("measure", F.least(index + 1, F.lit(bins)).cast("int").alias("bin")).count()
 
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
@@ -129,7 +129,7 @@ def boxplot_stats(amounts: AmountColumns) -> DataFrame:
     low, high = fences(F.col("q1"), F.col("q3"))
     inside = F.when(value.between(low, high), value)
     return (
-        ranked.join(F.broadcast(quartiles), "measure")
+        ranked.join(F.broadcast(quartiles), "measure")  # one row per measure
         .groupBy("measure")
         .agg(
             F.sum("rows").alias("value_count"),

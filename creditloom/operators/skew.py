@@ -39,7 +39,7 @@ def lookup_join(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     if not listed:
         return df.join(lookup, key, "left")
     stays = F.col(key).isNull() | F.col(key).isin(listed)
-    in_place = df.where(stays).join(F.broadcast(lookup.where(stays)), key, "left")
+    in_place = df.where(stays).join(F.broadcast(lookup.where(stays)), key, "left")  # one row per listed key
     return df.where(~stays).join(lookup, key, "left").unionByName(in_place)
 
 

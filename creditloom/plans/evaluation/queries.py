@@ -9,7 +9,7 @@ from creditloom.operators import correlation, metrics, monitoring, sampling, scr
 from creditloom.operators.features import FEATURE_NAMES
 from creditloom.operators.rollups import late_month_share
 from creditloom.plans import REPORTING_DATE
-from creditloom.plans.features.queries import feature_table, model_matrix, scoring_feature_table
+from creditloom.plans.features.queries import feature_table, model_matrix, scoring_feature_table, training_feature_table
 from creditloom.sources.scratch import scratch_folder
 from creditloom.sources.tables import read_records, read_table
 
@@ -56,6 +56,19 @@ def feature_selection_job(
     return select_by_chi_square(read_records(spark, data_dir), output_path, REPORTING_DATE, rule, level).ranking
 
 
+def chi2_select(
+    spark: SparkSession, data_dir: str, rule: str = "significant", level: float = screening.DEFAULT_LEVEL
+) -> DataFrame:
+    """The training table cut down to the features that chi-square selection keeps, best first."""
+    output_path = scratch_folder(spark, "selection")
+    return select_by_chi_square(read_records(spark, data_dir), output_path, REPORTING_DATE, rule, level).training_table
+
+
+def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's default rate and weight of evidence per decile, with its information value."""
+    return screening.weight_of_evidence(training_feature_table(spark, data_dir), FEATURE_NAMES)
+
+
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone ranks defaults."""
     return screening.feature_auc(model_matrix(spark, data_dir), FEATURE_NAMES)

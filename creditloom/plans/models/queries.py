@@ -9,7 +9,7 @@ from creditloom.jobs import selection, training
 from creditloom.jobs.scoring import score_delivery
 from creditloom.ml import tuning
 from creditloom.ml.elimination import ELIMINATION_FOREST, eliminate
-from creditloom.ml.families import COMPARISON_GRID, BoostedStumps, BoostedTrees, RandomForest, Setting
+from creditloom.ml.families import COMPARISON_GRID, TRAINING_GRID, BoostedStumps, BoostedTrees, RandomForest, Setting
 from creditloom.ml.fitting import fit, importance_table, lay_out, predict, stump_table
 from creditloom.ml.risk_model import RiskModel
 from creditloom.operators import metrics
@@ -38,34 +38,34 @@ def boosted_trees(spark: SparkSession, data_dir: str, setting: BoostedTrees = SC
     return scores
 
 
-def adaboost_discrete(spark: SparkSession, data_dir: str) -> DataFrame:
+def adaboost_discrete(spark: SparkSession, data_dir: str, stumps: int = 50, learning_rate: float = 1.0) -> DataFrame:
     """Discrete AdaBoost on all labelled applications, stump by stump."""
-    stumps = _boost_stumps(spark, data_dir, "discrete")
-    return stumps.select("round_number", "feature", "threshold", "left_class", "right_class", "error", "alpha")
+    model = _boost_stumps(spark, data_dir, BoostedStumps(stumps, learning_rate, "discrete"))
+    return model.select("round_number", "feature", "threshold", "left_class", "right_class", "error", "alpha")
 
 
-def adaboost_real(spark: SparkSession, data_dir: str) -> DataFrame:
+def adaboost_real(spark: SparkSession, data_dir: str, stumps: int = 50, learning_rate: float = 1.0) -> DataFrame:
     """Real-valued AdaBoost on all labelled applications, stump by stump."""
-    stumps = _boost_stumps(spark, data_dir, "real")
-    return stumps.select("round_number", "feature", "threshold", "left_probability", "right_probability")
+    model = _boost_stumps(spark, data_dir, BoostedStumps(stumps, learning_rate, "real"))
+    return model.select("round_number", "feature", "threshold", "left_probability", "right_probability")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, setting: RandomForest = DEFAULT_FOREST) -> DataFrame:
     """The features that the random forest relies on."""
-    forest = training.fit_without_holdout(_matrix(spark, data_dir), DEFAULT_FOREST)
+    forest = training.fit_without_holdout(_matrix(spark, data_dir), setting)
     return importance_table(spark, forest, FEATURE_NAMES)
 
 
-def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_deciles(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
     """Default rate and defaults caught per decile of the boosted model, for training and holdout rows."""
-    _, scores = _fit_and_score(spark, data_dir, SCORING_SETTING)
+    _, scores = _fit_and_score(spark, data_dir, setting)
     samples = scores.withColumn("sample_name", F.expr("IF(is_holdout, 'holdout', 'train')"))
     return metrics.score_deciles(samples, by="sample_name")
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
     """Every labelled application, scored by a boosted model that was not fitted on it."""
-    scores = tuning.out_of_fold_scores(tuning.Folds.deal(_matrix(spark, data_dir)), SCORING_SETTING)
+    scores = tuning.out_of_fold_scores(tuning.Folds.deal(_matrix(spark, data_dir)), setting)
     return scores.select(*APPLICATION_COLUMNS, "fold", "probability_1", "fold_auc")
 
 
@@ -75,24 +75,28 @@ def grid_search_cv(spark: SparkSession, data_dir: str, grid: Sequence[Setting] =
     return training.compare_settings(records, output_path, REPORTING_DATE, grid).drop("parameters")
 
 
-def recursive_elimination(spark: SparkSession, data_dir: str, forest: RandomForest = ELIMINATION_FOREST) -> DataFrame:
-    """Cross-validated accuracy as the least important features are dropped, five at a time."""
+def recursive_elimination(
+    spark: SparkSession, data_dir: str, forest: RandomForest = ELIMINATION_FOREST, step: int = 5
+) -> DataFrame:
+    """Cross-validated accuracy as the least important features are dropped, ``step`` at a time."""
     folds = selection.elimination_folds(selection.labelled_table(read_records(spark, data_dir), REPORTING_DATE))
-    return eliminate(folds, len(FEATURE_NAMES), forest).table(spark)
+    return eliminate(folds, len(FEATURE_NAMES), forest, step).table(spark)
 
 
-def elimination_ranking(spark: SparkSession, data_dir: str, forest: RandomForest = ELIMINATION_FOREST) -> DataFrame:
+def elimination_ranking(
+    spark: SparkSession, data_dir: str, forest: RandomForest = ELIMINATION_FOREST, step: int = 5
+) -> DataFrame:
     """All features by how long they survive recursive elimination, with the ones to keep marked."""
     records, output_path = read_records(spark, data_dir), scratch_folder(spark, "selection")
-    return selection.select_by_elimination(records, output_path, REPORTING_DATE, forest).ranking
+    return selection.select_by_elimination(records, output_path, REPORTING_DATE, forest, step).ranking
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
     """Every application scored by the boosted model, and again after it was saved and reloaded.
 
     The reloaded model gets the feature columns in reverse order, since it must match them by name.
     """
-    fitted = fit_scoring_model(spark, data_dir)
+    fitted = fit_scoring_model(spark, data_dir, setting)
     reloaded = RiskModel.load(spark, fitted.save(spark, scratch_folder(spark, "model")))
     before = fitted.score(feature_table(spark, data_dir)).selectExpr(
         *APPLICATION_COLUMNS, "probability_1 AS probability_before", *reversed(FEATURE_NAMES)
@@ -101,9 +105,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.selectExpr(*APPLICATION_COLUMNS, "probability_before", "probability_1 AS probability_after")
 
 
-def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_job(spark: SparkSession, data_dir: str, grid: Sequence[BoostedTrees] = TRAINING_GRID) -> DataFrame:
     """Tune and save a model from the labelled files, and return its scores for them."""
-    run = training.train(Delivery.from_tables(spark, data_dir, "train"), scratch_folder(spark, "model"), REPORTING_DATE)
+    delivery = Delivery.from_tables(spark, data_dir, "train")
+    run = training.train(delivery, scratch_folder(spark, "model"), REPORTING_DATE, grid)
     return run.scores.select(
         *APPLICATION_COLUMNS,
         "is_holdout",
@@ -113,16 +118,16 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_job(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
     """Score the delivered files with the saved boosted model, write the predictions and return them."""
-    model_path = fit_scoring_model(spark, data_dir).save(spark, scratch_folder(spark, "model"))
+    model_path = fit_scoring_model(spark, data_dir, setting).save(spark, scratch_folder(spark, "model"))
     delivery = Delivery.from_tables(spark, data_dir, "test")
     return score_delivery(delivery, model_path, scratch_folder(spark, "predictions"), REPORTING_DATE)
 
 
-def fit_scoring_model(spark: SparkSession, data_dir: str) -> RiskModel:
+def fit_scoring_model(spark: SparkSession, data_dir: str, setting: Setting) -> RiskModel:
     """The model behind ``boosted_trees``, ready to be saved."""
-    return RiskModel(training.fit_without_holdout(_matrix(spark, data_dir), SCORING_SETTING))
+    return RiskModel(training.fit_without_holdout(_matrix(spark, data_dir), setting))
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +140,6 @@ def _fit_and_score(spark: SparkSession, data_dir: str, setting: Setting) -> tupl
     return model, predict(model.classifier, matrix).select(*APPLICATION_COLUMNS, "is_holdout", "probability_1")
 
 
-def _boost_stumps(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:
-    model = fit(BoostedStumps(algorithm=algorithm), lay_out(_matrix(spark, data_dir)))
+def _boost_stumps(spark: SparkSession, data_dir: str, setting: BoostedStumps) -> DataFrame:
+    model = fit(setting, lay_out(_matrix(spark, data_dir)))
     return stump_table(spark, model, FEATURE_NAMES)

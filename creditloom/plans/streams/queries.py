@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.ml.families import BoostedTrees
 from creditloom.plans import REPORTING_DATE
-from creditloom.plans.models.queries import fit_scoring_model
+from creditloom.plans.models.queries import SCORING_SETTING, fit_scoring_model
 from creditloom.schemas import ACCOUNT_COLUMNS
 from creditloom.sources.scratch import scratch_folder
 from creditloom.sources.tables import read_table, stream_table
@@ -32,9 +33,9 @@ def stream_monthly_enquiries(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.monthly_demand(spark, path).read()
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
     """A prediction for each arriving application, from the stored histories and the saved boosted model."""
-    model_path = fit_scoring_model(spark, data_dir).save(spark, scratch_folder(spark, "model"))
+    model_path = fit_scoring_model(spark, data_dir, setting).save(spark, scratch_folder(spark, "model"))
     applications, path = stream_table(spark, data_dir, "flags"), scratch_folder(spark, "live-scores")
     accounts, enquiries = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "enquiries")
     scoring.score_applications(applications, accounts, enquiries, model_path, path, REPORTING_DATE).awaitTermination()

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # The JVM never compiles a method above this size, and rows of a hundred columns generate such methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One feature plan generates about as many classes as the default cache holds, so none would be reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark removes the files of a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column expression was written doubles the time that it takes to build a wide plan.

@@ -28,11 +28,11 @@ class Records:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of a stored table. Fails if the files lack one of them."""
-    columns = schemas.TABLES[name].names
+    """A stored table in its declared schema. Fails if the files lack a column, rather than read nulls."""
+    schema = schemas.TABLES[name]
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    require_columns(table, columns)
-    return table.select(*columns)
+    require_columns(table, schema.names)
+    return table.to(schema)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> Records:

@@ -4,20 +4,26 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from creditloom.session import session_builder
+
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
+QUICK_START_JVM = "-XX:+UseParallelGC -Xmn500m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("creditloom tests")
+        session_builder("creditloom tests")
+        .master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

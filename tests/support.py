@@ -30,6 +30,11 @@ def _to_arrow(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 
 
+def write_stored_table(path: Path, name: str, rows: Iterable[Sequence]) -> Path:
+    pq.write_table(_to_arrow(schemas.TABLES[name], rows), path)
+    return path
+
+
 def matrix_of(spark: SparkSession, values: Iterable[Iterable[float]], targets: Iterable[int]) -> DataFrame:
     rows = [(f"U{n}", None, int(target), list(map(float, row))) for n, (row, target) in enumerate(zip(values, targets))]
     return table(spark, f"{schemas.APPLICATIONS.toDDL()}, features array<double>", rows)
@@ -44,9 +49,7 @@ class Inbox:
 
     def deliver(self, rows: Iterable[Sequence]) -> Path:
         path = self.folder / f"part-{len(list(self.folder.iterdir()))}.parquet"
-        unfinished = self.folder.parent / path.name
-        pq.write_table(_to_arrow(schemas.TABLES[self.name], rows), unfinished)
-        return unfinished.rename(path)
+        return write_stored_table(self.folder.parent / path.name, self.name, rows).rename(path)
 
     def stream(self) -> DataFrame:
         return stream_table(self.spark, str(self.folder.parent), self.name, files_per_batch=1)
