@@ -184,14 +184,15 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="creditloom", description="Credit-risk features, models and scoring on Spark.")
+    parser = argparse.ArgumentParser(prog="creditloom", description="Credit-risk features, models and scoring.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         if "--data" not in arguments:
             source = command.add_mutually_exclusive_group(required=True)
             source.add_argument("--data", metavar="DIR", help="the folder of the stored tables of files")
-            source.add_argument("--files", nargs=3, metavar=("APPLICATIONS", "ACCOUNTS", "ENQUIRIES"), help="plain files")
+            kinds = ("APPLICATIONS", "ACCOUNTS", "ENQUIRIES")
+            source.add_argument("--files", nargs=3, metavar=kinds, help="a file, folder or pattern for each input")
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(run=run, as_of=date.today(), grid="comparison" if run is _compare else "training")

@@ -140,7 +140,9 @@ class BoostedStumps:
 
     def estimator(self) -> Estimator:
         """A new estimator with this setting."""
-        return AdaBoostClassifier(maxIter=self.stumps, stepSize=self.learning_rate, algorithm=self.algorithm, **_COLUMNS)
+        return AdaBoostClassifier(
+            maxIter=self.stumps, stepSize=self.learning_rate, algorithm=self.algorithm, **_COLUMNS
+        )
 
 
 Setting = RandomForest | BoostedTrees | BoostedStumps
@@ -179,7 +181,12 @@ FULL_GRID = (
         row_share=(0.5, 0.7, 1.0),
         feature_share=(0.5, 0.7, 1.0),
     ),
-    *grid_of(BoostedStumps, stumps=(50, 100, 200, 500), learning_rate=(0.01, 0.05, 0.1, 0.3, 1.0), algorithm=ALGORITHMS),
+    *grid_of(
+        BoostedStumps,
+        stumps=(50, 100, 200, 500),
+        learning_rate=(0.01, 0.05, 0.1, 0.3, 1.0),
+        algorithm=ALGORITHMS,
+    ),
 )
 
 

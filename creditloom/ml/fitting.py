@@ -50,7 +50,8 @@ def predict(model: Model, matrix: DataFrame) -> DataFrame:
     # A forest that has seen only target 0 reports a single probability.
     risk = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
     scored = model.transform(matrix.withColumn("features", _vector())).withColumn("probability_1", risk)
-    return scored.select(*matrix.drop("features").columns, F.expr("1 - probability_1 AS probability_0"), "probability_1")
+    carried = matrix.drop("features").columns
+    return scored.select(*carried, F.expr("1 - probability_1 AS probability_0"), "probability_1")
 
 
 def importance_table(spark: SparkSession, model: Model, names: Sequence[str]) -> DataFrame:

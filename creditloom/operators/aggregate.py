@@ -106,7 +106,8 @@ def _inputs(df: DataFrame, key: str, measures: Sequence[Measure], prepare: Step
     columns = list(dict.fromkeys(measure.column for measure in measures if measure.column != key))
     require_columns(rows, columns)
     types = dict(rows.dtypes)
-    widened = (("bigint({0}) AS {0}" if types[name] in _NARROW_TYPES else "{0}").format(quoted(name)) for name in columns)
+    templates = {name: "bigint({0}) AS {0}" if types[name] in _NARROW_TYPES else "{0}" for name in columns}
+    widened = (template.format(quoted(name)) for name, template in templates.items())
     return rows.selectExpr(quoted(key), *widened)
 
 

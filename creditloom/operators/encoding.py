@@ -23,7 +23,8 @@ def one_hot(df: DataFrame, column: str, vocabulary: Vocabulary) -> DataFrame:
 def align_columns(wide: DataFrame, column: str, vocabulary: Vocabulary) -> DataFrame:
     """Add a column of zeros for each known category that an already pivoted table lacks."""
     present = set(wide.columns)
-    return wide.withColumns({name: F.lit(0).cast("long") for name in vocabulary.features(column) if name not in present})
+    absent = (name for name in vocabulary.features(column) if name not in present)
+    return wide.withColumns(dict.fromkeys(absent, F.lit(0).cast("long")))
 
 
 def sanitize_columns(df: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def delinquency_roll_rates(accounts: DataFrame) -> DataFrame:
         "slice(months, 2, array_size(months) - 1) AS newer",
     ).selectExpr("credit_type", "accounts", "inline(arrays_zip(older, newer))")
     moves = steps.groupBy(
-        "credit_type", lateness_stage(F.col("older")).alias("from_stage"), lateness_stage(F.col("newer")).alias("to_stage")
+        "credit_type",
+        lateness_stage(F.col("older")).alias("from_stage"),
+        lateness_stage(F.col("newer")).alias("to_stage"),
     ).agg(F.sum("accounts").alias("transitions"))
     leaving = F.sum("transitions").over(Window.partitionBy("credit_type", "from_stage"))
     return moves.withColumn("roll_rate", F.col("transitions") / leaving)

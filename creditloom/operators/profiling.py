@@ -95,7 +95,8 @@ def amount_histograms(amounts: AmountColumns, bins: int = 25) -> DataFrame:
     # Repeats change neither end of a range, so the ends are read off a plain scan.
     ends = _measures([(with_finite_amounts(table), columns) for table, columns in amounts], with_logs=True)
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = ends.groupBy("measure").agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
+    bounds = ((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
+    ranges = ends.groupBy("measure").agg(*bounds)
 
     value, low, width = F.col("value"), F.col("low"), F.col("high") - F.col("low")
 

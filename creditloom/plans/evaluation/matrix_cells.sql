@@ -9,5 +9,6 @@ WITH examples AS (
     FROM examples UNPIVOT INCLUDE NULLS (cell FOR feature IN (COLUMNS(* EXCLUDE (example, target))))
 )
 SELECT example, target, feature, x,
-    rank() OVER (PARTITION BY feature ORDER BY rounded) + (count(*) OVER (PARTITION BY feature, rounded) - 1) / 2 AS place
+    rank() OVER (PARTITION BY feature ORDER BY rounded)
+        + (count(*) OVER (PARTITION BY feature, rounded) - 1) / 2 AS place
 FROM cells

@@ -35,7 +35,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the share of late months ranks defaults, overall and per product."""
-    return metrics.roc_auc_by_segment(_scored_by_lateness(spark, data_dir), "score", "name_contract_type", CONTRACT_TYPES)
+    examples = _scored_by_lateness(spark, data_dir)
+    return metrics.roc_auc_by_segment(examples, "score", "name_contract_type", CONTRACT_TYPES)
 
 
 def cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:

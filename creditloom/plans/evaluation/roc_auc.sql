@@ -2,7 +2,8 @@
 -- uses: lateness_scores
 WITH ranked AS (
     SELECT segment, target,
-        rank() OVER (PARTITION BY segment ORDER BY score) + (count(*) OVER (PARTITION BY segment, score) - 1) / 2 AS place
+        rank() OVER (PARTITION BY segment ORDER BY score)
+            + (count(*) OVER (PARTITION BY segment, score) - 1) / 2 AS place
     FROM (VALUES ('all'), ('Cash loans'), ('Revolving loans')) AS segments (segment)
     LEFT JOIN lateness_scores ON segment IN ('all', name_contract_type)
 )

@@ -10,7 +10,8 @@ WITH snapshots AS (
     WHERE uid IS NOT NULL AND opened <= as_of
 )
 SELECT uid, as_of, count(*) AS account_count, count(*) FILTER (is_active) AS is_active__sum,
-    avg(duration) AS loan_duration__mean, sum(duration)::BIGINT AS loan_duration__sum, max(duration) AS loan_duration__max,
+    avg(duration) AS loan_duration__mean, sum(duration)::BIGINT AS loan_duration__sum,
+    max(duration) AS loan_duration__max,
     avg(as_of - opened) AS time_since_opened__mean, max(as_of - opened) AS time_since_opened__max,
     coalesce(sum(loan_amount), 0) AS loan_amount__sum
 FROM snapshots

@@ -2,7 +2,7 @@
 -- uses: category_rows
 WITH named AS (
     SELECT column_name, category,
-        CASE column_name WHEN 'name_contract_type' THEN 'NAME_CONTRACT_TYPE_' ELSE column_name || '_count_' END AS prefix,
+        IF(column_name = 'name_contract_type', 'NAME_CONTRACT_TYPE_', column_name || '_count_') AS prefix,
         replace(replace(translate(prefix || category, ',[]<>()"''', '_'), 'lambda', ''), ' ', '_') AS feature_name
     FROM category_rows
 )

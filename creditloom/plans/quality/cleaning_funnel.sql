@@ -5,7 +5,8 @@ WITH readable AS (
 ), dated AS (
     SELECT * FROM readable
     INTERSECT
-    SELECT uid, credit_type, loan_amount, amount_overdue, open_date, closed_date, payment_hist_string FROM dated_accounts
+    SELECT uid, credit_type, loan_amount, amount_overdue, open_date, closed_date, payment_hist_string
+    FROM dated_accounts
 ), survivors AS (
     SELECT 1 AS stage_number, * FROM finite_accounts
     UNION ALL SELECT 2, * FROM distinct_accounts

@@ -5,10 +5,12 @@ WITH cells AS (
     FROM (SELECT DISTINCT COLUMNS(*)::VARCHAR FROM flags) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'accounts', (SELECT count(*) FROM accounts), 7, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM distinct_accounts) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM distinct_accounts)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'enquiries', (SELECT count(*) FROM enquiries), 4, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM distinct_enquiries) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM distinct_enquiries)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name, raw_rows, count(*) AS distinct_rows, column_count,
     count(*) - count(cell) AS null_count,

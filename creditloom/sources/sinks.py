@@ -19,7 +19,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``write_table`` for several tables at once, each under its name inside ``folder``."""
     spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)))
+    written = map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, written))
 
 
 def write_predictions(scores: DataFrame, path: str) -> None:

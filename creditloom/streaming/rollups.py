@@ -46,7 +46,9 @@ def monthly_demand(spark: SparkSession, output_path: str) -> UpsertTable:
     return UpsertTable(spark, table_path(output_path), ["month_start", "enquiry_type"])
 
 
-def track_monthly_demand(enquiries: DataFrame, output_path: str, as_of: date, every: str | None = None) -> StreamingQuery:
+def track_monthly_demand(
+    enquiries: DataFrame, output_path: str, as_of: date, every: str | None = None
+) -> StreamingQuery:
     """Keep the count and amount of distinct enquiries up to ``as_of``, per month and enquiry type."""
     day = parse_date(F.col("enquiry_date"))
     usable = enquiries.where(F.isnotnull("enquiry_type") & (day <= F.lit(as_of)))

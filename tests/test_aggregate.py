@@ -38,9 +38,10 @@ def _by_hand(rows) -> list[tuple]:
     for key, members in groups.items():
         numbers, labels = ([value for value in column if value is not None] for column in zip(*members))
         positive = sum(number > 0 for number in numbers)
-        middle = [function(numbers) if numbers else None for function in (statistics.fmean, statistics.median, min, max)]
+        middle = [find(numbers) if numbers else None for find in (statistics.fmean, statistics.median, min, max)]
         mode, label = (min(statistics.multimode(values), default=None) for values in (numbers, labels))
-        expected.append((key, float(sum(numbers)), *middle, len(numbers), mode, positive, positive / len(members), label))
+        share = positive / len(members)
+        expected.append((key, float(sum(numbers)), *middle, len(numbers), mode, positive, share, label))
     return expected
 
 

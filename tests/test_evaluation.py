@@ -22,7 +22,8 @@ def applications(spark):
 
 def test_holdouts_have_their_share_and_different_seeds_are_independent(applications):
     first, second = sampling.in_holdout(0.2, 42), sampling.in_holdout(0.2, 7)
-    drawn = set(rows_of(sampling.labelled_applications(applications).select("uid", first.alias("a"), second.alias("b"))))
+    examples = sampling.labelled_applications(applications)
+    drawn = set(rows_of(examples.select("uid", first.alias("a"), second.alias("b"))))
     assert len(drawn) == 4003
     for share, count in ((0.2, sum(a for _, a, _ in drawn)), (0.04, sum(a and b for _, a, b in drawn))):
         assert abs(count - share * 4003) <= 1 + 4 * math.sqrt(4003 * share * (1 - share))
@@ -97,7 +98,8 @@ def test_chi_square_matches_its_definition(spark, sample):
     values, targets = sample
     expected = [("zeros", None, None)]
     for name in values.drop(columns="zeros"):
-        sums = [(values[name][targets == label].sum(), values[name].sum() * np.mean(targets == label)) for label in (0, 1)]
+        column = values[name]
+        sums = [(column[targets == label].sum(), column.sum() * np.mean(targets == label)) for label in (0, 1)]
         score = float(sum((observed - due) ** 2 / due for observed, due in sums))
         expected.append((name, score, math.erfc(math.sqrt(score / 2))))
     assert_same_rows(screening.chi_square(matrix_of(spark, values.to_numpy(), targets), list(values)).scores, expected)
@@ -129,7 +131,7 @@ def test_chi_square_leaves_out_negative_rows_and_ranks_features(spark):
 def test_deciles_split_heavy_ties_evenly(spark, many_slices):
     rows = [("large", f"U{n}", "x", int(n % 5 == 0), 0.5 if n < 60 else n / 200) for n in range(103)]
     rows += [("small", f"U{n}", "x", 0, n / 10) for n in range(3)]
-    examples = table(spark, "sample string, uid string, name_contract_type string, target int, probability_1 double", rows)
+    examples = table(spark, f"sample string, {schemas.APPLICATIONS.toDDL()}, probability_1 double", rows)
     deciles = metrics.score_deciles(examples, by="sample").toArrow().to_pandas().sort_values("decile")
 
     large, small = deciles[deciles["sample"] == "large"], deciles[deciles["sample"] == "small"]

@@ -113,7 +113,8 @@ def test_feature_options(records):
     assert list(rows["A"].asDict())[3:] == list(chosen.names())
     assert (rows["C"].credit_type_count_mobile_operator_loan, rows["C"].enquiry_amt__count) == (1, 0)
     assert rows["B"].opened_on_holiday__sum == 1
-    assert (rows["A"].days_since_enquiry__max, rows["A"].enquiry_month__, rows["A"].enquiry_on_weekend__sum) == (182, 7, 1)
+    first = rows["A"]
+    assert (first.days_since_enquiry__max, first.enquiry_month__, first.enquiry_on_weekend__sum) == (182, 7, 1)
     assert (rows["faulty"].enquiry_amt__count, rows["faulty"].enquiry_year__) == (1, 0)
 
 
@@ -160,7 +161,8 @@ def test_strict_mode_fails_on_what_would_be_left_out(records, run, reason):
 
 def test_a_learned_vocabulary_orders_categories_and_flags_collisions(spark, records, monkeypatch):
     kinds = ["car loan", "Car loan", "Car loan", "", "Éco (x)", "Éco (x)", None]
-    odd = Records(records.applications, table(spark, schemas.ACCOUNTS, [account(kind=k) for k in kinds]), records.enquiries)
+    accounts = table(spark, schemas.ACCOUNTS, [account(kind=kind) for kind in kinds])
+    odd = Records(records.applications, accounts, records.enquiries)
     assert_same_rows(
         vocabulary.category_vocabulary(odd).where("column_name = 'credit_type'").drop("column_name"),
         [

@@ -49,7 +49,7 @@ def result(spark, tmp_path_factory):
     """A query's result as a pandas table. Small jobs mostly wait, so several run at once."""
     folder = write_tables(tmp_path_factory.mktemp("book"))
     with ThreadPoolExecutor(6) as pool:
-        runs = {name: pool.submit(lambda query=query: query(spark, folder).toArrow()) for name, query in QUERIES.items()}
+        runs = {name: pool.submit(lambda run: run(spark, folder).toArrow(), query) for name, query in QUERIES.items()}
         yield lambda name: runs[name].result().to_pandas()
 
 
@@ -113,7 +113,8 @@ def test_forests_rely_on_payment_features(result):
 def test_chi_square_selects_payment_features(result):
     scores = result("chi2_scores").set_index("feature").chi2_score
     expected = LATE.sum() * np.bincount(TARGETS) / len(TARGETS)
-    assert scores["late_payments__sum"] == pytest.approx(((np.bincount(TARGETS, LATE) - expected) ** 2 / expected).sum())
+    observed = np.bincount(TARGETS, LATE)
+    assert scores["late_payments__sum"] == pytest.approx(((observed - expected) ** 2 / expected).sum())
 
     kept = result("feature_selection_job").sort_values("score_rank").query("keep_significant")
     assert np.allclose(kept.chi2_score, scores[kept.feature]) and set() < set(kept.feature) <= SIGNAL_FEATURES

@@ -24,7 +24,7 @@ from tests.support import assert_same_rows, by_key, file_row, files_of, rows_of,
 # All file bodies in this module, the corrupted ones included, are made up for the tests.
 JSON_VERDICTS = {
     "ok": ["[]", "[[], []]", ' [[{"a": NaN, "b": -Infinity}], [], [{}, {"a": 1, "a": [2]}]]\n'],
-    "wrong_shape": ['{"uid": "a"}', '[{"uid": "a"}]', "[[{}], null]", "[[null]]", "[[{}], [1]]", "[[[]]]", "null", '"x"'],
+    "wrong_shape": ['{"a": 1}', '[{"a": 1}]', "[[{}], null]", "[[null]]", "[[{}], [1]]", "[[[]]]", "null", '"x"'],
     "malformed": [
         "",
         "Service unavailable",
@@ -88,7 +88,8 @@ def test_field_census(spark):
 
 def test_csv_columns_are_bound_by_each_header(spark):
     bodies = [
-        '\N{BYTE ORDER MARK}\r\n"TARGET",OFFICE,NAME_CONTRACT_TYPE,uid\r\n1,x,"Bridge, ""secured""", a \r\n\r\n-1,,"",b,surplus\r',
+        '\N{BYTE ORDER MARK}\r\n"TARGET",OFFICE,NAME_CONTRACT_TYPE,uid\r\n'
+        '1,x,"Bridge, ""secured""", a \r\n\r\n-1,,"",b,surplus\r',
         'uid,NAME_CONTRACT_TYPE,TARGET\nc,5" loan,1.0\nd,"two\nlines", 1\ne,,99999999999\n""\nf',
         "uid,NAME_CONTRACT_TYPE\ng,Cash loans,1\n",
         "uid,NAME_CONTRACT_TYPE\n",
@@ -141,7 +142,8 @@ def test_a_batch_is_ready_when_its_last_kind_of_file_first_gives_records(spark):
 
 
 def test_plain_files_are_all_accounted_for(spark, tmp_path):
-    contents = {"good one.json": '[[{"uid": "é"}]]'.encode(), "zero bytes.json": b"", "latin.json": b'[[{"uid": "\xe9"}]]'}
+    text = '[[{"uid": "é"}]]'
+    contents = {"good one.json": text.encode(), "zero bytes.json": b"", "latin.json": text.encode("latin-1")}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
 

@@ -27,7 +27,8 @@ def test_enquiries_are_stored_once_with_their_first_arrival(spark, tmp_path, sch
     for run in schedule:
         store.start(table(spark, schemas.ENQUIRIES, [stored, stored]))
         store.merge(table(spark, schemas.FILES, [files[number] for number in run]))
-    assert_same_rows(store.read(), [(*stored, None), (*shared, datetime(2021, 1, 2)), (*anonymous, datetime(2021, 1, 3))])
+    expected = [(*stored, None), (*shared, datetime(2021, 1, 2)), (*anonymous, datetime(2021, 1, 3))]
+    assert_same_rows(store.read(), expected)
 
 
 @pytest.mark.parametrize("schedule", SCHEDULES)

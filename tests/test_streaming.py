@@ -24,7 +24,7 @@ def test_account_ingest_resumes_without_losing_or_repeating_rows(spark, tmp_path
         ingest.ingest_accounts(inbox.stream(), str(output)).awaitTermination()
 
     # The error text and the cut-off document are made up for the test.
-    inbox.deliver([file_row(1, json_body(schemas.ACCOUNT_COLUMNS, good, faulty, blank)), file_row(2, "Gateway timeout")])
+    inbox.deliver([file_row(1, json_body(schemas.ACCOUNT_COLUMNS, good, faulty, blank)), file_row(2, "Timed out")])
     run()
     repeats = json_body(schemas.ACCOUNT_COLUMNS, account(amount=math.nan), faulty, account(""))
     inbox.deliver([file_row(3, repeats, day=30), file_row(4, "[[{"), file_row(5, None)])
@@ -59,7 +59,8 @@ def test_payment_summary_counts_an_account_once_across_restarts(spark, tmp_path)
     run()
 
     assert_same_rows(
-        rollups.payment_summary(spark, str(output)).read(), [("A", 2, 60, 60, 2, 6, 0, 0.375), ("B", 1, 0, 0, 0, 1, 1, 0.0)]
+        rollups.payment_summary(spark, str(output)).read(),
+        [("A", 2, 60, 60, 2, 6, 0, 0.375), ("B", 1, 0, 0, 0, 1, 1, 0.0)],
     )
     assert spark.conf.getAll == settings_before
 
