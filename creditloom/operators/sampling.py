@@ -64,12 +64,12 @@ def class_sizes(examples: DataFrame) -> tuple[int, int]:
 
 def balanced_weight(negatives: int, positives: int) -> Column:
     """``n / (2 * class size)``, which gives each class half of the total weight."""
-    return (negatives + positives) / (2 * _own_class_size(negatives, positives))
+    return F.try_divide(F.lit(negatives + positives), 2 * _own_class_size(negatives, positives))
 
 
 def ratio_weight(negatives: int, positives: int) -> Column:
     """1 for target 0 and ``negatives / positives`` for target 1."""
-    return negatives / _own_class_size(negatives, positives)
+    return F.try_divide(F.lit(negatives), _own_class_size(negatives, positives))
 
 
 def with_class_weights(examples: DataFrame) -> DataFrame:

@@ -44,6 +44,8 @@ def test_class_weights(spark):
     assert set(rows_of(sampling.with_class_weights(examples))) == {(0, 8, 0.625, 1.0), (1, 2, 2.5, 4.0)}
     assert set(rows_of(sampling.with_class_weights(examples.where("target = 0")))) == {(0, 8, 0.5, 1.0)}
     assert set(rows_of(sampling.with_class_weights(examples.where("target = 1")))) == {(1, 2, 0.5, 0.0)}
+    nothing = spark.range(3).selectExpr("int(id) AS target").where("target > 5")
+    assert rows_of(sampling.with_class_weights(nothing)) == []
 
 
 def test_auc_and_cutoffs_of_a_worked_example(spark):
