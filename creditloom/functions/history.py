@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # The possessive repeat keeps the match iterative, so histories of any length are safe.
 _WELL_FORMED = r"^(?:[-0-9][0-9][0-9])*+(?:[-0-9]?[0-9])?\z"
 
+# The next piece that is not 000, and all the pieces before the last one that is above 0.
+_NEXT_NONZERO_PIECE = r"\G(?:000)*+(.{1,3})"
+_BEFORE_NEWEST_LATE_PIECE = r"^(?:...)*(?=0{0,2}[1-9])"
+
 
 def is_spotless(history: Column) -> Column:
     """True if the history is empty or has only the character 0; null for null."""
@@ -42,6 +46,25 @@ def months_newest_first(history: Column) -> Column:
     return F.reverse(months_oldest_first(history))
 
 
+def nonzero_months(history: Column) -> Column:
+    """The months other than 0, which are few, without decoding the rest; null if the history is unreadable."""
+    pieces = F.regexp_extract_all(history, F.lit(_NEXT_NONZERO_PIECE))
+    return F.when(is_spotless(history), F.array()).when(
+        history.rlike(_WELL_FORMED), F.array_remove(pieces.cast("array<int>"), 0)
+    )
+
+
+def newest_month(history: Column) -> Column:
+    """The last month of a readable history that is not empty."""
+    return F.substr(history, month_count(history) * 3 - 2).cast("int")
+
+
+def months_since_late(history: Column) -> Column:
+    """The number of months after the newest late one, in a readable history that has a late month."""
+    months_before = (F.octet_length(F.regexp_extract(history, _BEFORE_NEWEST_LATE_PIECE, 0)) / 3).cast("int")
+    return month_count(history) - months_before - 1
+
+
 def lateness_stage(days_past_due: Column) -> Column:
     """0 when on time, 1 for 1-30 days late, 2 for 31-60, 3 for 61-90 and 4 beyond."""
     return (

@@ -4,7 +4,6 @@ Month, day and weekday together settle whether a date is a holiday. The rules be
 the seventy or so such combinations that are, and a date is looked up among them.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -63,10 +62,8 @@ def _observances(juneteenth: bool) -> Iterator[_Observance]:
 
 
 def _is_among(column: str, observances: Iterable[_Observance]) -> Column:
-    codes_since = defaultdict(list)
-    for month, day, weekday, first_year, _ in observances:
-        codes_since[first_year].append(str(month * 1000 + day * 10 + weekday))
+    first_years = {month * 1000 + day * 10 + weekday: first_year for month, day, weekday, first_year, _ in observances}
+    lookup = f"map({', '.join(f'{code}, {first_year}' for code, first_year in first_years.items())})"
     day = quoted(column)
     code = f"month({day}) * 1000 + dayofmonth({day}) * 10 + weekday({day})"
-    tests = (f"{code} IN ({', '.join(codes)}) AND year({day}) >= {year}" for year, codes in codes_since.items())
-    return F.expr(f"coalesce({' OR '.join(tests)}, false)")
+    return F.expr(f"coalesce({lookup}[{code}] <= year({day}), false)")

@@ -21,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A string as a constant in SQL text. In hex it needs no escaping, whatever the parser's settings."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def safe_name(label: str) -> str:
     """The label without brackets, quotes, commas and spaces. Case and hyphens stay."""
     for pattern, replacement in _NAME_RULES:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.concurrency import map_concurrently
 from creditloom.operators import profiling
 from creditloom.operators.vocabulary import category_vocabulary
-from creditloom.sources.sinks import write_table
+from creditloom.sources.scratch import scratch_table
+from creditloom.sources.sinks import write_table, write_tables
 from creditloom.sources.tables import Records
 from creditloom.sources.versions import current_version, new_version
 
@@ -17,17 +17,19 @@ def amount_columns(records: Records) -> profiling.AmountColumns:
 
 def profile_inputs(records: Records, output_path: str) -> dict[str, DataFrame]:
     """Publish and return four reports: ``columns``, ``nulls``, ``histograms`` and ``boxplots``."""
-    spark = records.applications.sparkSession
-    builders = {
-        "columns": lambda: profiling.column_profile(records.by_table_name()),
-        "histograms": lambda: profiling.amount_histograms(amount_columns(records)),
-        "boxplots": lambda: profiling.boxplot_stats(amount_columns(records)),
+    spark, tables = records.applications.sparkSession, records.by_table_name()
+    counted = scratch_table(profiling.value_counts(tables), "value-counts")
+    columns = profiling.column_profile(tables, counted)
+    money = [name for _, names in amount_columns(records) for name in names]
+    amounts = profiling.amount_counts_among(tables, counted, money)
+    reports = {
+        "columns": columns,
+        "nulls": profiling.null_report(columns),
+        "histograms": profiling.amount_histograms(amounts),
+        "boxplots": profiling.boxplot_stats(amounts),
     }
     with new_version(spark, output_path) as folder:
-        written = map_concurrently(spark, lambda name: write_table(builders[name](), f"{folder}/{name}"), builders)
-        reports = dict(zip(builders, written))
-        reports["nulls"] = write_table(profiling.null_report(reports["columns"]), f"{folder}/nulls")
-    return reports
+        return write_tables(reports, folder)
 
 
 def publish_categories(records: Records, output_path: str, min_rows: int = 1) -> None:

@@ -1,45 +1,82 @@
 """Grouped statistics, with exact medians and modes however large a group is.
 
-Sums, counts and extremes combine before the shuffle and never mind skew. A median or a mode needs all
-of a group's values, so keys are first told apart by size:
+Sums, counts and extremes combine before the shuffle and never mind skew. Medians, modes and the removal
+of repeats need a group's rows side by side, so for those, keys are first told apart by size:
 
-* Ordinary keys are shuffled once, by key. Repeat removal, derived columns and every statistic reuse
-  that partitioning, and so does a later join on the key.
+* Ordinary keys are shuffled once, by key, and a later join on the key reuses that partitioning. A key's
+  rows, whose number is now known to be bounded, are gathered into one array, and every statistic is read
+  off that. For groups as small as an applicant's loans, this is much cheaper than an aggregation buffer
+  per statistic.
 * Hot keys stay spread over the cluster. Their values are counted and ranked in slices.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DecimalType, FloatType, IntegralType
 
-from creditloom.functions.names import quoted
+from creditloom.functions.amounts import with_finite_amounts
+from creditloom.functions.names import quoted, text_literal
+from creditloom.operators.dedup import distinct_rows
 from creditloom.operators.ordered import exact_quantiles
 from creditloom.operators.skew import split_hot_keys
 from creditloom.sources.scratch import scratch_table
 from creditloom.validation import require_columns
 
+
+@dataclass(frozen=True)
+class Formula:
+    """A statistic in SQL, in two forms that give the same result.
+
+    Attributes:
+        gathered: An expression on ``{values}``, the array of a group's non-null values, whose elements
+            have the SQL ``{type}``. The array is sorted if there is no combining form.
+        combining: An aggregate of ``{column}`` that keeps a fixed amount of state, if there is one.
+    """
+
+    gathered: str
+    combining: str | None = None
+
+
 Statistic = str | Callable[[Column], Column]
 Spec = Mapping[str, Statistic | Sequence[Statistic]]
 Step = Callable[[DataFrame], DataFrame]
 
+# The column that holds a row as it came in, by which its copies are recognised.
+_ORIGINAL = "_original"
+
+_SUM = "aggregate({values}, CAST(0 AS {type}), (total, x) -> CAST(total + x AS {type}))"
+_POSITIVES = "array_size(filter({values}, x -> x > 0))"
+
+# In a sorted array, a value that equals the one `run` places before it has beaten the longest run so far.
+_MODE = """get({values}, aggregate(
+    sequence(0, array_size({values}) - 1),
+    struct(0 AS run, 0 AS place),
+    (best, i) -> IF(get({values}, i - best.run) = get({values}, i), struct(best.run + 1 AS run, i AS place), best)
+).place)"""
+
 _STATISTICS = {
-    "sum": "coalesce(sum({0}), 0)",
-    "mean": "avg({0})",
-    "median": (
-        "get(sort_array(collect_list({0})), int((count({0}) - 1) div 2)) / 2"
-        " + get(sort_array(collect_list({0})), int(count({0}) div 2)) / 2"
+    "sum": Formula(_SUM, "coalesce(sum({column}), 0)"),
+    "mean": Formula(f"try_divide({_SUM}, array_size({{values}}))", "avg({column})"),
+    "median": Formula(
+        "get({values}, int((array_size({values}) - 1) div 2)) / 2 + get({values}, int(array_size({values}) div 2)) / 2"
     ),
-    "min": "min({0})",
-    "max": "max({0})",
-    "count": "count({0})",
-    "mode": "mode({0}, true)",
-    "positive_count": "count_if({0} > 0)",
-    "positive_share": "count_if({0} > 0) / count(*)",
+    "min": Formula("array_min({values})", "min({column})"),
+    "max": Formula("array_max({values})", "max({column})"),
+    "count": Formula("bigint(array_size({values}))", "count({column})"),
+    "mode": Formula(_MODE),
+    "positive_count": Formula(f"bigint({_POSITIVES})", "count_if({column} > 0)"),
+    "positive_share": Formula(f"{_POSITIVES} / _row_count", "count_if({column} > 0) / count(*)"),
 }
-_NEED_ALL_VALUES = ("median", "mode")
-_NARROW_TYPES = ("boolean", "tinyint", "smallint", "int")
+
+
+def count_of(category: str) -> Formula:
+    """The statistic that counts the values equal to a category."""
+    label = text_literal(category)
+    matches = f"array_size(filter({{values}}, x -> x = {label}))"
+    return Formula(f"IF(array_contains({{values}}, {label}), {matches}, 0L)", f"count_if({{column}} = {label})")
 
 
 @dataclass(frozen=True)
@@ -47,18 +84,28 @@ class Measure:
     """One output column, called ``name``: a ``statistic`` of an input ``column``."""
 
     column: str
-    statistic: Statistic
+    statistic: Statistic | Formula
     name: str
 
     def __post_init__(self) -> None:
-        if not callable(self.statistic) and self.statistic not in _STATISTICS:
+        if isinstance(self.statistic, str) and self.statistic not in _STATISTICS:
             raise ValueError(f"Unknown statistic {self.statistic!r}; choose from {', '.join(_STATISTICS)}")
 
-    def expression(self) -> Column:
-        """The aggregate expression."""
-        if callable(self.statistic):
-            return self.statistic(F.expr(quoted(self.column)))
-        return F.expr(_STATISTICS[self.statistic].format(quoted(self.column)))
+    @property
+    def formula(self) -> Formula | None:
+        """The statistic in SQL, unless it was given as a function."""
+        return None if callable(self.statistic) else _STATISTICS.get(self.statistic, self.statistic)
+
+    @property
+    def needs_all_values(self) -> bool:
+        """Whether the statistic cannot be put together from those of parts of the group."""
+        return self.formula is not None and self.formula.combining is None
+
+    def aggregate(self) -> Column:
+        """The named aggregate expression of a measure that does not need all values."""
+        if self.formula is None:
+            return self.statistic(F.col(quoted(self.column))).alias(self.name)
+        return F.expr(f"{self.formula.combining.format(column=quoted(self.column))} AS {quoted(self.name)}")
 
 
 def measures_of(spec: Spec, suffixes: Mapping[str, str] | None = None) -> list[Measure]:
@@ -71,67 +118,115 @@ def measures_of(spec: Spec, suffixes: Mapping[str, str] | None = None) -> list[M
     return measures
 
 
-def aggregate_by_spec(df: DataFrame, key: str, spec: Spec, prepare: Step | None = None) -> DataFrame:
+def aggregate_by_spec(df: DataFrame, key: str, spec: Spec, distinct: bool = False) -> DataFrame:
     """One row per non-null ``key``, with a ``column__statistic`` for each entry of ``spec``.
 
     ``sum``, ``mean``, ``median``, ``min``, ``max``, ``count`` and ``mode`` skip nulls. Without values,
     ``sum`` and ``count`` are 0 and the others null. The smallest value wins a tie for the mode.
     ``positive_count`` counts values above 0, and ``positive_share`` divides that by all of the group's
     rows. Booleans count as 0 and 1. A statistic may also be a named function from a column to an
-    aggregate expression. See ``aggregate`` for ``prepare``.
+    aggregate expression. With ``distinct``, repeated rows count once.
     """
-    return aggregate(df, key, measures_of(spec), prepare)
+    return aggregate(df, key, measures_of(spec), distinct=distinct)
 
 
-def aggregate(df: DataFrame, key: str, measures: Sequence[Measure], prepare: Step | None = None) -> DataFrame:
+def aggregate(
+    df: DataFrame, key: str, measures: Sequence[Measure], derive: Step | None = None, distinct: bool = False
+) -> DataFrame:
     """One row per non-null ``key``, with one column per measure.
 
-    ``prepare`` runs between the shuffle and the aggregation. It may drop rows, remove repeats and
-    derive columns, but must not add rows or change the key.
+    Args:
+        derive: Adds or replaces columns other than the key, row by row. It runs after the shuffle,
+            which therefore carries the input's columns only.
+        distinct: Measure the ``distinct_rows`` of the input. For ordinary keys this takes no further shuffle.
     """
     require_columns(df, [key])
-    if not any(measure.statistic in _NEED_ALL_VALUES for measure in measures):
-        return _group(_inputs(df.where(F.col(key).isNotNull()), key, measures, prepare), key, measures)
+
+    def measured(rows: DataFrame, *carried: str) -> DataFrame:
+        return _measured_columns(derive(rows) if derive else rows, measures, key, *carried)
+
+    def prepared(rows: DataFrame) -> DataFrame:
+        return measured(distinct_rows(rows) if distinct else rows)
+
+    if not distinct and not any(measure.needs_all_values for measure in measures):
+        return _combine(measured(df.where(F.col(key).isNotNull())), key, measures)
 
     ordinary, hot = split_hot_keys(df, key)
-    result = _group(_inputs(ordinary.repartition(key), key, measures, prepare), key, measures)
-    if hot is None:
-        return result
-    return result.unionByName(_group_hot_keys(_inputs(hot, key, measures, prepare), key, measures))
+    by_key = ordinary.repartition(key)
+    if distinct and all(measure.formula for measure in measures):
+        marked = with_finite_amounts(by_key).selectExpr("*", f"struct(* EXCEPT ({quoted(key)})) AS {_ORIGINAL}")
+        result = _gather(measured(marked, _ORIGINAL), key, measures)
+    else:
+        result = _gather(prepared(by_key), key, measures)
+    return result if hot is None else result.unionByName(_summarise_hot_keys(prepared(hot), key, measures))
 
 
-def _inputs(df: DataFrame, key: str, measures: Sequence[Measure], prepare: Step | None) -> DataFrame:
-    """The key and the measured columns, with flags and small integers as ``bigint``."""
-    rows = prepare(df) if prepare else df
-    columns = list(dict.fromkeys(measure.column for measure in measures if measure.column != key))
-    require_columns(rows, columns)
-    types = dict(rows.dtypes)
-    templates = {name: "bigint({0}) AS {0}" if types[name] in _NARROW_TYPES else "{0}" for name in columns}
-    widened = (template.format(quoted(name)) for name, template in templates.items())
-    return rows.selectExpr(quoted(key), *widened)
+def _columns_of(measures: Iterable[Measure]) -> list[str]:
+    return list(dict.fromkeys(measure.column for measure in measures))
 
 
-def _group(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
-    if not measures:
-        return rows.select(key).distinct()
-    grouped = rows.groupBy(key).agg(*(measure.expression() for measure in measures))
-    return grouped.toDF(key, *(measure.name for measure in measures))
+def _measured_columns(rows: DataFrame, measures: Sequence[Measure], *carried: str) -> DataFrame:
+    """The carried columns and the measured ones, each of those in a type that has room for its sum."""
+    columns = [name for name in _columns_of(measures) if name not in carried]
+    require_columns(rows, columns)
+    widened = (f"{_widen(quoted(name), rows.schema[name].dataType)} AS {quoted(name)}" for name in columns)
+    return rows.selectExpr(*map(quoted, carried), *widened)
 
 
-def _group_hot_keys(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
-    rows = scratch_table(rows, "hot-rows")
-    medians = [measure for measure in measures if measure.statistic == "median"]
-    parts = [_sliced_medians(rows, key, medians)] if medians else []
-    parts += [_counted_mode(rows, key, measure) for measure in measures if measure.statistic == "mode"]
+def _widen(column: str, kind: DataType) -> str:
+    match kind:
+        case BooleanType() | IntegralType():
+            return f"bigint({column})"
+        case FloatType():
+            return f"double({column})"
+        case DecimalType():
+            return f"CAST({column} AS decimal(38, {kind.scale}))"
+    return column
 
-    result = _group(rows, key, [measure for measure in measures if measure.statistic not in _NEED_ALL_VALUES])
-    for part in parts:
-        result = result.join(part, key, "left")
+
+def _combine(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
+    if not measures:
+        return rows.select(key).distinct()
+    return rows.groupBy(key).agg(*(measure.aggregate() for measure in measures))
+
+
+def _gather(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
+    """The measures of keys that have a bounded number of rows. Rows with the same ``_ORIGINAL`` count once."""
+    arrays = {name: f"_values_{at}" for at, name in enumerate(_columns_of(m for m in measures if m.formula))}
+    ordered, types = _columns_of(m for m in measures if m.needs_all_values), dict(rows.dtypes)
+
+    def values_of(column: str) -> str:
+        known = f"array_compact(_rows.{quoted(column)})"
+        return f"sort_array({known})" if column in ordered else known
+
+    def result_of(measure: Measure) -> str:
+        if measure.formula is None:
+            return quoted(measure.name)
+        return measure.formula.gathered.format(values=arrays[measure.column], type=types[measure.column])
+
+    collect = "collect_set" if _ORIGINAL in types else "collect_list"
+    fields = [quoted(name) for name in types if name in arrays or name == _ORIGINAL]
+    return (
+        rows.selectExpr("*", f"struct({', '.join(fields)}) AS _row")
+        .groupBy(key)
+        .agg(F.expr(f"{collect}(_row) AS _rows"), *(m.aggregate() for m in measures if m.formula is None))
+        .selectExpr("*", "array_size(_rows) AS _row_count", *(f"{values_of(c)} AS {arrays[c]}" for c in arrays))
+        .selectExpr(quoted(key), *(f"{result_of(measure)} AS {quoted(measure.name)}" for measure in measures))
+    )
+
+
+def _summarise_hot_keys(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
+    if any(measure.needs_all_values for measure in measures):
+        rows = scratch_table(rows, "hot-rows")
+    result = _combine(rows, key, [measure for measure in measures if not measure.needs_all_values])
+    for statistic, find in {"median": _sliced_medians, "mode": _counted_modes}.items():
+        if wanted := [measure for measure in measures if measure.statistic == statistic]:
+            result = result.join(find(rows, key, wanted), key, "left")
     return result
 
 
 def _sliced_medians(rows: DataFrame, key: str, medians: Sequence[Measure]) -> DataFrame:
-    columns = list(dict.fromkeys(measure.column for measure in medians))
+    columns = _columns_of(medians)
     values = ", ".join(f"double({quoted(name)})" for name in columns)
     cells = rows.selectExpr(f"{quoted(key)} AS key", f"posexplode(array({values})) AS (position, cell)")
     found = exact_quantiles(cells, F.col("cell"), {"median": 0.5}, by=["key", "position"])
@@ -139,8 +234,11 @@ def _sliced_medians(rows: DataFrame, key: str, medians: Sequence[Measure]) -> Da
     return found.groupBy("key").agg(*picks).toDF(key, *(measure.name for measure in medians))
 
 
-def _counted_mode(rows: DataFrame, key: str, mode: Measure) -> DataFrame:
-    values = rows.select(F.col(key).alias("key"), F.col(mode.column).alias("value"))
-    counts = values.where(F.col("value").isNotNull()).groupBy("key", "value").count()
-    winner = F.min_by("value", F.struct(-F.col("count"), "value"))
-    return counts.groupBy(F.col("key").alias(key)).agg(winner.alias(mode.name))
+def _counted_modes(rows: DataFrame, key: str, modes: Sequence[Measure]) -> DataFrame:
+    """One aggregation counts the values of all the columns. In each of its rows, the other columns are null."""
+    values = {name: f"value_{at}" for at, name in enumerate(_columns_of(modes))}
+    renamed = rows.select(*map(quoted, (key, *values))).toDF("key", *values.values())
+    counts = renamed.groupingSets([["key", value] for value in values.values()], *renamed.columns).count()
+    winner = "min_by({0}, struct(-count, {0})) FILTER (WHERE {0} IS NOT NULL)"
+    winners = (F.expr(winner.format(values[measure.column])) for measure in modes)
+    return counts.groupBy("key").agg(*winners).toDF(key, *(measure.name for measure in modes))

@@ -23,10 +23,10 @@ def account_period(accounts: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def calendar_end(accounts: DataFrame, as_of: date) -> Column:
-    """The last day of ``account_period``, as a scalar subquery."""
-    closed = accounts.where(F.isnotnull("closed_date"))
-    return account_period(closed, as_of).select("last_day").scalar()
+def calendar_end(accounts: DataFrame, as_of: date) -> date:
+    """The last day of ``account_period``."""
+    require_columns(accounts, ["closed_date"])
+    return account_period(accounts.where("closed_date IS NOT NULL"), as_of).select("last_day").first().last_day
 
 
 def holiday_calendar(accounts: DataFrame, as_of: date, juneteenth: bool = False) -> DataFrame:
@@ -64,7 +64,7 @@ def with_parsed_dates(accounts: DataFrame) -> DataFrame:
     )
 
 
-def with_holiday_flags(parsed: DataFrame, until: Column | None = None, juneteenth: bool = False) -> DataFrame:
+def with_holiday_flags(parsed: DataFrame, until: date | None = None, juneteenth: bool = False) -> DataFrame:
     """Add ``opened_on_holiday`` and ``closed_on_holiday``.
 
     Openings after ``until``, normally ``calendar_end``, do not count as on a holiday.
@@ -72,7 +72,7 @@ def with_holiday_flags(parsed: DataFrame, until: Column | None = None, juneteent
     require_columns(parsed, ["open_date", "closed_date"])
     opened = is_holiday("open_date", juneteenth)
     if until is not None:
-        opened &= F.col("open_date") <= until
+        opened &= F.col("open_date") <= F.lit(until)
     return parsed.withColumns({"opened_on_holiday": opened, "closed_on_holiday": is_holiday("closed_date", juneteenth)})
 
 
@@ -98,17 +98,28 @@ def with_opening_parts(parsed: DataFrame, as_of: date) -> DataFrame:
 
 
 def with_account_dates(
-    accounts: DataFrame, as_of: date, holidays_until: Column | None = None, juneteenth: bool = False
+    accounts: DataFrame, as_of: date, holidays_until: date | None = None, juneteenth: bool = False
 ) -> DataFrame:
-    """Parse both dates and add all nine date features. They are meaningful for accounts that are ``is_dated``."""
+    """Parse both dates and add all nine date features.
+
+    An account that is not ``is_dated`` gets null dates and numbers and false flags, so that it counts
+    in no statistic of them.
+    """
     return (
         with_parsed_dates(accounts)
+        .transform(_blank_undated, as_of)
         .transform(with_holiday_flags, holidays_until, juneteenth)
         .transform(with_loan_duration, as_of)
         .transform(with_opening_parts, as_of)
     )
 
 
+def _blank_undated(parsed: DataFrame, as_of: date) -> DataFrame:
+    dated = f"open_date <= IF(is_active, DATE '{as_of}', closed_date)"
+    blanks = {"open_date": "NULL", "closed_date": "NULL", "is_active": "false"}
+    return parsed.withColumns({name: F.expr(f"IF({dated}, {name}, {blank})") for name, blank in blanks.items()})
+
+
 def keep_past_enquiries(enquiries: DataFrame, as_of: date, strict: bool = False) -> DataFrame:
     """Leave out enquiries with an unreadable or future date, or in strict mode fail if there is one."""
     require_columns(enquiries, ["enquiry_date"])

@@ -41,8 +41,9 @@ def select_features(table: DataFrame, features: Sequence[str], keep: Sequence[st
 def feature_array(table: DataFrame, features: Sequence[str], fill: float | None = 0.0) -> Column:
     """The listed features, matched by name, as one array of doubles with ``fill`` for null."""
     require_columns(table, features)
-    cell = "double({})" if fill is None else f"coalesce(double({{}}), {fill}D)"
-    return F.expr(f"array({', '.join(cell.format(quoted(name)) for name in features)})")
+    # A lambda keeps this out of whole-stage code generation, whose one method would be too long to compile.
+    cells = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
+    return F.transform(cells, lambda cell: F.coalesce(cell, F.lit(fill)))
 
 
 def model_matrix(table: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -8,16 +8,17 @@ to be smaller than its input and would broadcast it, whereas these are many time
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from creditloom.categories import STANDARD_VOCABULARY, Vocabulary
 from creditloom.concurrency import run_concurrently
+from creditloom.functions.names import quoted
 from creditloom.operators import rollups
 from creditloom.operators.aggregate import Measure, aggregate
 from creditloom.operators.calendar import calendar_end, with_account_dates, with_enquiry_dates
 from creditloom.operators.cleaning import clean_training_accounts
-from creditloom.operators.dedup import distinct_rows
 from creditloom.operators.encoding import one_hot
 from creditloom.operators.payments import with_payment_features
 from creditloom.operators.quarantine import enquiry_fault
@@ -79,24 +80,11 @@ def account_profile(accounts: DataFrame, as_of: date, feature_set: FeatureSet =
     This equals the credit-type counts left-joined to the loan, overdue, payment and date rollups:
     payment or date features are null for an applicant who has no account fit for them.
     """
-    require_columns(accounts, ACCOUNT_COLUMNS)
-    holidays_until = None if feature_set.full_calendar else calendar_end(accounts, as_of)
-
-    def prepare(rows: DataFrame) -> DataFrame:
-        paid = with_payment_features(distinct_rows(rows))
-        dated = with_account_dates(paid, as_of, holidays_until, feature_set.juneteenth)
-        # An account without a proper duration is hidden from the date features and counts for all others.
-        columns = {measure.column for measure in rollups.ACCOUNT_DATE_MEASURES}
-        return dated.withColumns({name: F.expr(f"IF(loan_duration >= 0, {name}, NULL)") for name in columns})
-
-    measures = (*feature_set.account_measures(), Measure("credit_type", "count", "_typed"))
-    profile = aggregate(accounts, "uid", measures, prepare).where(F.col("_typed") > 0).drop("_typed")
-
     # A sum over no accounts would read 0. The mean of the same block tells whether there were any.
     blocks = {"total_payments__mean": rollups.PAYMENT_MEASURES, "loan_duration__mean": rollups.ACCOUNT_DATE_MEASURES}
-    return profile.withColumns(
+    return _summarise_accounts(accounts, as_of, feature_set).withColumns(
         {
-            measure.name: F.when(F.col(mean).isNotNull(), F.col(measure.name))
+            measure.name: F.expr(f"IF({mean} IS NULL, NULL, {measure.name})")
             for mean, block in blocks.items()
             for measure in block
             if measure.statistic == "sum"
@@ -108,27 +96,21 @@ def enquiry_profile(enquiries: DataFrame, as_of: date, feature_set: FeatureSet =
     """The enquiry features of every applicant who has an enquiry with a type."""
     require_columns(enquiries, ENQUIRY_COLUMNS)
 
-    def prepare(rows: DataFrame) -> DataFrame:
-        rows = distinct_rows(rows)
+    def derive(rows: DataFrame) -> DataFrame:
         if not feature_set.enquiry_dates:
             return rows
         usable_date = F.when(enquiry_fault(as_of).isNull(), F.col("enquiry_date"))
         return with_enquiry_dates(rows.withColumn("enquiry_date", usable_date), as_of)
 
     measures = (*feature_set.enquiry_measures(), Measure("enquiry_type", "count", "_typed"))
-    return aggregate(enquiries, "uid", measures, prepare).where(F.col("_typed") > 0).drop("_typed")
+    return aggregate(enquiries, "uid", measures, derive, distinct=True).where("_typed > 0").drop("_typed")
 
 
 def applicant_history(
     accounts: DataFrame, enquiries: DataFrame, as_of: date, feature_set: FeatureSet = STANDARD_FEATURES
 ) -> DataFrame:
     """Both profiles side by side, one row per applicant with a history, with 0 for every gap."""
-    asked, borrowed = run_concurrently(
-        accounts.sparkSession,
-        lambda: enquiry_profile(enquiries, as_of, feature_set),
-        lambda: account_profile(accounts, as_of, feature_set),
-    )
-    return asked.join(borrowed.hint("merge"), "uid", "left" if feature_set.require_enquiry else "full").fillna(0)
+    return _unpack(_packed_history(accounts, enquiries, as_of, feature_set))
 
 
 def attach_history(
@@ -145,8 +127,8 @@ def attach_history(
 
 def feature_table(records: Records, as_of: date, feature_set: FeatureSet = STANDARD_FEATURES) -> DataFrame:
     """One row per distinct application: its own columns followed by ``feature_set.names()``."""
-    history = applicant_history(records.accounts, records.enquiries, as_of, feature_set)
-    return attach_history(records.applications.distinct(), history, feature_set)
+    history = _packed_history(records.accounts, records.enquiries, as_of, feature_set)
+    return _unpack(attach_history(records.applications.distinct(), history, feature_set))
 
 
 def training_feature_table(records: Records, as_of: date, feature_set: FeatureSet = STANDARD_FEATURES) -> DataFrame:
@@ -158,3 +140,43 @@ def scoring_feature_table(records: Records, as_of: date, feature_set: FeatureSet
     """``feature_table`` without labels: one row per applicant and product."""
     unlabelled = records.applications.select(*APPLICATION_KEY)
     return feature_table(replace(records, applications=unlabelled), as_of, feature_set)
+
+
+def _summarise_accounts(accounts: DataFrame, as_of: date, feature_set: FeatureSet) -> DataFrame:
+    require_columns(accounts, ACCOUNT_COLUMNS)
+    holidays_until = None if feature_set.full_calendar else calendar_end(accounts, as_of)
+
+    def derive(rows: DataFrame) -> DataFrame:
+        return with_payment_features(with_account_dates(rows, as_of, holidays_until, feature_set.juneteenth))
+
+    measures = (*feature_set.account_measures(), Measure("credit_type", "count", "_typed"))
+    return aggregate(accounts, "uid", measures, derive, distinct=True).where("_typed > 0").drop("_typed")
+
+
+def _packed_history(accounts: DataFrame, enquiries: DataFrame, as_of: date, feature_set: FeatureSet) -> DataFrame:
+    """``applicant_history`` with each profile in one struct.
+
+    Sorts and joins copy a struct as a block. For a hundred separate columns they would generate
+    methods that are too long for the JVM to compile.
+    """
+    asked, borrowed = run_concurrently(
+        accounts.sparkSession,
+        lambda: _pack(enquiry_profile(enquiries, as_of, feature_set), "_asked"),
+        lambda: _pack(_summarise_accounts(accounts, as_of, feature_set), "_borrowed"),
+    )
+    history = asked.join(borrowed.hint("merge"), "uid", "left" if feature_set.require_enquiry else "full")
+
+    def or_zeros(profile: StructField) -> Column:
+        zeros = F.expr(f"struct({', '.join('0' for _ in profile.dataType)})").cast(profile.dataType)
+        return F.coalesce(profile.name, zeros).alias(profile.name)
+
+    return history.select("uid", *map(or_zeros, history.schema.fields[1:]))
+
+
+def _pack(profile: DataFrame, name: str) -> DataFrame:
+    fields = (f"coalesce({feature}, 0) AS {feature}" for feature in map(quoted, profile.columns[1:]))
+    return profile.selectExpr("uid", f"struct({', '.join(fields)}) AS {name}")
+
+
+def _unpack(table: DataFrame) -> DataFrame:
+    return table.selectExpr("* EXCEPT (_asked, _borrowed)", "_asked.*", "_borrowed.*")

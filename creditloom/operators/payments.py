@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.history import is_readable_history, months_newest_first
+from creditloom.functions.history import (
+    is_readable_history,
+    month_count,
+    months_newest_first,
+    months_since_late,
+    newest_month,
+    nonzero_months,
+)
+from creditloom.functions.names import quoted
 from creditloom.operators.quarantine import history_fault, rows_with_fault
 from creditloom.validation import fail_on_rejects, require_columns
 
@@ -28,34 +36,35 @@ def with_payment_features(accounts: DataFrame) -> DataFrame:
     A month above 0 is late. A negative month is neither late nor a zero month.
     ``consecutive_ontime_payments`` counts the months since the newest late one.
     """
-    payments, nonzero, late = F.col("payments"), F.col("_nonzero"), F.col("_late")
-    months, days, squares = F.array_size(payments), F.col("_days"), F.col("_squares")
-    zero = F.lit(0.0)
+    require_columns(accounts, ["payment_hist_string"])
+    history = F.col("payment_hist_string")
 
     # Lambdas are interpreted rather than compiled, so they get to see only the few non-zero months.
     summed = (
-        with_payments(accounts)
-        .withColumn("_nonzero", F.array_remove(payments, 0))
+        accounts.withColumns({"_nonzero": nonzero_months(history), "_months": month_count(history)})
+        .selectExpr(
+            "*",
+            "_months - array_size(_nonzero) AS _zeros",
+            "array_size(filter(_nonzero, days -> days > 0)) AS _late",
+            "aggregate(_nonzero, 0D, (so_far, days) -> so_far + days) AS _days",
+            "aggregate(_nonzero, 0D, (so_far, days) -> so_far + days * days) AS _squares",
+        )
         .withColumns(
             {
-                "_late": F.filter(nonzero, lambda month: month > 0),
-                "_days": F.aggregate(nonzero, zero, lambda so_far, month: so_far + month),
-                "_squares": F.aggregate(nonzero, zero, lambda so_far, month: so_far + month * month),
+                "_newest": F.when(F.expr("_zeros < _months"), newest_month(history)),
+                "_since_late": F.when(F.expr("_late > 0"), months_since_late(history)),
             }
         )
     )
-    late_months = F.array_size(late)
-    newest_late_position = F.array_position(payments, F.get(late, 0)).cast("int")
-    variance = (squares * months - days * days) / months / F.greatest(months - 1, F.lit(1))
-    return summed.select(
-        *accounts.columns,
-        F.get(payments, 0).alias("recent_delinquency"),
-        F.array_max(payments).alias("max_delinquency"),
-        (days / months).alias("avg_delinquency"),
-        late_months.alias("late_payments"),
-        F.coalesce(newest_late_position - 1, months).alias("consecutive_ontime_payments"),
-        months.alias("total_payments"),
-        (months - F.array_size(nonzero)).alias("zero_delinquency_months"),
-        (late_months / months).alias("late_payment_proportion"),
-        F.sqrt(variance).alias("delinquency_std_dev"),
+    return summed.selectExpr(
+        *map(quoted, accounts.columns),
+        "IF(_zeros = _months, 0, _newest) AS recent_delinquency",
+        "greatest(array_max(_nonzero), IF(_zeros > 0, 0, NULL)) AS max_delinquency",
+        "_days / _months AS avg_delinquency",
+        "_late AS late_payments",
+        "IF(_late = 0, _months, _since_late) AS consecutive_ontime_payments",
+        "IF(_nonzero IS NULL, NULL, _months) AS total_payments",
+        "_zeros AS zero_delinquency_months",
+        "_late / _months AS late_payment_proportion",
+        "sqrt((_squares * _months - _days * _days) / _months / greatest(_months - 1, 1)) AS delinquency_std_dev",
     )

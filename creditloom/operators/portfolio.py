@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import parse_date
 from creditloom.functions.history import lateness_stage, months_oldest_first
-from creditloom.operators.calendar import keep_dated_accounts
+from creditloom.operators.calendar import keep_dated_accounts, with_parsed_dates
 from creditloom.operators.dedup import distinct_rows
+from creditloom.operators.skew import summarise_by_key
 from creditloom.validation import require_columns
 
 
@@ -63,51 +64,56 @@ def enquiries_before_opening(accounts: DataFrame, enquiries: DataFrame, days: in
     require_columns(accounts, ["uid", "open_date"])
     require_columns(enquiries, ["uid", "enquiry_date"])
 
-    def events(table: DataFrame, column: str, is_opening: bool) -> DataFrame:
-        day = F.unix_date(parse_date(F.col(column)))
-        rows = distinct_rows(table.where("uid IS NOT NULL"))
-        return rows.select("uid", day.alias("day"), F.lit(is_opening).alias("is_opening"))
+    def timeline(events: DataFrame) -> DataFrame:
+        day = F.unix_date(parse_date(F.coalesce("open_date", "enquiry_date"))).alias("day")
+        counts = (
+            distinct_rows(events)
+            .groupBy("uid", day)
+            .agg(F.expr("count_if(is_opening) AS accounts_opened"), F.expr("count_if(NOT is_opening) AS asked"))
+        )
+        so_far = Window.partitionBy("uid").orderBy("day")
+        last_asked = F.max(F.expr("IF(asked > 0, day, NULL)")).over(so_far)
+        return counts.select(
+            "uid",
+            F.date_from_unix_date("day").alias("open_date"),
+            "accounts_opened",
+            F.sum("asked").over(so_far.rangeBetween(-days, 0)).alias(f"enquiries_{days}d"),
+            (F.col("day") - last_asked).alias("days_since_last_enquiry"),
+        ).where("accounts_opened > 0 AND open_date IS NOT NULL")
 
-    timeline = (
-        events(accounts, "open_date", True)
-        .unionByName(events(enquiries, "enquiry_date", False))
-        .groupBy("uid", "day")
-        .agg(F.expr("count_if(is_opening) AS accounts_opened"), F.expr("count_if(NOT is_opening) AS asked"))
-    )
-    so_far = Window.partitionBy("uid").orderBy("day")
-    last_asked = F.max(F.expr("IF(asked > 0, day, NULL)")).over(so_far)
-    return timeline.select(
-        "uid",
-        F.date_from_unix_date("day").alias("open_date"),
-        "accounts_opened",
-        F.sum("asked").over(so_far.rangeBetween(-days, 0)).alias(f"enquiries_{days}d"),
-        (F.col("day") - last_asked).alias("days_since_last_enquiry"),
-    ).where("accounts_opened > 0 AND open_date IS NOT NULL")
+    openings, asks = accounts.selectExpr("*", "true AS is_opening"), enquiries.selectExpr("*", "false AS is_opening")
+    return summarise_by_key(openings.unionByName(asks, allowMissingColumns=True), "uid", timeline)
 
 
 def accounts_as_of(accounts: DataFrame, reporting_dates: Sequence[date]) -> DataFrame:
     """Each applicant's date-dependent account features as they stood on every reporting date.
 
-    Only loans opened by then count, and one that closed later is still active. One scan serves all dates.
+    Only loans opened by then count, and one that closed later is still active. One shuffle serves all dates.
     """
-    require_columns(accounts, ["uid", "loan_amount"])
+    require_columns(accounts, ["uid", "loan_amount", "open_date", "closed_date"])
     if not reporting_dates:
         raise ValueError("Give at least one reporting date")
-    dated = distinct_rows(keep_dated_accounts(accounts.where("uid IS NOT NULL"), max(reporting_dates)))
-    parsed = dated.select("uid", "loan_amount", *(parse_date(F.col(c)).alias(c) for c in ("open_date", "closed_date")))
-    open_then = parsed.withColumn("as_of", F.explode(F.lit(sorted(set(reporting_dates))))).where("open_date <= as_of")
-
     duration, age = "datediff(least(closed_date, as_of), open_date)", "datediff(as_of, open_date)"
-    return open_then.groupBy("uid", "as_of").agg(
-        F.expr("count(*) AS account_count"),
-        F.expr("count_if(closed_date IS NULL OR closed_date > as_of) AS is_active__sum"),
-        F.expr(f"avg({duration}) AS loan_duration__mean"),
-        F.expr(f"sum({duration}) AS loan_duration__sum"),
-        F.expr(f"bigint(max({duration})) AS loan_duration__max"),
-        F.expr(f"avg({age}) AS time_since_opened__mean"),
-        F.expr(f"bigint(max({age})) AS time_since_opened__max"),
-        F.expr("coalesce(sum(loan_amount), 0) AS loan_amount__sum"),
-    )
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        parsed = with_parsed_dates(distinct_rows(keep_dated_accounts(rows, max(reporting_dates))))
+        on_each_date = parsed.withColumn("as_of", F.explode(F.lit(sorted(set(reporting_dates)))))
+        return (
+            on_each_date.where("open_date <= as_of")
+            .groupBy("uid", "as_of")
+            .agg(
+                F.expr("count(*) AS account_count"),
+                F.expr("count_if(is_active OR closed_date > as_of) AS is_active__sum"),
+                F.expr(f"avg({duration}) AS loan_duration__mean"),
+                F.expr(f"sum({duration}) AS loan_duration__sum"),
+                F.expr(f"bigint(max({duration})) AS loan_duration__max"),
+                F.expr(f"avg({age}) AS time_since_opened__mean"),
+                F.expr(f"bigint(max({age})) AS time_since_opened__max"),
+                F.expr("coalesce(sum(loan_amount), 0) AS loan_amount__sum"),
+            )
+        )
+
+    return summarise_by_key(accounts, "uid", summarise)
 
 
 def _count_histories(accounts: DataFrame, by: str) -> DataFrame:

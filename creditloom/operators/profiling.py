@@ -14,13 +14,15 @@ from creditloom.functions.amounts import log_amount, with_finite_amounts
 from creditloom.functions.names import quoted
 from creditloom.operators.cleaning import fences
 from creditloom.operators.dedup import count_copies, distinct_rows
-from creditloom.operators.ordered import QUARTILES, quantiles_of_ranked, ranked_values
+from creditloom.operators.ordered import QUARTILES, quantiles_of_ranked, running_totals
 
 # A numeric column with fewer different values than this is discrete.
 DISCRETE_LIMIT = 25
 
 AmountColumns = Sequence[tuple[DataFrame, Sequence[str]]]
 
+_AMOUNT = ("measure", "value")
+
 
 def column_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of the tables, made from their schemas. ``column_id`` matches ``table_cells``."""
@@ -45,20 +47,32 @@ def table_cells(tables: Sequence[DataFrame], carry: Sequence[str] = ()) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column, with its table's shape, its nulls, its cardinality and its ``kind``.
+def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What every report on the tables can be made from, so that they are read and freed of repeats once.
 
-    Null counts as one of the ``distinct_values``. Text is ``categorical``; numbers are ``discrete``
-    or ``continuous``.
+    A numeric column has one row per different ``number``, and any other column a single row. A row has
+    the ``column_id``, and its ``raw_rows``, ``distinct_rows``, ``null_count`` and ``distinct_values``.
     """
+    types = [field.dataType for table in tables.values() for field in table.schema]
+    is_numeric = F.col("column_id").isin([at for at, kind in enumerate(types) if isinstance(kind, NumericType)])
     cells = table_cells([count_copies(table) for table in tables.values()], carry=["copies"])
     values = cells.groupBy("column_id", "value").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    counts = values.groupBy("column_id").agg(
+    return values.groupBy("column_id", F.when(is_numeric, F.col("value").cast("double")).alias("number")).agg(
         F.sum("copies").alias("raw_rows"),
         F.sum("rows").alias("distinct_rows"),
         F.sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_count"),
         F.count("*").alias("distinct_values"),
     )
+
+
+def column_profile(tables: Mapping[str, DataFrame], counted: DataFrame | None = None) -> DataFrame:
+    """One row per column, with its table's shape, its nulls, its cardinality and its ``kind``.
+
+    Null counts as one of the ``distinct_values``. Text is ``categorical``; numbers are ``discrete``
+    or ``continuous``. Give the tables' ``value_counts`` as ``counted`` if they are at hand.
+    """
+    sums = (F.sum(name).alias(name) for name in ("raw_rows", "distinct_rows", "null_count", "distinct_values"))
+    counts = (value_counts(tables) if counted is None else counted).groupBy("column_id").agg(*sums)
     kind = (
         F.when(~F.col("is_numeric"), "categorical")
         .when(F.col("distinct_values") < DISCRETE_LIMIT, "discrete")
@@ -86,19 +100,34 @@ def null_report(counts: DataFrame, min_nulls: int = 2) -> DataFrame:
     return listed.select("table_name", "column_name", "null_count", fraction.alias("null_fraction"))
 
 
-def amount_histograms(amounts: AmountColumns, bins: int = 25) -> DataFrame:
-    """Counts in equal-width bins for each amount column and its ``_log``, empty bins included.
+def amount_counts(amounts: AmountColumns) -> DataFrame:
+    """The number of distinct ``rows`` per amount column, as ``measure``, and non-null ``value``."""
+    parts = (
+        distinct_rows(table).select(*(F.col(name).cast("double") for name in columns)).unpivot([], None, *_AMOUNT)
+        for table, columns in amounts
+    )
+    values = reduce(DataFrame.unionByName, parts).where("value IS NOT NULL")
+    return values.groupBy(*_AMOUNT).agg(F.count("*").alias("rows"))
+
+
+def amount_counts_among(tables: Mapping[str, DataFrame], counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``amount_counts`` of the named columns, taken from the tables' ``value_counts``."""
+    named = counted.join(column_catalog(tables).where(F.col("column_name").isin(*columns)), "column_id")
+    return named.where("number IS NOT NULL").select("column_name", "number", "distinct_rows").toDF(*_AMOUNT, "rows")
+
+
+def amount_histograms(counts: DataFrame, bins: int = 25) -> DataFrame:
+    """Equal-width bins for each measure of ``amount_counts`` and for its ``_log``, empty bins included.
 
     A bin holds its lower edge, and the last bin its upper edge too. A constant column is given a
     range of width 1.
     """
-    # Repeats change neither end of a range, so the ends are read off a plain scan.
-    ends = _measures([(with_finite_amounts(table), columns) for table, columns in amounts], with_logs=True)
-    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    bounds = ((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
-    ranges = ends.groupBy("measure").agg(*bounds)
-
     value, low, width = F.col("value"), F.col("low"), F.col("high") - F.col("low")
+    logged = F.struct(F.expr("measure || '_log' AS measure"), log_amount(value).alias("value"))
+    values = counts.select(F.inline(F.array(F.struct(*_AMOUNT), logged)), "rows").where(value.isNotNull())
+
+    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
+    ranges = values.groupBy("measure").agg((F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"))
 
     def edge(index: Column) -> Column:
         return low + index * width / bins
@@ -106,25 +135,23 @@ def amount_histograms(amounts: AmountColumns, bins: int = 25) -> DataFrame:
     # Rounding can put a value that lies on an edge one bin off, so the edges have the last word.
     guess = F.floor(F.try_divide(value - low, width) * bins)
     index = F.when(value < edge(guess), guess - 1).when(value >= edge(guess + 1), guess + 1).otherwise(guess)
-    values = _measures([(distinct_rows(table), columns) for table, columns in amounts], with_logs=True)
     binned = values.join(F.broadcast(ranges), "measure")  # one row per measure
-    counts = binned.groupBy("measure", F.least(index + 1, F.lit(bins)).cast("int").alias("bin")).count()
+    sums = binned.groupBy("measure", F.least(index + 1, F.lit(bins)).cast("int").alias("bin")).sum("rows")
 
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    return grid.join(counts, ["measure", "bin"], "left").select(
+    return grid.join(sums, ["measure", "bin"], "left").select(
         "measure",
         "bin",
         edge(F.col("bin") - 1).alias("bin_low"),
         edge(F.col("bin")).alias("bin_high"),
-        F.zeroifnull("count").alias("value_count"),
+        F.zeroifnull("sum(rows)").alias("value_count"),
     )
 
 
-def boxplot_stats(amounts: AmountColumns) -> DataFrame:
-    """Exact quartiles, the furthest values within the fences, and the counts beyond them."""
+def boxplot_stats(counts: DataFrame) -> DataFrame:
+    """Per measure of ``amount_counts``: exact quartiles, the furthest values within the fences, and counts beyond."""
     value = F.col("value")
-    values = _measures([(distinct_rows(table), columns) for table, columns in amounts])
-    ranked = ranked_values(values, value, by=["measure"])
+    ranked = running_totals(counts, ["value"], ["rows"], by=["measure"])
     quartiles = quantiles_of_ranked(ranked, QUARTILES, by=["measure"])
 
     low, high = fences(F.col("q1"), F.col("q3"))
@@ -141,15 +168,3 @@ def boxplot_stats(amounts: AmountColumns) -> DataFrame:
             F.sum(F.when(value > high, F.col("rows")).otherwise(0)).alias("outliers_high"),
         )
     )
-
-
-def _measures(amounts: AmountColumns, with_logs: bool = False) -> DataFrame:
-    """The non-null amounts of all tables, as ``measure`` and ``value``."""
-    parts = []
-    for table, columns in amounts:
-        values = {name: F.col(name).cast("double") for name in columns}
-        if with_logs:
-            values |= {f"{name}_log": log_amount(value) for name, value in values.items()}
-        pairs = (F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in values.items())
-        parts.append(table.select(F.inline(F.array(*pairs))))
-    return reduce(DataFrame.unionByName, parts).where("value IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.categories import STANDARD_VOCABULARY, Vocabulary
-from creditloom.operators.aggregate import Measure, Spec, aggregate, measures_of
+from creditloom.operators.aggregate import Measure, Spec, aggregate, count_of, measures_of
 from creditloom.operators.calendar import (
     calendar_end,
     keep_dated_accounts,
@@ -18,7 +18,6 @@ from creditloom.operators.calendar import (
     with_account_dates,
     with_enquiry_dates,
 )
-from creditloom.operators.dedup import distinct_rows
 from creditloom.operators.payments import keep_readable_histories, with_payment_features
 
 # Statistics whose feature names end in something other than the statistic's own name.
@@ -72,39 +71,35 @@ ENQUIRY_DATE_MEASURES = _features(
 
 def category_measures(column: str, vocabulary: Vocabulary) -> tuple[Measure, ...]:
     """One count per category. Unlike a pivot, these share an aggregation with other measures."""
-
-    def count_of(category: str):
-        return lambda value: F.count_if(value == category)
-
     return tuple(Measure(column, count_of(category), name) for name, category in vocabulary.features(column).items())
 
 
 def category_counts(records: DataFrame, column: str, vocabulary: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
     """Records per known category, for applicants who have a record with any category at all."""
     typed = records.where(F.col(column).isNotNull())
-    return aggregate(typed, "uid", category_measures(column, vocabulary), distinct_rows)
+    return aggregate(typed, "uid", category_measures(column, vocabulary), distinct=True)
 
 
 def loan_rollup(accounts: DataFrame) -> DataFrame:
     """How much each applicant has borrowed."""
-    return aggregate(accounts, "uid", LOAN_MEASURES, distinct_rows)
+    return aggregate(accounts, "uid", LOAN_MEASURES, distinct=True)
 
 
 def overdue_rollup(accounts: DataFrame) -> DataFrame:
     """Each applicant's arrears, with the number (``___0``) and share (``___1``) of overdue accounts."""
-    return aggregate(accounts, "uid", OVERDUE_MEASURES, distinct_rows)
+    return aggregate(accounts, "uid", OVERDUE_MEASURES, distinct=True)
 
 
 def payment_rollup(accounts: DataFrame, strict: bool = False) -> DataFrame:
     """How each applicant has paid so far, over the accounts with a readable history."""
     readable = keep_readable_histories(accounts, strict)
-    return aggregate(readable, "uid", PAYMENT_MEASURES, lambda rows: with_payment_features(distinct_rows(rows)))
+    return aggregate(readable, "uid", PAYMENT_MEASURES, with_payment_features, distinct=True)
 
 
 def late_month_share(accounts: DataFrame) -> DataFrame:
     """Each applicant's late months as a share of all their months: a risk ``score`` that needs no model."""
     measures = measures_of({"late_payments": "sum", "total_payments": "sum"})
-    sums = aggregate(with_payment_features(distinct_rows(keep_readable_histories(accounts))), "uid", measures)
+    sums = aggregate(keep_readable_histories(accounts), "uid", measures, with_payment_features, distinct=True)
     return sums.select("uid", (F.col("late_payments__sum") / F.col("total_payments__sum")).alias("score"))
 
 
@@ -112,16 +107,16 @@ def account_date_rollup(accounts: DataFrame, as_of: date, strict: bool = False)
     """The age, duration, activity and opening habits of each applicant's dated accounts."""
     dated, until = keep_dated_accounts(accounts, as_of, strict), calendar_end(accounts, as_of)
     return aggregate(
-        dated, "uid", ACCOUNT_DATE_MEASURES, lambda rows: with_account_dates(distinct_rows(rows), as_of, until)
+        dated, "uid", ACCOUNT_DATE_MEASURES, lambda rows: with_account_dates(rows, as_of, until), distinct=True
     )
 
 
 def enquiry_amount_rollup(enquiries: DataFrame) -> DataFrame:
     """How much each applicant has asked for."""
-    return aggregate(enquiries, "uid", ENQUIRY_AMOUNT_MEASURES, distinct_rows)
+    return aggregate(enquiries, "uid", ENQUIRY_AMOUNT_MEASURES, distinct=True)
 
 
 def enquiry_date_rollup(enquiries: DataFrame, as_of: date, strict: bool = False) -> DataFrame:
     """How recently and when each applicant sought credit, up to ``as_of``."""
     past = keep_past_enquiries(enquiries, as_of, strict)
-    return aggregate(past, "uid", ENQUIRY_DATE_MEASURES, lambda rows: with_enquiry_dates(distinct_rows(rows), as_of))
+    return aggregate(past, "uid", ENQUIRY_DATE_MEASURES, lambda rows: with_enquiry_dates(rows, as_of), distinct=True)

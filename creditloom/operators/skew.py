@@ -4,6 +4,8 @@ A key is *hot* if it has more rows than ``spark.creditloom.maxGroupRows``. Findi
 one pre-aggregated pass over the key column alone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,16 @@ def split_hot_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None
     return others.join(hot_keys, key, "left_anti"), hottest.unionByName(others.join(hot_keys, key, "left_semi"))
 
 
+def summarise_by_key(df: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply steps that each group by ``key`` and more, such as repeat removal and then a sum, in one shuffle.
+
+    Hot keys are left to the steps' own shuffles, which spread them. Rows with a null key are dropped.
+    """
+    ordinary, hot = split_hot_keys(df, key)
+    result = summarise(ordinary.repartition(key))
+    return result if hot is None else result.unionByName(summarise(hot))
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join a table that has one row per key. Rows of the hottest keys are joined where they lie."""
     listed = _hottest(_hot_keys(df.where(F.col(key).isNotNull()), key))

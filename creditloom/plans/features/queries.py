@@ -46,7 +46,7 @@ def enquiry_date_parts(spark: SparkSession, data_dir: str, strict: bool = False)
 def aggregate_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan book by credit type."""
     accounts = read_table(spark, data_dir, "accounts")
-    return aggregate.aggregate_by_spec(accounts, "credit_type", LOAN_BOOK_SPEC, prepare=distinct_rows)
+    return aggregate.aggregate_by_spec(accounts, "credit_type", LOAN_BOOK_SPEC, distinct=True)
 
 
 def payment_rollup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -51,12 +51,12 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan, overdue and enquiry amounts in 25 equal-width bins, on the raw and the log scale."""
-    return profiling.amount_histograms(amount_columns(read_records(spark, data_dir)))
+    return profiling.amount_histograms(_amount_counts(spark, data_dir))
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of loan, overdue and enquiry amounts."""
-    return profiling.boxplot_stats(amount_columns(read_records(spark, data_dir)))
+    return profiling.boxplot_stats(_amount_counts(spark, data_dir))
 
 
 def approx_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +111,7 @@ def vocabulary_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of the files to be scored, against those of the stored records."""
     delivered = pooled_records(Delivery.from_tables(spark, data_dir, "test").parse())
     return vocabulary.vocabulary_alignment(vocabulary.category_frequencies(read_records(spark, data_dir)), delivered)
+
+
+def _amount_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.amount_counts(amount_columns(read_records(spark, data_dir)))

@@ -1,6 +1,8 @@
 import random
 import statistics
 from collections import defaultdict
+from datetime import date
+from decimal import Decimal
 from itertools import accumulate
 
 import numpy as np
@@ -8,8 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators import skew
-from creditloom.operators.aggregate import aggregate_by_spec
-from creditloom.operators.dedup import distinct_rows
+from creditloom.operators.aggregate import Measure, aggregate, aggregate_by_spec, count_of, measures_of
 from creditloom.operators.ordered import exact_quantiles, running_totals
 from tests.support import assert_same_rows, rows_of, table
 
@@ -52,7 +53,7 @@ def test_statistics_are_exact_however_many_keys_are_hot(
     configure(skew.MAX_GROUP_ROWS_SETTING, max_group_rows)
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
     rows = table(spark, "key string, value double, label string", skewed_rows)
-    result = aggregate_by_spec(rows, "key", {"value": STATISTICS, "label": "mode"}, prepare=distinct_rows)
+    result = aggregate_by_spec(rows, "key", {"value": STATISTICS, "label": "mode"}, distinct=True)
 
     assert result.columns == ["key", *(f"value__{name}" for name in STATISTICS), "label__mode"]
     assert_same_rows(result, _by_hand(set(skewed_rows)))
@@ -83,6 +84,40 @@ def test_flags_are_summed_and_own_statistics_are_named_after_their_function(spar
     assert result.first().asDict() == {"key": 1, "flag__sum": 2, "odd-name__span": 6}
 
 
+@pytest.mark.parametrize("max_group_rows", [100, 1])
+def test_repeats_count_once_in_own_statistics_too(spark, configure, max_group_rows):
+    def squares(value):
+        return F.sum(value * value)
+
+    configure(skew.MAX_GROUP_ROWS_SETTING, max_group_rows)
+    rows = table(spark, "key int, value int, note string", [(1, 3, "a"), (1, 3, "a"), (1, 3, None), (1, 1, "a")])
+    spec = {"value": [squares, "sum"]}
+    assert rows_of(aggregate_by_spec(rows, "key", spec, distinct=True)) == [(1, 19, 7)]
+    assert rows_of(aggregate_by_spec(rows, "key", {"value": [squares, "median"]})) == [(1, 28, 3.0)]
+
+
+@pytest.mark.parametrize("max_group_rows", [100, 1])
+def test_other_column_types_and_awkward_categories(spark, configure, max_group_rows):
+    configure(skew.MAX_GROUP_ROWS_SETTING, max_group_rows)
+    awkward = "it's \\ {x} ${y} é"
+    rows = [(1, Decimal("99.99"), date(2020, 1, day), awkward if day > 1 else "") for day in (1, 2, 2)]
+    measures = [
+        *measures_of({"price": ["sum", "max"], "day": ["min", "mode"]}),
+        *(Measure("kind", count_of(category), f"kind_{at}") for at, category in enumerate([awkward, "", "absent"])),
+    ]
+    result = aggregate(table(spark, "key int, price decimal(4, 2), day date, kind string", rows), "key", measures)
+    assert rows_of(result) == [(1, Decimal("299.97"), Decimal("99.99"), date(2020, 1, 1), date(2020, 1, 2), 2, 1, 0)]
+
+
+def test_steps_that_share_a_shuffle_treat_hot_keys_alike(spark, skewed_rows, configure):
+    def summarise(rows):
+        return rows.distinct().groupBy("key", "label").sum("value")
+
+    configure(skew.MAX_GROUP_ROWS_SETTING, 60)
+    rows = table(spark, "key string, value double, label string", skewed_rows)
+    assert_same_rows(skew.summarise_by_key(rows, "key", summarise), summarise(rows.where("key IS NOT NULL")))
+
+
 def test_bad_arguments_are_named(spark):
     rows = table(spark, "key int, value int", [])
     with pytest.raises(ValueError, match="borrower"):

@@ -88,7 +88,7 @@ def test_a_single_null_is_not_reported(spark):
 def test_histograms_put_edge_values_in_the_bin_that_they_open(spark):
     values = [0.1 + step * 0.7 / 25 for step in range(26)]
     rows = table(spark, "x double, flat double, void double", [(value, -3.0, None) for value in values])
-    bins = profiling.amount_histograms([(rows, ["x", "flat", "void"])]).collect()
+    bins = profiling.amount_histograms(profiling.amount_counts([(rows, ["x", "flat", "void"])])).collect()
 
     assert {row.measure for row in bins} == {"x", "x_log", "flat"} and len(bins) == 75
     for row in bins:
@@ -100,7 +100,8 @@ def test_histograms_put_edge_values_in_the_bin_that_they_open(spark):
 
 def test_box_plot(spark):
     rows = table(spark, "x double", [(x,) for x in (1.0, 2.0, 3.0, 4.0, 100.0, None)])
-    assert rows_of(profiling.boxplot_stats([(rows, ["x"])])) == [("x", 5, 2.0, 3.0, 4.0, 1.0, 4.0, 0, 1)]
+    counts = profiling.amount_counts([(rows, ["x"])])
+    assert rows_of(profiling.boxplot_stats(counts)) == [("x", 5, 2.0, 3.0, 4.0, 1.0, 4.0, 0, 1)]
 
 
 def _assert_near_quantile(estimate: float, values: list[float], level: float, slack: float) -> None:
