@@ -7,7 +7,8 @@ of repeats need a group's rows side by side, so for those, keys are first told a
   rows, whose number is now known to be bounded, are gathered into one array, and every statistic is read
   off that. For groups as small as an applicant's loans, this is much cheaper than an aggregation buffer
   per statistic.
-* Hot keys stay spread over the cluster. Their values are counted and ranked in slices.
+* Hot keys stay spread over the cluster. Their values are counted and ranked in slices, and only one
+  row of results per key joins the others in that shuffle.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -47,6 +48,9 @@ Step = Callable[[DataFrame], DataFrame]
 # The column that holds a row as it came in, by which its copies are recognised.
 _ORIGINAL = "_original"
 
+# The column in which the one row that stands for a hot key brings its finished measures.
+_SUMMARY = "_summary"
+
 _SUM = "aggregate({values}, CAST(0 AS {type}), (total, x) -> CAST(total + x AS {type}))"
 _POSITIVES = "array_size(filter({values}, x -> x > 0))"
 
@@ -142,35 +146,39 @@ def aggregate(
     """
     require_columns(df, [key])
 
-    def measured(rows: DataFrame, *carried: str) -> DataFrame:
-        return _measured_columns(derive(rows) if derive else rows, measures, key, *carried)
-
-    def prepared(rows: DataFrame) -> DataFrame:
-        return measured(distinct_rows(rows) if distinct else rows)
+    def measured(rows: DataFrame) -> DataFrame:
+        return _measured_columns(derive(rows) if derive else rows, key, measures)
 
     if not distinct and not any(measure.needs_all_values for measure in measures):
         return _combine(measured(df.where(F.col(key).isNotNull())), key, measures)
 
-    ordinary, hot = split_hot_keys(df, key)
-    by_key = ordinary.repartition(key)
+    rows, hot = split_hot_keys(df, key)
+    if hot is not None:
+        # Added after the shuffle instead, these rows would cost the result its partitioning. Spark 4.1 does
+        # carry one across a union, but can lose it again when it reuses a shuffle, and joins then go wrong.
+        summaries = _summarise_hot_keys(measured(distinct_rows(hot) if distinct else hot), key, measures)
+        packed = summaries.selectExpr(quoted(key), f"struct(* EXCEPT ({quoted(key)})) AS {_SUMMARY}")
+        rows = rows.unionByName(packed, allowMissingColumns=True)
+
+    rows = rows.repartition(key)
     if distinct and all(measure.formula for measure in measures):
-        marked = with_finite_amounts(by_key).selectExpr("*", f"struct(* EXCEPT ({quoted(key)})) AS {_ORIGINAL}")
-        result = _gather(measured(marked, _ORIGINAL), key, measures)
-    else:
-        result = _gather(prepared(by_key), key, measures)
-    return result if hot is None else result.unionByName(_summarise_hot_keys(prepared(hot), key, measures))
+        rows = with_finite_amounts(rows).withColumn(_ORIGINAL, F.struct(*map(quoted, df.drop(key).columns)))
+    elif distinct:
+        rows = distinct_rows(rows)
+    return _gather(measured(rows), key, measures)
 
 
 def _columns_of(measures: Iterable[Measure]) -> list[str]:
     return list(dict.fromkeys(measure.column for measure in measures))
 
 
-def _measured_columns(rows: DataFrame, measures: Sequence[Measure], *carried: str) -> DataFrame:
-    """The carried columns and the measured ones, each of those in a type that has room for its sum."""
-    columns = [name for name in _columns_of(measures) if name not in carried]
+def _measured_columns(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
+    """Drop what no measure needs, and give every measured column a type that has room for its sum."""
+    columns = [name for name in _columns_of(measures) if name != key]
     require_columns(rows, columns)
+    carried = (quoted(name) for name in rows.columns if name in (key, _ORIGINAL, _SUMMARY))
     widened = (f"{_widen(quoted(name), rows.schema[name].dataType)} AS {quoted(name)}" for name in columns)
-    return rows.selectExpr(*map(quoted, carried), *widened)
+    return rows.selectExpr(*carried, *widened)
 
 
 def _widen(column: str, kind: DataType) -> str:
@@ -191,7 +199,7 @@ def _combine(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFram
 
 
 def _gather(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
-    """The measures of keys that have a bounded number of rows. Rows with the same ``_ORIGINAL`` count once."""
+    """The measures of keys that have a bounded number of rows, or a ``_SUMMARY`` in their place."""
     arrays = {name: f"_values_{at}" for at, name in enumerate(_columns_of(m for m in measures if m.formula))}
     ordered, types = _columns_of(m for m in measures if m.needs_all_values), dict(rows.dtypes)
 
@@ -200,18 +208,24 @@ def _gather(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame
         return f"sort_array({known})" if column in ordered else known
 
     def result_of(measure: Measure) -> str:
-        if measure.formula is None:
-            return quoted(measure.name)
-        return measure.formula.gathered.format(values=arrays[measure.column], type=types[measure.column])
-
-    collect = "collect_set" if _ORIGINAL in types else "collect_list"
-    fields = [quoted(name) for name in types if name in arrays or name == _ORIGINAL]
+        name = result = quoted(measure.name)
+        if measure.formula:
+            result = measure.formula.gathered.format(values=arrays[measure.column], type=types[measure.column])
+        if _SUMMARY in types:
+            result = f"IF({_SUMMARY} IS NULL, {result}, {_SUMMARY}.{name})"
+        return f"{result} AS {name}"
+
+    aggregates = [F.expr(f"{'collect_set' if _ORIGINAL in types else 'collect_list'}(_row) AS _rows")]
+    aggregates += [measure.aggregate() for measure in measures if measure.formula is None]
+    if _SUMMARY in types:
+        aggregates.append(F.first(_SUMMARY).alias(_SUMMARY))
+    fields = (quoted(name) for name in types if name in arrays or name == _ORIGINAL)
     return (
         rows.selectExpr("*", f"struct({', '.join(fields)}) AS _row")
         .groupBy(key)
-        .agg(F.expr(f"{collect}(_row) AS _rows"), *(m.aggregate() for m in measures if m.formula is None))
+        .agg(*aggregates)
         .selectExpr("*", "array_size(_rows) AS _row_count", *(f"{values_of(c)} AS {arrays[c]}" for c in arrays))
-        .selectExpr(quoted(key), *(f"{result_of(measure)} AS {quoted(measure.name)}" for measure in measures))
+        .selectExpr(quoted(key), *map(result_of, measures))
     )
 
 

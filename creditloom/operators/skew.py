@@ -42,7 +42,8 @@ def summarise_by_key(df: DataFrame, key: str, summarise: Callable[[DataFrame], D
     """
     ordinary, hot = split_hot_keys(df, key)
     result = summarise(ordinary.repartition(key))
-    return result if hot is None else result.unionByName(summarise(hot))
+    # Rebalancing keeps the union from claiming a partitioning by key, which Spark 4.1 does not always honour.
+    return result if hot is None else result.unionByName(summarise(hot).hint("rebalance"))
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

@@ -105,6 +105,16 @@ def test_hot_applicants_get_the_same_features(records, standard, configure):
     assert_same_rows(features.feature_table(records, AS_OF), standard.values())
 
 
+def test_a_history_with_hot_applicants_can_be_read_twice_in_one_query(spark, data_dir, configure, many_slices):
+    stored = read_records(spark, data_dir("sf0.001"))
+    expected = rows_of(features.applicant_history(stored.accounts, stored.enquiries, AS_OF))
+
+    # Some applicants are then hot in one table only, and the second reading reuses the first one's shuffles.
+    configure(skew.MAX_GROUP_ROWS_SETTING, 8)
+    history = features.applicant_history(stored.accounts, stored.enquiries, AS_OF)
+    assert_same_rows(history.unionByName(history), expected * 2)
+
+
 def test_feature_options(records):
     chosen = FeatureSet(
         Vocabulary(credit_type=("Mobile operator loan",)), enquiry_dates=True, require_enquiry=False, full_calendar=True
