@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.sources.csv_files import audit_application_files, parse_application_files
-from creditloom.sources.files import read_files, spread
+from creditloom.sources.files import spread
 from creditloom.sources.json_files import audit_json_files, parse_json_files
+from creditloom.sources.large_files import read_application_files, read_json_files
 from creditloom.sources.tables import read_table
 
 FILE_TABLES = ("flag_files", "account_files", "enquiry_files")
@@ -42,8 +43,9 @@ class Delivery:
 
     @classmethod
     def from_files(cls, spark: SparkSession, applications: str, accounts: str, enquiries: str) -> "Delivery":
-        """Plain CSV and JSON files. Each path may name a file, a folder or a pattern."""
-        return cls(*(read_files(spark, path) for path in (applications, accounts, enquiries)))
+        """Plain CSV and JSON files of any size. Each path may name a file, a folder or a pattern."""
+        documents = (read_json_files(spark, path) for path in (accounts, enquiries))
+        return cls(read_application_files(spark, applications), *documents)
 
     def parse(self) -> dict[str, DataFrame]:
         """The parsed rows of each table of files."""

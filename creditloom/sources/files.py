@@ -7,27 +7,29 @@ single row that is no record. One pass thus yields the records and the rejects a
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.sources.tables import small_table
 from creditloom.validation import fail_on_rejects
 
 OK = "ok"
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a path, folder or pattern, with their location as ``file_id``.
+def read_files(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
+    """The files at a path, folder or pattern, each read whole, with their location as ``file_id``.
 
-    A file that is not UTF-8 has a null body.
+    A file that is not UTF-8 has a null body. ``only`` is a condition on ``_metadata`` that picks files.
     """
     scan = spark.read.format("binaryFile").load(path)
-    files = scan.selectExpr("_metadata.file_path AS file_id", "try_validate_utf8(string(content)) AS body")
+    picked = scan if only is None else scan.where(only)
+    files = picked.selectExpr("_metadata.file_path AS file_id", "try_validate_utf8(string(content)) AS body")
 
     # Spark lists files of zero bytes but gives no row for them, which would hide a failed transfer.
     def location(name: str):
         return F.regexp_replace(name, ":///", ":/").alias("file_id")
 
-    listed = spark.createDataFrame([(name,) for name in scan.inputFiles()], "name string").select(location("name"))
+    listed = small_table(spark, zip(scan.inputFiles()), "name string").select(location("name"))
     empty = listed.join(scan.select(location("_metadata.file_path")), "file_id", "left_anti")
     return files.unionByName(empty.withColumn("body", F.lit("")))
 

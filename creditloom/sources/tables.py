@@ -1,8 +1,12 @@
 """The stored Parquet tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from creditloom import schemas
 from creditloom.validation import require_columns
@@ -35,6 +39,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.to(schema)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of rows that are at hand, such as a model's figures. Sent as Arrow, it needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def read_records(spark: SparkSession, data_dir: str) -> Records:
     """The stored applications, accounts and enquiries."""
     return Records(*(read_table(spark, data_dir, name) for name in ("flags", "accounts", "enquiries")))
