@@ -26,6 +26,9 @@ from creditloom.sources.versions import new_version
 
 HOLDOUT_SHARE = 0.2
 
+# The folder, beside the published versions, from which a rerun takes the fits that were finished.
+JOURNAL = "journal"
+
 _log = logging.getLogger(__name__)
 
 
@@ -85,7 +88,7 @@ def train(
     matrix = training_matrix(intake.records, as_of, feature_set, features)
 
     folds = folds_without_holdout(matrix)
-    trials = search_grid(folds, grid)
+    trials = search_grid(folds, grid, f"{model_path}/{JOURNAL}")
     best = best_trial(trials)
     for trial in trials:
         _log.info("%s: mean ROC AUC %s%s", trial.setting, trial.mean_auc, " (best)" if trial is best else "")
@@ -105,7 +108,7 @@ def train(
 def compare_settings(records: Records, output_path: str, as_of: date, grid: Sequence[Setting]) -> DataFrame:
     """Cross-validate a grid without the holdout, and publish all ``trials`` and each family's ``best.json``."""
     spark = records.applications.sparkSession
-    trials = search_grid(folds_without_holdout(training_matrix(records, as_of)), grid)
+    trials = search_grid(folds_without_holdout(training_matrix(records, as_of)), grid, f"{output_path}/{JOURNAL}")
     families = dict.fromkeys(setting.family for setting in grid)
     with new_version(spark, output_path) as folder:
         written = write_tables({"trials": trial_table(spark, trials)}, folder)

@@ -9,7 +9,7 @@ and class. Only those sums leave the cluster, and the lineage does not grow from
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -64,6 +64,10 @@ class AdaBoostModel(Model, HasFeaturesCol, HasProbabilityCol, DefaultParamsReada
         """The stumps in the order in which they were fitted."""
         return [Stump(**fields) for fields in json.loads(self.getOrDefault(self.stumpsJson))]
 
+    def with_stumps(self, stumps: Iterable[Stump]) -> "AdaBoostModel":
+        """A copy of the model that has these stumps."""
+        return self.copy({self.stumpsJson: json.dumps([asdict(stump) for stump in stumps])})
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         stumps = F.from_json(
             F.lit(self.getOrDefault(self.stumpsJson)),
@@ -111,8 +115,7 @@ class AdaBoostClassifier(
             stumps = list(self._boost(blocks, thresholds)) if thresholds else []
         finally:
             blocks.unpersist()
-        stumps_json = json.dumps([asdict(stump) for stump in stumps])
-        return AdaBoostModel()._set(stumpsJson=stumps_json, featuresCol=self.getFeaturesCol())
+        return AdaBoostModel()._set(featuresCol=self.getFeaturesCol()).with_stumps(stumps)
 
     def _boost(self, blocks: DataFrame, thresholds: dict[int, np.ndarray]) -> Iterator[Stump]:
         discrete, rate = self.getOrDefault(self.algorithm) == "discrete", self.getStepSize()

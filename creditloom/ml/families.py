@@ -1,6 +1,8 @@
 """The three model families. An instance of one is a *setting*: a full choice of its parameters."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import ClassVar
@@ -12,10 +14,10 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.ml.adaboost import ALGORITHMS, AdaBoostClassifier
+from creditloom.ml.adaboost import ALGORITHMS, AdaBoostClassifier, AdaBoostModel
 from creditloom.operators.sampling import DEFAULT_SEED, balanced_weight, ratio_weight
 
 # MLlib grows no tree deeper than this.
@@ -102,6 +104,13 @@ class BoostedTrees:
         """The setting as MLlib carries it out."""
         return replace(self, depth=min(self.depth, MAX_DEPTH))
 
+    def start_of(self, longer: GBTClassificationModel) -> GBTClassificationModel:
+        """This setting's model, taken from one that was boosted further."""
+        # Only the Java API can put an ensemble together from its trees.
+        ensemble = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        fitted = longer._java_obj
+        return _BoostedModel(ensemble(longer.uid, fitted.trees()[: self.trees], fitted.treeWeights()[: self.trees]))
+
     def weight(self, negatives: int, positives: int) -> Column:
         """A row's weight, given the class sizes of the fitted rows."""
         return ratio_weight(negatives, positives) if negatives else F.lit(1.0)
@@ -134,6 +143,10 @@ class BoostedStumps:
         """The setting itself: every parameter is carried out as given."""
         return self
 
+    def start_of(self, longer: AdaBoostModel) -> AdaBoostModel:
+        """This setting's model, taken from one that was boosted further."""
+        return longer.with_stumps(longer.stumps[: self.stumps])
+
     def weight(self, negatives: int, positives: int) -> Column:
         """The same weight for every row."""
         return F.lit(1.0)
@@ -154,6 +167,24 @@ def grid_of(family: type[Setting], **choices) -> tuple[Setting, ...]:
     return tuple(family(**dict(zip(choices, values))) for values in product(*choices.values()))
 
 
+def runs_of(settings: Iterable[Setting]) -> list[list[Setting]]:
+    """The different models among the settings, grouped so that one fit gives all of a group.
+
+    Boosting never revises an earlier step, so settings that differ only in how long they boost share
+    the fit of the longest, which comes last.
+    """
+    runs = defaultdict(dict)
+    for setting in (setting.as_fitted() for setting in settings):
+        match setting:
+            case BoostedTrees():
+                runs[replace(setting, trees=0)][setting.trees] = setting
+            case BoostedStumps():
+                runs[replace(setting, stumps=0)][setting.stumps] = setting
+            case _:
+                runs[setting][0] = setting
+    return [[run[length] for length in sorted(run)] for run in runs.values()]
+
+
 TRAINING_GRID = grid_of(BoostedTrees, learning_rate=(0.05, 0.1))
 
 COMPARISON_GRID = (

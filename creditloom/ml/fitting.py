@@ -13,11 +13,14 @@ from creditloom.ml.families import Setting
 from creditloom.operators.sampling import class_sizes
 from creditloom.schemas import APPLICATION_COLUMNS
 from creditloom.sources.scratch import checkpoint
+from creditloom.sources.tables import small_table
 
 # An ensemble makes hundreds of passes, so a task should be worth launching and still fit in memory.
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
 
+_LARGEST_FLOAT = 3.4e38
+
 
 def lay_out(matrix: DataFrame, rows: int | None = None) -> DataFrame:
     """Spread a stored matrix evenly over partitions, in a fixed order, for repeated passes.
@@ -28,7 +31,8 @@ def lay_out(matrix: DataFrame, rows: int | None = None) -> DataFrame:
     rows = matrix.count() if rows is None else rows
     cores = matrix.sparkSession.sparkContext.defaultParallelism
     partitions = max(1, min(rows // MIN_PARTITION_ROWS, cores), math.ceil(rows / MAX_PARTITION_ROWS))
-    return checkpoint(matrix.repartition(partitions, *APPLICATION_COLUMNS).sortWithinPartitions(*APPLICATION_COLUMNS))
+    single = matrix.withColumn("features", F.col("features").cast("array<float>"))
+    return checkpoint(single.repartition(partitions, *APPLICATION_COLUMNS).sortWithinPartitions(*APPLICATION_COLUMNS))
 
 
 def weighted(setting: Setting, examples: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def importance_table(spark: SparkSession, model: Model, names: Sequence[str]) ->
     """Each feature's share of the impurity decrease in a tree ensemble, ranked; ties go by name."""
     shares = sorted(zip(names, model.featureImportances.toArray().tolist()), key=lambda pair: (-pair[1], pair[0]))
     rows = [(name, share, rank) for rank, (name, share) in enumerate(shares, start=1)]
-    return spark.createDataFrame(rows, "feature string, importance double, importance_rank int")
+    return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
 
 def stump_table(spark: SparkSession, model: AdaBoostModel, names: Sequence[str]) -> DataFrame:
@@ -77,7 +81,8 @@ def stump_table(spark: SparkSession, model: AdaBoostModel, names: Sequence[str])
         )
         for number, stump in enumerate(model.stumps, start=1)
     ]
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         rows,
         "round_number int, feature string, threshold double, left_probability double, right_probability double, "
         "left_class int, right_class int, error double, alpha double",
@@ -85,5 +90,11 @@ def stump_table(spark: SparkSession, model: AdaBoostModel, names: Sequence[str])
 
 
 def _vector() -> Column:
-    """The features at single precision, which hides the order in which sums happened to be added."""
-    return array_to_vector(F.expr("cast(features AS array<float>)")).alias("features")
+    """The features at single precision, which hides the order in which sums happened to be added.
+
+    MLlib refuses infinity, so an absurd amount becomes the largest number that there is room for.
+    """
+    features = "cast(features AS array<float>)"
+    fits = f"greatest(array_max(features), -array_min(features)) <= {_LARGEST_FLOAT}"
+    clipped = f"cast(transform(features, x -> greatest(least(x, {_LARGEST_FLOAT}), -{_LARGEST_FLOAT})) AS array<float>)"
+    return array_to_vector(F.expr(f"IF({fits}, {features}, {clipped})")).alias("features")

@@ -5,8 +5,9 @@ marks it complete last. Readers see only marked folders, so a run that stops hal
 for them, and a rerun never has to overwrite or rename anything. One run at a time may write to a path.
 """
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ from creditloom.sources import filesystem
 _VERSION_NAME = re.compile(r"v([0-9]{6,})")
 _STARTED = "_STARTED"
 _COMPLETE = "_COMPLETE"
+_VALUE = "value.json"
 
 
 @contextmanager
@@ -41,6 +43,16 @@ def current_version(spark: SparkSession, path: str) -> str:
     return folder
 
 
+def remembered(spark: SparkSession, root: str, compute: Callable[[], object]) -> object:
+    """The JSON value that was published under ``root``. If there is none yet, compute and publish it."""
+    if published := next(versions_newest_first(spark, root), None):
+        return json.loads(filesystem.read_text(spark, f"{published}/{_VALUE}"))
+    value = compute()
+    with new_version(spark, root) as folder:
+        filesystem.write_json(spark, f"{folder}/{_VALUE}", value)
+    return value
+
+
 def _numbers(spark: SparkSession, root: str) -> list[int]:
     matches = map(_VERSION_NAME.fullmatch, filesystem.list_names(spark, root))
     return [int(match[1]) for match in matches if match]

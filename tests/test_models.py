@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.categories import Vocabulary
 from creditloom.ml import elimination, tuning
-from creditloom.ml.families import FULL_GRID, BoostedStumps, BoostedTrees, RandomForest
+from creditloom.ml.families import FULL_GRID, BoostedStumps, BoostedTrees, RandomForest, grid_of, runs_of
 from creditloom.ml.fitting import fit, importance_table, lay_out, predict, stump_table
 from creditloom.ml.risk_model import RiskModel
 from creditloom.operators.features import FeatureSet
@@ -66,6 +66,13 @@ def test_a_single_class_gives_a_model_that_predicts_it(training, setting, target
     assert {round(risk) for (risk,) in rows_of(scores.select("probability_1"))} == {target}
 
 
+@pytest.mark.parametrize("setting", SMALL_SETTINGS, ids=lambda setting: setting.family)
+def test_absurd_amounts_stop_neither_fitting_nor_scoring(spark, setting):
+    matrix = matrix_of(spark, [[-1e300], [0], [1e39], [math.inf]] * 10, [0, 0, 1, 1] * 10)
+    scores = rows_of(predict(fit(setting, lay_out(matrix)), matrix).select("probability_1", "target"))
+    assert pairwise_auc(*zip(*scores)) == 1
+
+
 def test_fitting_needs_rows(training):
     with pytest.raises(ValueError, match="no labelled applications"):
         fit(BoostedTrees(), training.limit(0))
@@ -152,6 +159,43 @@ def test_grid_search_agrees_with_out_of_fold_scores(spark, folds):
         assert [*rows.fold_auc.unique(), trials[1].fold_aucs[fold]] == [by_pairs, by_pairs]
 
 
+def test_settings_that_share_a_boosting_run_score_as_if_fitted_alone(folds):
+    grid = [
+        *grid_of(BoostedTrees, trees=(4, 2), depth=[2], row_share=[0.7], feature_share=[0.5]),
+        *grid_of(BoostedStumps, stumps=(1, 3), algorithm=["real"]),
+    ]
+    assert runs_of(grid) == [[grid[1], grid[0]], [grid[2], grid[3]]]
+    assert len(runs_of(FULL_GRID)) == 120 + 144 + 10
+
+    trials = tuning.search_grid(replace(folds, usable=(0,)), grid)
+    assert len({trial.mean_auc for trial in trials}) == 4
+    for trial in trials:
+        alone = rows_of(folds.score(trial.setting, 0).select("probability_1", "target"))
+        assert trial.mean_auc == pytest.approx(pairwise_auc(*zip(*alone)))
+
+
+def test_a_stopped_search_goes_on_where_it_was_unless_the_examples_changed(folds, tmp_path, monkeypatch):
+    grid, fitted, failing = grid_of(RandomForest, trees=[2], depth=(1, 2)), [], {2}
+    one_fold = replace(folds, usable=(1,))
+
+    def watched_fit(setting, examples):
+        if setting.depth in failing:
+            raise InterruptedError
+        fitted.append(setting.depth)
+        return fit(setting, examples)
+
+    monkeypatch.setattr(tuning, "fit", watched_fit)
+    with pytest.raises(InterruptedError):
+        tuning.search_grid(one_fold, grid, str(tmp_path))
+    failing.clear()
+    resumed = tuning.search_grid(one_fold, grid, str(tmp_path))
+    assert fitted == [1, 2]
+
+    tuning.search_grid(replace(one_fold, examples=folds.examples.where("uid != 'U7'")), grid[:1], str(tmp_path))
+    assert fitted == [1, 2, 1]
+    assert resumed == tuning.search_grid(one_fold, grid)
+
+
 def test_a_fold_is_scored_without_its_own_labels(folds):
     flipped = replace(folds, examples=folds.examples.withColumn("target", F.expr("IF(fold = 0, 1 - target, target)")))
     setting = BoostedTrees(trees=2, depth=2)
