@@ -22,11 +22,13 @@ def log_amount(amount: Column) -> Column:
 
 
 def comparable(value: Column) -> Column:
-    """The value at six decimals, so that summation noise does not break ties.
+    """The value at six decimals, halves away from zero, so that summation noise does not break ties.
 
-    Most feature values are whole numbers, which skip the costly decimal conversion.
+    Only a value too close to a half for floating point to tell takes the costly way through a decimal.
     """
-    return F.when(value == F.rint(value), value).otherwise(F.round(value, 6))
+    millionths = value * 1e6
+    is_clear = F.abs(millionths - F.rint(millionths)) < 0.5 - F.abs(millionths) * 2.0**-50
+    return F.when(is_clear, F.rint(millionths) / 1e6 + 0.0).otherwise(F.round(value, 6))
 
 
 def total(value: Column) -> Column:

@@ -72,7 +72,7 @@ def with_holiday_flags(parsed: DataFrame, until: date | None = None, juneteenth:
     require_columns(parsed, ["open_date", "closed_date"])
     opened = is_holiday("open_date", juneteenth)
     if until is not None:
-        opened &= F.col("open_date") <= F.lit(until)
+        opened &= F.expr(f"open_date <= DATE '{until}'")
     return parsed.withColumns({"opened_on_holiday": opened, "closed_on_holiday": is_holiday("closed_date", juneteenth)})
 
 

@@ -10,6 +10,7 @@ from creditloom.categories import Vocabulary
 from creditloom.functions.names import column_names, quoted
 from creditloom.operators.sampling import is_labelled
 from creditloom.schemas import APPLICATION_COLUMNS
+from creditloom.sources.tables import small_table
 from creditloom.validation import require_columns
 
 
@@ -54,13 +55,9 @@ def model_matrix(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def name_at(position: Column, names: Sequence[str]) -> Column:
     """The name at a zero-based position, for results that were grouped by position."""
-    return F.get(_name_array(names), position)
+    return F.get(F.from_json(F.lit(json.dumps(list(names))), "array<string>"), position)
 
 
 def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """Every ``feature`` with its zero-based ``position``, for reports that list each one whatever the data."""
-    return spark.range(1).select(F.posexplode(_name_array(names)).alias("position", "feature"))
-
-
-def _name_array(names: Sequence[str]) -> Column:
-    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+    return small_table(spark, enumerate(names), "position int, feature string")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.concurrency import run_concurrently
 from creditloom.operators.cleaning import clean_training_accounts
 from creditloom.operators.divergence import NULL_BIN, compare_in_bins
 from creditloom.operators.encoding import feature_array, name_table
@@ -79,13 +80,24 @@ def cleaning_skew(
 
     Scoring does not clean, so this is the gap between what a model learns from and what it is given.
     """
-    names = feature_set.names()
-    paired = records.applications.distinct().select(*APPLICATION_KEY)
-    for side, accounts in {"uncleaned": records.accounts, "cleaned": clean_training_accounts(records.accounts)}.items():
-        table = attach_history(paired, applicant_history(accounts, records.enquiries, as_of, feature_set), feature_set)
-        paired = table.select(*paired.columns, feature_array(table, names, fill=None).alias(side))
+    names, products = feature_set.names(), list(feature_set.vocabulary.features("name_contract_type"))
 
-    cells = paired.selectExpr("posexplode(arrays_zip(uncleaned, cleaned)) AS (position, pair)")
+    def bureau_features(accounts: DataFrame, side: str) -> DataFrame:
+        history = applicant_history(accounts, records.enquiries, as_of, feature_set)
+        return history.select("uid", feature_array(history, names[len(products) :]).alias(side))
+
+    uncleaned, cleaned = run_concurrently(
+        records.accounts.sparkSession,
+        lambda: bureau_features(records.accounts, "uncleaned"),
+        lambda: bureau_features(clean_training_accounts(records.accounts), "cleaned"),
+    )
+    both = uncleaned.join(cleaned.hint("merge"), "uid", "left")
+    paired = attach_history(records.applications.distinct(), both, feature_set)
+    sides = (
+        F.concat(feature_array(paired, products), F.coalesce(side, F.array())).alias(side)
+        for side in ("uncleaned", "cleaned")
+    )
+    cells = paired.select(F.posexplode(F.arrays_zip(*sides)).alias("position", "pair"))
     gaps = (
         cells.select("position", "pair.*")
         .where("uncleaned IS NOT NULL")

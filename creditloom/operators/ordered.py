@@ -7,7 +7,7 @@ where it starts. Ranks, ROC curves, deciles, folds and exact quantiles are all b
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.sources.scratch import checkpoint
@@ -26,31 +26,56 @@ def running_totals(
     """
     if not by:
         return running_totals(df.withColumn("_group", F.lit(0)), order, weights, ["_group"]).drop("_group")
-    ranges = df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
     # Range bounds come from a sample. The checkpoint makes both readers below see the same ones.
-    return running_totals_by_slice(checkpoint(ranges), order, weights, by)
+    ranges = checkpoint(df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    slices = ranges.rdd.getNumPartitions()
+    if slices <= 1:
+        return _within_slices(ranges, order, weights, by).drop(SLICE)
+    # Hashing so few slices would give some tasks several and others none.
+    within = _within_slices(ranges.repartitionById(slices, SLICE), order, weights, by)
+    return _carry_over(within, ranges, weights, by)
 
 
 def running_totals_by_slice(
     sliced: DataFrame, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    """``running_totals`` for rows that already have a ``SLICE`` column which rises along the order."""
-    group = Window.partitionBy(*by)
-    earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    """``running_totals`` for rows that already have a ``SLICE`` column which rises along the order.
 
+    The number of groups and of slices must not grow with the data.
+    """
+    return _carry_over(_within_slices(sliced, order, weights, by), sliced, weights, by)
+
+
+def _within_slices(
+    sliced: DataFrame, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    return sliced.withColumns(_sums(Window.partitionBy(*by, SLICE).orderBy(*order), weights))
+
+
+def _carry_over(within: DataFrame, sliced: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add the other slices' sums to those of ``_within_slices``."""
     slice_totals = sliced.groupBy(*by, SLICE).agg(*(F.sum(weight).alias(weight) for weight in weights))
+    across = _sums(Window.partitionBy(*by).orderBy(SLICE), weights)
     starts = slice_totals.select(
         *by,
         SLICE,
-        *(F.zeroifnull(F.sum(weight).over(earlier_slices)).alias(f"{weight}_before") for weight in weights),
-        *(F.sum(weight).over(group).alias(f"{weight}_total") for weight in weights),
+        F.count("*").over(Window.partitionBy(*by)).alias("_slices"),
+        *(total.alias(f"_{name}") for name, total in across.items()),
     )
-    before = {
-        f"{weight}_before": F.col(f"{weight}_before") + F.zeroifnull(F.sum(weight).over(earlier_rows))
+    # Only a group in several slices needs this, and a range of the order touches at most two of those.
+    joined = within.join(F.broadcast(starts.where("_slices > 1")), [*by, SLICE], "left")
+    before = {f"{weight}_before": F.col(f"{weight}_before") + F.zeroifnull(f"_{weight}_before") for weight in weights}
+    totals = {f"{weight}_total": F.coalesce(f"_{weight}_total", f"{weight}_total") for weight in weights}
+    return joined.withColumns(before | totals).select(*within.drop(SLICE).columns)
+
+
+def _sums(ordered: WindowSpec, weights: Sequence[str]) -> dict[str, Column]:
+    ends = {"before": -1, "total": Window.unboundedFollowing}
+    return {
+        f"{weight}_{name}": F.zeroifnull(F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, end)))
+        for name, end in ends.items()
         for weight in weights
     }
-    return sliced.join(starts, [*by, SLICE]).withColumns(before).drop(SLICE)
 
 
 def ranked_values(df: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFrame:

@@ -15,6 +15,7 @@ from creditloom.functions.names import quoted
 from creditloom.operators.cleaning import fences
 from creditloom.operators.dedup import count_copies, distinct_rows
 from creditloom.operators.ordered import QUARTILES, quantiles_of_ranked, running_totals
+from creditloom.sources.tables import small_table
 
 # A numeric column with fewer different values than this is discrete.
 DISCRETE_LIMIT = 25
@@ -27,13 +28,15 @@ _AMOUNT = ("measure", "value")
 def column_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of the tables, made from their schemas. ``column_id`` matches ``table_cells``."""
     columns = [
-        F.struct(F.lit(name.lower()), F.lit(field.name.lower()), F.lit(len(table.columns)), F.lit(numeric))
+        (name.lower(), field.name.lower(), len(table.columns), isinstance(field.dataType, NumericType))
         for name, table in tables.items()
         for field in table.schema
-        for numeric in [isinstance(field.dataType, NumericType)]
     ]
-    listed = next(iter(tables.values())).sparkSession.range(1).select(F.posexplode(F.array(*columns)))
-    return listed.select("pos", "col.*").toDF("column_id", "table_name", "column_name", "column_count", "is_numeric")
+    return small_table(
+        next(iter(tables.values())).sparkSession,
+        ((column_id, *column) for column_id, column in enumerate(columns)),
+        "column_id int, table_name string, column_name string, column_count int, is_numeric boolean",
+    )
 
 
 def table_cells(tables: Sequence[DataFrame], carry: Sequence[str] = ()) -> DataFrame:

@@ -15,8 +15,8 @@ from creditloom.validation import require_columns
 
 DEFAULT_SEED = 42
 
-# Leading hex digits of a draw that name its slice: 4,096 even slices per class.
-_SLICE_DIGITS = 3
+# With this many slices of the shuffled order per partition, hashing spreads them evenly.
+_SLICES_PER_PARTITION = 16
 
 
 def is_labelled() -> Column:
@@ -39,7 +39,7 @@ def in_holdout(share: float, seed: int = DEFAULT_SEED) -> Column:
     """True for about ``share`` of the applicants. All applications of one ``uid`` agree."""
     if not 0 <= share <= 1:
         raise ValueError(f"A holdout share lies between 0 and 1, got {share}")
-    return F.conv(F.substring(draw(seed, ["uid"]), 1, 8), 16, 10).cast("long") < share * 16**8
+    return _as_fraction(draw(seed, ["uid"])) < share
 
 
 def with_folds(
@@ -49,8 +49,9 @@ def with_folds(
     require_columns(examples, [*key, "target"])
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, got {folds}")
+    slices = _SLICES_PER_PARTITION * int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shuffled = examples.withColumn("_draw", draw(seed, key)).withColumns(
-        {SLICE: F.substring("_draw", 1, _SLICE_DIGITS), "_row": F.lit(1)}
+        {SLICE: F.floor(_as_fraction(F.col("_draw")) * slices), "_row": F.lit(1)}
     )
     dealt = running_totals_by_slice(shuffled, ["_draw", *key], ["_row"], by=["target"])
     return dealt.select(*examples.columns, (F.col("_row_before") % folds).cast("int").alias("fold"))
@@ -84,5 +85,10 @@ def with_class_weights(examples: DataFrame) -> DataFrame:
     )
 
 
+def _as_fraction(digits: Column) -> Column:
+    """A draw as a number from 0 up to 1, in the same order as its digits."""
+    return F.conv(F.substring(digits, 1, 8), 16, 10).cast("long") / 16**8
+
+
 def _own_class_size(negatives: int, positives: int) -> Column:
     return F.when(F.col("target") == 1, positives).otherwise(negatives).cast("long")

@@ -1,6 +1,6 @@
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 from itertools import accumulate
@@ -140,6 +140,17 @@ def test_running_totals_carry_over_slices(spark, many_slices):
     )
 
 
+def test_running_totals_give_every_slice_its_own_task(spark, many_slices):
+    rows = spark.range(8000).selectExpr("id", "IF(id < 7000, 0, id div 10) AS team", "1 AS weight")
+    totals = running_totals(rows, ["id"], ["weight"], by=["team"]).withColumn("task", F.spark_partition_id())
+    found = rows_of(totals.select("id", "weight_before", "weight_total", "task"))
+
+    expected = [(n, n, 7000) if n < 7000 else (n, n % 10, 10) for n in range(8000)]
+    assert sorted(row[:3] for row in found) == expected
+    loads = Counter(row[3] for row in found)
+    assert len(loads) == 8 and max(loads.values()) < 1500
+
+
 def test_quantiles_match_numpy(spark, skewed_rows, many_slices):
     levels = {"least": 0, "q1": 0.25, "median": 0.5, "p93": 0.93, "most": 1}
     groups = defaultdict(list)
