@@ -12,6 +12,7 @@ from creditloom.categories import STANDARD_VOCABULARY
 from creditloom.functions.names import column_names
 from creditloom.jobs import profiling, selection, training
 from creditloom.jobs.backfill import backfill
+from creditloom.jobs.intake import publish_records
 from creditloom.jobs.scoring import score_delivery
 from creditloom.jobs.stores import AccountStore, EnquiryStore
 from creditloom.ml.families import COMPARISON_GRID, FAMILIES, FULL_GRID, TRAINING_GRID, Setting, grid_of
@@ -38,6 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(session_builder(f"creditloom {options.command}").getOrCreate(), options)
 
 
+def _ingest(spark: SparkSession, options: Options) -> None:
+    """Turn delivered files into stored tables, and list what was rejected."""
+    publish_records(_delivery(spark, options, options.data_set), options.output, options.as_of, options.strict)
+
+
 def _profile(spark: SparkSession, options: Options) -> None:
     """Report the shapes, nulls, histograms and box plots of the stored records."""
     profiling.profile_inputs(read_records(spark, options.data), options.output)
@@ -51,7 +57,7 @@ def _categories(spark: SparkSession, options: Options) -> None:
 def _features(spark: SparkSession, options: Options) -> None:
     """Build the feature table of the stored applications."""
     build = training_feature_table if options.clean else feature_table
-    table = build(read_records(spark, options.data), options.as_of)
+    table = build(read_records(spark, options.data), options.as_of, _feature_set(spark, options))
     with new_version(spark, options.output) as folder:
         table.write.parquet(f"{folder}/features")
 
@@ -69,19 +75,15 @@ def _eliminate(spark: SparkSession, options: Options) -> None:
 
 def _compare(spark: SparkSession, options: Options) -> None:
     """Compare model settings by cross-validated ROC AUC."""
-    grid = _grid(spark, options.grid)
-    training.compare_settings(read_records(spark, options.data), options.output, options.as_of, grid)
+    records, grid = read_records(spark, options.data), _grid(spark, options.grid)
+    training.compare_settings(records, options.output, options.as_of, grid, _listed_features(spark, options))
 
 
 def _train(spark: SparkSession, options: Options) -> None:
     """Tune and save a model from labelled files."""
-    vocabulary, features = STANDARD_VOCABULARY, None
-    if options.categories:
-        vocabulary = to_vocabulary(profiling.read_categories(spark, options.categories))
-    if options.features:
-        features = column_names(read_text(spark, options.features).split())
-    delivery, grid = _delivery(spark, options, "train"), _grid(spark, options.grid)
-    training.train(delivery, options.model, options.as_of, grid, FeatureSet(vocabulary), features, options.strict)
+    grid, feature_set = _grid(spark, options.grid), _feature_set(spark, options)
+    features, delivery = _listed_features(spark, options), _delivery(spark, options, "train")
+    training.train(delivery, options.model, options.as_of, grid, feature_set, features, options.strict)
 
 
 def _score(spark: SparkSession, options: Options) -> None:
@@ -132,16 +134,33 @@ def _stream_scores(spark: SparkSession, options: Options) -> None:
     ).awaitTermination()
 
 
-def _delivery(spark: SparkSession, options: Options, data_set: str) -> Delivery:
+def _delivery(spark: SparkSession, options: Options, data_set: str | None) -> Delivery:
     if options.files:
         return Delivery.from_files(spark, *options.files)
     return Delivery.from_tables(spark, options.data, data_set)
 
 
+def _feature_set(spark: SparkSession, options: Options) -> FeatureSet:
+    learned = options.categories and to_vocabulary(profiling.read_categories(spark, options.categories))
+    return FeatureSet(
+        vocabulary=learned or STANDARD_VOCABULARY,
+        enquiry_dates=options.enquiry_dates,
+        require_enquiry=not options.accounts_suffice,
+        full_calendar=options.full_calendar,
+        juneteenth=options.juneteenth,
+    )
+
+
+def _listed_features(spark: SparkSession, options: Options) -> list[str] | None:
+    return column_names(read_text(spark, options.features).split()) if options.features else None
+
+
 def _grid(spark: SparkSession, name_or_path: str) -> Sequence[Setting]:
     if name_or_path in NAMED_GRIDS:
         return NAMED_GRIDS[name_or_path]
     choices = json.loads(read_text(spark, name_or_path))
+    if isinstance(choices, list):
+        return [FAMILIES[best["family"]](**best["parameters"]) for best in choices]
     return [setting for family, values in choices.items() for setting in grid_of(FAMILIES[family], **values)]
 
 
@@ -152,9 +171,14 @@ _ARGUMENTS = {
     "--model": {"required": True, "metavar": "DIR", "help": "the folder of the saved model"},
     "--as-of": {"type": date.fromisoformat, "metavar": "DATE", "help": "the reporting date (default: today)"},
     "--strict": {"action": "store_true", "help": "fail on unusable input instead of setting it aside"},
-    "--grid": {"help": f"{', '.join(NAMED_GRIDS)}, or a JSON file of {{family: {{parameter: [values]}}}}"},
+    "--data-set": {"choices": ("train", "test"), "help": "with --data, take only the files delivered there"},
+    "--grid": {"help": f"{', '.join(NAMED_GRIDS)}, a best.json, or a JSON file of {{family: {{parameter: [values]}}}}"},
     "--features": {"metavar": "FILE", "help": "use only these features, one name per line"},
     "--categories": {"metavar": "DIR", "help": "use learned category lists instead of the standard ones"},
+    "--enquiry-dates": {"action": "store_true", "help": "add six features on when credit was sought"},
+    "--accounts-suffice": {"action": "store_true", "help": "use the accounts of applicants who have no enquiries"},
+    "--full-calendar": {"action": "store_true", "help": "count holidays after the latest closing too"},
+    "--juneteenth": {"action": "store_true", "help": "count June 19 as a holiday from 2021 on"},
     "--min-rows": {"type": int, "default": 1, "help": "leave out rarer categories"},
     "--clean": {"action": "store_true", "help": "clean the accounts as training does"},
     "--rule": {"choices": SELECTION_RULES, "default": "significant", "help": "which side of the level to keep"},
@@ -165,14 +189,18 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute' (default: catch up and stop)"},
 }
 
+_FEATURE_SET = "--categories --enquiry-dates --accounts-suffice --full-calendar --juneteenth"
+
+# A command that lists no --data reads a delivery, from either --data or --files.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
+    "ingest": (_ingest, "--output --as-of --data-set --strict"),
     "profile": (_profile, "--data --output"),
     "categories": (_categories, "--data --output --min-rows"),
-    "features": (_features, "--data --output --as-of --clean"),
+    "features": (_features, f"--data --output --as-of --clean {_FEATURE_SET}"),
     "select": (_select, "--data --output --as-of --rule --level --strict"),
     "eliminate": (_eliminate, "--data --output --as-of --step"),
-    "compare": (_compare, "--data --output --as-of --grid"),
-    "train": (_train, "--model --as-of --grid --features --categories --strict"),
+    "compare": (_compare, "--data --output --as-of --grid --features"),
+    "train": (_train, f"--model --as-of --grid --features --strict {_FEATURE_SET}"),
     "score": (_score, "--model --output --as-of --strict"),
     "backfill": (_backfill, "--data --output --dates"),
     "merge": (_merge, "records --data --output --compact"),
@@ -188,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        if "--data" not in arguments:
+        if "--data" not in arguments.split():
             source = command.add_mutually_exclusive_group(required=True)
             source.add_argument("--data", metavar="DIR", help="the folder of the stored tables of files")
             kinds = ("APPLICATIONS", "ACCOUNTS", "ENQUIRIES")

@@ -105,10 +105,16 @@ def train(
     return TrainingRun(model, folder, trials, best, scores, holdout_auc)
 
 
-def compare_settings(records: Records, output_path: str, as_of: date, grid: Sequence[Setting]) -> DataFrame:
-    """Cross-validate a grid without the holdout, and publish all ``trials`` and each family's ``best.json``."""
+def compare_settings(
+    records: Records, output_path: str, as_of: date, grid: Sequence[Setting], features: Sequence[str] | None = None
+) -> DataFrame:
+    """Cross-validate a grid without the holdout, and publish all ``trials`` and each family's ``best.json``.
+
+    ``features`` narrows the models' inputs. A rerun after a stop does not repeat the fits that were finished.
+    """
     spark = records.applications.sparkSession
-    trials = search_grid(folds_without_holdout(training_matrix(records, as_of)), grid, f"{output_path}/{JOURNAL}")
+    folds = folds_without_holdout(training_matrix(records, as_of, features=features))
+    trials = search_grid(folds, grid, f"{output_path}/{JOURNAL}")
     families = dict.fromkeys(setting.family for setting in grid)
     with new_version(spark, output_path) as folder:
         written = write_tables({"trials": trial_table(spark, trials)}, folder)

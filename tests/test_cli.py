@@ -4,7 +4,10 @@ import pytest
 
 from creditloom.cli import main
 from creditloom.ml.risk_model import RiskModel
-from tests.applicants import ACCOUNTS, APPLICATIONS, ENQUIRIES, IS_LATE, write_tables
+from creditloom.operators.features import FeatureSet
+from creditloom.sources.tables import read_records
+from tests.applicants import ACCOUNTS, APPLICATIONS, BODIES, ENQUIRIES, IS_LATE, write_tables
+from tests.support import AS_OF, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,32 @@ def test_a_model_can_be_trained_on_learned_categories(spark, book, tmp_path):
     ]
 
 
+def test_plain_files_can_be_stored_compared_on_and_trained_with_the_winner(spark, tmp_path):
+    texts = {
+        **dict(zip(("applications.csv", "accounts.json", "enquiries.json"), BODIES)),
+        "features.txt": "late_payments__sum\nNAME_CONTRACT_TYPE_Cash_loans\n",
+        "grid.json": json.dumps({"random_forest": {"trees": [1], "depth": [0, 1], "split_features": ["all"]}}),
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+
+    def run(command: str) -> None:
+        main([*(word.replace("~", str(tmp_path)) for word in command.split()), "--as-of", str(AS_OF)])
+
+    files = "--files ~/applications.csv ~/accounts.json ~/enquiries.json"
+    run(f"ingest {files} --output ~/stored")
+    stored = read_records(spark, str(tmp_path / "stored" / "v000001"))
+    for table, rows in zip(stored.by_table_name().values(), (APPLICATIONS, ACCOUNTS, ENQUIRIES)):
+        assert_same_rows(table, rows)
+    assert spark.read.parquet(str(tmp_path / "stored" / "v000001" / "rejected_accounts")).count() == 1
+
+    run("compare --data ~/stored/v000001 --output ~/trials --grid ~/grid.json --features ~/features.txt")
+    run(f"train {files} --model ~/model --grid ~/trials/v000001/best.json --features ~/features.txt --accounts-suffice")
+    model = RiskModel.load(spark, str(tmp_path / "model"))
+    assert model.features == ("late_payments__sum", "name_contract_type_cash_loans")
+    assert (model.classifier.getMaxDepth(), model.feature_set) == (1, FeatureSet(require_enquiry=False))
+
+
 def test_scoring_needs_exactly_one_kind_of_input(capsys):
     with pytest.raises(SystemExit):
         main(["score", "--model", "m", "--output", "o"])
