@@ -1,5 +1,5 @@
 -- The gap that cleaning the accounts makes to each feature.
--- uses: feature_table, training_feature_table
+-- uses: feature_names, feature_table, training_feature_table
 WITH both_sides AS (
     SELECT false AS is_clean, * FROM feature_table
     UNION ALL
@@ -12,5 +12,5 @@ WITH both_sides AS (
 )
 SELECT feature, count(uncleaned) AS compared, count(*) FILTER (abs(uncleaned - cleaned) > 0.000001) AS changed,
     avg(uncleaned) AS uncleaned_mean, avg(cleaned) AS cleaned_mean
-FROM pairs
+FROM feature_names LEFT JOIN pairs USING (feature)
 GROUP BY feature

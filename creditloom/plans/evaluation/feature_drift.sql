@@ -1,5 +1,5 @@
 -- The population stability index of each feature between stored and delivered applications.
--- uses: feature_table, scoring_feature_table
+-- uses: feature_names, feature_table, scoring_feature_table
 WITH both_sides AS (
     SELECT true AS is_stored, * EXCLUDE (uid, name_contract_type, target) FROM feature_table
     UNION ALL
@@ -12,14 +12,15 @@ WITH both_sides AS (
     FROM (SELECT feature, list(x ORDER BY x) FILTER (is_stored AND x IS NOT NULL) AS xs FROM cells GROUP BY feature)
 ), shares AS (
     SELECT feature, CASE WHEN x IS NULL THEN -1 ELSE len(list_filter(cuts, lambda cut: cut < x)) END AS bin,
-        count(*) FILTER (is_stored) / (SELECT count(*) FROM feature_table) AS s,
-        count(*) FILTER (NOT is_stored) / (SELECT count(*) FROM scoring_feature_table) AS d
+        count(*) FILTER (is_stored) / (SELECT nullif(count(*), 0) FROM feature_table) AS s,
+        count(*) FILTER (NOT is_stored) / (SELECT nullif(count(*), 0) FROM scoring_feature_table) AS d
     FROM cells JOIN deciles USING (feature)
     GROUP BY feature, bin
 )
 SELECT feature,
-    sum((greatest(d, 0.0001) - greatest(s, 0.0001)) * ln(greatest(d, 0.0001) / greatest(s, 0.0001))) AS psi,
-    coalesce(sum(s) FILTER (bin = -1), 0) AS stored_null_share,
-    coalesce(sum(d) FILTER (bin = -1), 0) AS delivered_null_share
-FROM shares
+    sum((greatest(d, 0.0001) - greatest(s, 0.0001)) * ln(greatest(d, 0.0001) / greatest(s, 0.0001)))
+        FILTER (s + d IS NOT NULL) AS psi,
+    sum(s * (bin = -1)::INTEGER) AS stored_null_share,
+    sum(d * (bin = -1)::INTEGER) AS delivered_null_share
+FROM feature_names LEFT JOIN shares USING (feature)
 GROUP BY feature
