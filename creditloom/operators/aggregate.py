@@ -34,7 +34,8 @@ class Formula:
     Attributes:
         gathered: An expression on ``{values}``, the array of a group's non-null values, whose elements
             have the SQL ``{type}``. The array is sorted if there is no combining form.
-        combining: An aggregate of ``{column}`` that keeps a fixed amount of state, if there is one.
+        combining: An aggregate of ``{column}`` that keeps a bounded amount of state. Only the median and
+            the mode go without one, since hot keys have a way of their own to those.
     """
 
     gathered: str
@@ -52,6 +53,7 @@ _ORIGINAL = "_original"
 _SUMMARY = "_summary"
 
 _SUM = "aggregate({values}, CAST(0 AS {type}), (total, x) -> CAST(total + x AS {type}))"
+_MEAN = "try_divide(aggregate({values}, 0D, (total, x) -> total + x), array_size({values}))"
 _POSITIVES = "array_size(filter({values}, x -> x > 0))"
 
 # In a sorted array, a value that equals the one `run` places before it has beaten the longest run so far.
@@ -63,7 +65,7 @@ _MODE = """get({values}, aggregate(
 
 _STATISTICS = {
     "sum": Formula(_SUM, "coalesce(sum({column}), 0)"),
-    "mean": Formula(f"try_divide({_SUM}, array_size({{values}}))", "avg({column})"),
+    "mean": Formula(_MEAN, "avg(double({column}))"),
     "median": Formula(
         "get({values}, int((array_size({values}) - 1) div 2)) / 2 + get({values}, int(array_size({values}) div 2)) / 2"
     ),

@@ -15,7 +15,7 @@ from creditloom.operators.dedup import count_copies, distinct_rows
 from creditloom.operators.ordered import exact_quantiles
 from creditloom.operators.quarantine import account_fault
 from creditloom.schemas import ACCOUNT_COLUMNS
-from creditloom.sources.scratch import checkpoint
+from creditloom.sources.scratch import checkpoint, scratch_table
 from creditloom.validation import require_columns
 
 FUNNEL_STAGES = ("raw", "distinct", "within_fences", "consistent", "readable", "dated")
@@ -83,7 +83,7 @@ def clean_training_accounts(accounts: DataFrame) -> DataFrame:
     repeats in, so that the next step can remove them in the shuffle that it needs anyway.
     """
     require_columns(accounts, ["loan_amount", "amount_overdue", "closed_date", "payment_hist_string"])
-    return accounts.where(~_has_outlying_amount(accounts) & ~is_contradictory())
+    return accounts.where(~_has_outlying_amount(distinct_rows(accounts)) & ~is_contradictory())
 
 
 def cleaning_funnel(accounts: DataFrame, as_of: date) -> DataFrame:
@@ -92,14 +92,10 @@ def cleaning_funnel(accounts: DataFrame, as_of: date) -> DataFrame:
     Each row is labelled with the last stage that it survives, so one aggregation serves all stages.
     """
     require_columns(accounts, ACCOUNT_COLUMNS)
-    last_stage = (
-        F.when(_has_outlying_amount(accounts), 2)
-        .when(is_contradictory(), 3)
-        .when(account_fault().isNotNull(), 4)
-        .when(~is_dated(as_of), 5)
-        .otherwise(6)
-    )
-    labelled = count_copies(accounts).select("uid", "loan_amount", "copies", last_stage.alias("last_stage"))
+    later_rules = F.when(is_contradictory(), 3).when(account_fault().isNotNull(), 4).when(~is_dated(as_of), 5)
+    judged = count_copies(accounts).select("uid", "loan_amount", "copies", later_rules.otherwise(6).alias("last_stage"))
+    judged = scratch_table(judged, "funnel")
+    labelled = judged.withColumn("last_stage", F.when(_has_outlying_amount(judged), 2).otherwise(F.col("last_stage")))
 
     sums, stages = [F.max("last_stage").alias("last_stage")], []
     for number, stage in enumerate(FUNNEL_STAGES, start=1):
@@ -118,6 +114,6 @@ def cleaning_funnel(accounts: DataFrame, as_of: date) -> DataFrame:
     return labelled.groupBy("uid").agg(*sums).agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
-def _has_outlying_amount(accounts: DataFrame) -> Column:
+def _has_outlying_amount(distinct_accounts: DataFrame) -> Column:
     value = log_amount(finite(F.col("loan_amount")))
-    return Quartiles.of(distinct_rows(accounts), value).is_outlier(value)
+    return Quartiles.of(distinct_accounts, value).is_outlier(value)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from creditloom.functions.amounts import log_amount, with_finite_amounts
+from creditloom.functions.amounts import log_amount
 from creditloom.functions.names import quoted
 from creditloom.operators.cleaning import fences
 from creditloom.operators.dedup import count_copies, distinct_rows
@@ -88,12 +88,15 @@ def column_profile(tables: Mapping[str, DataFrame], counted: DataFrame | None =
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``null_count`` and ``distinct_rows`` of ``column_profile``, without its shuffle of all values."""
-    counts = (
-        table_cells([distinct_rows(table) for table in tables.values()])
-        .groupBy("column_id")
-        .agg(F.count_if(F.isnull("value")).alias("null_count"), F.count("*").alias("distinct_rows"))
-    )
-    return column_catalog(tables).join(counts, "column_id")
+
+    def counts_of(table_name: str) -> DataFrame:
+        table = tables[table_name]
+        columns = (F.struct(F.lit(name.lower()), F.count_if(F.isnull(quoted(name)))) for name in table.columns)
+        totals = distinct_rows(table).agg(F.array(*columns).alias("columns"), F.count("*").alias("rows"))
+        return totals.select(F.lit(table_name.lower()), F.inline("columns"), "rows")
+
+    counts = reduce(DataFrame.union, map(counts_of, tables))
+    return counts.toDF("table_name", "column_name", "null_count", "distinct_rows")
 
 
 def null_report(counts: DataFrame, min_nulls: int = 2) -> DataFrame:
