@@ -56,7 +56,7 @@ class Delivery:
         }
 
     def audit(self) -> DataFrame:
-        """One row per file of any kind, with its ``status`` and number of ``records``."""
+        """The ``status`` and number of ``records`` of every file, or of every part of a large plain one."""
         return stack_by_source(
             {
                 "flag_files": audit_application_files(self.flag_files),

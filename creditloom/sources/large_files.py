@@ -8,7 +8,7 @@ record could reach across a cut (a nested object, a brace or line break inside q
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.sources.csv_files import audit_application_files, is_complete_line
@@ -65,7 +65,7 @@ def _cut_json(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     first, last = F.min("position"), F.max("position")
     opens_once = F.max(F.when(is_opening, F.col("position"))) == first
     all_fit = F.coalesce(F.min(F.when(F.col("status") != OK, F.col("position"))), last) == last
-    all_read = F.sum(F.octet_length("piece") + 1) - 1 == F.max("file_size")
+    all_read = _bytes_read() == F.max("file_size")
     endings = tried.groupBy("file_id").agg(
         (opens_once & all_fit & all_read & (first < last)).eqNullSafe(True).alias("is_cut"),
         F.concat(F.lit(_UP_TO_A_RECORD), F.max_by("piece", "position")).alias("ending"),
@@ -83,8 +83,9 @@ def _cut_csv(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Positions are numbered anew by every scan, so the lines are stored to make both readers agree.
     lines = scratch_table(pieces, "lines")
     filled_at = F.when(~F.col("piece").isin("", "\r"), F.col("position"))
+    not_compressed = _bytes_read() <= F.max("file_size")
     starts = lines.groupBy("file_id").agg(
-        (F.bool_and(is_complete_line(F.col("piece"))) & (F.count(filled_at) > 0)).alias("is_cut"),
+        (F.bool_and(is_complete_line(F.col("piece"))) & (F.count(filled_at) > 0) & not_compressed).alias("is_cut"),
         F.min(filled_at).alias("first_position"),
         F.min_by("piece", filled_at).alias("first_line"),
     )
@@ -94,3 +95,8 @@ def _cut_csv(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     body = F.concat_ws("\n", "first_line", F.when(~is_header, F.col("piece")))
     kept = lines.join(files.where("is_cut"), "file_id").where(is_header | (F.col("status") == OK))
     return kept.select("file_id", body.alias("body")), files
+
+
+def _bytes_read() -> Column:
+    """The size of a file's pieces and of the separators between them."""
+    return F.sum(F.octet_length("piece") + 1) - 1

@@ -1,5 +1,6 @@
 """Files that are cut into records must read exactly as they do whole. All of them are made up for the tests."""
 
+import gzip
 import json
 
 import pytest
@@ -73,6 +74,7 @@ def test_cutting_changes_no_record_and_no_verdict(spark, tmp_path, kind):
     read, parse, cut, whole = READERS[kind]
     not_utf8 = cut[0].encode().replace("é".encode(), b"\xe9", 1)
     path = _write(tmp_path, [not_utf8, *(text.encode() for text in (*cut, *whole))])
+    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(cut[0].encode()))
     assert_same_rows(parse(read(spark, path)), parse(read_files(spark, path)))
 
 

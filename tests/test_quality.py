@@ -8,6 +8,7 @@ from creditloom import schemas
 from creditloom.jobs.intake import quarantine_accounts, quarantine_enquiries
 from creditloom.operators import cleaning, profiling, sketches
 from creditloom.operators.dedup import count_copies
+from creditloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from creditloom.plans.features import queries as feature_queries
 from creditloom.plans.quality import queries
 from creditloom.plans.statements import statement
@@ -110,6 +111,40 @@ def _assert_near_quantile(estimate: float, values: list[float], level: float, sl
     assert len(values) - bisect_right(values, estimate) <= (1 - level) * len(values) + slack
 
 
+@pytest.fixture(scope="module")
+def odd_accounts(spark):
+    """One borrower with 9,001 different amounts, a flood of copies that must not move an estimate, and odd rows."""
+    rows = [account("firm", amount=float(number * 7 % 9001)) for number in range(9001)]
+    rows += [account("firm", amount=0.0)] * 5000
+    rows += [account("blank", "", amount, None) for amount in (math.nan, math.inf, None)]
+    rows += [account("pair", None, -5.0), account("pair", None, 1e15), (None,) * 7]
+    return table(spark, schemas.ACCOUNTS, rows)
+
+
+def test_estimated_medians_of_a_hot_borrower_and_of_odd_ones(odd_accounts, configure, many_slices):
+    configure(MAX_GROUP_ROWS_SETTING, 100)
+    assert sorted(rows_of(sketches.approx_applicant_medians(odd_accounts))) == [
+        ("blank", 1, None, None),
+        ("firm", 9001, pytest.approx(4500, abs=10), 0.0),
+        ("pair", 2, -5.0, 0.0),
+    ]
+
+
+def test_other_estimates_ignore_repeats_and_odd_amounts(odd_accounts, many_slices):
+    quartiles = [pytest.approx(value, abs=10) for value in (2250, 4500, 6750)]
+    assert rows_of(sketches.approx_boxplot_stats(odd_accounts, "credit_type", ["loan_amount"])) == [
+        ("loan_amount", "Car loan", 9001, 0.0, *quartiles, 9000.0)
+    ]
+
+    marked = sketches.approx_iqr_outliers(odd_accounts, "loan_amount").where("uid IS DISTINCT FROM 'firm'")
+    assert rows_of(marked.selectExpr("expm1(q1)", "expm1(q3)")) == [(quartiles[0], quartiles[2])] * 4
+    assert rows_of(marked.where("is_outlier").select("loan_amount")) == [(1e15,)]
+
+    counts = by_key(sketches.approx_cardinality({"accounts": odd_accounts}), "column_name")
+    assert (counts["uid"].approx_distinct, counts["credit_type"].approx_distinct) == (4, 3)
+    assert tuple(counts["loan_amount"])[2:] == (14_003, pytest.approx(9004, rel=0.05))
+
+
 @pytest.fixture(scope="module")
 def stored(data_dir):
     """The folder of the mid-sized tables, and a way to run SQL over its distinct accounts."""
