@@ -7,6 +7,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One feature plan generates about as many classes as the default cache holds, so none would be reused.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A row of a file table holds a whole file, and the default batch of 4,096 of those can fill a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Spark removes the files of a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column expression was written doubles the time that it takes to build a wide plan.

@@ -35,12 +35,15 @@ def read_files(spark: SparkSession, path: str, only: Column | None = None) -> Da
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Give every core some files when the scan has too few splits. Larger inputs are left alone.
+    """Give every core some files to parse, unless the scan has at least two splits for each.
 
-    File text compresses so well that one Parquet split can hold a gigabyte of it.
+    File text compresses so well that one Parquet row group can hold a gigabyte of it, while the
+    splits beside it are empty. A stream is always spread, since its batches are mostly small.
     """
+    if files.isStreaming:
+        return files.repartition("file_id")
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() * 2 <= cores else files
+    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < 2 * cores else files
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.operators.quarantine import account_fault
 from creditloom.schemas import ACCOUNT_COLUMNS, ACCOUNTS
+from creditloom.sources.files import spread
 from creditloom.sources.json_files import parse_json_files
 from creditloom.streaming.runtime import append_to_folder, first_sightings, table_path
 
@@ -18,7 +19,7 @@ def ingest_accounts(files: DataFrame, output_path: str, every: str | None = None
     Accepted records and both kinds of reject share one commit, so they cannot get out of step. A bad
     file or record never stops the stream.
     """
-    parsed = parse_json_files(files, ACCOUNTS).selectExpr(
+    parsed = parse_json_files(spread(files), ACCOUNTS).selectExpr(
         *ACCOUNT_COLUMNS, "IF(is_record, NULL, string(file_id)) AS file_id", "IF(is_record, NULL, status) AS reason"
     )
     outcome = (

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.sources.csv_files import audit_application_files, ingest_application_files
-from creditloom.sources.deliveries import Delivery
+from creditloom.sources.deliveries import Delivery, read_file_table
 from creditloom.sources.files import read_files
 from creditloom.sources.filesystem import read_text, write_text
 from creditloom.sources.json_files import audit_json_files, field_census, ingest_json_files
@@ -19,7 +20,7 @@ from creditloom.sources.sinks import write_predictions
 from creditloom.sources.tables import read_table
 from creditloom.sources.versions import current_version, new_version, versions_newest_first
 from creditloom.validation import RejectedInputError
-from tests.support import assert_same_rows, by_key, file_row, files_of, rows_of, table
+from tests.support import assert_same_rows, by_key, file_row, files_of, rows_of, table, write_stored_table
 
 # All file bodies in this module, the corrupted ones included, are made up for the tests.
 JSON_VERDICTS = {
@@ -157,6 +158,14 @@ def test_plain_files_are_all_accounted_for(spark, tmp_path):
         read_files(spark, str(tmp_path / "absent.json"))
 
 
+def test_the_files_of_a_single_row_group_are_parsed_on_every_core(spark, tmp_path, configure):
+    configure("spark.sql.files.openCostInBytes", 1)
+    rows = [file_row(number, "[]") for number in range(5000)]
+    write_stored_table(tmp_path / "account_files.parquet", "account_files", rows)
+    tasks = read_file_table(spark, str(tmp_path), "account_files").select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
 def test_a_stored_table_must_have_its_columns(spark, tmp_path):
     table(spark, "uid string, target int", [("a", 1)]).write.parquet(str(tmp_path / "flags.parquet"))
     with pytest.raises(ValueError, match="name_contract_type"):
