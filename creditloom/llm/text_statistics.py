@@ -7,9 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import bytes_of, offsets_of, owners_of, starts_run, sums_of
+from creditloom.llm.arrays import bytes_of, owners_of, ranges, starts_run, sums_of
 from creditloom.llm.shingles import shingles_of, words_of
 
+# Any text repeats more words the longer it gets, so repeats are counted within stretches of this many.
+_STRETCH_WORDS = 200
+
 _PUNCTUATION = ".,;:'\"()-"
 _BYTE_CLASSES = {
     "capital_share": string.ascii_uppercase.encode(),
@@ -43,8 +46,9 @@ def _measure(texts: pa.Array) -> pa.Array:
     content, lengths = bytes_of(texts)
     words = words_of(texts)
     phrases = shingles_of(words, 3)
-    stutters = ~starts_run(words.values)
-    stutters[offsets_of(words.counts)[:-1][words.counts > 0]] = False
+    places = ranges(np.zeros_like(words.counts), words.counts)
+    stutters = ~starts_run(words.values) & (places > 0)
+    in_stretches = words._replace(values=words.values + (places // _STRETCH_WORDS).astype(np.uint64))
 
     class_of, classes = np.zeros(256, np.uint8), len(_BYTE_CLASSES) + 1
     for number, members in enumerate(_BYTE_CLASSES.values(), start=1):
@@ -54,7 +58,7 @@ def _measure(texts: pa.Array) -> pa.Array:
     values = [
         words.counts.astype(float),
         _share(lengths, words.counts),
-        _share(words.counts - words.distinct().counts, words.counts),
+        _share(words.counts - in_stretches.distinct().counts, words.counts),
         _share(phrases.counts - phrases.distinct().counts, phrases.counts),
         _share(sums_of(stutters, words.counts), words.counts),
         *(_share(class_counts[number::classes], lengths) for number in range(1, classes)),
