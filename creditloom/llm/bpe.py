@@ -4,6 +4,8 @@ The library only normalises and splits, so that its Unicode tables apply. Mergin
 parts of all short words of one length lie in one contiguous array, beside the ranks of their adjacent
 pairs. Each step scans every word's ranks for the minimum, deletes that boundary and looks up the two
 ranks next to it anew.
+
+Texts of any length are encoded whole. Repeated rows all stay, and an empty table stays empty.
 """
 
 import json

@@ -8,7 +8,8 @@ The input has a row per message: ``conv_id``, ``turn``, ``role`` and ``text``. O
 Messages are ordered by turn number, of which nothing else matters. Those with the same number all
 stay, ordered by role and then by the SHA-256 of the text. A message without a number follows those
 numbered below ``part_turns``. A null role is ``unknown``, a null text is empty, and texts of any length
-are used whole. Repeated rows count once, and rows without a ``conv_id`` are left out.
+are used whole. Repeated rows count once, rows without a ``conv_id`` are left out, and an empty log gives
+an empty result.
 
 Conversations are handled in *parts* of ``part_turns`` turn numbers, so an endless one fills no task.
 """

@@ -6,7 +6,8 @@ reported only if a complementary part lies close by in the same paragraph. A sec
 identifier or an endpoint, and each of those complements a secret.
 
 Whole texts are scanned, whatever their length, and null or empty ones have nothing to find. Repeated
-rows count once, rows without a ``doc_id`` are scanned too, and other columns are ignored.
+rows count once, rows without a ``doc_id`` are scanned too, and other columns are ignored. An empty
+table gives an empty result.
 """
 
 from collections.abc import Sequence

@@ -10,7 +10,7 @@ A document's set has its different runs of ``width`` words, where words lie betw
 and A to Z count as lower case. Shingles are compared by 64-bit hashes. A shorter text is one shingle.
 A null, empty or blank text has the empty set and is linked with nothing. Texts of any length are used
 whole, rows without a ``doc_id`` are left out, and other columns are ignored. Rows with the same id are
-one document, which is linked through any of their texts.
+one document, which is linked through any of their texts. An empty table gives an empty result.
 """
 
 from bisect import bisect_left, bisect_right
@@ -150,9 +150,8 @@ def _find_visits(docs: DataFrame, join: JaccardJoin, workspace: Workspace) -> tu
 
 def _describe_sets(texts: DataFrame, join: JaccardJoin, workspace: Workspace) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values, counts = join.sets(batch["text"])
-        digest = [sums_of(terms, counts).view(np.int64) for terms in (values, mix(values))]
-        return pa.record_batch([batch["doc_id"], counts, *digest], ["doc_id", "size", "high", "low"])
+        sets = join.sets(batch["text"])
+        return pa.record_batch([batch["doc_id"], sets.counts, *_digests(sets)], ["doc_id", "size", "high", "low"])
 
     schema = "doc_id long, size long, high long, low long"
     digests = workspace.store(texts.mapInArrow(lambda batches: map(describe, batches), schema).distinct())
@@ -160,9 +159,17 @@ def _describe_sets(texts: DataFrame, join: JaccardJoin, workspace: Workspace) ->
     return workspace.store(equal.selectExpr("doc_id", "size", "IF(size > 0, first, doc_id) AS representative"))
 
 
+def _digests(sets: Hashes) -> np.ndarray:
+    """Two rows of 64-bit halves that identify each set."""
+    return np.stack([sums_of(terms, sets.counts) for terms in (sets.values, mix(sets.values))]).view(np.int64)
+
+
 def _sight(join: JaccardJoin, batch: pa.RecordBatch) -> Sightings:
-    values, counts = join.sets(batch["text"])
-    return Sightings(values, np.repeat(batch["doc_id"].to_numpy(), counts), np.zeros(len(values), np.int64))
+    """The shingles of a batch in id order. A set that comes again is no representative, and need not be counted."""
+    sets = join.sets(batch["text"])
+    firsts = np.sort(np.unique(_digests(sets), axis=1, return_index=True)[1])
+    values, counts = sets.take(firsts)
+    return Sightings(values, np.repeat(batch["doc_id"].to_numpy()[firsts], counts), np.zeros(len(values), np.int64))
 
 
 def _own_tiles(visits: DataFrame) -> DataFrame:

@@ -70,6 +70,7 @@ def pack_lengths(measured: DataFrame, packing: Packing = Packing()) -> DataFrame
     There is a row for each piece: its ``n_tokens`` from ``token_start`` on lie at ``bin_offset`` in ``bin_id``.
     A null source or cluster conflicts with nothing. Rows without an id or without tokens are left out,
     repeated rows count once, other columns are ignored, and of equally long pieces the smaller id goes first.
+    An empty table gives an empty result.
     """
     require_columns(measured, ["doc_id", "version", "source", "cluster", "n_tokens"])
     prepare_python_tasks(measured.sparkSession)

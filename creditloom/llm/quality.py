@@ -57,7 +57,8 @@ class RuleEnsemble:
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the chance that each whole ``text`` is good, in place of any column of that name.
 
-        Nothing but the text matters, so equal texts score alike. Null scores as the empty text.
+        Nothing but the text matters, so repeated rows score alike. Null scores as the empty text, and an
+        empty table stays empty.
         """
         require_columns(docs, ["text"])
         prepare_python_tasks(docs.sparkSession)

@@ -16,6 +16,7 @@ then hold their first occurrences, so that every part can settle them.
 Hashes only decide what meets; what is repeated is decided on the bytes. Texts count as UTF-8 bytes,
 null as empty, and are used whole whatever their length. Matches never cross the end of a document.
 Rows with the same ``doc_id`` do not count as earlier than each other, and rows without one take no part.
+Other columns pass through, and an empty table gives an empty result.
 """
 
 import math

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import bytes_of, owners_of, ranges, starts_run, sums_of
+from creditloom.llm.arrays import bytes_of, ranges, starts_run, sums_of
 from creditloom.llm.shingles import shingles_of, words_of
 
 # Any text repeats more words the longer it gets, so repeats are counted within stretches of this many.
@@ -50,10 +50,7 @@ def _measure(texts: pa.Array) -> pa.Array:
     stutters = ~starts_run(words.values) & (places > 0)
     in_stretches = words._replace(values=words.values + (places // _STRETCH_WORDS).astype(np.uint64))
 
-    class_of, classes = np.zeros(256, np.uint8), len(_BYTE_CLASSES) + 1
-    for number, members in enumerate(_BYTE_CLASSES.values(), start=1):
-        class_of[list(members)] = number
-    class_counts = np.bincount(owners_of(lengths) * classes + class_of[content], minlength=len(texts) * classes)
+    byte_counts = np.stack([np.bincount(text, minlength=256) for text in np.split(content, np.cumsum(lengths)[:-1])])
 
     values = [
         words.counts.astype(float),
@@ -61,7 +58,7 @@ def _measure(texts: pa.Array) -> pa.Array:
         _share(words.counts - in_stretches.distinct().counts, words.counts),
         _share(phrases.counts - phrases.distinct().counts, phrases.counts),
         _share(sums_of(stutters, words.counts), words.counts),
-        *(_share(class_counts[number::classes], lengths) for number in range(1, classes)),
+        *(_share(byte_counts[:, list(members)].sum(axis=1), lengths) for members in _BYTE_CLASSES.values()),
     ]
     return pa.StructArray.from_arrays(values, STATISTICS)
 
