@@ -39,14 +39,15 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what a smaller id has said already, and drop the rows that this leaves blank. Null texts stay null."""
-    edited, is_changed = _edit_texts(docs, remove_repeats)
-    return edited.where(~F.col(is_changed) | F.col("text").rlike(r"\S")).select(docs.columns)
+    is_changed = unused_name(docs, "is_changed")
+    edited = _edit_texts(docs, remove_repeats, is_changed)
+    return edited.where(~F.col(is_changed) | F.col("text").rlike(r"\S")).drop(is_changed)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder. Every row stays, and null texts stay null."""
-    edited, _ = _edit_texts(docs, redact_credentials)
-    return edited.select(docs.columns)
+    is_changed = unused_name(docs, "is_changed")
+    return _edit_texts(docs, redact_credentials, is_changed).drop(is_changed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,14 +76,13 @@ def run(spark: SparkSession, sf_dir: str, output_path: str | None = None) -> Dat
     return docs
 
 
-def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, str]:
-    """The edited rows with ``n_chars`` brought up to date, and the name of a column that marks the changed ones."""
-    mark = unused_name(docs, "is_changed")
+def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame], mark: str) -> DataFrame:
+    """The edited rows with ``n_chars`` brought up to date, and a column ``mark`` that tells the changed ones."""
     edited = edit(docs.withColumn(mark, text_version())).withColumn(mark, F.col(mark) != text_version())
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         edited = edited.withColumn("n_chars", F.when(F.col(mark), length).otherwise(F.col("n_chars")))
-    return edited, mark
+    return edited
 
 
 if __name__ == "__main__":
