@@ -59,9 +59,9 @@ def format_chats(
     ``text`` holds ``n_turns`` messages. ``trained_spans`` has the ``start`` and ``end``, in code points,
     of each stretch that the loss applies to.
     """
-    kept = maximal_conversations(messages, part_turns)
+    kept = _cleaned(messages, part_turns).join(maximal_conversations(messages, part_turns), _PART, "left_semi")
     in_order = F.sort_array(F.collect_set(F.struct(*_ORDER, "text")))
-    parts = _cleaned(messages, part_turns).join(kept, _PART, "left_semi").groupBy(*_PART).agg(in_order.alias("messages"))
+    parts = kept.groupBy(*_PART).agg(in_order.alias("messages"))
 
     def render(message: Column) -> Column:
         head = F.concat(F.lit(template.opening), template.defuse(message["role"]), F.lit(template.after_role))
@@ -77,7 +77,7 @@ def format_chats(
         return F.struct((end + len(template.separator)).alias("length"), spans.alias("spans"))
 
     nothing = F.struct(F.lit(0), F.array()).cast("struct<length: int, spans: array<struct<start: int, end: int>>>")
-    texts = F.transform("rendered", lambda message: F.concat(message["head"], message["body"], F.lit(template.separator)))
+    texts = F.transform("rendered", lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.separator)))
     return parts.withColumn("rendered", F.transform("messages", render)).select(
         *_PART,
         F.size("rendered").alias("n_turns"),

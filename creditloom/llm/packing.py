@@ -21,7 +21,8 @@ from creditloom.llm.workspace import Workspace, prepare_python_tasks, store_resu
 from creditloom.validation import require_columns
 
 _PLACEMENTS = (
-    "doc_id long, version long, source string, cluster long, token_start long, n_tokens int, bin_id long, bin_offset int"
+    "doc_id long, version long, source string, cluster long, "
+    "token_start long, n_tokens int, bin_id long, bin_offset int"
 )
 
 

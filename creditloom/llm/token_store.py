@@ -113,7 +113,8 @@ class TokenStore:
     def token_range(self, start: int, end: int) -> DataFrame:
         """The ids from position ``start`` to before ``end``, as the parts of the documents that hold them."""
         touched = self.manifest.where(f"shard_start < {end} AND shard_start + n_tokens > {start} AND {start} < {end}")
-        first, last = touched.agg(*(pick(F.struct("shard", "shard_start", "longest")) for pick in (F.min, F.max))).first()
+        entry = F.struct("shard", "shard_start", "longest")
+        first, last = touched.agg(F.min(entry), F.max(entry)).first()
         if first is None:
             return self.documents().limit(0)
 

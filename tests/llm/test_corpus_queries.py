@@ -110,7 +110,8 @@ def test_repeat_removal_equals_looking_up_every_window(spark, folder, texts):
 
 
 def test_training_chats_are_the_maximal_renderings(spark, folder, ask):
-    logged = groupby(ask("SELECT conv_id, role, text FROM conversations ORDER BY conv_id DESC, turn"), lambda row: row[0])
+    messages = ask("SELECT conv_id, role, text FROM conversations ORDER BY conv_id DESC, turn")
+    logged = groupby(messages, lambda row: row[0])
     firsts = {rendered(row[1:] for row in rows): conv_id for conv_id, rows in logged}
     expected = [(conv_id, text) for text, conv_id in firsts.items() if sum(one.startswith(text) for one in firsts) == 1]
     assert_same_rows(queries.training_chats(spark, folder).select("conv_id", "text"), expected)

@@ -24,7 +24,7 @@ LINKS = [
         "pg://sam:tulip7@db.example.test:5432/x",
         [("linked_url_password", "tulip7"), ("linked_endpoint", "db.example.test:5432")],
     ),
-    (f"endpoint=https://example.test token={HEX}", [("linked_endpoint", "example.test"), ("assign", HEX), ("hex", HEX)]),
+    (f"endpoint=https://api.test token={HEX}", [("linked_endpoint", "api.test"), ("assign", HEX), ("hex", HEX)]),
 ]
 
 
@@ -39,7 +39,8 @@ def sure_parts(text: str) -> list[tuple[str, int, int]]:
 
 def test_sure_parts_are_those_of_plain_matching(spark):
     rng = random.Random(16)
-    bits = ["token", "Secret", "API_KEY", "ſecret", "=", " : ", '"', "AKIA", "TESTTEST", "0a1b2c3d", "é", "😀", "\n\n", " "]
+    bits = ["token", "Secret", "API_KEY", "ſecret", "=", " : ", '"', "AKIA", "TESTTEST", "0a1b2c3d"]
+    bits += ["é", "😀", "\n\n", " "]
     texts = [*ODD_TEXTS, *("".join(rng.choices(bits, k=80)) for _ in range(400))]
     texts += [f"token=secret = {HEX}", f"é {HEX} " * 20_000, "word " * 400_000 + ACCESS_ID, "f" * 500_000]
     rows = list(enumerate(texts))

@@ -13,10 +13,8 @@ MEASURED = "doc_id long, version long, source string, cluster long, n_tokens lon
 def _measured(count: int) -> list[tuple]:
     """One source and one cluster each hold a third of the rows."""
     rng = random.Random(14)
-    return [
-        (doc_id, 0, rng.choice(["hot", "hot", "a", "b", "c", None]), rng.choice([0, doc_id % 40, None]), rng.randint(1, 150))
-        for doc_id in range(count)
-    ]
+    sources = ["hot", "hot", "a", "b", "c", None]
+    return [(n, 0, rng.choice(sources), rng.choice([0, n % 40, None]), rng.randint(1, 150)) for n in range(count)]
 
 
 def _admits(pieces: list, piece, packing: Packing) -> bool:
@@ -45,8 +43,8 @@ def test_shards_place_every_token_once_whatever_the_layout(spark):
     assert sorted((piece.doc_id, piece.token_start, piece.n_tokens) for piece in placed) == expected
     assert max(Counter(piece.bin_id >> 32 for piece in placed).values()) < 400
 
-    untidy = with_clashes(table(spark, MEASURED, rows[::-1] + rows[:50] + unplaceable), "shard", "bin_id").repartition(3)
-    assert_same_rows(pack_lengths(untidy, packing), placed)
+    untidy = with_clashes(table(spark, MEASURED, rows[::-1] + rows[:50] + unplaceable), "shard", "bin_id")
+    assert_same_rows(pack_lengths(untidy.repartition(3), packing), placed)
 
 
 def test_sequences_hold_whole_texts_and_keep_copies_apart(spark, definition, library_ids):

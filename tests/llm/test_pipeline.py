@@ -2,7 +2,7 @@ import random
 
 import corpus_pipeline
 from creditloom.sources.versions import current_version
-from tests.llm.corpus import prose, with_clashes, words
+from tests.llm.corpus import prose, with_clashes
 from tests.support import table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -20,9 +20,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_i
     rng = random.Random(19)
     texts = {doc_id: prose(rng, rng.randint(150, 250)) for doc_id in range(120)}
     # The junk and the password are made up for the test.
-    junk = {doc_id: " ".join(f"{word.upper()}!!" for word in words(rng, rng.randint(150, 250))) for doc_id in range(200, 240)}
+    junk = {doc_id: prose(rng, rng.randint(150, 250)).upper().replace(" ", "!! ") for doc_id in range(200, 240)}
     passage, own, other = texts[2][:400], prose(rng, 120), prose(rng, 200)
-    planted = {300: texts[0], 301: f"{texts[1]} more", 302: f"{own} {passage}", 303: f"{other} token=madeupmadeupmadeup"}
+    planted = {300: texts[0], 301: f"{texts[1]} more", 302: f"{own} {passage}", 303: f"{other} token=madeupmadeup"}
     odd = [(400, None), (401, ""), (None, prose(rng, 200)), (5, texts[5]), (402, prose(rng, 50_000))]
     labels = [(doc_id, 1) for doc_id in (*texts, 303)] + [(doc_id, 0) for doc_id in junk]
     columns = _store(spark, tmp_path, [*(texts | junk | planted).items(), *odd], labels)
@@ -45,7 +45,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_i
 
 def test_editing_stages_keep_blank_rows_unless_they_blanked_them(spark):
     passage = prose(random.Random(20), 30)
-    rows = [(1, passage, None, None, None), (2, None, None, None, 7), (3, " ", None, None, 1), (None, "", None, None, 0)]
+    rows = [(1, passage, None, None, None), (2, None, None, None, 7), (3, " ", None, None, 1)]
+    rows.append((None, "", None, None, 0))
     docs = table(spark, DOCUMENTS, [*rows, (4, f"{passage}\n", None, None, 9)])
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
     assert set(map(tuple, corpus_pipeline.redact_secrets(spark, cut, "").collect())) == set(rows)

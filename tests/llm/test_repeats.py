@@ -26,7 +26,7 @@ def _corpus() -> list[tuple[int, str | None]]:
     rng = random.Random(6)
     popular, line = prose(rng, 100), prose(rng, 12)
     texts = [edited(rng, popular, rng.randint(0, 3)) for _ in range(80)] + ODD_TEXTS * 2
-    texts += [f"{prose(rng, rng.randint(0, 9))} {edited(rng, line, number % 2)} {prose(rng, 9)}" for number in range(150)]
+    texts += [f"{prose(rng, rng.randint(0, 9))} {edited(rng, line, n % 2)} {prose(rng, 9)}" for n in range(150)]
     texts += [unit * rng.randint(10, 400) for unit in ("a", "ab", "é", "abc ") for _ in range(4)]
     texts += ["".join(rng.choices(["x" * 9, "yé" * 4], k=30)) for _ in range(30)]
     return list(zip(rng.sample(range(-50, 10**4), len(texts)), texts))

@@ -18,8 +18,9 @@ from creditloom.llm.tokenizing import LibraryEncoder, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, rows_of, table
 
-TRICKY = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "́", "e", "É", "ΟΣ", "İ", "'s", "'"]
-TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "12", "²", "aaaaaaa", "a" * 70, "😀", "한", "ᄒ", "ᅡ"]
+TRICKY = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u0301", "e", "É", "ΟΣ", "İ", "'s", "'"]
+TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "12", "²", "aaaaaaa", "a" * 70, "😀", ".", ","]
+TRICKY += ["\ud55c", "\u1112", "\u1161", "\u0344", "\u0958", "\u0323"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=6), max_size=14).map("".join), max_size=6)
 
 
@@ -66,8 +67,8 @@ def test_a_tokenizer_that_looks_across_words_is_refused(definition, change):
         LibraryEncoder(json.dumps(json.loads(definition) | change))
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_a_store_gives_back_every_id_in_order(spark, definition, library_ids, tmp_path, many_slices, encoding, stored_as):
+@pytest.mark.parametrize("encoding", ["dictionary", "delta"])
+def test_a_store_gives_back_every_id_in_order(spark, definition, library_ids, tmp_path, many_slices, encoding):
     rng = random.Random(13)
     texts = [*ODD_TEXTS, prose(rng, 50_000), *(prose(rng, rng.randint(1, 300)) for _ in range(400))]
     rows = [*enumerate(texts, start=-5), (900, "a"), (900, "b"), (900, "b"), (None, "no id")]
@@ -90,6 +91,7 @@ def test_a_store_gives_back_every_id_in_order(spark, definition, library_ids, tm
 
     footers = [pq.read_metadata(path) for path in (tmp_path / "tokens").glob("*.parquet")]
     assert len(footers) > 1 and max(footer.num_row_groups for footer in footers) > 1
+    stored_as = {"dictionary": "RLE_DICTIONARY", "delta": "DELTA_BINARY_PACKED"}[encoding]
     chunks = [footer.row_group(0).column(4) for footer in footers]
     assert any(stored_as in chunk.encodings for chunk in chunks) and all(chunk.has_offset_index for chunk in chunks)
     assert all(footer.row_group(0).column(0).has_column_index for footer in footers)

@@ -18,8 +18,10 @@ def _vectors() -> list[tuple]:
     rng = np.random.default_rng(17)
     spread = rng.normal(size=(120, 24)) * rng.choice([0.01, 1, 300], size=(120, 1))
     crowded = spread[0] + rng.normal(size=(80, 24)) * 1e-4
-    vectors = np.float32([*spread, *crowded, *[spread[1]] * 100]).tolist() + np.float32(rng.normal(size=(6, 1500))).tolist()
-    vectors += [None, [], [], [0.0] * 24, [1.0, None] * 12, [math.nan] * 24, [-math.inf] * 24, [1.0], [2.0**100] * 24] * 2
+    vectors = np.float32([*spread, *crowded, *[spread[1]] * 100]).tolist()
+    vectors += np.float32(rng.normal(size=(6, 1500))).tolist()
+    vectors += [None, [], [], [0.0] * 24, [1.0, None] * 12, [math.nan] * 24, [-math.inf] * 24] * 2
+    vectors += [[1.0], [2.0**100] * 24] * 2
     return list(zip(rng.permutation(len(vectors)).tolist(), vectors))
 
 
@@ -30,8 +32,8 @@ def _is_finite(vector) -> bool:
 def _best(usable: dict, k: int, cost) -> list[tuple]:
     found = []
     for query_id, query in usable.items():
-        others = [(vec_id, other) for vec_id, other in usable.items() if vec_id != query_id and len(other) == len(query)]
-        best = sorted((cost(query, other), vec_id) for vec_id, other in others)[:k]
+        others = [(vec_id, other) for vec_id, other in usable.items() if len(other) == len(query)]
+        best = sorted((cost(query, other), vec_id) for vec_id, other in others if vec_id != query_id)[:k]
         found += [(query_id, rank, vec_id, value) for rank, (value, vec_id) in enumerate(best, start=1)]
     return found
 
@@ -56,7 +58,8 @@ def test_top_scores_are_those_of_multiplying_every_pair(spark, tiling):
     usable = {vec_id: vector for vec_id, vector in finite.items() if math.sumprod(vector, vector) < 2**63}
     expected = _best(usable, 5, lambda one, other: -math.sumprod(one, other))
     embeddings = _untidy(spark, rows)
-    assert_same_rows(top_inner_products(embeddings, embeddings, tiling=tiling), [(*row[:3], -row[3]) for row in expected])
+    found = top_inner_products(embeddings, embeddings, tiling=tiling)
+    assert_same_rows(found, [(*row[:3], -row[3]) for row in expected])
 
 
 @pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
