@@ -1,13 +1,17 @@
 """Turning texts into token ids chunk by chunk, so that a word is worked out once and then looked up.
 
-A *chunk* is a word with the white space before it. The supported tokenizers never form a token across
-the start of a chunk, so the ids of a text are those of its chunks, end to end.
+A *chunk* is a word with the white space before it, or the punctuation after one. The supported tokenizers
+never form a token across the start of a chunk, so the ids of a text are those of its chunks, end to end.
 """
 
 import json
 import os
+import re
 from abc import ABC, abstractmethod
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -43,7 +47,7 @@ _SPLITTING_STEPS = (
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(128, 0x3001) if chr(code).isspace()]
 
-_LIBRARY_BATCH = 4096
+_CHUNKS_PER_CALL = 64
 
 
 def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -115,19 +119,39 @@ class LibraryEncoder(ChunkEncoder):
         return tokenizer
 
     def encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        ids = [
-            encoding.ids
-            for at in range(0, len(chunks), _LIBRARY_BATCH)
-            for encoding in self._tokenizer.encode_batch_fast(chunks[at : at + _LIBRARY_BATCH], add_special_tokens=False)
-        ]
-        return pa.array(ids, pa.list_(pa.int32()))
+        """A call to the library costs as much as a word, so it gets many chunks as one text and tells their places."""
+        ids, ends = [], [0]
+        for run in _joinable_runs(chunks):
+            encoding = self._tokenizer.encode("".join(run), add_special_tokens=False)
+            places = encoding.offsets
+            ends += [len(ids) + bisect_left(places, (end,)) for end in accumulate(map(len, run[:-1]))]
+            ids += encoding.ids
+            ends.append(len(ids))
+        return list_array(np.array(ids, np.int32), np.diff(ends))
+
+
+def _joinable_runs(chunks: list[str]) -> Iterator[list[str]]:
+    """The chunks in order, in runs that are still the same chunks when they are written end to end."""
+    run = []
+    for chunk in chunks:
+        if run and (len(run) == _CHUNKS_PER_CALL or chunk[0] not in " \n" or run[-1][-1].isspace()):
+            yield run
+            run = []
+        run.append(chunk)
+    if run:
+        yield run
 
 
 def _chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All chunks, cut before each space or line break that follows no white space, and how many each text has."""
+    """All chunks, and how many each text has.
+
+    One starts at each space or line break that follows no white space, and at each comma or full stop after a to z.
+    """
     content, lengths = bytes_of(texts)
-    offsets = offsets_of(lengths)
-    cuts = np.flatnonzero(((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & (content[:-1] > ord(" "))) + 1
+    offsets, before, after = offsets_of(lengths), content[:-1], content[1:]
+    at_space = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+    at_stop = ((after == ord(",")) | (after == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
+    cuts = np.flatnonzero(at_space | at_stop) + 1
     endings = content[cuts - 2].astype(np.int32) << 8 | content[cuts - 1]
     is_bound = np.zeros(len(content) + 1, bool)
     is_bound[offsets] = is_bound[cuts[~np.isin(endings, _WIDE_SPACE_ENDINGS)]] = True
@@ -155,7 +179,7 @@ def _require_chunkwise(config: dict) -> None:
     for token in config["added_tokens"]:
         is_normalised = token["normalized"] and config["normalizer"]
         has_context = token["single_word"] or token["lstrip"] or token["rstrip"]
-        if is_normalised or has_context or token["content"].split() != [token["content"]]:
+        if is_normalised or has_context or re.search(r"[\s,.]", token["content"]):
             faults.append(token["content"])
     if faults:
         raise ValueError(f"This tokenizer is not supported: {', '.join(faults)}")
