@@ -56,14 +56,16 @@ class Delivery:
         }
 
     def audit(self) -> DataFrame:
-        """The ``status`` and number of ``records`` of every file, or of every part of a large plain one."""
-        return stack_by_source(
+        """One row per file of any size, with its ``status`` and, if accepted, its number of ``records``."""
+        parts = stack_by_source(
             {
                 "flag_files": audit_application_files(self.flag_files),
                 "account_files": audit_json_files(self.account_files),
                 "enquiry_files": audit_json_files(self.enquiry_files),
             }
         )
+        of_the_file = parts.drop("records", "inner_lists", "empty_lists").columns
+        return parts.groupBy(*of_the_file).agg(F.sum("records").alias("records"))
 
     def batch_completeness(self) -> DataFrame:
         """Per ``batch_id``: how many files gave records, and since when all three kinds have been there."""

@@ -3,6 +3,8 @@
 The CSV and JSON readers turn such a table into *parsed rows*: the file's other columns, its ``status``,
 ``is_record`` and the record's fields. An accepted file gives one row per record, and a rejected one a
 single row that is no record. One pass thus yields the records and the rejects alike.
+
+A table of files may have a column ``fault``, with the reason why a file has no body.
 """
 
 from dataclasses import dataclass
@@ -10,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.sources.tables import small_table
 from creditloom.validation import fail_on_rejects
 
 OK = "ok"
@@ -29,11 +30,19 @@ def read_files(spark: SparkSession, path: str, only: Column | None = None) -> Da
     def location(name: str):
         return F.regexp_replace(name, ":///", ":/").alias("file_id")
 
-    listed = small_table(spark, zip(scan.inputFiles()), "name string").select(location("name"))
+    # The names stay in the JVM, whose file index holds them anyway.
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_rows = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    listed = DataFrame(as_rows, spark).select(location("value"))
     empty = listed.join(scan.select(location("_metadata.file_path")), "file_id", "left_anti")
     return files.unionByName(empty.withColumn("body", F.lit("")))
 
 
+def status_without_body(files: DataFrame) -> Column:
+    """The status of a file that has no body: its ``fault``, or else ``unreadable``."""
+    return F.coalesce(*(name for name in files.columns if name == "fault"), F.lit("unreadable"))
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Give every core some files to parse, unless the scan has at least two splits for each.
 

@@ -2,7 +2,7 @@
 
 A file's ``status`` is the first of these that applies:
 
-* ``unreadable``: it has no body.
+* ``unreadable``: it has no body. If the table gives a ``fault``, that is the status.
 * ``malformed``: the body is not exactly one JSON document. Bare NaN and Infinity are allowed.
 * ``wrong_shape``: the document is not a list of lists of objects.
 * ``ok``.
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from creditloom.functions.amounts import with_finite_amounts
 from creditloom.functions.names import quoted
-from creditloom.sources.files import OK, Ingested
+from creditloom.sources.files import OK, Ingested, status_without_body
 from creditloom.sources.scratch import checkpoint
 from creditloom.validation import require_columns
 
@@ -92,15 +92,22 @@ def _documents(files: DataFrame, record_type: str) -> DataFrame:
     require_columns(files, ["file_id", "body"])
     parsed = files.withColumn("lists", _parse_whole(f"array<array<{record_type}>>").getField("document"))
     status = (
-        F.when(F.isnull("body"), "unreadable")
+        F.when(F.isnull("body"), status_without_body(files))
+        .when(_misspells_infinity(), "malformed")
         .when(F.expr("forall(flatten(lists), record -> record IS NOT NULL)"), OK)
         .when(_parse_whole("string").isNull(), "malformed")
         .otherwise("wrong_shape")
     )
-    judged = parsed.withColumn("status", status).drop("body")
+    judged = parsed.withColumn("status", status).drop("body", "fault")
     return judged.withColumn("lists", F.when(F.col("status") == OK, F.col("lists")))
 
 
+def _misspells_infinity() -> Column:
+    """Whether ``+INF``, ``-INF`` or ``+Infinity`` stands outside a string. Spark's parser would accept them."""
+    may_have_one = F.col("body").contains("+I") | F.col("body").contains("-INF")
+    return may_have_one & F.regexp_replace("body", r'"(?:[^"\\]++|\\.)*+"', "").rlike(r"\+I|-INF")
+
+
 def _parse_whole(document_type: str) -> Column:
     """The body as ``struct<document>``; null unless all of it is one JSON value of the given type.
 

@@ -3,7 +3,8 @@
 A file is normally one row, and so is parsed by one task. A file above ``spark.creditloom.maxWholeFileBytes``
 is read in splits instead and cut into one small document per record, which the same parsers then read.
 It is cut only after a pass has shown that this gives the records and the verdict of the whole. Where a
-record could reach across a cut (a nested object, a brace or line break inside quotes), it stays whole.
+record could reach across a cut (a nested object, a brace or line break inside quotes), the file is
+rejected as ``too_large`` rather than left to one task. Raise the limit to have it parsed whole.
 """
 
 from collections.abc import Callable
@@ -51,9 +52,8 @@ def _read(
             "try_validate_utf8(value) AS piece",
         )
     )
-    # These names are among those that Spark has listed already. A filter on them skips the other files unopened.
-    uncut = [row.file_id for row in large_files.where("NOT is_cut").select("file_id").collect()]
-    return read_files(spark, path, ~is_large | F.col("_metadata.file_path").isin(uncut)).unionByName(documents)
+    uncut = large_files.where("NOT is_cut").selectExpr("file_id", "string(NULL) AS body", "'too_large' AS fault")
+    return read_files(spark, path, ~is_large).unionByName(documents).unionByName(uncut, allowMissingColumns=True)
 
 
 def _cut_json(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:

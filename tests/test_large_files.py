@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.sources.csv_files import parse_application_files
+from creditloom.sources.deliveries import Delivery
 from creditloom.sources.files import read_files
 from creditloom.sources.json_files import parse_json_files
 from creditloom.sources.large_files import MAX_WHOLE_BYTES_SETTING, read_application_files, read_json_files
@@ -70,12 +71,27 @@ def _write(folder, contents) -> str:
 
 
 @pytest.mark.parametrize("kind", READERS)
-def test_cutting_changes_no_record_and_no_verdict(spark, tmp_path, kind):
+def test_a_file_reads_as_it_does_whole_or_is_reported_as_too_large(spark, tmp_path, kind):
     read, parse, cut, whole = READERS[kind]
-    not_utf8 = cut[0].encode().replace("é".encode(), b"\xe9", 1)
-    path = _write(tmp_path, [not_utf8, *(text.encode() for text in (*cut, *whole))])
-    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(cut[0].encode()))
-    assert_same_rows(parse(read(spark, path)), parse(read_files(spark, path)))
+    not_utf8, packed = cut[0].encode().replace("é".encode(), b"\xe9", 1), gzip.compress(cut[0].encode())
+    uncuttable = [not_utf8, *map(str.encode, whole)]
+    path = _write(tmp_path, [*uncuttable, *map(str.encode, cut)])
+    (tmp_path / "packed.txt.gz").write_bytes(packed)
+
+    numbers = "|".join(str(number) for number, content in enumerate(uncuttable) if len(content) > 100)
+    is_refused, parsed = F.col("file_id").rlike(rf"(file%20({numbers})\.txt|\.gz)$"), parse(read(spark, path))
+    assert_same_rows(parsed.where(~is_refused), parse(read_files(spark, path)).where(~is_refused))
+    reports = rows_of(parsed.where(is_refused).select("status", "is_record"))
+    assert reports == [("too_large", False)] * {"json": 12, "csv": 4}[kind]
+
+
+@pytest.mark.parametrize("limit", [100, 10**6])
+def test_the_audit_has_one_row_per_file_at_any_size(spark, tmp_path, configure, limit):
+    configure(MAX_WHOLE_BYTES_SETTING, limit)
+    _write(tmp_path, map(str.encode, [CUT_CSV[1], DOCUMENT, DOCUMENT[:-30]]))
+    delivery = Delivery.from_files(spark, *(f"{tmp_path}/file {number}.txt" for number in range(3)))
+    expected = [("flag_files", "ok", 601), ("account_files", "ok", 61), ("enquiry_files", "malformed", None)]
+    assert_same_rows(delivery.audit().drop("file_id"), expected)
 
 
 @pytest.mark.parametrize("kind", READERS)

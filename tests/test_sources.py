@@ -24,7 +24,7 @@ from tests.support import assert_same_rows, by_key, file_row, files_of, rows_of,
 
 # All file bodies in this module, the corrupted ones included, are made up for the tests.
 JSON_VERDICTS = {
-    "ok": ["[]", "[[], []]", ' [[{"a": NaN, "b": -Infinity}], [], [{}, {"a": 1, "a": [2]}]]\n'],
+    "ok": ["[]", "[[], []]", ' [[{"+INF": NaN, "\\"-INF": -Infinity}], [], [{}, {"a": 1, "a": [2]}]]\n'],
     "wrong_shape": ['{"a": 1}', '[{"a": 1}]', "[[{}], null]", "[[null]]", "[[{}], [1]]", "[[[]]]", "null", '"x"'],
     "malformed": [
         "",
@@ -40,6 +40,9 @@ JSON_VERDICTS = {
         '[[{}]], "document": []',
         "[[{}]]}}",
         '[[1], {"a": }]',
+        '[[{"a": +INF}]]',
+        '[[{"\\"": -INF}]]',
+        '[[{"a": +Infinity}]]',
     ],
     "unreadable": [None],
 }
@@ -57,7 +60,7 @@ def test_every_json_file_gets_a_verdict(spark):
     ingested = ingest_json_files(files, schemas.ENQUIRIES)
     assert_same_rows(ingested.rejected_files, [pair for pair in enumerate(statuses) if pair[1] != "ok"])
     assert rows_of(ingested.records.select("file_id")) == [(2,)] * 3
-    with pytest.raises(RejectedInputError, match="13 malformed, 1 unreadable, 8 wrong_shape"):
+    with pytest.raises(RejectedInputError, match="16 malformed, 1 unreadable, 8 wrong_shape"):
         ingest_json_files(files, schemas.ENQUIRIES, strict=True)
 
 
