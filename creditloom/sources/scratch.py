@@ -3,7 +3,6 @@
 Nothing is held only on an executor, so a lost executor costs recomputation and never a result.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +14,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    """The session's checkpoint folder. A single-machine session that names none gets a new one in its warehouse."""
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not named and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="creditloom-"))
+        context.setCheckpointDir(named or _new_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "scratch"))
     return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/creditloom-{label}-{uuid.uuid4().hex}"
-    filesystem, location = hadoop_path(spark, folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return folder
+    return _new_folder(spark, shared_folder(spark), label)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -43,3 +38,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def scratch_table(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into Parquet, for readers that each want only some of its columns."""
     return write_table(df, f"{scratch_folder(df.sparkSession, label)}/rows")
+
+
+def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = f"{parent.rstrip('/')}/creditloom-{label}-{uuid.uuid4().hex}"
+    filesystem, location = hadoop_path(spark, folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return folder

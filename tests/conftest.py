@@ -13,7 +13,7 @@ QUICK_START_JVM = "-XX:+UseParallelGC -Xmn500m -XX:TieredStopAtLevel=1 -XX:Reser
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     session = (
         session_builder("creditloom tests")
         .master("local[*]")
@@ -24,6 +24,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
