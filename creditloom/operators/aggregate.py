@@ -1,7 +1,7 @@
 """Grouped statistics, with exact medians and modes however large a group is.
 
-Sums, counts and extremes combine before the shuffle and never mind skew. Medians, modes and the removal
-of repeats need a group's rows side by side, so for those, keys are first told apart by size:
+Sums, counts, extremes and the removal of repeats combine before the shuffle and never mind skew. Medians
+and modes need a group's rows side by side, so for those, keys are first told apart by size:
 
 * Ordinary keys are shuffled once, by key, and a later join on the key reuses that partitioning. A key's
   rows, whose number is now known to be bounded, are gathered into one array, and every statistic is read
@@ -22,7 +22,7 @@ from creditloom.functions.amounts import with_finite_amounts
 from creditloom.functions.names import quoted, text_literal
 from creditloom.operators.dedup import distinct_rows
 from creditloom.operators.ordered import exact_quantiles
-from creditloom.operators.skew import split_hot_keys
+from creditloom.operators.skew import KeyCensus, split_hot_keys
 from creditloom.sources.scratch import scratch_table
 from creditloom.validation import require_columns
 
@@ -137,24 +137,31 @@ def aggregate_by_spec(df: DataFrame, key: str, spec: Spec, distinct: bool = Fals
 
 
 def aggregate(
-    df: DataFrame, key: str, measures: Sequence[Measure], derive: Step | None = None, distinct: bool = False
+    df: DataFrame,
+    key: str,
+    measures: Sequence[Measure],
+    derive: Step | None = None,
+    distinct: bool = False,
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """One row per non-null ``key``, with one column per measure.
 
     Args:
         derive: Adds or replaces columns other than the key, row by row. It runs after the shuffle,
             which therefore carries the input's columns only.
-        distinct: Measure the ``distinct_rows`` of the input. For ordinary keys this takes no further shuffle.
+        distinct: Measure the ``distinct_rows`` of the input. Beside a median or mode this takes no further shuffle.
+        census: The input's hot keys, if the caller has counted them already.
     """
     require_columns(df, [key])
 
     def measured(rows: DataFrame) -> DataFrame:
         return _measured_columns(derive(rows) if derive else rows, key, measures)
 
-    if not distinct and not any(measure.needs_all_values for measure in measures):
-        return _combine(measured(df.where(F.col(key).isNotNull())), key, measures)
+    if not any(measure.needs_all_values for measure in measures):
+        rows = df.where(F.col(key).isNotNull())
+        return _combine(measured(distinct_rows(rows) if distinct else rows), key, measures)
 
-    rows, hot = split_hot_keys(df, key)
+    rows, hot = split_hot_keys(df, key, census)
     if hot is not None:
         # Added after the shuffle instead, these rows would cost the result its partitioning. Spark 4.1 does
         # carry one across a union, but can lose it again when it reuses a shuffle, and joins then go wrong.
@@ -232,8 +239,7 @@ def _gather(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame
 
 
 def _summarise_hot_keys(rows: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
-    if any(measure.needs_all_values for measure in measures):
-        rows = scratch_table(rows, "hot-rows")
+    rows = scratch_table(rows, "hot-rows")
     result = _combine(rows, key, [measure for measure in measures if not measure.needs_all_values])
     for statistic, find in {"median": _sliced_medians, "mode": _counted_modes}.items():
         if wanted := [measure for measure in measures if measure.statistic == statistic]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import is_missing_date, is_weekend, parse_date
 from creditloom.functions.holidays import is_holiday, is_moved_holiday
 from creditloom.operators.quarantine import account_date_fault, enquiry_fault, rows_with_fault
+from creditloom.operators.skew import KeyCensus, count_keys
 from creditloom.validation import fail_on_rejects, require_columns
 
 
@@ -29,6 +30,14 @@ def calendar_end(accounts: DataFrame, as_of: date) -> date:
     return account_period(accounts.where("closed_date IS NOT NULL"), as_of).select("last_day").first().last_day
 
 
+def account_census(accounts: DataFrame, as_of: date) -> tuple[KeyCensus, date]:
+    """The borrowers with very many accounts and the ``calendar_end``, from one pass over three columns."""
+    require_columns(accounts, ["uid", "open_date", "closed_date"])
+    closed = F.col("closed_date")
+    census = count_keys(accounts, "uid", F.when(closed.isNotNull() & account_date_fault().isNull(), parse_date(closed)))
+    return census, census.largest or as_of
+
+
 def holiday_calendar(accounts: DataFrame, as_of: date, juneteenth: bool = False) -> DataFrame:
     """The observed holidays within ``account_period``, and whether each ``is_moved`` off a weekend."""
     period = account_period(accounts, as_of).where(F.col("first_day") <= F.col("last_day"))

@@ -17,7 +17,7 @@ from creditloom.concurrency import run_concurrently
 from creditloom.functions.names import quoted
 from creditloom.operators import rollups
 from creditloom.operators.aggregate import Measure, aggregate
-from creditloom.operators.calendar import calendar_end, with_account_dates, with_enquiry_dates
+from creditloom.operators.calendar import account_census, with_account_dates, with_enquiry_dates
 from creditloom.operators.cleaning import clean_training_accounts
 from creditloom.operators.encoding import one_hot
 from creditloom.operators.payments import with_payment_features
@@ -107,10 +107,17 @@ def enquiry_profile(enquiries: DataFrame, as_of: date, feature_set: FeatureSet =
 
 
 def applicant_history(
-    accounts: DataFrame, enquiries: DataFrame, as_of: date, feature_set: FeatureSet = STANDARD_FEATURES
+    accounts: DataFrame,
+    enquiries: DataFrame,
+    as_of: date,
+    feature_set: FeatureSet = STANDARD_FEATURES,
+    calendar_end: date | None = None,
 ) -> DataFrame:
-    """Both profiles side by side, one row per applicant with a history, with 0 for every gap."""
-    return _unpack(_packed_history(accounts, enquiries, as_of, feature_set))
+    """Both profiles side by side, one row per applicant with a history, with 0 for every gap.
+
+    If the records are those of only some applicants, give the ``calendar_end`` of all accounts.
+    """
+    return _unpack(_packed_history(accounts, enquiries, as_of, feature_set, calendar_end))
 
 
 def attach_history(
@@ -142,18 +149,23 @@ def scoring_feature_table(records: Records, as_of: date, feature_set: FeatureSet
     return feature_table(replace(records, applications=unlabelled), as_of, feature_set)
 
 
-def _summarise_accounts(accounts: DataFrame, as_of: date, feature_set: FeatureSet) -> DataFrame:
+def _summarise_accounts(
+    accounts: DataFrame, as_of: date, feature_set: FeatureSet, calendar_end: date | None = None
+) -> DataFrame:
     require_columns(accounts, ACCOUNT_COLUMNS)
-    holidays_until = None if feature_set.full_calendar else calendar_end(accounts, as_of)
+    census, own_end = account_census(accounts, as_of)
+    holidays_until = None if feature_set.full_calendar else calendar_end or own_end
 
     def derive(rows: DataFrame) -> DataFrame:
         return with_payment_features(with_account_dates(rows, as_of, holidays_until, feature_set.juneteenth))
 
     measures = (*feature_set.account_measures(), Measure("credit_type", "count", "_typed"))
-    return aggregate(accounts, "uid", measures, derive, distinct=True).where("_typed > 0").drop("_typed")
+    return aggregate(accounts, "uid", measures, derive, distinct=True, census=census).where("_typed > 0").drop("_typed")
 
 
-def _packed_history(accounts: DataFrame, enquiries: DataFrame, as_of: date, feature_set: FeatureSet) -> DataFrame:
+def _packed_history(
+    accounts: DataFrame, enquiries: DataFrame, as_of: date, feature_set: FeatureSet, calendar_end: date | None = None
+) -> DataFrame:
     """``applicant_history`` with each profile in one struct.
 
     Sorts and joins copy a struct as a block. For a hundred separate columns they would generate
@@ -162,7 +174,7 @@ def _packed_history(accounts: DataFrame, enquiries: DataFrame, as_of: date, feat
     asked, borrowed = run_concurrently(
         accounts.sparkSession,
         lambda: _pack(enquiry_profile(enquiries, as_of, feature_set), "_asked"),
-        lambda: _pack(_summarise_accounts(accounts, as_of, feature_set), "_borrowed"),
+        lambda: _pack(_summarise_accounts(accounts, as_of, feature_set, calendar_end), "_borrowed"),
     )
     history = asked.join(borrowed.hint("merge"), "uid", "left" if feature_set.require_enquiry else "full")
 

@@ -5,6 +5,7 @@ rows count once. A record with an unreadable field is left out only of the featu
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from creditloom.categories import STANDARD_VOCABULARY, Vocabulary
 from creditloom.operators.aggregate import Measure, Spec, aggregate, count_of, measures_of
 from creditloom.operators.calendar import (
-    calendar_end,
+    account_census,
     keep_dated_accounts,
     keep_past_enquiries,
     with_account_dates,
@@ -105,10 +106,9 @@ def late_month_share(accounts: DataFrame) -> DataFrame:
 
 def account_date_rollup(accounts: DataFrame, as_of: date, strict: bool = False) -> DataFrame:
     """The age, duration, activity and opening habits of each applicant's dated accounts."""
-    dated, until = keep_dated_accounts(accounts, as_of, strict), calendar_end(accounts, as_of)
-    return aggregate(
-        dated, "uid", ACCOUNT_DATE_MEASURES, lambda rows: with_account_dates(rows, as_of, until), distinct=True
-    )
+    dated, (census, until) = keep_dated_accounts(accounts, as_of, strict), account_census(accounts, as_of)
+    derive = partial(with_account_dates, as_of=as_of, holidays_until=until)
+    return aggregate(dated, "uid", ACCOUNT_DATE_MEASURES, derive, distinct=True, census=census)
 
 
 def enquiry_amount_rollup(enquiries: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.amounts import log_amount, with_finite_amounts
-from creditloom.operators.aggregate import Formula, Measure, aggregate
 from creditloom.operators.cleaning import Quartiles
 from creditloom.operators.dedup import distinct_rows
 from creditloom.operators.ordered import QUARTILES
@@ -53,16 +52,12 @@ def approx_iqr_outliers(table: DataFrame, amount: str, accuracy: int = QUANTILE_
 
 
 def approx_applicant_medians(accounts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Each applicant's number of distinct accounts and estimated median loan and overdue amounts.
-
-    Most applicants get the lower of their middle values. Only those with very many accounts need a sketch.
-    """
-    middle = Formula(
-        gathered="get(sort_array({values}), int((array_size({values}) - 1) div 2))",
-        combining=f"percentile_approx({{column}}, 0.5, {accuracy})",
-    )
-    medians = (Measure(amount, middle, f"{amount}_median") for amount in ("loan_amount", "amount_overdue"))
-    return aggregate(accounts, "uid", [Measure("uid", "count", "account_count"), *medians], distinct=True)
+    """Each applicant's number of distinct accounts and estimated median loan and overdue amounts."""
+    amounts = ("loan_amount", "amount_overdue")
+    require_columns(accounts, ["uid", *amounts])
+    medians = (F.percentile_approx(amount, 0.5, accuracy).alias(f"{amount}_median") for amount in amounts)
+    rows = distinct_rows(accounts.where("uid IS NOT NULL"))
+    return rows.groupBy("uid").agg(F.count("*").alias("account_count"), *medians)
 
 
 def approx_cardinality(tables: Mapping[str, DataFrame], relative_error: float = 0.01) -> DataFrame:

@@ -5,8 +5,9 @@ one pre-aggregated pass over the key column alone.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.sources.scratch import scratch_table
@@ -17,22 +18,57 @@ DEFAULT_MAX_GROUP_ROWS = 50_000
 # At most this many keys, the hottest, are sent to the tasks as a list.
 MAX_LISTED_KEYS = 500
 
+# A join tells its tasks about hot keys by hash bucket, so that any number of them takes bounded room.
+_SALT_BUCKETS = 2**18
 
-def split_hot_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and the rows of hot keys or ``None``. Null keys are in neither."""
+
+@dataclass(frozen=True)
+class KeyCensus:
+    """All ``hot`` keys with their ``_rows``, the hottest as a list, and the ``largest`` value of a tracked column."""
+
+    hot: DataFrame
+    listed: list
+    largest: object
+
+
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """Each hot key with its number of ``_rows``."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.expr("count(*) AS _rows"))
+    return counts.where(F.col("_rows") > _max_group_rows(df))
+
+
+def count_keys(df: DataFrame, key: str, tracked: Column | None = None) -> KeyCensus:
+    """Find the hot keys and, in the same pass, the maximum of ``tracked`` over all rows, with or without a key."""
+    largest = F.max(F.lit(0) if tracked is None else tracked).alias("_largest")
+    counts = df.groupBy(key).agg(F.expr("count(*) AS _rows"), largest)
+    # All other keys fall together under null, so unless the list is full it covers every row.
+    if_hot = F.when(F.col("_rows") > _max_group_rows(df), F.col(key)).alias("key")
+    groups = counts.groupBy(if_hot).agg(F.max("_rows").alias("rows"), F.max("_largest").alias("largest"))
+    top = groups.orderBy(F.desc("rows")).take(MAX_LISTED_KEYS)
+    listed = [group.key for group in top if group.key is not None]
+    if tracked is not None and len(top) == MAX_LISTED_KEYS:
+        top = groups.orderBy(F.desc("largest")).take(1)
+    known = [group.largest for group in top if group.largest is not None]
+    return KeyCensus(hot_keys(df, key), listed, max(known, default=None))
+
+
+def split_hot_keys(df: DataFrame, key: str, census: KeyCensus | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and the rows of hot keys or ``None``. Null keys are in neither.
+
+    A ``census`` of these rows, or of a table that has them all, saves counting again.
+    """
     rows = df.where(F.col(key).isNotNull())
-    hot_keys = _hot_keys(rows, key)
-    listed = _hottest(hot_keys)
-    if not listed:
+    census = census or count_keys(rows, key)
+    if not census.listed:
         return rows, None
 
-    is_listed = F.col(key).isin(listed)
+    is_listed = F.col(key).isin(census.listed)
     others, hottest = rows.where(~is_listed), rows.where(is_listed)
-    if len(listed) < MAX_LISTED_KEYS:
+    if len(census.listed) < MAX_LISTED_KEYS:
         return others, hottest
     # The list is full, so further hot keys are picked out by a join.
-    hot_keys = scratch_table(hot_keys.select(key), "hot-keys")
-    return others.join(hot_keys, key, "left_anti"), hottest.unionByName(others.join(hot_keys, key, "left_semi"))
+    hot = scratch_table(census.hot.select(key), "hot-keys")
+    return others.join(hot, key, "left_anti"), hottest.unionByName(others.join(hot, key, "left_semi"))
 
 
 def summarise_by_key(df: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -46,20 +82,25 @@ def summarise_by_key(df: DataFrame, key: str, summarise: Callable[[DataFrame], D
     return result if hot is None else result.unionByName(summarise(hot).hint("rebalance"))
 
 
-def lookup_join(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left-join a table that has one row per key. Rows of the hottest keys are joined where they lie."""
-    listed = _hottest(_hot_keys(df.where(F.col(key).isNotNull()), key))
-    if not listed:
-        return df.join(lookup, key, "left")
-    stays = F.col(key).isNull() | F.col(key).isin(listed)
-    in_place = df.where(stays).join(F.broadcast(lookup.where(stays)), key, "left")  # one row per listed key
-    return df.where(~stays).join(lookup, key, "left").unionByName(in_place)
+def lookup_join(
+    df: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot: DataFrame | None = None
+) -> DataFrame:
+    """Join a table that has one row per key. Each hot key's rows are salted over as many tasks as they need.
+
+    ``how`` is a kind of left join or ``inner``. Give the ``hot_keys`` of ``df`` if they are known.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key).cast(df.schema[key].dataType)), F.lit(_SALT_BUCKETS))
+    needed = F.ceil(F.max("_rows") / _max_group_rows(df)).alias("_salts")
+    crowded = (hot_keys(df, key) if hot is None else hot).groupBy(bucket.alias("_bucket")).agg(needed)
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_bucket", bucket).join(F.broadcast(crowded), "_bucket", "left")  # a row per bucket
+        return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    return rows.groupBy(key).agg(F.expr("count(*) AS _rows")).where(f"_rows > {limit}")
+    rows = salted(df, F.expr("IF(_salts IS NULL, 0, pmod(xxhash64(*), _salts))"))
+    copies = salted(lookup, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    return rows.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def _hottest(hot_keys: DataFrame) -> list:
-    return [row[0] for row in hot_keys.orderBy(F.desc("_rows")).take(MAX_LISTED_KEYS)]
+def _max_group_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))

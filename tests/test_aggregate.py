@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators import skew
+from creditloom import schemas
+from creditloom.operators import rollups, sketches, skew
 from creditloom.operators.aggregate import Measure, aggregate, aggregate_by_spec, count_of, measures_of
 from creditloom.operators.ordered import exact_quantiles, running_totals
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import account, assert_same_rows, enquiry, rows_of, table
 
 STATISTICS = ("sum", "mean", "median", "min", "max", "count", "mode", "positive_count", "positive_share")
 
@@ -75,6 +76,35 @@ def test_lookup_join_equals_a_left_join(spark, skewed_rows, configure):
     assert_same_rows(skew.lookup_join(rows, lookup, "key"), rows.join(lookup, "key", "left"))
 
 
+def test_lookup_join_spreads_any_number_of_hot_keys(spark, configure, many_slices):
+    configure(skew.MAX_GROUP_ROWS_SETTING, 2)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = skew.MAX_LISTED_KEYS + 100
+    rows, lookup = spark.range(keys * 40).selectExpr(f"id % {keys} AS key", "id"), spark.range(keys).toDF("key")
+    joined = skew.lookup_join(rows, lookup, "key", "inner").withColumn("task", F.spark_partition_id())
+    spread = rows_of(joined.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1).drop("key"))
+    assert spread == [(40, True)] * keys
+
+
+@pytest.mark.parametrize("max_listed", [1, 500])
+def test_a_census_tracks_a_maximum_over_all_rows(spark, configure, monkeypatch, max_listed):
+    configure(skew.MAX_GROUP_ROWS_SETTING, 1)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed)
+    rows = table(spark, "key string, value int", [("a", 1)] * 4 + [("b", None)] * 3 + [("c", 5), (None, 9)])
+    census = skew.count_keys(rows, "key", F.col("value"))
+    assert (census.listed, census.largest) == (["a", "b"][:max_listed], 9)
+
+
+def test_rows_are_gathered_only_for_exact_medians_and_modes(spark, capsys):
+    accounts, enquiries = table(spark, schemas.ACCOUNTS, [account()]), table(spark, schemas.ENQUIRIES, [enquiry()])
+    rollups.category_counts(accounts, "credit_type").explain()
+    rollups.category_counts(enquiries, "enquiry_type").explain()
+    rollups.late_month_share(accounts).explain()
+    sketches.approx_applicant_medians(accounts).explain()
+    plans = capsys.readouterr().out
+    assert "collect_" not in plans and "partial_percentile_approx" in plans
+
+
 def test_flags_are_summed_and_own_statistics_are_named_after_their_function(spark):
     def span(value):
         return F.max(value) - F.min(value)
