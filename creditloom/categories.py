@@ -50,9 +50,13 @@ class Vocabulary:
     enquiry_type: tuple[str, ...] = ENQUIRY_TYPES
 
     def features(self, column: str) -> dict[str, str]:
-        """The feature columns made from a categorical column, each with its category."""
-        categories = getattr(self, column)
-        return dict(zip(column_names(FEATURE_PREFIXES[column] + category for category in categories), categories))
+        """The feature columns made from a categorical column, each with its category.
+
+        Spellings that would get the same name are told apart, and a standard category keeps its usual one.
+        """
+        prefix, categories = FEATURE_PREFIXES[column], getattr(self, column)
+        standard = {prefix + category for category in getattr(STANDARD_VOCABULARY, column)}
+        return dict(zip(column_names([prefix + category for category in categories], standard), categories))
 
     @classmethod
     def from_json(cls, text: str) -> "Vocabulary":

@@ -1,8 +1,9 @@
 """Feature names made from category labels."""
 
+import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,13 +41,25 @@ def safe_name_of(label: Column) -> Column:
     return label
 
 
-def column_names(labels: Iterable[str]) -> list[str]:
-    """Safe names in lower case with word characters only, which any table format accepts.
+def column_name(label: str) -> str:
+    """The safe name in lower case with word characters only, which any table format accepts."""
+    return re.sub(r"\W", "_", safe_name(label).lower())
 
-    Fails if two labels end up with the same name.
+
+def column_names(labels: Sequence[str], preferred: Collection[str] = ()) -> list[str]:
+    """A ``column_name`` of its own for each of some different labels.
+
+    Where several would share one, each gets a hash of its label appended, except a ``preferred`` label.
+    Names thus do not depend on the order of the labels.
     """
-    names = [re.sub(r"\W", "_", safe_name(label).lower()) for label in labels]
-    repeated = sorted(name for name, uses in Counter(names).items() if uses > 1)
-    if repeated:
-        raise ValueError(f"Different labels give the same column name: {', '.join(repeated)}")
-    return names
+    names = [column_name(label) for label in labels]
+    # Spark ignores case, and some different lower-case letters have the same capital.
+    uses = Counter(name.upper() for name in names)
+    return [
+        name if uses[name.upper()] == 1 or label in preferred else f"{name}_{_short_hash(label)}"
+        for label, name in zip(labels, names)
+    ]
+
+
+def _short_hash(label: str) -> str:
+    return hashlib.sha256(label.encode()).hexdigest()[:8]

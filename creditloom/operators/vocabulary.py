@@ -12,8 +12,8 @@ from creditloom.operators.ordered import running_totals
 from creditloom.schemas import APPLICATION_KEY
 from creditloom.sources.tables import Records
 
-# Each category becomes a column, so a vocabulary beyond this size is a data error.
-MAX_CATEGORIES = 2_000
+# Each category becomes a column, so a vocabulary beyond this size is most likely a data error.
+DEFAULT_MAX_CATEGORIES = 2_000
 
 
 def category_frequencies(records: Records) -> DataFrame:
@@ -44,11 +44,11 @@ def category_vocabulary(records: Records, min_rows: int = 1) -> DataFrame:
     return named.withColumn("collides", F.count("*").over(Window.partitionBy(F.lower("feature_name"))) > 1)
 
 
-def to_vocabulary(categories: DataFrame) -> Vocabulary:
-    """The lists in a ``category_vocabulary`` table. Fails beyond ``MAX_CATEGORIES``."""
-    rows = categories.orderBy("category_position").select("column_name", "category").take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"More than {MAX_CATEGORIES} categories; raise min_rows to leave out rare spellings")
+def to_vocabulary(categories: DataFrame, max_categories: int = DEFAULT_MAX_CATEGORIES) -> Vocabulary:
+    """The lists in a ``category_vocabulary`` table. Fails beyond ``max_categories`` rather than drop any."""
+    rows = categories.orderBy("category_position").select("column_name", "category").take(max_categories + 1)
+    if len(rows) > max_categories:
+        raise ValueError(f"More than {max_categories} categories; allow more, or raise min_rows to leave out rare ones")
     return Vocabulary(
         **{column: tuple(row.category for row in rows if row.column_name == column) for column in FEATURE_PREFIXES}
     )

@@ -169,7 +169,7 @@ def test_strict_mode_fails_on_what_would_be_left_out(records, run, reason):
         run(records)
 
 
-def test_a_learned_vocabulary_orders_categories_and_flags_collisions(spark, records, monkeypatch):
+def test_a_learned_vocabulary_orders_categories_and_flags_collisions(spark, records):
     kinds = ["car loan", "Car loan", "Car loan", "", "Éco (x)", "Éco (x)", None]
     accounts = table(spark, schemas.ACCOUNTS, [account(kind=kind) for kind in kinds])
     odd = Records(records.applications, accounts, records.enquiries)
@@ -184,15 +184,13 @@ def test_a_learned_vocabulary_orders_categories_and_flags_collisions(spark, reco
     )
     frequent = vocabulary.category_vocabulary(odd, min_rows=2)
     assert vocabulary.to_vocabulary(frequent) == Vocabulary(("Cash loans",), ("Car loan", "Éco (x)"), ("Cash loans",))
-    monkeypatch.setattr(vocabulary, "MAX_CATEGORIES", 3)
     with pytest.raises(ValueError, match="min_rows"):
-        vocabulary.to_vocabulary(frequent)
+        vocabulary.to_vocabulary(frequent, max_categories=3)
 
 
-def test_a_table_pivoted_elsewhere_can_be_brought_into_line(spark):
-    wide = table(spark, "uid string, `credit_type_count_Car loan` long, `credit_type_count_New` long", [("a", 2, 1)])
+def test_features_are_selected_by_name_and_must_be_there(spark):
+    wide = table(spark, "uid string, credit_type_count_car_loan long, credit_type_count_mortgage long", [("a", 2, 0)])
     known = Vocabulary(credit_type=("Mortgage", "Car loan"))
-    aligned = encoding.align_columns(encoding.sanitize_columns(wide), "credit_type", known)
-    assert rows_of(encoding.select_features(aligned, list(known.features("credit_type")))) == [("a", 0, 2)]
+    assert rows_of(encoding.select_features(wide, list(known.features("credit_type")))) == [("a", 0, 2)]
     with pytest.raises(ValueError, match="loan_amount__sum"):
-        encoding.select_features(aligned, ["loan_amount__sum"])
+        encoding.select_features(wide, ["loan_amount__sum"])
