@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom import schemas
 from creditloom.concurrency import map_concurrently
+from creditloom.jobs.history import HistoryStore
 from creditloom.jobs.stores import AccountStore, EnquiryStore
+from creditloom.operators.encoding import feature_array
+from creditloom.plans import REPORTING_DATE
 from creditloom.sources.csv_files import audit_application_files, ingest_application_files
 from creditloom.sources.deliveries import Delivery, read_file_table, stack_by_source
 from creditloom.sources.json_files import audit_json_files, field_census, ingest_json_files
@@ -72,3 +75,13 @@ def latest_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store.start(read_table(spark, data_dir, "accounts"))
     store.merge(read_file_table(spark, data_dir, "account_files"))
     return store.read()
+
+
+def history_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every applicant's bureau features after all deliveries were applied, and whether the applicant ``is_new``."""
+    store = HistoryStore(spark, scratch_folder(spark, "history-store"), REPORTING_DATE)
+    store.start(*(read_table(spark, data_dir, name) for name in ("accounts", "enquiries")))
+    store.merge(*(read_file_table(spark, data_dir, name) for name in _JSON_TABLES))
+    history = store.read()
+    features = feature_array(history, history.drop("uid", "is_new").columns)
+    return history.select("uid", features.alias("features"), "is_new")

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from creditloom import schemas
+from creditloom.jobs.history import HistoryStore
 from creditloom.jobs.stores import AccountStore, EnquiryStore
 from creditloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from creditloom.operators.upserts import UpsertTable
 from creditloom.sources.versions import current_version
-from tests.support import account, assert_same_rows, enquiry, file_row, json_body, table
+from tests.support import AS_OF, account, assert_same_rows, enquiry, file_row, json_body, table
 
 # Which files each run applies: all at once, newest first, and oldest first with repeats.
 SCHEDULES = [[[0, 1, 2]], [[2], [1, 0]], [[0], [1], [0, 1, 2]]]
@@ -51,6 +52,36 @@ def test_the_newest_report_replaces_all_of_an_applicants_accounts(spark, tmp_pat
     assert_same_rows(store.read(), [(*account("quiet"), None), (*account("new"), 9), *((*row, 5) for row in newest)])
 
 
+def test_a_refresh_rebuilds_only_who_changed_and_catches_up_after_a_stop(spark, tmp_path):
+    def files(*rows):
+        return table(spark, schemas.FILES, rows)
+
+    def figures(features):
+        return features.select("uid", "loan_amount__sum", "opened_on_holiday__sum", "is_new")
+
+    # The holiday of 3 July counts only once some account has closed after it.
+    stored = [account("quiet", closed="2020-04-01"), account("holiday", opened="2020-07-03"), account("restated")]
+    report = file_row(1, json_body(schemas.ACCOUNT_COLUMNS, account("restated", amount=7.0, closed="2020-08-03")))
+    asked = file_row(1, json_body(schemas.ENQUIRY_COLUMNS, enquiry("new"), enquiry("quiet")))
+    store = HistoryStore(spark, str(tmp_path), AS_OF)
+    enquiries = [*(enquiry(row[0]) for row in stored), enquiry("new", kind=None)]
+    store.start(table(spark, schemas.ACCOUNTS, stored), table(spark, schemas.ENQUIRIES, enquiries))
+
+    store.accounts.merge(files(report))
+    assert_same_rows(figures(store.read()), [(row[0], 100.0, 0, False) for row in stored])
+
+    rejected = store.merge(files(report, file_row(2, None)), files(asked))
+    changed = [("holiday", 100.0, 1, False), ("restated", 7.0, 0, False), ("new", 0.0, 0, True)]
+    assert_same_rows(rejected, [("account_files", 2, "unreadable")])
+    assert_same_rows(figures(store.table.written_since("v000001")), changed)
+
+    store.compact()
+    compacted = store.table.version()
+    store.merge(files(report), files(asked))
+    assert store.table.written_since(compacted).isEmpty()
+    assert_same_rows(figures(store.read()), [("quiet", 100.0, 0, False), *changed])
+
+
 def test_an_upsert_that_did_not_finish_is_invisible_and_compaction_changes_nothing(spark, tmp_path):
     def rows(*pairs):
         return table(spark, "key string, value int", pairs)
