@@ -9,16 +9,19 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from creditloom.categories import STANDARD_VOCABULARY
-from creditloom.functions.names import column_names
+from creditloom.functions.names import column_name
 from creditloom.jobs import profiling, selection, training
 from creditloom.jobs.backfill import backfill
-from creditloom.jobs.intake import publish_records
+from creditloom.jobs.history import HistoryStore
+from creditloom.jobs.intake import publish_records, take_in
+from creditloom.jobs.recalibration import recalibrate
 from creditloom.jobs.scoring import score_delivery
 from creditloom.jobs.stores import AccountStore, EnquiryStore
 from creditloom.ml.families import COMPARISON_GRID, FAMILIES, FULL_GRID, TRAINING_GRID, Setting, grid_of
+from creditloom.ml.risk_model import RiskModel
 from creditloom.operators.features import FeatureSet, feature_table, training_feature_table
 from creditloom.operators.screening import DEFAULT_LEVEL, SELECTION_RULES
-from creditloom.operators.vocabulary import to_vocabulary
+from creditloom.operators.vocabulary import DEFAULT_MAX_CATEGORIES, to_vocabulary
 from creditloom.session import session_builder
 from creditloom.sources.deliveries import Delivery, read_file_table
 from creditloom.sources.filesystem import read_text
@@ -64,31 +67,59 @@ def _features(spark: SparkSession, options: Options) -> None:
 
 def _select(spark: SparkSession, options: Options) -> None:
     """Select features by chi-square score."""
-    records = read_records(spark, options.data)
-    selection.select_by_chi_square(records, options.output, options.as_of, options.rule, options.level, options.strict)
+    records, feature_set = read_records(spark, options.data), _feature_set(spark, options)
+    selection.select_by_chi_square(
+        records, options.output, options.as_of, options.rule, options.level, options.strict, feature_set
+    )
 
 
 def _eliminate(spark: SparkSession, options: Options) -> None:
     """Select features by cross-validated recursive elimination."""
-    selection.select_by_elimination(read_records(spark, options.data), options.output, options.as_of, step=options.step)
+    selection.select_by_elimination(
+        read_records(spark, options.data),
+        options.output,
+        options.as_of,
+        step=options.step,
+        max_fit_rows=options.max_fit_rows or None,
+        feature_set=_feature_set(spark, options),
+    )
 
 
 def _compare(spark: SparkSession, options: Options) -> None:
     """Compare model settings by cross-validated ROC AUC."""
-    records, grid = read_records(spark, options.data), _grid(spark, options.grid)
-    training.compare_settings(records, options.output, options.as_of, grid, _listed_features(spark, options))
+    records, feature_set = read_records(spark, options.data), _feature_set(spark, options)
+    grid, features = _grid(spark, options.grid), _listed_features(spark, options, feature_set)
+    training.compare_settings(
+        records, options.output, options.as_of, grid, features, feature_set, options.max_fit_rows or None
+    )
 
 
 def _train(spark: SparkSession, options: Options) -> None:
     """Tune and save a model from labelled files."""
     grid, feature_set = _grid(spark, options.grid), _feature_set(spark, options)
-    features, delivery = _listed_features(spark, options), _delivery(spark, options, "train")
+    features, delivery = _listed_features(spark, options, feature_set), _delivery(spark, options, "train")
     training.train(delivery, options.model, options.as_of, grid, feature_set, features, options.strict)
 
 
+def _select_and_train(spark: SparkSession, options: Options) -> None:
+    """Select features by chi-square score, then tune and save a model on them."""
+    records, model_paths = read_records(spark, options.data), {options.rule: options.model}
+    grid, feature_set = _grid(spark, options.grid), _feature_set(spark, options)
+    if not training.select_tune_refit(records, model_paths, options.as_of, options.level, grid, feature_set):
+        raise ValueError(f"No feature is {options.rule} at the level {options.level}")
+
+
 def _score(spark: SparkSession, options: Options) -> None:
     """Score delivered files with a saved model."""
-    score_delivery(_delivery(spark, options, "test"), options.model, options.output, options.as_of, options.strict)
+    delivery = _delivery(spark, options, "test")
+    score_delivery(delivery, options.model, options.output, options.as_of, options.strict, options.calibration)
+
+
+def _recalibrate(spark: SparkSession, options: Options) -> None:
+    """Measure a saved model on labelled files, and map its scores to observed default rates."""
+    model = RiskModel.load(spark, options.model)
+    intake = take_in(_delivery(spark, options, "train"), options.as_of, options.strict)
+    recalibrate(intake, model, options.output, options.as_of)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -107,6 +138,15 @@ def _merge(spark: SparkSession, options: Options) -> None:
         store.table.compact()
 
 
+def _refresh(spark: SparkSession, options: Options) -> None:
+    """Bring the applicants' bureau features up to date with delivered files, starting from the stored tables."""
+    store = HistoryStore(spark, options.output, options.as_of, _feature_set(spark, options))
+    store.start(*(read_table(spark, options.data, name) for name in ("accounts", "enquiries")))
+    store.merge(*(read_file_table(spark, options.data, name) for name in ("account_files", "enquiry_files")))
+    if options.compact:
+        store.compact()
+
+
 def _stream_accounts(spark: SparkSession, options: Options) -> None:
     """Turn arriving JSON files into a validated account table."""
     files = stream_table(spark, options.data, "account_files")
@@ -141,9 +181,11 @@ def _delivery(spark: SparkSession, options: Options, data_set: str | None) -> De
 
 
 def _feature_set(spark: SparkSession, options: Options) -> FeatureSet:
-    learned = options.categories and to_vocabulary(profiling.read_categories(spark, options.categories))
+    vocabulary = STANDARD_VOCABULARY
+    if options.categories:
+        vocabulary = to_vocabulary(profiling.read_categories(spark, options.categories), options.max_categories)
     return FeatureSet(
-        vocabulary=learned or STANDARD_VOCABULARY,
+        vocabulary=vocabulary,
         enquiry_dates=options.enquiry_dates,
         require_enquiry=not options.accounts_suffice,
         full_calendar=options.full_calendar,
@@ -151,8 +193,11 @@ def _feature_set(spark: SparkSession, options: Options) -> FeatureSet:
     )
 
 
-def _listed_features(spark: SparkSession, options: Options) -> list[str] | None:
-    return column_names(read_text(spark, options.features).split()) if options.features else None
+def _listed_features(spark: SparkSession, options: Options, feature_set: FeatureSet) -> list[str] | None:
+    if not options.features:
+        return None
+    known = set(feature_set.names())
+    return [name if name in known else column_name(name) for name in read_text(spark, options.features).split()]
 
 
 def _grid(spark: SparkSession, name_or_path: str) -> Sequence[Setting]:
@@ -175,6 +220,9 @@ _ARGUMENTS = {
     "--grid": {"help": f"{', '.join(NAMED_GRIDS)}, a best.json, or a JSON file of {{family: {{parameter: [values]}}}}"},
     "--features": {"metavar": "FILE", "help": "use only these features, one name per line"},
     "--categories": {"metavar": "DIR", "help": "use learned category lists instead of the standard ones"},
+    "--max-categories": {"type": int, "default": DEFAULT_MAX_CATEGORIES, "help": "fail if the lists hold more"},
+    "--max-fit-rows": {"type": int, "help": "fit each model on a stratified sample of this size (0: on all rows)"},
+    "--calibration": {"metavar": "DIR", "help": "add calibrated probabilities, by the result of recalibrate"},
     "--enquiry-dates": {"action": "store_true", "help": "add six features on when credit was sought"},
     "--accounts-suffice": {"action": "store_true", "help": "use the accounts of applicants who have no enquiries"},
     "--full-calendar": {"action": "store_true", "help": "count holidays after the latest closing too"},
@@ -189,7 +237,7 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute' (default: catch up and stop)"},
 }
 
-_FEATURE_SET = "--categories --enquiry-dates --accounts-suffice --full-calendar --juneteenth"
+_FEATURE_SET = "--categories --max-categories --enquiry-dates --accounts-suffice --full-calendar --juneteenth"
 
 # A command that lists no --data reads a delivery, from either --data or --files.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
@@ -197,19 +245,24 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "profile": (_profile, "--data --output"),
     "categories": (_categories, "--data --output --min-rows"),
     "features": (_features, f"--data --output --as-of --clean {_FEATURE_SET}"),
-    "select": (_select, "--data --output --as-of --rule --level --strict"),
-    "eliminate": (_eliminate, "--data --output --as-of --step"),
-    "compare": (_compare, "--data --output --as-of --grid --features"),
+    "select": (_select, f"--data --output --as-of --rule --level --strict {_FEATURE_SET}"),
+    "eliminate": (_eliminate, f"--data --output --as-of --step --max-fit-rows {_FEATURE_SET}"),
+    "compare": (_compare, f"--data --output --as-of --grid --features --max-fit-rows {_FEATURE_SET}"),
     "train": (_train, f"--model --as-of --grid --features --strict {_FEATURE_SET}"),
-    "score": (_score, "--model --output --as-of --strict"),
+    "select-and-train": (_select_and_train, f"--data --model --as-of --rule --level --grid {_FEATURE_SET}"),
+    "score": (_score, "--model --output --as-of --strict --calibration"),
+    "recalibrate": (_recalibrate, "--model --output --as-of --strict"),
     "backfill": (_backfill, "--data --output --dates"),
     "merge": (_merge, "records --data --output --compact"),
+    "refresh": (_refresh, f"--data --output --as-of --compact {_FEATURE_SET}"),
     "stream-accounts": (_stream_accounts, "--data --output --every"),
     "stream-payments": (_stream_payments, "--data --output --every"),
     "stream-demand": (_stream_demand, "--data --output --as-of --every"),
     "stream-scores": (_stream_scores, "--data --model --output --as-of --every"),
 }
 
+_OWN_DEFAULTS = {"compare": {"grid": "comparison"}, "eliminate": {"max_fit_rows": selection.DEFAULT_MAX_FIT_ROWS}}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creditloom", description="Credit-risk features, models and scoring.")
@@ -223,5 +276,6 @@ def _parser() -> argparse.ArgumentParser:
             source.add_argument("--files", nargs=3, metavar=kinds, help="a file, folder or pattern for each input")
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.set_defaults(run=run, as_of=date.today(), grid="comparison" if run is _compare else "training")
+        command.set_defaults(run=run, as_of=date.today(), grid="training")
+        command.set_defaults(**_OWN_DEFAULTS.get(name, {}))
     return parser

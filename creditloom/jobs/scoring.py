@@ -5,7 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from creditloom.jobs.intake import take_in
+from creditloom.concurrency import run_concurrently
+from creditloom.jobs.intake import Intake, take_in
+from creditloom.ml.calibration import Calibration
 from creditloom.ml.risk_model import RiskModel
 from creditloom.operators.features import scoring_feature_table
 from creditloom.schemas import SCORE_COLUMNS
@@ -17,18 +19,36 @@ _log = logging.getLogger(__name__)
 
 
 def score_delivery(
-    delivery: Delivery, model_path: str, output_path: str, as_of: date, strict: bool = False
+    delivery: Delivery,
+    model_path: str,
+    output_path: str,
+    as_of: date,
+    strict: bool = False,
+    calibration_path: str | None = None,
 ) -> DataFrame:
     """Score every distinct application of a delivery, and return the scores.
 
     The accounts are not cleaned as they are for training. One new version under ``output_path`` gets
     ``predictions`` (CSV), ``scores`` and the rejected files and records (Parquet). Strict mode fails on
-    any reject before it writes anything. Every error reaches the caller.
+    any reject before it writes anything. Every error reaches the caller. With a saved calibration of
+    the model, ``scores`` also has each ``calibrated_probability``.
     """
     spark = delivery.flag_files.sparkSession
-    model = RiskModel.load(spark, model_path)
-    intake = take_in(delivery, as_of, strict)
+    calibration = Calibration.load(spark, calibration_path) if calibration_path else None
+    model, intake = run_concurrently(
+        spark, lambda: RiskModel.load(spark, model_path), lambda: take_in(delivery, as_of, strict)
+    )
+    return score_intake(intake, model, output_path, as_of, calibration)
+
+
+def score_intake(
+    intake: Intake, model: RiskModel, output_path: str, as_of: date, calibration: Calibration | None = None
+) -> DataFrame:
+    """``score_delivery`` for a delivery that is parsed already."""
+    spark = intake.records.applications.sparkSession
     scores = model.score(scoring_feature_table(intake.records, as_of, model.feature_set)).select(*SCORE_COLUMNS)
+    if calibration:
+        scores = calibration.apply(scores)
 
     with new_version(spark, output_path) as folder:
         written = write_tables({"scores": scores, **intake.rejects}, folder)

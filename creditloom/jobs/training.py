@@ -1,22 +1,28 @@
-"""Training: from labelled files to a tuned, saved model."""
+"""Training: from labelled files or stored records to a tuned, saved model."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
+from creditloom.categories import Vocabulary
+from creditloom.concurrency import map_concurrently
 from creditloom.jobs.intake import take_in
+from creditloom.jobs.selection import chi_square_ranking, labelled_table
 from creditloom.ml.families import TRAINING_GRID, Setting
-from creditloom.ml.fitting import fit, lay_out, predict
+from creditloom.ml.fitting import fit, fit_matrix, predict
 from creditloom.ml.risk_model import RiskModel
 from creditloom.ml.tuning import Folds, Trial, best_trial, search_grid, trial_table
+from creditloom.operators.cleaning import clean_training_accounts
 from creditloom.operators.encoding import model_matrix
 from creditloom.operators.features import STANDARD_FEATURES, FeatureSet, training_feature_table
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.sampling import in_holdout
+from creditloom.operators.screening import DEFAULT_LEVEL, kept_features
+from creditloom.operators.vocabulary import category_vocabulary, to_vocabulary
 from creditloom.sources.deliveries import Delivery
 from creditloom.sources.filesystem import write_json
 from creditloom.sources.scratch import scratch_table
@@ -44,6 +50,13 @@ class TrainingRun:
     holdout_auc: float | None
 
 
+def training_vocabulary(records: Records, min_rows: int = 1) -> Vocabulary:
+    """The categories that training meets: those of the rows with an applicant, after cleaning the accounts."""
+    cleaned = replace(records, accounts=clean_training_accounts(records.accounts))
+    known = Records(*(table.where("uid IS NOT NULL") for table in cleaned.by_table_name().values()))
+    return to_vocabulary(category_vocabulary(known, min_rows))
+
+
 def training_matrix(
     records: Records,
     as_of: date,
@@ -59,7 +72,7 @@ def training_matrix(
 
 def fit_without_holdout(matrix: DataFrame, setting: Setting) -> Model:
     """Fit one setting on a ``training_matrix``. The holdout influences neither weights nor model."""
-    return fit(setting, lay_out(matrix.where("NOT is_holdout")))
+    return fit_matrix(setting, matrix.where("NOT is_holdout"))
 
 
 def folds_without_holdout(matrix: DataFrame, count: int = 5) -> Folds:
@@ -82,41 +95,84 @@ def train(
     version under ``model_path`` gets the model, the ``trials`` and the rejected files and records.
     Strict mode fails on any reject before it writes anything.
     """
-    spark = delivery.flag_files.sparkSession
     features = feature_set.names() if features is None else tuple(features)
     intake = take_in(delivery, as_of, strict)
     matrix = training_matrix(intake.records, as_of, feature_set, features)
+    return _tune_and_publish(matrix, model_path, as_of, grid, feature_set, features, intake.rejects)
 
-    folds = folds_without_holdout(matrix)
-    trials = search_grid(folds, grid, f"{model_path}/{JOURNAL}")
-    best = best_trial(trials)
-    for trial in trials:
-        _log.info("%s: mean ROC AUC %s%s", trial.setting, trial.mean_auc, " (best)" if trial is best else "")
 
-    model = RiskModel(fit(best.setting, folds.examples), features, feature_set)
-    scores = predict(model.classifier, matrix)
-    holdout_auc = roc_auc(scores.where("is_holdout"), "probability_1").first().auc
+def select_tune_refit(
+    records: Records,
+    model_paths: Mapping[str, str],
+    as_of: date,
+    level: float = DEFAULT_LEVEL,
+    grid: Sequence[Setting] = TRAINING_GRID,
+    feature_set: FeatureSet = STANDARD_FEATURES,
+) -> dict[str, TrainingRun]:
+    """Select among ``feature_set`` by chi-square, then tune, refit and save as ``train`` does.
 
-    with new_version(spark, model_path) as folder:
-        model.write_into(spark, folder)
-        write_tables({"trials": trial_table(spark, trials), **intake.rejects}, folder)
-        write_json(spark, f"{folder}/summary.json", {**best.summary(), "holdout_auc": holdout_auc, "as_of": str(as_of)})
-    _log.info("Published a model with holdout ROC AUC %s in %s", holdout_auc, folder)
-    return TrainingRun(model, folder, trials, best, scores, holdout_auc)
+    ``model_paths`` has a model folder for each selection rule to run. All rules share the feature table,
+    the holdout and the folds. A model gets its features in rank order, and the ``ranking`` beside it.
+    A rule that keeps no feature gives no model and no entry in the result.
+    """
+    table = labelled_table(records, as_of, feature_set)
+    ranking = chi_square_ranking(table, feature_set.names(), level)
+    kept = {rule: tuple(features) for rule in model_paths if (features := kept_features(ranking, rule))}
+
+    def run(rule: str) -> TrainingRun:
+        matrix = model_matrix(table, kept[rule]).withColumn("is_holdout", in_holdout(HOLDOUT_SHARE))
+        return _tune_and_publish(matrix, model_paths[rule], as_of, grid, feature_set, kept[rule], {"ranking": ranking})
+
+    return dict(zip(kept, map_concurrently(table.sparkSession, run, kept)))
 
 
 def compare_settings(
-    records: Records, output_path: str, as_of: date, grid: Sequence[Setting], features: Sequence[str] | None = None
+    records: Records,
+    output_path: str,
+    as_of: date,
+    grid: Sequence[Setting],
+    features: Sequence[str] | None = None,
+    feature_set: FeatureSet = STANDARD_FEATURES,
+    max_fit_rows: int | None = None,
 ) -> DataFrame:
     """Cross-validate a grid without the holdout, and publish all ``trials`` and each family's ``best.json``.
 
-    ``features`` narrows the models' inputs. A rerun after a stop does not repeat the fits that were finished.
+    ``features`` narrows the models' inputs, and ``max_fit_rows`` bounds each fit, which deep forests need
+    on large data. A rerun after a stop does not repeat the fits that were finished.
     """
     spark = records.applications.sparkSession
-    folds = folds_without_holdout(training_matrix(records, as_of, features=features))
+    folds = folds_without_holdout(training_matrix(records, as_of, feature_set, features)).bounded(max_fit_rows)
     trials = search_grid(folds, grid, f"{output_path}/{JOURNAL}")
     families = dict.fromkeys(setting.family for setting in grid)
     with new_version(spark, output_path) as folder:
         written = write_tables({"trials": trial_table(spark, trials)}, folder)
         write_json(spark, f"{folder}/best.json", [best_trial(trials, family).summary() for family in families])
     return written["trials"]
+
+
+def _tune_and_publish(
+    matrix: DataFrame,
+    model_path: str,
+    as_of: date,
+    grid: Sequence[Setting],
+    feature_set: FeatureSet,
+    features: tuple[str, ...],
+    reports: Mapping[str, DataFrame],
+) -> TrainingRun:
+    spark = matrix.sparkSession
+    folds = folds_without_holdout(matrix)
+    trials = search_grid(folds, grid, f"{model_path}/{JOURNAL}")
+    best = best_trial(trials)
+    for trial in trials:
+        _log.info("%s%s", trial.summary(), " (best)" if trial is best else "")
+
+    model = RiskModel(fit(best.setting, folds.examples), features, feature_set)
+    scores = predict(model.classifier, matrix)
+    holdout_auc = roc_auc(scores.where("is_holdout"), "probability_1").first().auc
+
+    with new_version(spark, model_path) as folder:
+        model.write_into(spark, folder)
+        write_tables({"trials": trial_table(spark, trials), **reports}, folder)
+        write_json(spark, f"{folder}/summary.json", {**best.summary(), "holdout_auc": holdout_auc, "as_of": str(as_of)})
+    _log.info("Published a model with holdout ROC AUC %s in %s", holdout_auc, folder)
+    return TrainingRun(model, folder, trials, best, scores, holdout_auc)

@@ -23,6 +23,8 @@ from creditloom.operators.sampling import DEFAULT_SEED, balanced_weight, ratio_w
 # MLlib grows no tree deeper than this.
 MAX_DEPTH = 30
 
+WEIGHTINGS = ("balanced", "balanced_subsample")
+
 _COLUMNS = {"featuresCol": "features", "labelCol": "target"}
 
 
@@ -33,8 +35,6 @@ class RandomForest:
     Attributes:
         min_leaf: The fewest rows in a leaf.
         min_split: The fewest rows in a node that is split, enforced as half as many per leaf.
-        min_leaf_share: The smallest share of the total weight in a leaf. Unlike a row count, this
-            bounds the size of the model however large the data is.
         split_features: How many features each split tries: ``sqrt``, a number or a fraction.
         bins: Thresholds are tried at this many quantiles of each feature.
         weighting: ``balanced`` or ``balanced_subsample``. A large bootstrap sample has the class ratio
@@ -47,17 +47,20 @@ class RandomForest:
     depth: int = 10
     min_split: int = 2
     min_leaf: int = 1
-    min_leaf_share: float = 0.0
     bootstrap: bool = True
     split_features: str = "sqrt"
     bins: int = 32
     weighting: str = "balanced"
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.weighting not in WEIGHTINGS:
+            raise ValueError(f"Unknown weighting {self.weighting!r}; choose from {', '.join(WEIGHTINGS)}")
+
     def as_fitted(self) -> "RandomForest":
-        """The setting as MLlib carries it out. Settings that agree here give the same model."""
+        """The setting as MLlib carries it out, and as reports name it. Settings that agree here give one model."""
         leaf = max(self.min_leaf, math.ceil(self.min_split / 2))
-        return replace(self, depth=min(self.depth, MAX_DEPTH), min_leaf=leaf, min_split=2 * leaf, weighting="balanced")
+        return replace(self, depth=min(self.depth, MAX_DEPTH), min_leaf=leaf, min_split=2, weighting="balanced")
 
     def weight(self, negatives: int, positives: int) -> Column:
         """A row's weight, given the class sizes of the fitted rows."""
@@ -70,7 +73,6 @@ class RandomForest:
             numTrees=fitted.trees,
             maxDepth=fitted.depth,
             minInstancesPerNode=fitted.min_leaf,
-            minWeightFractionPerNode=fitted.min_leaf_share,
             bootstrap=fitted.bootstrap,
             featureSubsetStrategy=str(fitted.split_features),
             maxBins=fitted.bins,

@@ -1,5 +1,6 @@
 """Fitting one setting on a model matrix, and scoring a matrix with the result."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -10,54 +11,84 @@ from pyspark.sql import functions as F
 
 from creditloom.ml.adaboost import AdaBoostModel
 from creditloom.ml.families import Setting
-from creditloom.operators.sampling import class_sizes
 from creditloom.schemas import APPLICATION_COLUMNS
 from creditloom.sources.scratch import checkpoint
 from creditloom.sources.tables import small_table
 
 # An ensemble makes hundreds of passes, so a task should be worth launching and still fit in memory.
+# Partitions first grow in number up to SPREAD_PARTITIONS, then in size, and then in number again.
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
+SPREAD_PARTITIONS = 64
 
 _LARGEST_FLOAT = 3.4e38
+_FITS_FLOATS = f"greatest(array_max(features), -array_min(features)) <= {_LARGEST_FLOAT}"
+
+# Tells MLlib the number of classes, which it would otherwise find with a pass over the rows.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+_log = logging.getLogger(__name__)
 
 
 def lay_out(matrix: DataFrame, rows: int | None = None) -> DataFrame:
     """Spread a stored matrix evenly over partitions, in a fixed order, for repeated passes.
 
-    MLlib draws its samples by partition and position. With both determined by the rows alone, a rerun
-    or a retried task draws the same ones. Give the number of ``rows`` if counting them would be costly.
+    MLlib draws its samples by partition and position. With both determined by the rows alone, a rerun,
+    a retried task or a cluster of another size draws the same ones. Give the number of ``rows`` if it is known.
     """
     rows = matrix.count() if rows is None else rows
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(rows // MIN_PARTITION_ROWS, cores), math.ceil(rows / MAX_PARTITION_ROWS))
+    partitions = max(1, min(rows // MIN_PARTITION_ROWS, SPREAD_PARTITIONS), math.ceil(rows / MAX_PARTITION_ROWS))
     single = matrix.withColumn("features", F.col("features").cast("array<float>"))
     return checkpoint(single.repartition(partitions, *APPLICATION_COLUMNS).sortWithinPartitions(*APPLICATION_COLUMNS))
 
 
+def count_examples(examples: DataFrame) -> tuple[int, int]:
+    """The number of rows with target 0 and with target 1. Warns of those that have a feature too large to fit."""
+    counts = ("count_if(target = 0)", "count_if(target = 1)", f"count_if(NOT {_FITS_FLOATS})")
+    negatives, positives, clipped = examples.selectExpr(*counts).first()
+    if not negatives + positives:
+        raise ValueError("There are no labelled applications to fit a model on")
+    if clipped:
+        _log.warning("%d examples have a feature beyond %g, which counts as that much", clipped, _LARGEST_FLOAT)
+    return negatives, positives
+
+
 def weighted(setting: Setting, examples: DataFrame) -> DataFrame:
     """Add the setting's class ``weight``, counted over exactly these rows."""
-    sizes = class_sizes(examples)
-    if not any(sizes):
-        raise ValueError("There are no labelled applications to fit a model on")
-    return examples.withColumn("weight", setting.weight(*sizes))
+    return examples.withColumn("weight", setting.weight(*count_examples(examples)))
 
 
 def fit(setting: Setting, examples: DataFrame) -> Model:
     """Fit on rows from ``lay_out``. They get the setting's class weights unless they have a ``weight``."""
     rows = examples if "weight" in examples.columns else weighted(setting, examples)
-    return setting.estimator().fit(rows.select(_vector(), "target", "weight"))
+    return setting.estimator().fit(as_vectors(rows.select("features", "target", "weight")))
+
+
+def fit_matrix(setting: Setting, matrix: DataFrame) -> Model:
+    """Lay a stored matrix out and fit on it. One count serves both the layout and the weights."""
+    sizes = count_examples(matrix)
+    return fit(setting, lay_out(matrix, sum(sizes)).withColumn("weight", setting.weight(*sizes)))
+
+
+def as_vectors(examples: DataFrame) -> DataFrame:
+    """The examples with ``features`` and ``target`` in the form that MLlib takes."""
+    return examples.withColumn("features", _vector()).withMetadata("target", _TWO_CLASSES)
 
 
 def predict(model: Model, matrix: DataFrame) -> DataFrame:
     """Replace ``features`` by ``probability_0`` and ``probability_1``, the chances of each target."""
-    # A forest that has seen only target 0 reports a single probability.
-    risk = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
+    risk = vector_to_array(F.col("probability"))[1]
     scored = model.transform(matrix.withColumn("features", _vector())).withColumn("probability_1", risk)
     carried = matrix.drop("features").columns
     return scored.select(*carried, F.expr("1 - probability_1 AS probability_0"), "probability_1")
 
 
+def unscored(matrix: DataFrame) -> DataFrame:
+    """The columns of ``predict`` without any row, for a matrix that is empty and so gives no model."""
+    nothing = dict.fromkeys(("probability_0", "probability_1"), F.lit(None).cast("double"))
+    return matrix.limit(0).drop("features").withColumns(nothing)
+
+
 def importance_table(spark: SparkSession, model: Model, names: Sequence[str]) -> DataFrame:
     """Each feature's share of the impurity decrease in a tree ensemble, ranked; ties go by name."""
     shares = sorted(zip(names, model.featureImportances.toArray().tolist()), key=lambda pair: (-pair[1], pair[0]))
@@ -95,6 +126,5 @@ def _vector() -> Column:
     MLlib refuses infinity, so an absurd amount becomes the largest number that there is room for.
     """
     features = "cast(features AS array<float>)"
-    fits = f"greatest(array_max(features), -array_min(features)) <= {_LARGEST_FLOAT}"
     clipped = f"cast(transform(features, x -> greatest(least(x, {_LARGEST_FLOAT}), -{_LARGEST_FLOAT})) AS array<float>)"
-    return array_to_vector(F.expr(f"IF({fits}, {features}, {clipped})")).alias("features")
+    return array_to_vector(F.expr(f"IF({_FITS_FLOATS}, {features}, {clipped})")).alias("features")

@@ -4,6 +4,7 @@ Draws are hashes of a seed and the row's key rather than random numbers. Reruns,
 retried tasks therefore all give the same answer, and any SQL engine with MD5 can reproduce it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,19 @@ def with_folds(
     return dealt.select(*examples.columns, (F.col("_row_before") % folds).cast("int").alias("fold"))
 
 
+def stratified_sample(examples: DataFrame, rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """At most ``rows`` labelled examples, in the class ratio of all. A class that has any example keeps one."""
+    if rows < 2:
+        raise ValueError(f"A sample of two classes needs at least 2 rows, got {rows}")
+    negatives, positives = class_sizes(examples)
+    if negatives + positives <= rows:
+        return examples
+    kept_positives = min(math.ceil(rows * positives / (negatives + positives)), rows - min(negatives, 1))
+    shuffled = [draw(seed, APPLICATION_KEY), *APPLICATION_KEY]
+    repaid = examples.where("target = 0").orderBy(*shuffled).limit(rows - kept_positives)
+    return repaid.unionByName(examples.where("target = 1").orderBy(*shuffled).limit(kept_positives))
+
+
 def class_sizes(examples: DataFrame) -> tuple[int, int]:
     """The number of rows with target 0 and with target 1."""
     require_columns(examples, ["target"])

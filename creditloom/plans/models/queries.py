@@ -1,29 +1,44 @@
 """Fitting, tuning, saving and applying models."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.concurrency import run_concurrently
 from creditloom.jobs import selection, training
-from creditloom.jobs.scoring import score_delivery
+from creditloom.jobs.intake import Intake, take_in
+from creditloom.jobs.recalibration import recalibrate
+from creditloom.jobs.scoring import score_intake
 from creditloom.ml import tuning
 from creditloom.ml.elimination import ELIMINATION_FOREST, eliminate
 from creditloom.ml.families import COMPARISON_GRID, TRAINING_GRID, BoostedStumps, BoostedTrees, RandomForest, Setting
-from creditloom.ml.fitting import fit, importance_table, lay_out, predict, stump_table
+from creditloom.ml.fitting import fit_matrix, importance_table, predict, stump_table, unscored
 from creditloom.ml.risk_model import RiskModel
 from creditloom.operators import metrics
-from creditloom.operators.features import FEATURE_NAMES
+from creditloom.operators.encoding import feature_array
+from creditloom.operators.features import FEATURE_NAMES, STANDARD_FEATURES, FeatureSet, scoring_feature_table
+from creditloom.operators.screening import DEFAULT_LEVEL, SELECTION_RULES
 from creditloom.plans import REPORTING_DATE
 from creditloom.plans.features.queries import feature_table
-from creditloom.schemas import APPLICATION_COLUMNS
+from creditloom.schemas import APPLICATION_COLUMNS, APPLICATION_KEY
 from creditloom.sources.deliveries import Delivery
 from creditloom.sources.scratch import scratch_folder
-from creditloom.sources.tables import read_records
+from creditloom.sources.tables import read_records, small_table
 
 DEFAULT_FOREST = RandomForest(trees=100, depth=10, min_leaf=1)
 SCORING_SETTING = BoostedTrees(trees=100, depth=3, learning_rate=0.1)
 
+# Elimination fits 200 deep forests, whose cost follows their rows. With this many rows each, one machine
+# has an answer in about a minute. Choose features for a real model with ``selection.DEFAULT_MAX_FIT_ROWS``.
+QUICK_FIT_ROWS = 200
+
+_SELECTED_SCORES = (
+    "selection_rule string, uid string, name_contract_type string, target int, is_holdout boolean, "
+    "probability_1 double, feature_count int, mean_aucs array<double>, learning_rate double, holdout_auc double"
+)
+
 
 def random_forest(spark: SparkSession, data_dir: str, setting: RandomForest = DEFAULT_FOREST) -> DataFrame:
     """Training and holdout applications, scored by a class-weighted random forest."""
@@ -34,7 +49,8 @@ def random_forest(spark: SparkSession, data_dir: str, setting: RandomForest = DE
 def boosted_trees(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
     """Training and holdout applications, scored by the gradient-boosted model that is saved for scoring."""
     model, scores = _fit_and_score(spark, data_dir, setting)
-    model.save(spark, scratch_folder(spark, "model"))
+    if model:
+        model.save(spark, scratch_folder(spark, "model"))
     return scores
 
 
@@ -72,23 +88,37 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, setting: BoostedTrees
 def grid_search_cv(spark: SparkSession, data_dir: str, grid: Sequence[Setting] = COMPARISON_GRID) -> DataFrame:
     """Model settings, by default two of each family, compared by cross-validated ROC AUC."""
     records, output_path = read_records(spark, data_dir), scratch_folder(spark, "trials")
-    return training.compare_settings(records, output_path, REPORTING_DATE, grid).drop("parameters")
+    trials = training.compare_settings(records, output_path, REPORTING_DATE, grid)
+    return trials.drop("parameters", "requested", "is_alias")
 
 
 def recursive_elimination(
-    spark: SparkSession, data_dir: str, forest: RandomForest = ELIMINATION_FOREST, step: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    forest: RandomForest = ELIMINATION_FOREST,
+    step: int = 5,
+    max_fit_rows: int | None = QUICK_FIT_ROWS,
 ) -> DataFrame:
-    """Cross-validated accuracy as the least important features are dropped, ``step`` at a time."""
-    folds = selection.elimination_folds(selection.labelled_table(read_records(spark, data_dir), REPORTING_DATE))
+    """Cross-validated accuracy as the least important features are dropped, ``step`` at a time.
+
+    Each forest is fitted on a stratified sample of at most ``max_fit_rows`` rows, or on all for ``None``.
+    It is scored on its whole held-out fold.
+    """
+    table = selection.labelled_table(read_records(spark, data_dir), REPORTING_DATE)
+    folds = selection.elimination_folds(table, FEATURE_NAMES).bounded(max_fit_rows)
     return eliminate(folds, len(FEATURE_NAMES), forest, step).table(spark)
 
 
 def elimination_ranking(
-    spark: SparkSession, data_dir: str, forest: RandomForest = ELIMINATION_FOREST, step: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    forest: RandomForest = ELIMINATION_FOREST,
+    step: int = 5,
+    max_fit_rows: int | None = QUICK_FIT_ROWS,
 ) -> DataFrame:
-    """All features by how long they survive recursive elimination, with the ones to keep marked."""
+    """All features by how long they survive ``recursive_elimination``, with the ones to keep marked."""
     records, output_path = read_records(spark, data_dir), scratch_folder(spark, "selection")
-    return selection.select_by_elimination(records, output_path, REPORTING_DATE, forest, step).ranking
+    return selection.select_by_elimination(records, output_path, REPORTING_DATE, forest, step, max_fit_rows).ranking
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
@@ -118,28 +148,89 @@ def training_job(spark: SparkSession, data_dir: str, grid: Sequence[BoostedTrees
     )
 
 
+def select_tune_refit_job(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[str] = SELECTION_RULES,
+    level: float = DEFAULT_LEVEL,
+    grid: Sequence[BoostedTrees] = TRAINING_GRID,
+) -> DataFrame:
+    """Per selection rule, the labelled applications scored by a model that was tuned on the features it keeps."""
+    model_paths = {rule: scratch_folder(spark, "model") for rule in rules}
+    runs = training.select_tune_refit(read_records(spark, data_dir), model_paths, REPORTING_DATE, level, grid)
+    scores = (
+        run.scores.select(
+            F.lit(rule),
+            *APPLICATION_COLUMNS,
+            "is_holdout",
+            "probability_1",
+            F.lit(len(run.model.features)),
+            F.lit([trial.mean_auc for trial in run.trials]),
+            F.lit(run.best.setting.learning_rate),
+            F.lit(run.holdout_auc),
+        )
+        for rule, run in runs.items()
+    )
+    return reduce(DataFrame.union, scores, small_table(spark, [], _SELECTED_SCORES))
+
+
 def scoring_job(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
     """Score the delivered files with the saved boosted model, write the predictions and return them."""
-    model_path = fit_scoring_model(spark, data_dir, setting).save(spark, scratch_folder(spark, "model"))
-    delivery = Delivery.from_tables(spark, data_dir, "test")
-    return score_delivery(delivery, model_path, scratch_folder(spark, "predictions"), REPORTING_DATE)
+    model, intake = _saved_model_and_intake(spark, data_dir, setting, "test")
+    return score_intake(intake, model, scratch_folder(spark, "predictions"), REPORTING_DATE)
+
 
+def learned_category_job(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
+    """Score the delivered files with a saved model whose categories were learned from the training records.
 
-def fit_scoring_model(spark: SparkSession, data_dir: str, setting: Setting) -> RiskModel:
+    ``category_features`` shows how each application lines up with the saved lists.
+    """
+    learned = FeatureSet(training.training_vocabulary(read_records(spark, data_dir)))
+    model, intake = _saved_model_and_intake(spark, data_dir, setting, "test", learned)
+    scores = model.score(scoring_feature_table(intake.records, REPORTING_DATE, model.feature_set))
+    lists = map(model.feature_set.vocabulary.features, ("name_contract_type", "enquiry_type", "credit_type"))
+    counts = feature_array(scores, [name for names in lists for name in names]).cast("array<long>")
+    return scores.select(*APPLICATION_KEY, counts.alias("category_features"), "probability_1")
+
+
+def model_recalibration_job(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
+    """The labelled deliveries scored by the saved boosted model, with the default rate that each score stands for."""
+    model, intake = _saved_model_and_intake(spark, data_dir, setting, "train")
+    return recalibrate(intake, model, scratch_folder(spark, "calibration"), REPORTING_DATE)
+
+
+def fit_scoring_model(
+    spark: SparkSession, data_dir: str, setting: Setting, feature_set: FeatureSet = STANDARD_FEATURES
+) -> RiskModel:
     """The model behind ``boosted_trees``, ready to be saved."""
-    return RiskModel(training.fit_without_holdout(_matrix(spark, data_dir), setting))
+    classifier = training.fit_without_holdout(_matrix(spark, data_dir, feature_set), setting)
+    return RiskModel(classifier, feature_set.names(), feature_set)
+
+
+def _saved_model_and_intake(
+    spark: SparkSession, data_dir: str, setting: Setting, data_set: str, feature_set: FeatureSet = STANDARD_FEATURES
+) -> tuple[RiskModel, Intake]:
+    """Fit, save and reload the model, and meanwhile parse the files of one data set."""
+
+    def saved_model() -> RiskModel:
+        fitted = fit_scoring_model(spark, data_dir, setting, feature_set)
+        return RiskModel.load(spark, fitted.save(spark, scratch_folder(spark, "model")))
+
+    delivery = Delivery.from_tables(spark, data_dir, data_set)
+    return tuple(run_concurrently(spark, saved_model, lambda: take_in(delivery, REPORTING_DATE)))
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.training_matrix(read_records(spark, data_dir), REPORTING_DATE)
+def _matrix(spark: SparkSession, data_dir: str, feature_set: FeatureSet = STANDARD_FEATURES) -> DataFrame:
+    return training.training_matrix(read_records(spark, data_dir), REPORTING_DATE, feature_set)
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, setting: Setting) -> tuple[RiskModel, DataFrame]:
+def _fit_and_score(spark: SparkSession, data_dir: str, setting: Setting) -> tuple[RiskModel | None, DataFrame]:
+    """Without a labelled application there is no model, and nothing to score."""
     matrix = _matrix(spark, data_dir)
-    model = RiskModel(training.fit_without_holdout(matrix, setting))
-    return model, predict(model.classifier, matrix).select(*APPLICATION_COLUMNS, "is_holdout", "probability_1")
+    model = None if matrix.isEmpty() else RiskModel(training.fit_without_holdout(matrix, setting))
+    scores = predict(model.classifier, matrix) if model else unscored(matrix)
+    return model, scores.select(*APPLICATION_COLUMNS, "is_holdout", "probability_1")
 
 
 def _boost_stumps(spark: SparkSession, data_dir: str, setting: BoostedStumps) -> DataFrame:
-    model = fit(setting, lay_out(_matrix(spark, data_dir)))
-    return stump_table(spark, model, FEATURE_NAMES)
+    return stump_table(spark, fit_matrix(setting, _matrix(spark, data_dir)), FEATURE_NAMES)

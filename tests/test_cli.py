@@ -22,6 +22,7 @@ def book(tmp_path_factory) -> str:
         ("features --as-of 2021-01-01", {"v000001/features": len(APPLICATIONS)}),
         ("backfill --dates 2020-01-01 2020-07-01", {"v000001/features": len(IS_LATE)}),
         ("merge enquiries --compact", {"v000002/changes": 0, "v000003/snapshot": len(ENQUIRIES)}),
+        ("refresh", {"features/v000001/snapshot": len(IS_LATE), "features/v000002/changes": len(IS_LATE)}),
         ("stream-accounts", {"table": len(ACCOUNTS)}),
     ],
 )
@@ -43,6 +44,27 @@ def test_a_model_can_be_trained_on_learned_categories(spark, book, tmp_path):
     ]
 
 
+def test_categories_learned_from_dirty_tables_carry_through_to_scores(spark, data_dir, tmp_path):
+    (tmp_path / "grid.json").write_text(json.dumps({"boosted_trees": {"trees": [2]}}))
+
+    def run(command: str) -> None:
+        main([*(word.replace("~", str(tmp_path)) for word in command.split()), "--data", data_dir("sf0.01")])
+
+    options = f"--categories ~/categories --enquiry-dates --as-of {AS_OF}"
+    run("categories --output ~/categories")
+    run(f"select --output ~/selection {options}")
+    run(f"train --model ~/model --features ~/selection/v000001/features.txt --grid ~/grid.json {options}")
+    run(f"select-and-train --model ~/model --grid ~/grid.json {options}")
+    in_steps, in_one_run = (RiskModel.load(spark, str(tmp_path / "model" / name)) for name in ("v000001", "v000002"))
+    assert (in_steps.features, in_steps.feature_set) == (in_one_run.features, in_one_run.feature_set)
+    assert sum(name.startswith("enquiry_type_count_car_loan") for name in in_steps.feature_set.names()) > 1
+
+    run(f"recalibrate --model ~/model --output ~/calibration --as-of {AS_OF}")
+    run(f"score --model ~/model --calibration ~/calibration --output ~/scores --as-of {AS_OF}")
+    scores = spark.read.parquet(str(tmp_path / "scores" / "v000001" / "scores")).toArrow().to_pandas()
+    assert 0.05 < scores.calibrated_probability.mean() < 0.2 < scores.probability_1.mean()
+
+
 def test_plain_files_can_be_stored_compared_on_and_trained_with_the_winner(spark, tmp_path):
     texts = {
         **dict(zip(("applications.csv", "accounts.json", "enquiries.json"), BODIES)),

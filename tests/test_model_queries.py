@@ -14,7 +14,7 @@ from creditloom.plans.models import queries as models
 from creditloom.plans.streams import queries as streams
 from creditloom.schemas import APPLICATION_COLUMNS, APPLICATION_KEY
 from tests.applicants import APPLICATIONS, IS_LATE, LABELLED, write_tables
-from tests.support import assert_same_rows, pairwise_auc
+from tests.support import assert_same_rows, pairwise_auc, write_stored_table
 
 # One split finds the planted signal, so small ensembles are enough.
 BOOSTED, FOREST = BoostedTrees(trees=3, depth=2), RandomForest(trees=5, depth=2, split_features="30")
@@ -25,6 +25,9 @@ QUERIES = {
     "elimination_ranking": partial(models.elimination_ranking, forest=FOREST, step=60),
     "grid_search_cv": partial(models.grid_search_cv, grid=[FOREST, BOOSTED, BoostedStumps(stumps=1)]),
     "training_job": partial(models.training_job, grid=[BoostedTrees(1, 0.5, depth=0), BOOSTED]),
+    "select_tune_refit_job": partial(models.select_tune_refit_job, grid=[BoostedTrees(1, 0.5, depth=0), BOOSTED]),
+    "nothing_selected": partial(models.select_tune_refit_job, rules=["significant"], level=-1.0),
+    "model_recalibration_job": partial(models.model_recalibration_job, setting=BOOSTED),
     "random_forest": partial(models.random_forest, setting=FOREST),
     "feature_importance": partial(models.feature_importance, setting=FOREST),
     "boosted_trees": partial(models.boosted_trees, setting=BOOSTED),
@@ -67,6 +70,33 @@ def test_training_reports_its_winner(result):
     assert np.allclose(holdout.holdout_auc, pairwise_auc(holdout.probability_1, holdout.target))
 
 
+def test_each_selection_rule_gets_a_model_on_its_own_features(result):
+    runs = dict(list(result("select_tune_refit_job").groupby("selection_rule")))
+    ranking = result("feature_selection_job")
+    for rule, scores in runs.items():
+        assert_same_rows(scores[list(APPLICATION_COLUMNS)].itertuples(index=False), LABELLED)
+        assert set(scores.feature_count) == {ranking[f"keep_{rule}"].sum()}
+        assert set(scores.learning_rate) == {[0.5, BOOSTED.learning_rate][np.argmax(scores.mean_aucs.iloc[0])]}
+    assert runs["significant"].holdout_auc.min() > 0.75 > runs["insignificant"].holdout_auc.max()
+    assert result("nothing_selected").empty and list(result("nothing_selected")) == list(runs["significant"])
+
+
+def test_calibration_gives_late_and_punctual_payers_their_default_rates(result):
+    scores = result("model_recalibration_job")
+    assert_same_rows(scores[list(APPLICATION_COLUMNS)].itertuples(index=False), LABELLED)
+    typical = scores.groupby(scores.uid.map(IS_LATE)).calibrated_probability.median()
+    assert list(typical) == pytest.approx([TARGETS[LATE == 0].mean(), TARGETS[LATE == 1].mean()], abs=0.02)
+    assert scores.calibrated_probability.mean() == pytest.approx(TARGETS.mean())
+
+
+@pytest.mark.parametrize("name", ["random_forest", "boosted_trees", "score_deciles", "out_of_fold_scores"])
+def test_without_a_labelled_application_nothing_is_scored(spark, result, tmp_path, name):
+    folder = write_tables(tmp_path)
+    write_stored_table(tmp_path / "flags.parquet", "flags", [("U0", "Cash loans", None)])
+    scores = QUERIES[name](spark, folder)
+    assert scores.columns == list(result(name)) and scores.isEmpty()
+
+
 @pytest.mark.parametrize("name", ["scoring_job", "stream_scoring"])
 def test_the_saved_model_scores_the_same_everywhere(result, name):
     both = result("model_roundtrip").merge(result(name), on=list(APPLICATION_KEY), how="outer")

@@ -1,6 +1,10 @@
+import json
 import math
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +16,8 @@ from creditloom.ml.families import FULL_GRID, BoostedStumps, BoostedTrees, Rando
 from creditloom.ml.fitting import fit, importance_table, lay_out, predict, stump_table
 from creditloom.ml.risk_model import RiskModel
 from creditloom.operators.features import FeatureSet
+from creditloom.operators.sampling import class_sizes
+from tests import other_cluster
 from tests.support import assert_same_rows, matrix_of, pairwise_auc, rows_of
 
 NAMES = ("noise", "signal", "constant", "weak", "count")
@@ -67,10 +73,10 @@ def test_a_single_class_gives_a_model_that_predicts_it(training, setting, target
 
 
 @pytest.mark.parametrize("setting", SMALL_SETTINGS, ids=lambda setting: setting.family)
-def test_absurd_amounts_stop_neither_fitting_nor_scoring(spark, setting):
+def test_absurd_amounts_are_reported_but_stop_neither_fitting_nor_scoring(spark, setting, caplog):
     matrix = matrix_of(spark, [[-1e300], [0], [1e39], [math.inf]] * 10, [0, 0, 1, 1] * 10)
     scores = rows_of(predict(fit(setting, lay_out(matrix)), matrix).select("probability_1", "target"))
-    assert pairwise_auc(*zip(*scores)) == 1
+    assert pairwise_auc(*zip(*scores)) == 1 and "30 examples have a feature beyond" in caplog.text
 
 
 def test_fitting_needs_rows(training):
@@ -88,6 +94,14 @@ def test_a_forest_does_not_depend_on_input_order_and_ranks_the_signal_first(spar
     assert sum(share for _, share, _ in ranking) == pytest.approx(1)
 
 
+def test_models_do_not_depend_on_the_number_of_cores(spark, tmp_path):
+    command = [sys.executable, "-m", other_cluster.__name__, str(tmp_path)]
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1]) as on_one_core:
+        here = other_cluster.probabilities(spark)
+        assert on_one_core.wait(timeout=600) == 0
+    assert here == pytest.approx(json.loads((tmp_path / other_cluster.RESULT).read_text()), abs=1e-9)
+
+
 def _gini(weights: np.ndarray, targets: np.ndarray, left: np.ndarray) -> float:
     sides = [(weights[side & (targets == 1)].sum(), weights[side].sum()) for side in (left, ~left) if side.any()]
     return sum(positive * (both - positive) / both for positive, both in sides)
@@ -140,6 +154,25 @@ def test_the_full_grid_has_every_setting_and_shares_equal_fits(spark):
     assert RandomForest(depth=100).estimator().getMaxDepth() == 30
 
 
+def test_reports_name_the_parameters_that_were_fitted(spark):
+    asked = RandomForest(depth=100, min_split=10, weighting="balanced_subsample")
+    trials = [tuning.Trial(asked, 1, (0.7,)), tuning.Trial(RandomForest(depth=30, min_leaf=5), 2, (0.7,))]
+    alias, plain = tuning.trial_table(spark, trials).collect()
+    assert (alias.is_alias, plain.is_alias, json.loads(alias.requested)["depth"]) == (True, False, 100)
+    assert alias.parameters == plain.parameters == plain.requested == json.dumps(trials[0].summary()["parameters"])
+    with pytest.raises(ValueError, match="ballanced"):
+        RandomForest(weighting="ballanced")
+
+
+def test_a_bounded_fit_keeps_the_class_ratio_and_scores_the_whole_fold(folds):
+    (everyone, held_out), (sample, still_held_out) = folds.split(0), folds.bounded(100).split(0)
+    negatives, positives = class_sizes(everyone)
+    kept_positives = math.ceil(100 * positives / (negatives + positives))
+    assert class_sizes(sample) == (100 - kept_positives, kept_positives) and sample.where("fold = 0").isEmpty()
+    assert_same_rows(still_held_out, held_out)
+    assert_same_rows(folds.bounded(negatives + positives).split(0)[0], everyone)
+
+
 def test_grid_search_agrees_with_out_of_fold_scores(spark, folds):
     forest = RandomForest(trees=5, depth=3)
     grid = [replace(forest, depth=0), forest, BoostedStumps(stumps=2), replace(forest, weighting="balanced_subsample")]
