@@ -1,7 +1,10 @@
 """Scoring applications as they arrive, against bureau records at rest."""
 
+from contextlib import suppress
 from datetime import date
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,18 +26,30 @@ def score_applications(
 ) -> StreamingQuery:
     """Append one prediction per applicant and product, the same that batch scoring would give.
 
-    The bureau records are summarised once when the stream starts, not again for every batch.
+    The bureau records are summarised once when the stream starts. Until it ends, the summary is cached
+    in the join's own layout, so that each batch shuffles only its own rows.
     """
     model = RiskModel.load(applications.sparkSession, model_path)
-    history = scratch_table(applicant_history(accounts, enquiries, as_of, model.feature_set), "history")
-    if every:
-        # Cached in the join's own layout, so that each small batch shuffles only its own rows.
-        history = history.repartition("uid").sortWithinPartitions("uid").persist()
-    new_applications = first_sightings(applications.select(*APPLICATION_KEY))
-    scores = model.score(attach_history(new_applications, history, model.feature_set))
-    return append_to_folder(scores.select(*SCORE_COLUMNS), output_path, every)
+    stored = scratch_table(applicant_history(accounts, enquiries, as_of, model.feature_set), "history")
+    history = stored.repartition("uid").sortWithinPartitions("uid").persist()
+    try:
+        new_applications = first_sightings(applications.select(*APPLICATION_KEY))
+        scores = model.score(attach_history(new_applications, history, model.feature_set))
+        stream = append_to_folder(scores.select(*SCORE_COLUMNS), output_path, every)
+    except BaseException:
+        history.unpersist()
+        raise
+    Thread(target=_release_after, args=(stream, history), daemon=True).start()
+    return stream
 
 
 def read_scores(spark: SparkSession, output_path: str) -> DataFrame:
     """The committed predictions."""
     return spark.read.schema(SCORES).parquet(table_path(output_path))
+
+
+def _release_after(stream: StreamingQuery, history: DataFrame) -> None:
+    # A failure is raised to whoever waits for the stream itself.
+    with suppress(StreamingQueryException):
+        stream.awaitTermination()
+    history.unpersist()
