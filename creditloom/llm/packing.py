@@ -76,9 +76,10 @@ def pack_lengths(measured: DataFrame, packing: Packing = Packing()) -> DataFrame
     require_columns(measured, ["doc_id", "version", "source", "cluster", "n_tokens"])
     prepare_python_tasks(measured.sparkSession)
     traits = F.expr("min(struct(bigint(n_tokens) AS length, string(source) AS source, bigint(cluster) AS cluster))")
-    rows = measured.where("doc_id IS NOT NULL AND n_tokens > 0")
-    documents = rows.groupBy(*(F.col(key).cast("long").alias(key) for key in ("doc_id", "version")))
-    pieces = documents.agg(traits.alias("traits")).selectExpr(
+    keys = (F.col(key).cast("long").alias(key) for key in ("doc_id", "version"))
+    documents = measured.where("doc_id IS NOT NULL").groupBy(*keys).agg(traits.alias("traits"))
+    # Before the aggregation, Spark would push this filter down and tokenise every text a second time for it.
+    pieces = documents.where("traits.length > 0").selectExpr(
         "doc_id", "version", "traits.*", f"explode(sequence(0L, traits.length - 1, {packing.capacity})) AS token_start"
     )
     with Workspace(measured.sparkSession, "packing") as workspace:

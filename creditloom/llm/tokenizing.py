@@ -103,6 +103,8 @@ class ChunkEncoder(ABC):
         self._chunks, self._ids = pa.concat_arrays([self._chunks, fresh]), pa.concat_arrays([self._ids, ids])
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._slots = np.insert(self._slots, places[new], slots[new])
+        # The allocator would otherwise hold on to the memo's outgrown arrays.
+        pa.default_memory_pool().release_unused()
         return slots
 
 
