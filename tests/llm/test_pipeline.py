@@ -9,7 +9,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def _store(spark, folder, texts, labels) -> list[str]:
-    rows = [(doc_id, text, None, doc_id and f"s{doc_id % 9}", len(text or "")) for doc_id, text in texts]
+    rows = [(doc_id, text, None, f"s{doc_id % 9}" if doc_id else None, len(text or "")) for doc_id, text in texts]
     docs = with_clashes(table(spark, DOCUMENTS, rows), "score", "spans", "is_changed", "version", "n_tokens")
     docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id long, quality int", labels).write.parquet(f"{folder}/labels.parquet")
