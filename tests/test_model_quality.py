@@ -1,8 +1,9 @@
-"""The model queries with their own settings on the supplied tables, held to the quality that they should reach."""
+"""The model queries with their own settings on the supplied tables, held to the quality that they should reach.
+
+Tests that need full-size boosting runs of their own are marked ``slow``; ``pytest -m slow`` runs them.
+"""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import cache
-from threading import Lock
 
 import numpy as np
 import pytest
@@ -20,37 +21,17 @@ from creditloom.plans.streams import queries as streams
 from creditloom.schemas import APPLICATION_KEY
 from tests.support import assert_same_rows, duck, pairwise_auc
 
-QUERIES = [
-    models.elimination_ranking,
-    models.select_tune_refit_job,
-    models.boosted_trees,
-    models.grid_search_cv,
-    models.training_job,
-    models.learned_category_job,
-    models.out_of_fold_scores,
-    models.random_forest,
-    models.adaboost_discrete,
-    models.adaboost_real,
-    models.score_deciles,
-    models.scoring_job,
-    models.model_recalibration_job,
-    streams.stream_scoring,
-    models.feature_importance,
-    models.recursive_elimination,
-]
+slow = pytest.mark.slow
 
 
 def _shared(step, key):
     """The step, run once for all calls whose arguments give the same key."""
-    slots, guard = cache(lambda _: (Lock(), [])), Lock()
+    outcomes = {}
 
     def run_once(*arguments):
-        with guard:
-            lock, outcome = slots(key(*arguments))
-        with lock:
-            if not outcome:
-                outcome.append(step(*arguments))
-        return outcome[0]
+        if (call := key(*arguments)) not in outcomes:
+            outcomes[call] = step(*arguments)
+        return outcomes[call]
 
     return run_once
 
@@ -63,14 +44,13 @@ def folder(data_dir):
 @pytest.fixture(scope="module")
 def result(spark, folder):
     """A query's result as a pandas table. Queries that would build the same matrix, model or curve share it."""
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(3) as pool:
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(models, "_matrix", _shared(models._matrix, lambda *call: call[2:] or (models.STANDARD_FEATURES,)))
         patch.setattr(training, "fit_without_holdout", _shared(training.fit_without_holdout, lambda *call: call))
         eliminate = _shared(models.eliminate, lambda folds, *settings: (folds.fingerprint(), *settings))
         patch.setattr(models, "eliminate", eliminate)
         patch.setattr(elimination, "eliminate", eliminate)
-        runs = {query.__name__: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in QUERIES}
-        yield lambda name: runs[name].result().to_pandas()
+        yield cache(lambda name: (vars(streams) | vars(models))[name](spark, folder).toArrow().to_pandas())
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +58,7 @@ def stated(folder):
     return cache(lambda name: duck(folder).sql(statement(name)).df())
 
 
-@pytest.mark.parametrize("name", ["random_forest", "boosted_trees", "training_job"])
+@pytest.mark.parametrize("name", ["random_forest", "boosted_trees", pytest.param("training_job", marks=slow)])
 def test_models_rank_their_holdout(result, name):
     holdout = result(name).query("is_holdout")
     assert pairwise_auc(holdout.probability_1, holdout.target) >= 0.62
@@ -91,6 +71,7 @@ def test_holdout_labels_change_no_score(spark, folder, setting):
     assert_same_rows(*(predict(training.fit_without_holdout(rows, setting), matrix) for rows in (matrix, flipped)))
 
 
+@slow
 def test_cross_validated_aucs_are_good_but_not_too_good(result):
     assert result("grid_search_cv").query("is_best").mean_auc.between(0.62, 0.85).tolist() == [True] * 3
     assert 0.62 <= result("out_of_fold_scores").groupby("fold").fold_auc.first().mean() <= 0.8
@@ -128,6 +109,7 @@ def test_replayed_stumps_rank_the_defaults(result, stated):
     assert pairwise_auc(np.log(shares / (1 - shares)).sum(axis=1), matrix.target) >= 0.65
 
 
+@slow
 def test_significant_features_beat_the_others(result):
     aucs = {}
     for rule, holdout in result("select_tune_refit_job").query("is_holdout").groupby("selection_rule"):
@@ -136,7 +118,7 @@ def test_significant_features_beat_the_others(result):
     assert aucs["significant"] > max(0.6, aucs["insignificant"])
 
 
-@pytest.mark.parametrize("name", ["scoring_job", "learned_category_job"])
+@pytest.mark.parametrize("name", ["scoring_job", pytest.param("learned_category_job", marks=slow)])
 def test_late_payers_in_a_delivery_score_higher(result, stated, name):
     scores = stated("scoring_feature_table").merge(result(name), on=list(APPLICATION_KEY), validate="1:1")
     assert len(scores) == len(result(name)) == len(stated("scoring_feature_table"))
@@ -144,6 +126,7 @@ def test_late_payers_in_a_delivery_score_higher(result, stated, name):
     assert late > punctual
 
 
+@slow
 def test_learned_categories_each_have_their_own_position(result, stated, folder):
     def learned(rows: str, column: str) -> list[str]:
         found = duck(folder).sql(f"SELECT DISTINCT {column} FROM {rows} WHERE uid IS NOT NULL AND {column} IS NOT NULL")
