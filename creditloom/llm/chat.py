@@ -6,22 +6,22 @@ conversation's prefixes find the snapshots, and only the maximal conversations a
 
 The input has a row per message: ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 Messages are ordered by turn number, of which nothing else matters. Those with the same number all
-stay, ordered by role and then by the SHA-256 of the text. A message without a number follows those
-numbered below ``part_turns``. A null role is ``unknown``, a null text is empty, and texts of any length
-are used whole. Repeated rows count once, rows without a ``conv_id`` are left out, and an empty log gives
-an empty result.
+stay, ordered by role and then by the SHA-256 of the text, and those without a number come last. A null
+role is ``unknown``, a null text is empty, and texts of any length are used whole. Repeated rows count
+once, rows without a ``conv_id`` are left out, and an empty log gives an empty result.
 
-Conversations are handled in *parts* of ``part_turns`` turn numbers, so an endless one fills no task.
+Messages are ranked across the cluster and then handled in *parts* of ``part_turns``, so an endless
+conversation fills no task, however its turns are numbered.
 """
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.workspace import Workspace, store_result
+from creditloom.operators.ordered import running_totals
 from creditloom.validation import require_columns
 
 DEFAULT_PART_TURNS = 4096
@@ -59,9 +59,16 @@ def format_chats(
     ``text`` holds ``n_turns`` messages. ``trained_spans`` has the ``start`` and ``end``, in code points,
     of each stretch that the loss applies to.
     """
-    kept = _cleaned(messages, part_turns).join(maximal_conversations(messages, part_turns), _PART, "left_semi")
+    place = F.struct(*_ORDER).alias("place")
+    with Workspace(messages.sparkSession, "chats") as workspace:
+        numbered = workspace.store(_numbered(messages, part_turns))
+        kept = store_result(_maximal_parts(numbered, workspace), "maximal-chats")
+        # Only the messages beyond a first part need theirs looked up, and most logs have none.
+        overflow = store_result(numbered.where("part > 0").select("conv_id", place, "part"), "chat-overflow")
+
+    placed = _cleaned(messages).select("*", place).join(overflow, ["conv_id", "place"], "left").fillna(0, "part")
     in_order = F.sort_array(F.collect_set(F.struct(*_ORDER, "text")))
-    parts = kept.groupBy(*_PART).agg(in_order.alias("messages"))
+    parts = placed.groupBy(*_PART).agg(in_order.alias("messages")).join(kept, _PART, "left_semi")
 
     def render(message: Column) -> Column:
         head = F.concat(F.lit(template.opening), template.defuse(message["role"]), F.lit(template.after_role))
@@ -92,28 +99,40 @@ def maximal_conversations(messages: DataFrame, part_turns: int = DEFAULT_PART_TU
     Conversations are compared by 128-bit hashes of their roles and texts. No text is shuffled.
     """
     with Workspace(messages.sparkSession, "chats") as workspace:
-        digests = workspace.store(_cleaned(messages, part_turns).drop("text").distinct())
-        numbered = workspace.store(_rolling(digests.withColumn("position", F.lit(1)), ["position"], F.sum, "+"))
-        # Each message is hashed with its position, so the exclusive or of a prefix depends on its order.
-        terms = {half: F.xxhash64(F.lit(half), "position", "role", "digest") for half in _HASH}
-        prefixes = _rolling(numbered.withColumns(terms), _HASH, F.bit_xor, "^")
-        previous = {f"previous_{half}": F.col(half).bitwiseXOR(term) for half, term in terms.items()}
-        prefixes = workspace.store(prefixes.withColumns(previous).drop(*_ORDER))
-
-        whole = prefixes.groupBy("conv_id").agg(F.max(F.struct("position", *_HASH)).alias("whole"))
-        firsts = whole.groupBy("whole").agg(F.min("conv_id").alias("conv_id")).select("conv_id", "whole.*")
-        continued = prefixes.selectExpr("position - 1 AS position", *(f"previous_{half} AS {half}" for half in _HASH))
-        maximal = firsts.join(continued.distinct(), ["position", *_HASH], "left_anti")
-        return store_result(prefixes.select(*_PART).distinct().join(maximal, "conv_id", "left_semi"), "maximal-chats")
-
-
-def _cleaned(messages: DataFrame, part_turns: int) -> DataFrame:
-    require_columns(messages, ["conv_id", "turn", "role", "text"])
+        numbered = workspace.store(_numbered(messages, part_turns))
+        return store_result(_maximal_parts(numbered, workspace), "maximal-chats")
+
+
+def _numbered(messages: DataFrame, part_turns: int) -> DataFrame:
+    """Each different message without its text: its ``position`` from 1, its ``part``, and whether it ``is_last``."""
     if part_turns < 1:
         raise ValueError(f"A part must have at least one turn, got {part_turns}")
+    digests = _cleaned(messages).drop("text").distinct().withColumn("messages", F.lit(1))
+    return running_totals(digests, _ORDER, ["messages"], by=["conv_id"]).selectExpr(
+        "conv_id",
+        *_ORDER,
+        "messages_before + 1 AS position",
+        f"messages_before div {part_turns} AS part",
+        "messages_before + 1 = messages_total AS is_last",
+    )
+
+
+def _maximal_parts(numbered: DataFrame, workspace: Workspace) -> DataFrame:
+    # Each message is hashed with its position, so the exclusive or of a prefix depends on its order.
+    terms = {half: F.xxhash64(F.lit(half), "position", "role", "digest") for half in _HASH}
+    previous = {f"previous_{half}": F.col(half).bitwiseXOR(term) for half, term in terms.items()}
+    prefixes = workspace.store(_rolling_hashes(numbered.withColumns(terms)).withColumns(previous).drop(*_ORDER))
+
+    firsts = prefixes.where("is_last").groupBy("position", *_HASH).agg(F.min("conv_id").alias("conv_id"))
+    continued = prefixes.selectExpr("position - 1 AS position", *(f"previous_{half} AS {half}" for half in _HASH))
+    maximal = firsts.join(continued.distinct(), ["position", *_HASH], "left_anti")
+    return prefixes.select(*_PART).distinct().join(maximal, "conv_id", "left_semi")
+
+
+def _cleaned(messages: DataFrame) -> DataFrame:
+    require_columns(messages, ["conv_id", "turn", "role", "text"])
     return messages.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
-        f"coalesce(turn div {part_turns}, 0) AS part",
         "turn IS NULL AS is_unnumbered",
         "turn",
         "coalesce(role, 'unknown') AS role",
@@ -122,11 +141,11 @@ def _cleaned(messages: DataFrame, part_turns: int) -> DataFrame:
     )
 
 
-def _rolling(rows: DataFrame, columns: list[str], fold: Callable[[str], Column], operator: str) -> DataFrame:
-    """Replace each column by its fold over the conversation so far. Only one row per part meets in one task."""
-    within = Window.partitionBy(*_PART).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+def _rolling_hashes(terms: DataFrame) -> DataFrame:
+    """Replace each message's hash by that of the conversation so far. Only one row per part meets in one task."""
+    within = Window.partitionBy(*_PART).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy(*_PART).agg(*(fold(name).alias(name) for name in columns))
-    carried = totals.select(*_PART, *(F.zeroifnull(fold(name).over(earlier)).alias(f"_{name}") for name in columns))
-    joined = rows.withColumns({name: fold(name).over(within) for name in columns}).join(carried, _PART)
-    return joined.withColumns({name: F.expr(f"{name} {operator} _{name}") for name in columns}).select(*rows.columns)
+    totals = terms.groupBy(*_PART).agg(*(F.bit_xor(half).alias(half) for half in _HASH))
+    carried = totals.select(*_PART, *(F.zeroifnull(F.bit_xor(half).over(earlier)).alias(f"_{half}") for half in _HASH))
+    joined = terms.withColumns({half: F.bit_xor(half).over(within) for half in _HASH}).join(carried, _PART)
+    return joined.withColumns({half: F.expr(f"{half} ^ _{half}") for half in _HASH}).select(*terms.columns)
