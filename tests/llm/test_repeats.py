@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 from os.path import commonprefix
 
@@ -99,6 +100,23 @@ def test_nested_repeats_are_listed_with_all_occurrences(spark):
     assert found == [(80, [(1, 1), (2, 2), (3, 0), (3, 81)]), (81, [(1, 1), (2, 2)])]
 
 
+def test_a_passage_that_is_split_over_tasks_is_listed_with_all_occurrences(spark):
+    rng = random.Random(10)
+    popular, line = prose(rng, 40), prose(rng, 14)
+    texts = [edited(rng, popular, rng.randint(0, 2)) for _ in range(60)]
+    texts += [f"{prose(rng, 3)} {edited(rng, line, number % 2)} {prose(rng, 3)}" for number in range(120)]
+    contents = [text.encode() for text in texts + rng.sample(texts, 30)]
+    docs = documents(spark, [(doc_id, content.decode()) for doc_id, content in enumerate(contents)])
+
+    listed = defaultdict(set)
+    for _, length, doc_id, start in maximal_repeats(docs, RepeatSearch(shard_bytes=2000)).collect():
+        listed[contents[doc_id][start : start + length]].add((doc_id, start))
+    assert max(map(len, listed.values())) > 60
+    for repeat, places in listed.items():
+        anywhere = re.compile(b"(?=" + re.escape(repeat) + b")")
+        assert places == {(at, match.start()) for at, text in enumerate(contents) for match in anywhere.finditer(text)}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert maximal_repeats(documents(spark, [])).isEmpty()
