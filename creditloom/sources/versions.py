@@ -9,6 +9,8 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -21,9 +23,14 @@ _VALUE = "value.json"
 
 
 @contextmanager
-def new_version(spark: SparkSession, root: str) -> Iterator[str]:
-    """Yield a new folder under ``root``, and publish it if the block ends without an error."""
-    folder = _folder(root, max(_numbers(spark, root), default=0) + 1)
+def new_version(spark: SparkSession, root: str, after: str | None = None) -> Iterator[str]:
+    """Yield a new folder under ``root``, and publish it if the block ends without an error.
+
+    A writer of many versions names its last folder as ``after``, which saves listing all earlier ones.
+    """
+    last = int(_VERSION_NAME.fullmatch(basename(after))[1]) if after else max(_numbers(spark, root), default=0)
+    later = (_folder(root, number) for number in count(last + 1))
+    folder = next(folder for folder in later if not filesystem.exists(spark, folder))
     filesystem.write_text(spark, f"{folder}/{_STARTED}", "")
     yield folder
     filesystem.write_text(spark, f"{folder}/{_COMPLETE}", "")

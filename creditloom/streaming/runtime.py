@@ -53,12 +53,16 @@ def upsert_into_table(totals: DataFrame, table: UpsertTable, output_path: str, e
     """Write the groups of a streaming aggregate to ``table`` whenever they change.
 
     The rows carry whole totals rather than increments, so writing a batch again after a stop is harmless.
+    The table's versions are listed only when the stream starts and around a compaction.
     """
+    newest = None
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed)
+        nonlocal newest
+        newest = table.upsert(changed, after=newest)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             table.compact()
+            newest = None
 
     return _start(totals, totals.writeStream.outputMode("update").foreachBatch(write), output_path, every)
 

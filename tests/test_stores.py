@@ -9,6 +9,7 @@ from creditloom.jobs.history import HistoryStore
 from creditloom.jobs.stores import AccountStore, EnquiryStore
 from creditloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from creditloom.operators.upserts import UpsertTable
+from creditloom.sources import filesystem
 from creditloom.sources.versions import current_version
 from tests.support import AS_OF, account, assert_same_rows, enquiry, file_row, json_body, table
 
@@ -99,3 +100,18 @@ def test_an_upsert_that_did_not_finish_is_invisible_and_compaction_changes_nothi
     assert_same_rows(upserts.read(), expected)
     upserts.compact()
     assert_same_rows(upserts.read_with_replaced(), expected)
+
+
+def test_a_writer_that_names_its_last_version_lists_no_others(spark, tmp_path, monkeypatch):
+    def rows(*pairs):
+        return table(spark, "key string, value int", pairs)
+
+    upserts = UpsertTable(spark, str(tmp_path), ["key"])
+    first = upserts.upsert(rows(("a", 1), ("b", 1)))
+    # What a write leaves behind when it is stopped.
+    (tmp_path / "v000002").mkdir()
+    with monkeypatch.context() as patch:
+        patch.setattr(filesystem, "list_names", lambda *_: pytest.fail("The versions were listed"))
+        second = upserts.upsert(rows(("a", 2)), after=first)
+    assert Path(second).name == upserts.version() == "v000003"
+    assert_same_rows(upserts.read(), [("a", 2), ("b", 1)])
