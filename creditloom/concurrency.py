@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,14 +18,14 @@ Result = TypeVar("Result")
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply an action that runs Spark jobs to every item, and return the results in order.
 
-    The jobs keep the caller's job group and scheduler pool. The first failure is raised, and items
-    that have not started by then are dropped.
+    The jobs keep the caller's job group, scheduler pool and scratch scope. The first failure is raised,
+    and items that have not started by then are dropped.
     """
     workers = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
     pool = ThreadPoolExecutor(workers)
     try:
         # Wrapping once per item gives each thread its own copy of the caller's Spark properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators import profiling
 from creditloom.operators.vocabulary import category_vocabulary
-from creditloom.sources.scratch import scratch_table
+from creditloom.sources.scratch import scratch_scope, scratch_table
 from creditloom.sources.sinks import write_table, write_tables
 from creditloom.sources.tables import Records
 from creditloom.sources.versions import current_version, new_version
@@ -15,6 +15,7 @@ def amount_columns(records: Records) -> profiling.AmountColumns:
     return [(records.accounts, ["loan_amount", "amount_overdue"]), (records.enquiries, ["enquiry_amt"])]
 
 
+@scratch_scope()
 def profile_inputs(records: Records, output_path: str) -> dict[str, DataFrame]:
     """Publish and return four reports: ``columns``, ``nulls``, ``histograms`` and ``boxplots``."""
     spark, tables = records.applications.sparkSession, records.by_table_name()

@@ -12,12 +12,14 @@ from creditloom.ml.risk_model import RiskModel
 from creditloom.operators.features import scoring_feature_table
 from creditloom.schemas import SCORE_COLUMNS
 from creditloom.sources.deliveries import Delivery
+from creditloom.sources.scratch import scratch_scope
 from creditloom.sources.sinks import write_predictions, write_tables
 from creditloom.sources.versions import new_version
 
 _log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def score_delivery(
     delivery: Delivery,
     model_path: str,

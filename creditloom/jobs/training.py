@@ -25,7 +25,7 @@ from creditloom.operators.screening import DEFAULT_LEVEL, kept_features
 from creditloom.operators.vocabulary import category_vocabulary, to_vocabulary
 from creditloom.sources.deliveries import Delivery
 from creditloom.sources.filesystem import write_json
-from creditloom.sources.scratch import scratch_table
+from creditloom.sources.scratch import scratch_scope, scratch_table
 from creditloom.sources.sinks import write_tables
 from creditloom.sources.tables import Records
 from creditloom.sources.versions import new_version
@@ -126,6 +126,7 @@ def select_tune_refit(
     return dict(zip(kept, map_concurrently(table.sparkSession, run, kept)))
 
 
+@scratch_scope()
 def compare_settings(
     records: Records,
     output_path: str,

@@ -4,6 +4,9 @@ Nothing is held only on an executor, so a lost executor costs recomputation and
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from creditloom.sources.sinks import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. A single-machine session that names none gets a new one in its warehouse."""
@@ -24,8 +29,29 @@ def shared_folder(spark: SparkSession) -> str:
     return named or context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and tables that a block or a decorated function makes, as soon as it ends.
+
+    Whatever is to be read afterwards must therefore be written elsewhere first. Scopes may be nested.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
+    """Make a new folder inside the shared one. It goes when its ``scratch_scope`` ends, or else the application."""
+    folder = lasting_folder(spark, label)
+    if removals := _removals.get():
+        filesystem, location = hadoop_path(spark, folder)
+        removals.callback(filesystem.cancelDeleteOnExit, location)
+        removals.callback(filesystem.delete, location, True)
+    return folder
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder inside the shared one that stays until the application ends, whatever the scope."""
     return _new_folder(spark, shared_folder(spark), label)
 
 
