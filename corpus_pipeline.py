@@ -22,7 +22,7 @@ from creditloom.llm.queries import TOKENIZER, fit_quality_model, read_corpus_tab
 from creditloom.llm.repeats import remove_repeats
 from creditloom.llm.tokenizing import read_tokenizer
 from creditloom.session import session_builder
-from creditloom.sources.scratch import scratch_folder
+from creditloom.sources.scratch import scratch_folder, scratch_scope
 from creditloom.sources.sinks import write_table
 from creditloom.sources.versions import new_version
 
@@ -67,12 +67,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_path: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the last one's result.
 
-    One new version under ``output_path``, or under a scratch folder, gets a table for each stage.
+    One new version under ``output_path``, or under a scratch folder, gets a table for each stage. A stage's
+    intermediate tables are removed as soon as that is written.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     with new_version(spark, output_path or scratch_folder(spark, "corpus")) as folder:
         for name, stage in STAGES:
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            with scratch_scope():
+                docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 

@@ -11,7 +11,7 @@ from importlib.resources.abc import Traversable
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.sources.filesystem import hadoop_path
-from creditloom.sources.scratch import scratch_folder, scratch_table
+from creditloom.sources.scratch import lasting_folder, scratch_folder, scratch_table
 from creditloom.sources.sinks import write_table
 
 # A task needs some forty times the text that it works on, so it gets far less at a time than Spark's 64 MiB.
@@ -31,7 +31,7 @@ def prepare_python_tasks(spark: SparkSession) -> None:
 
 
 def store_result(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it stays until the application ends."""
+    """Compute ``df`` once into the shared folder, where it stays until its scratch scope or the application ends."""
     with _dropping_shuffles(df.sparkSession):
         return scratch_table(df, label)
 
@@ -53,6 +53,7 @@ class Workspace:
     def __exit__(self, *failure) -> None:
         filesystem, location = hadoop_path(self._spark, self._folder)
         filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
 
     def store(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once, and return it as read back."""
@@ -76,7 +77,7 @@ def _write_archive(spark: SparkSession) -> str:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _modules(files("creditloom"), "creditloom"):
             archive.writestr(name, source)
-    filesystem, location = hadoop_path(spark, f"{scratch_folder(spark, 'modules')}/{_ARCHIVE}")
+    filesystem, location = hadoop_path(spark, f"{lasting_folder(spark, 'modules')}/{_ARCHIVE}")
     stream = filesystem.create(location, False)
     try:
         stream.write(content.getvalue())
