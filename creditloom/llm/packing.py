@@ -92,7 +92,11 @@ def pack_lengths(measured: DataFrame, packing: Packing = Packing()) -> DataFrame
 
 
 def packed_sequences(docs: DataFrame, placements: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
-    """Fill the bins of ``pack_documents``: ``token_ids``, and the ``doc_ids`` and ``offsets`` of the pieces."""
+    """Fill the bins of ``pack_documents``: ``token_ids``, and the ``doc_ids`` and ``offsets`` of the pieces.
+
+    Texts, tokenizer and capacity must be those that were packed. A placed piece that is missing or has
+    another length fails the job, since its bin would be wrong. Documents without a placement are ignored.
+    """
     encoder = LibraryEncoder(definition).share(docs.sparkSession)
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -103,7 +107,10 @@ def packed_sequences(docs: DataFrame, placements: DataFrame, definition: str, en
     encoded = docs.select("doc_id", text_version(), ids.alias("ids"))
     pieces = encoded.selectExpr("doc_id", "version", f"inline({cut}) AS (token_start, ids)")
     in_order = F.sort_array(F.collect_set(F.struct("bin_offset", "doc_id", "ids")))
-    bins = pieces.join(placements, ["doc_id", "version", "token_start"]).groupBy("bin_id").agg(in_order.alias("pieces"))
+    mismatch = F.raise_error(F.format_string("The tokens of document %d are not those that were packed", "doc_id"))
+    checked = F.when(F.size("ids") == F.col("n_tokens"), F.col("ids")).otherwise(mismatch)
+    filled = placements.join(pieces, ["doc_id", "version", "token_start"], "left").withColumn("ids", checked)
+    bins = filled.groupBy("bin_id").agg(in_order.alias("pieces"))
     return bins.selectExpr(
         "bin_id", "flatten(pieces.ids) AS token_ids", "pieces.doc_id AS doc_ids", "pieces.bin_offset AS offsets"
     )

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from creditloom.llm.packing import Packing, pack_documents, pack_lengths, packed_sequences
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
@@ -65,5 +66,13 @@ def test_sequences_hold_whole_texts_and_keep_copies_apart(spark, definition, lib
         assert len(sequence.token_ids) <= 64 and [texts[doc_id] for doc_id in sequence.doc_ids].count("twin") < 2
 
 
+def test_sequences_are_not_filled_from_other_texts_or_at_another_capacity(spark, definition):
+    docs = table(spark, "doc_id long, text string, source string", [(7, prose(random.Random(16), 80), None)])
+    placements = pack_documents(docs, definition, Packing(64))
+    for texts, capacity in ((docs, 32), (docs.selectExpr("doc_id", "reverse(text) AS text"), 64)):
+        with pytest.raises(SparkRuntimeException, match="document 7"):
+            packed_sequences(texts, placements, definition, 1, capacity).collect()
+
+
 def test_an_empty_table_has_no_bins(spark, definition):
     assert pack_documents(table(spark, "doc_id long, text string, source string", []), definition).isEmpty()
