@@ -3,8 +3,8 @@ import pytest
 from creditloom.concurrency import map_concurrently
 from creditloom.jobs.intake import publish_records
 from creditloom.sources.deliveries import Delivery
-from creditloom.sources.filesystem import exists, list_names
-from creditloom.sources.scratch import lasting_folder, scratch_folder, scratch_scope, shared_folder
+from creditloom.sources.filesystem import exists
+from creditloom.sources.scratch import lasting_folder, scratch_folder, scratch_scope
 from creditloom.sources.tables import read_records
 from tests.applicants import APPLICATIONS, BODIES
 from tests.support import AS_OF, files_of
@@ -30,11 +30,10 @@ def test_a_scope_that_fails_is_cleared_too(spark):
     assert not exists(spark, folder)
 
 
-def test_a_job_leaves_its_output_and_no_scratch_table(spark, tmp_path):
-    def scratch_names() -> list[str]:
-        return [name for name in list_names(spark, shared_folder(spark)) if name.startswith("creditloom-")]
-
-    before = scratch_names()
+def test_a_job_leaves_its_output_and_no_scratch_table(spark, tmp_path, monkeypatch):
+    # Other applications may be using the session's folder.
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("creditloom.sources.scratch.shared_folder", lambda spark: str(shared))
     folder = publish_records(Delivery(*(files_of(spark, [body]) for body in BODIES)), str(tmp_path), AS_OF)
-    assert scratch_names() == before
+    assert list(shared.iterdir()) == []
     assert read_records(spark, folder).applications.count() == len(APPLICATIONS)
