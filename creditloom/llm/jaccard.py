@@ -14,6 +14,7 @@ one document, which is linked through any of their texts. An empty table gives a
 """
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -145,7 +146,7 @@ def _find_visits(docs: DataFrame, join: JaccardJoin, workspace: Workspace) -> tu
         .where("visitors > 1 AND largest_partner >= smallest")
         .select("home", "doc_id", "largest_partner", "indexed", "load", _block_count("total", join).alias("blocks"))
     )
-    return sets, visits, workspace.store(texts.join(visits, "doc_id", "left_semi"))
+    return sets, visits, workspace.store(texts.join(visits, "doc_id", "left_semi").distinct())
 
 
 def _describe_sets(texts: DataFrame, join: JaccardJoin, workspace: Workspace) -> DataFrame:
@@ -210,18 +211,29 @@ def _block_count(load: str, join: JaccardJoin) -> Column:
 
 
 def _search(tiles: DataFrame, texts: DataFrame, join: JaccardJoin, spanning: bool) -> DataFrame:
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _search_tile(*_read_tile(batches, join), join, spanning).to_batches()
+
     members = tiles.select("home", "tile", "doc_id", "label", "probes", "indexed", "largest_partner")
-    grouped = members.join(texts, "doc_id").groupBy("home", "tile")
-    return grouped.applyInArrow(lambda tile: _search_tile(tile, join, spanning), _LINKS)
+    return members.join(texts, "doc_id").groupBy("home", "tile").applyInArrow(search_tile, _LINKS)
+
+
+def _read_tile(batches: Iterator[pa.RecordBatch], join: JaccardJoin) -> tuple[pa.Table, Hashes]:
+    """A tile's members and their sets. Repetition can make the texts far larger, so they are never held at once."""
+    members, sets = [], []
+    for batch in batches:
+        # Copied, because any one column of a batch keeps all of it in memory.
+        members += batch.drop_columns("text").to_pylist()
+        sets.append(join.sets(batch["text"]))
+    return pa.Table.from_pylist(members), Hashes(*map(np.concatenate, zip(*sets)))
 
 
-def _search_tile(tile: pa.Table, join: JaccardJoin, spanning: bool) -> pa.Table:
+def _search_tile(tile: pa.Table, sets: Hashes, join: JaccardJoin, spanning: bool) -> pa.Table:
     """The links between the labels of each probing document and the smaller indexed ones.
 
     Sets of documents are bitmaps in Python integers. With ``spanning``, a link unites two labels'
     documents, and a search skips those that are united with its probe.
     """
-    sets = join.sets(tile["text"].combine_chunks())
     order = np.lexsort((tile["doc_id"].to_numpy(), sets.counts))
     index, sizes = InvertedIndex(sets.take(order)), sets.counts[order].tolist()
     labels, probes, indexed, largest = (
