@@ -15,33 +15,35 @@ from creditloom.operators.metrics import roc_auc
 from creditloom.operators.sampling import is_labelled
 from creditloom.schemas import APPLICATION_COLUMNS
 from creditloom.sources.filesystem import write_json
-from creditloom.sources.scratch import scratch_table
+from creditloom.sources.scratch import scratch_scope, scratch_table
 from creditloom.sources.sinks import write_tables
 from creditloom.sources.versions import new_version
 
 _log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def recalibrate(intake: Intake, model: RiskModel, output_path: str, as_of: date) -> DataFrame:
     """Each distinct labelled application with its score, ``calibrated_probability`` and the ``auc`` of all.
 
     Features are built as for scoring, and the model stays as it is. One new version under ``output_path``
-    gets the ``Calibration``, a summary and the rejected files and records. Without any labelled
-    application the result is empty, and an earlier calibration remains the current one.
+    gets the ``Calibration``, these ``scores``, a summary and the rejected files and records. Without any
+    labelled application the result is empty, and an earlier calibration remains the current one.
     """
     labelled = feature_table(intake.records, as_of, model.feature_set).where(is_labelled())
     scores = scratch_table(model.score(labelled).select(*APPLICATION_COLUMNS, "probability_1"), "scores")
     if scores.isEmpty():
         _log.warning("There is no labelled application to calibrate on")
-        return scores.selectExpr("*", "double(NULL) AS calibrated_probability", "double(NULL) AS auc")
+        return scores.limit(0).selectExpr("*", "double(NULL) AS calibrated_probability", "double(NULL) AS auc")
 
     spark = scores.sparkSession
     calibration, measured = run_concurrently(
         spark, lambda: Calibration.fit(scores), lambda: roc_auc(scores, "probability_1").first()
     )
+    calibrated = calibration.apply(scores).withColumn("auc", F.lit(measured.auc).cast("double"))
     with new_version(spark, output_path) as folder:
         calibration.write_into(folder)
-        write_tables(intake.rejects, folder)
+        written = write_tables({"scores": calibrated, **intake.rejects}, folder)
         write_json(spark, f"{folder}/summary.json", {**measured.asDict(), "as_of": str(as_of)})
     _log.info("Published a calibration for a model with ROC AUC %s in %s", measured.auc, folder)
-    return calibration.apply(scores).withColumn("auc", F.lit(measured.auc).cast("double"))
+    return written["scores"]

@@ -80,6 +80,7 @@ def folds_without_holdout(matrix: DataFrame, count: int = 5) -> Folds:
     return Folds.deal(matrix.where("NOT is_holdout"), count)
 
 
+@scratch_scope()
 def train(
     delivery: Delivery,
     model_path: str,
@@ -92,8 +93,8 @@ def train(
     """Tune over ``grid`` in five folds, refit the winner, measure it on the holdout and save it.
 
     ``features`` narrows the model's inputs, for example to the list that a selection job kept. One new
-    version under ``model_path`` gets the model, the ``trials`` and the rejected files and records.
-    Strict mode fails on any reject before it writes anything.
+    version under ``model_path`` gets the model, its ``scores``, the ``trials`` and the rejected files and
+    records. Strict mode fails on any reject before it writes anything.
     """
     features = feature_set.names() if features is None else tuple(features)
     intake = take_in(delivery, as_of, strict)
@@ -101,6 +102,7 @@ def train(
     return _tune_and_publish(matrix, model_path, as_of, grid, feature_set, features, intake.rejects)
 
 
+@scratch_scope()
 def select_tune_refit(
     records: Records,
     model_paths: Mapping[str, str],
@@ -168,12 +170,12 @@ def _tune_and_publish(
         _log.info("%s%s", trial.summary(), " (best)" if trial is best else "")
 
     model = RiskModel(fit(best.setting, folds.examples), features, feature_set)
-    scores = predict(model.classifier, matrix)
-    holdout_auc = roc_auc(scores.where("is_holdout"), "probability_1").first().auc
+    tables = {"scores": predict(model.classifier, matrix), "trials": trial_table(spark, trials), **reports}
 
     with new_version(spark, model_path) as folder:
         model.write_into(spark, folder)
-        write_tables({"trials": trial_table(spark, trials), **reports}, folder)
+        scores = write_tables(tables, folder)["scores"]
+        holdout_auc = roc_auc(scores.where("is_holdout"), "probability_1").first().auc
         write_json(spark, f"{folder}/summary.json", {**best.summary(), "holdout_auc": holdout_auc, "as_of": str(as_of)})
     _log.info("Published a model with holdout ROC AUC %s in %s", holdout_auc, folder)
     return TrainingRun(model, folder, trials, best, scores, holdout_auc)

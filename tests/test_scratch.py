@@ -1,15 +1,30 @@
 import pytest
 
 from creditloom.concurrency import map_concurrently
-from creditloom.jobs.intake import publish_records
+from creditloom.jobs.intake import publish_records, take_in
+from creditloom.jobs.recalibration import recalibrate
+from creditloom.jobs.training import train
+from creditloom.ml.families import BoostedTrees
 from creditloom.sources.deliveries import Delivery
 from creditloom.sources.filesystem import exists
-from creditloom.sources.scratch import lasting_folder, scratch_folder, scratch_scope
+from creditloom.sources.scratch import lasting_folder, scratch_folder, scratch_scope, shared_folder
 from creditloom.sources.tables import read_records
-from tests.applicants import APPLICATIONS, BODIES
+from tests.applicants import APPLICATIONS, BODIES, LABELLED
 from tests.support import AS_OF, files_of
 
 
+@pytest.fixture
+def shared(spark, tmp_path, monkeypatch):
+    """A folder for one test's scratch tables. Checkpoints stay in the session's, which others may be using."""
+    shared_folder(spark)
+    monkeypatch.setattr("creditloom.sources.scratch.shared_folder", lambda spark: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
+def _delivery(spark, bodies=BODIES) -> Delivery:
+    return Delivery(*(files_of(spark, [body]) for body in bodies))
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     before = scratch_folder(spark, "before")
     with scratch_scope():
@@ -30,10 +45,19 @@ def test_a_scope_that_fails_is_cleared_too(spark):
     assert not exists(spark, folder)
 
 
-def test_a_job_leaves_its_output_and_no_scratch_table(spark, tmp_path, monkeypatch):
-    # Other applications may be using the session's folder.
-    shared = tmp_path / "shared"
-    monkeypatch.setattr("creditloom.sources.scratch.shared_folder", lambda spark: str(shared))
-    folder = publish_records(Delivery(*(files_of(spark, [body]) for body in BODIES)), str(tmp_path), AS_OF)
+def test_a_job_leaves_its_output_and_no_scratch_table(spark, tmp_path, shared):
+    folder = publish_records(_delivery(spark), str(tmp_path), AS_OF)
     assert list(shared.iterdir()) == []
     assert read_records(spark, folder).applications.count() == len(APPLICATIONS)
+
+
+def test_the_scores_of_training_and_recalibration_outlive_their_scratch_tables(spark, tmp_path, shared):
+    run = train(_delivery(spark), str(tmp_path / "model"), AS_OF, [BoostedTrees(trees=1, depth=1)])
+    assert list(shared.iterdir()) == [] and run.scores.count() == len(LABELLED)
+
+    header_only = (BODIES[0].splitlines()[0], *BODIES[1:])
+    for bodies, labelled in ((BODIES, len(LABELLED)), (header_only, 0)):
+        intake = take_in(_delivery(spark, bodies), AS_OF)
+        before = set(shared.iterdir())
+        calibrated = recalibrate(intake, run.model, str(tmp_path / "calibration"), AS_OF)
+        assert set(shared.iterdir()) == before and len(calibrated.collect()) == labelled
