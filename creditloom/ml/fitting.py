@@ -14,6 +14,7 @@ from creditloom.ml.families import Setting
 from creditloom.schemas import APPLICATION_COLUMNS
 from creditloom.sources.scratch import checkpoint
 from creditloom.sources.tables import small_table
+from creditloom.validation import NoExamplesError
 
 # An ensemble makes hundreds of passes, so a task should be worth launching and still fit in memory.
 # Partitions first grow in number up to SPREAD_PARTITIONS, then in size, and then in number again.
@@ -47,7 +48,7 @@ def count_examples(examples: DataFrame) -> tuple[int, int]:
     counts = ("count_if(target = 0)", "count_if(target = 1)", f"count_if(NOT {_FITS_FLOATS})")
     negatives, positives, clipped = examples.selectExpr(*counts).first()
     if not negatives + positives:
-        raise ValueError("There are no labelled applications to fit a model on")
+        raise NoExamplesError("There are no labelled applications to fit a model on")
     if clipped:
         _log.warning("%d examples have a feature beyond %g, which counts as that much", clipped, _LARGEST_FLOAT)
     return negatives, positives
@@ -89,14 +90,15 @@ def unscored(matrix: DataFrame) -> DataFrame:
     return matrix.limit(0).drop("features").withColumns(nothing)
 
 
-def importance_table(spark: SparkSession, model: Model, names: Sequence[str]) -> DataFrame:
-    """Each feature's share of the impurity decrease in a tree ensemble, ranked; ties go by name."""
-    shares = sorted(zip(names, model.featureImportances.toArray().tolist()), key=lambda pair: (-pair[1], pair[0]))
+def importance_table(spark: SparkSession, model: Model | None, names: Sequence[str]) -> DataFrame:
+    """Each feature's share of the impurity decrease in a tree ensemble, or 0 without one, ranked; ties go by name."""
+    importances = model.featureImportances.toArray().tolist() if model else [0.0] * len(names)
+    shares = sorted(zip(names, importances), key=lambda pair: (-pair[1], pair[0]))
     rows = [(name, share, rank) for rank, (name, share) in enumerate(shares, start=1)]
     return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
 
-def stump_table(spark: SparkSession, model: AdaBoostModel, names: Sequence[str]) -> DataFrame:
+def stump_table(spark: SparkSession, model: AdaBoostModel | None, names: Sequence[str]) -> DataFrame:
     """A boosted-stump model, one row per stump. ``alpha`` is the stump's say in the discrete form."""
     rows = [
         (
@@ -110,7 +112,7 @@ def stump_table(spark: SparkSession, model: AdaBoostModel, names: Sequence[str])
             stump.error,
             2 * abs(stump.left_vote),
         )
-        for number, stump in enumerate(model.stumps, start=1)
+        for number, stump in enumerate(model.stumps if model else [], start=1)
     ]
     return small_table(
         spark,

@@ -1,4 +1,8 @@
-"""Fitting, tuning, saving and applying models."""
+"""Fitting, tuning, saving and applying models.
+
+Without a labelled application there is no model. A query with a row per such application or per stump is
+then empty. One that must score other applications, or rank features by elimination, raises ``NoExamplesError``.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -26,6 +30,7 @@ from creditloom.schemas import APPLICATION_COLUMNS, APPLICATION_KEY
 from creditloom.sources.deliveries import Delivery
 from creditloom.sources.scratch import scratch_folder
 from creditloom.sources.tables import read_records, small_table
+from creditloom.validation import NoExamplesError
 
 DEFAULT_FOREST = RandomForest(trees=100, depth=10, min_leaf=1)
 SCORING_SETTING = BoostedTrees(trees=100, depth=3, learning_rate=0.1)
@@ -34,10 +39,9 @@ SCORING_SETTING = BoostedTrees(trees=100, depth=3, learning_rate=0.1)
 # has an answer in about a minute. Choose features for a real model with ``selection.DEFAULT_MAX_FIT_ROWS``.
 QUICK_FIT_ROWS = 200
 
-_SELECTED_SCORES = (
-    "selection_rule string, uid string, name_contract_type string, target int, is_holdout boolean, "
-    "probability_1 double, feature_count int, mean_aucs array<double>, learning_rate double, holdout_auc double"
-)
+_SCORES = "uid string, name_contract_type string, target int, is_holdout boolean, probability_1 double"
+_WINNER = "learning_rate double, holdout_auc double"
+_SELECTED_SCORES = f"selection_rule string, {_SCORES}, feature_count int, mean_aucs array<double>, {_WINNER}"
 
 
 def random_forest(spark: SparkSession, data_dir: str, setting: RandomForest = DEFAULT_FOREST) -> DataFrame:
@@ -67,8 +71,9 @@ def adaboost_real(spark: SparkSession, data_dir: str, stumps: int = 50, learning
 
 
 def feature_importance(spark: SparkSession, data_dir: str, setting: RandomForest = DEFAULT_FOREST) -> DataFrame:
-    """The features that the random forest relies on."""
-    forest = training.fit_without_holdout(_matrix(spark, data_dir), setting)
+    """The features that the random forest relies on. Without a labelled application, all have importance 0."""
+    matrix = _matrix(spark, data_dir)
+    forest = None if matrix.isEmpty() else training.fit_without_holdout(matrix, setting)
     return importance_table(spark, forest, FEATURE_NAMES)
 
 
@@ -138,7 +143,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str, setting: BoostedTrees =
 def training_job(spark: SparkSession, data_dir: str, grid: Sequence[BoostedTrees] = TRAINING_GRID) -> DataFrame:
     """Tune and save a model from the labelled files, and return its scores for them."""
     delivery = Delivery.from_tables(spark, data_dir, "train")
-    run = training.train(delivery, scratch_folder(spark, "model"), REPORTING_DATE, grid)
+    try:
+        run = training.train(delivery, scratch_folder(spark, "model"), REPORTING_DATE, grid)
+    except NoExamplesError:
+        return small_table(spark, [], f"{_SCORES}, {_WINNER}")
     return run.scores.select(
         *APPLICATION_COLUMNS,
         "is_holdout",
@@ -233,4 +241,5 @@ def _fit_and_score(spark: SparkSession, data_dir: str, setting: Setting) -> tupl
 
 
 def _boost_stumps(spark: SparkSession, data_dir: str, setting: BoostedStumps) -> DataFrame:
-    return stump_table(spark, fit_matrix(setting, _matrix(spark, data_dir)), FEATURE_NAMES)
+    matrix = _matrix(spark, data_dir)
+    return stump_table(spark, None if matrix.isEmpty() else fit_matrix(setting, matrix), FEATURE_NAMES)

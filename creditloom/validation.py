@@ -1,4 +1,4 @@
-"""Argument checks and the error raised by strict mode."""
+"""Argument checks, and the errors raised for input that a job cannot go on with."""
 
 from collections.abc import Iterable
 
@@ -9,6 +9,10 @@ class RejectedInputError(ValueError):
     """Strict mode met files or records that it would otherwise have set aside."""
 
 
+class NoExamplesError(ValueError):
+    """A model was asked for, and there is no labelled application to fit it on."""
+
+
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     """Fail, naming every absent column, before any Spark job starts."""
     if not isinstance(df, DataFrame):

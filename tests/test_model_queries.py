@@ -13,6 +13,7 @@ from creditloom.plans.evaluation import queries as evaluation
 from creditloom.plans.models import queries as models
 from creditloom.plans.streams import queries as streams
 from creditloom.schemas import APPLICATION_COLUMNS, APPLICATION_KEY
+from creditloom.validation import NoExamplesError
 from tests.applicants import APPLICATIONS, IS_LATE, LABELLED, write_tables
 from tests.support import assert_same_rows, pairwise_auc, write_stored_table
 
@@ -44,18 +45,41 @@ QUERIES = {
     "correlated_features": evaluation.correlated_features,
 }
 
+EMPTY_WITHOUT_LABELS = (
+    "random_forest",
+    "boosted_trees",
+    "score_deciles",
+    "out_of_fold_scores",
+    "adaboost_discrete",
+    "adaboost_real",
+    "training_job",
+    "select_tune_refit_job",
+)
+
 LATE, TARGETS = np.array([(IS_LATE.get(uid, False), target) for uid, _, target in LABELLED]).T
 
 
-@pytest.fixture(scope="module")
-def result(spark, tmp_path_factory):
+def _results(spark, folder, names):
     """A query's result as a pandas table. Small jobs mostly wait, so several run at once."""
-    folder = write_tables(tmp_path_factory.mktemp("book"))
     with ThreadPoolExecutor(6) as pool:
-        runs = {name: pool.submit(lambda run: run(spark, folder).toArrow(), query) for name, query in QUERIES.items()}
+        runs = {name: pool.submit(lambda run: run(spark, folder).toArrow(), QUERIES[name]) for name in names}
         yield lambda name: runs[name].result().to_pandas()
 
 
+@pytest.fixture(scope="module")
+def result(spark, tmp_path_factory):
+    yield from _results(spark, write_tables(tmp_path_factory.mktemp("book")), QUERIES)
+
+
+@pytest.fixture(scope="module")
+def unlabelled_result(spark, tmp_path_factory):
+    path = tmp_path_factory.mktemp("unlabelled")
+    folder = write_tables(path)
+    write_stored_table(path / "flags.parquet", "flags", [("U0", "Cash loans", None)])
+    write_stored_table(path / "flag_files.parquet", "flag_files", [])
+    yield from _results(spark, folder, [*EMPTY_WITHOUT_LABELS, "feature_importance", "scoring_job"])
+
+
 @pytest.mark.parametrize("name", ["random_forest", "boosted_trees", "training_job"])
 def test_models_rank_their_holdout(result, name):
     scores = result(name)
@@ -89,12 +113,17 @@ def test_calibration_gives_late_and_punctual_payers_their_default_rates(result):
     assert scores.calibrated_probability.mean() == pytest.approx(TARGETS.mean())
 
 
-@pytest.mark.parametrize("name", ["random_forest", "boosted_trees", "score_deciles", "out_of_fold_scores"])
-def test_without_a_labelled_application_nothing_is_scored(spark, result, tmp_path, name):
-    folder = write_tables(tmp_path)
-    write_stored_table(tmp_path / "flags.parquet", "flags", [("U0", "Cash loans", None)])
-    scores = QUERIES[name](spark, folder)
-    assert scores.columns == list(result(name)) and scores.isEmpty()
+@pytest.mark.parametrize("name", EMPTY_WITHOUT_LABELS)
+def test_without_a_labelled_application_nothing_is_scored(result, unlabelled_result, name):
+    scores = unlabelled_result(name)
+    assert list(scores) == list(result(name)) and scores.empty
+
+
+def test_without_a_labelled_application_no_feature_matters_and_scoring_fails(unlabelled_result):
+    importance = unlabelled_result("feature_importance").sort_values("importance_rank")
+    assert list(importance.feature) == sorted(FEATURE_NAMES) and not importance.importance.any()
+    with pytest.raises(NoExamplesError):
+        unlabelled_result("scoring_job")
 
 
 @pytest.mark.parametrize("name", ["scoring_job", "stream_scoring"])
