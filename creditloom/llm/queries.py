@@ -16,6 +16,8 @@ from creditloom.llm.chat import format_chats
 from creditloom.llm.credentials import find_credentials
 from creditloom.llm.documents import document_key, splice, text_or_empty
 from creditloom.llm.jaccard import near_duplicate_groups
+from creditloom.llm.lattice import read_lattice
+from creditloom.llm.likelihood import score_documents
 from creditloom.llm.neighbours import nearest_neighbours
 from creditloom.llm.packing import pack_documents
 from creditloom.llm.quality import DEFAULT_CUTOFF, RuleEnsemble, RuleLearner
@@ -25,6 +27,7 @@ from creditloom.llm.tokenizing import read_tokenizer
 from creditloom.sources.scratch import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 1
 
 # DuckDB statements for the same results, over the tables as views.
@@ -132,3 +135,10 @@ def embedding_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that are no snapshot of another, rendered, with the spans to train on."""
     return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability over all its segmentations, with word counts from six sevenths of them."""
+    is_training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_documents(docs, read_lattice(spark, PIECE_VOCABULARY), is_training)

@@ -29,14 +29,23 @@ class Hashes(NamedTuple):
         return Hashes(values[is_new], sums_of(is_new, self.counts))
 
 
-def words_of(texts: pa.Array) -> Hashes:
-    """The stretches between ASCII white space, with A to Z in lower case. Null has none."""
+def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A dictionary of words as bytes, the codes of all texts' words end to end, and how many each text has.
+
+    Words are the stretches between ASCII white space, with A to Z in lower case. Null has none.
+    """
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     coded = parts.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
     # White space at either end of a text leaves an empty part.
     is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
-    return Hashes(hash_values(coded.dictionary)[codes[is_word]], sums_of(is_word, lengths_of(parts)))
+    return coded.dictionary.cast(pa.binary()), codes[is_word], sums_of(is_word, lengths_of(parts))
+
+
+def words_of(texts: pa.Array) -> Hashes:
+    """The hashes of the ``coded_words``."""
+    words, codes, counts = coded_words(texts)
+    return Hashes(hash_values(words)[codes], counts)
 
 
 def shingles_of(words: Hashes, width: int) -> Hashes:
