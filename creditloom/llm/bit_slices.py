@@ -7,6 +7,7 @@ read off from the most significant slice of that sum downwards. See Rinfret, O'N
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ from creditloom.llm.vector_tiles import Block, Tiling, cheapest_matches, finite_
 
 DEFAULT_SCALE = 256
 
-# Between vectors whose squared lengths are below this, every inner product fits a signed 64-bit integer.
-_LARGEST_SQUARE = 9e18
+# A tile reports any larger score as this one, which no long holds. It may yet lose to other tiles' scores.
+_OVERFLOW = 10**19
 
 
 def top_inner_products(
@@ -28,27 +29,28 @@ def top_inner_products(
     Both tables have a ``vec_id`` and an ``embedding``, and other columns are ignored. Each component
     becomes ``floor(scale * x)``, the score is the inner product, and ties go to the smaller id. A query
     never finds its own id or a vector of another length. Repeated rows count once. Rows without an id
-    take no part, nor do vectors that are null, have a null or non-finite component, or are so long that
-    a score could pass 64 bits. An empty table gives an empty result.
+    take no part, nor do vectors that are null or have a null or non-finite component. Vectors of any size
+    are compared exactly, and the job fails only if a score that is to be returned does not fit 64 bits.
+    An empty table gives an empty result.
     """
-    queries, candidates = (_quantised(side, scale) for side in (queries, candidates))
-    matches = cheapest_matches(queries, candidates, k, _search_tile, "long", tiling)
-    return matches.withColumn("score", -F.col("cost")).drop("cost")
+    sides = finite_vectors(queries), finite_vectors(candidates)
+    matches = cheapest_matches(*sides, k, partial(_search_tile, scale), "decimal(20, 0)", tiling)
+    overflow = F.raise_error(F.format_string("The score of vector %d for query %d overflows", "vec_id", "query_id"))
+    return matches.withColumn("score", F.coalesce(F.expr("try_cast(-cost AS long)"), overflow)).drop("cost")
 
 
-def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    fitting = finite_vectors(embeddings).where(square < _LARGEST_SQUARE)
-    return fitting.withColumn("embedding", F.transform(scaled, lambda component: F.floor(component)))
+def _search_tile(scale: int, queries: Block, candidates: Block, k: int) -> Iterator[tuple[np.ndarray, list[int]]]:
+    index = _SliceIndex(_quantised(candidates.vectors, scale))
+    for query_id, vector in zip(*queries):
+        sums, constant = index.weighted_sum(_quantised(vector, scale))
+        rows = _top_rows(sums, _bitmaps(candidates.ids != query_id), k)
+        yield rows, [max(-_OVERFLOW, min(-constant - value, _OVERFLOW)) for value in _values_at(sums, rows)]
 
 
-def _search_tile(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    index = _SliceIndex(candidates.vectors)
-    for query_id, weights in zip(*queries):
-        sums, constant = index.weighted_sum(weights)
-        rows = _top_rows(sums, _bitmaps(candidates.ids != query_id), k)
-        yield rows, np.array([-constant - value for value in _values_at(sums, rows)], np.int64)
+def _quantised(vectors: np.ndarray, scale: int) -> np.ndarray:
+    """As machine integers where their differences fit those, and otherwise as Python's."""
+    floors = np.floor(vectors.astype(float) * scale)
+    return floors.astype(np.int64) if np.abs(floors).max(initial=0) < 2**62 else np.frompyfunc(int, 1, 1)(floors)
 
 
 class _SliceIndex:
@@ -79,8 +81,8 @@ class _SliceIndex:
             total, carries = _add_bitmaps(np.concatenate([terms, carries]))
             sums.append(total)
 
-        origins = self._minima + is_negative * (2**self._depth - 1)
-        return np.stack(sums), sum(weight * origin for weight, origin in zip(weights.tolist(), origins.tolist()))
+        largest, pairs = 2**self._depth - 1, zip(weights.tolist(), self._minima.tolist())
+        return np.stack(sums), sum(weight * (minimum + largest * (weight < 0)) for weight, minimum in pairs)
 
 
 def _add_bitmaps(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +120,7 @@ def _values_at(sums: np.ndarray, rows: np.ndarray) -> list[int]:
 
 def _bitmaps(bits: np.ndarray) -> np.ndarray:
     """Pack the last axis into 64-bit words."""
-    packed = np.packbits(bits, axis=-1, bitorder="little")
+    packed = np.packbits(bits.astype(bool), axis=-1, bitorder="little")
     words = np.zeros((*bits.shape[:-1], -(-bits.shape[-1] // 64)), np.uint64)
     words.view(np.uint8)[..., : packed.shape[-1]] = packed
     return words

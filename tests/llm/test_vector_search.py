@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from creditloom.llm.bit_slices import top_inner_products
 from creditloom.llm.neighbours import nearest_neighbours
@@ -13,7 +14,7 @@ EMBEDDINGS = "vec_id long, embedding array<float>"
 TILINGS = [Tiling(), Tiling(queries=40, candidates=70)]
 
 
-def _vectors() -> list[tuple]:
+def _vectors(huge: float) -> list[tuple]:
     """A third are one vector, many others differ by less than a quantisation step, and some are odd."""
     rng = np.random.default_rng(17)
     spread = rng.normal(size=(120, 24)) * rng.choice([0.01, 1, 300], size=(120, 1))
@@ -21,7 +22,7 @@ def _vectors() -> list[tuple]:
     vectors = np.float32([*spread, *crowded, *[spread[1]] * 100]).tolist()
     vectors += np.float32(rng.normal(size=(6, 1500))).tolist()
     vectors += [None, [], [], [0.0] * 24, [1.0, None] * 12, [math.nan] * 24, [-math.inf] * 24] * 2
-    vectors += [[1.0], [2.0**100] * 24] * 2
+    vectors += [[1.0], [huge] * 24] * 2
     return list(zip(rng.permutation(len(vectors)).tolist(), vectors))
 
 
@@ -44,7 +45,7 @@ def _untidy(spark, rows):
 
 @pytest.mark.parametrize("tiling", TILINGS)
 def test_neighbours_are_those_of_measuring_every_pair(spark, tiling):
-    rows = _vectors()
+    rows = _vectors(2.0**100)
     usable = {vec_id: vector for vec_id, vector in rows if _is_finite(vector) and any(vector)}
     expected = _best(usable, 10, lambda one, other: float(np.sqrt(np.square(np.subtract(one, other)).sum())))
     embeddings = _untidy(spark, rows)
@@ -53,15 +54,24 @@ def test_neighbours_are_those_of_measuring_every_pair(spark, tiling):
 
 @pytest.mark.parametrize("tiling", TILINGS)
 def test_top_scores_are_those_of_multiplying_every_pair(spark, tiling):
-    rows = _vectors()
+    rows = [*_vectors(2.0**21), (-1, [2.0**25] + [0.0] * 23)]
     finite = {vec_id: [math.floor(256 * value) for value in vector] for vec_id, vector in rows if _is_finite(vector)}
-    usable = {vec_id: vector for vec_id, vector in finite.items() if math.sumprod(vector, vector) < 2**63}
-    expected = _best(usable, 5, lambda one, other: -math.sumprod(one, other))
+    expected = _best(finite, 5, lambda one, other: -math.sumprod(one, other))
     embeddings = _untidy(spark, rows)
     found = top_inner_products(embeddings, embeddings, tiling=tiling)
     assert_same_rows(found, [(*row[:3], -row[3]) for row in expected])
 
 
+def test_huge_vectors_take_part_and_only_a_returned_overflow_fails(spark):
+    vectors = [[2e7, 0.0], [0.5, 0.5], [3.0, 2.0**100], [-(2.0**100), 0.0]]
+    query, candidates = table(spark, EMBEDDINGS, [(9, [1.0, 0.0])]), table(spark, EMBEDDINGS, enumerate(vectors))
+    expected = [(9, 1, 0, 1_310_720_000_000), (9, 2, 2, 196_608), (9, 3, 1, 32_768)]
+    for tiling in (Tiling(), Tiling(candidates=1)):
+        assert_same_rows(top_inner_products(query, candidates, k=3, tiling=tiling), expected)
+    with pytest.raises(SparkRuntimeException, match="vector 3 for query 9 overflows"):
+        top_inner_products(query, candidates, k=4).collect()
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
 def test_without_other_vectors_nothing_is_found(spark, search):
     none, one = table(spark, EMBEDDINGS, []), table(spark, EMBEDDINGS, [(1, [1.0, 2.0])])
