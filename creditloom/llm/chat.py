@@ -10,8 +10,9 @@ stay, ordered by role and then by the SHA-256 of the text, and those without a n
 role is ``unknown``, a null text is empty, and texts of any length are used whole. Repeated rows count
 once, rows without a ``conv_id`` are left out, and an empty log gives an empty result.
 
-Messages are ranked across the cluster and then handled in *parts* of ``part_turns``, so an endless
-conversation fills no task, however its turns are numbered.
+Messages are ranked across the cluster and then handled in *parts*, so an endless conversation fills no
+task, however its turns are numbered. After every ``part_turns`` messages, the next user message opens a
+new part. An answer therefore always stays with its question, like the sentences of one text.
 """
 
 import re
@@ -54,21 +55,21 @@ class ChatTemplate:
 def format_chats(
     messages: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = DEFAULT_PART_TURNS
 ) -> DataFrame:
-    """The maximal conversations, rendered. One row per ``conv_id`` and ``part``, which is 0 for ordinary ones.
+    """The maximal conversations, rendered. One row per ``conv_id`` and ``part``, from 0 to before ``n_parts``.
 
-    ``text`` holds ``n_turns`` messages. ``trained_spans`` has the ``start`` and ``end``, in code points,
-    of each stretch that the loss applies to.
+    An ordinary conversation is one part. ``text`` holds ``n_turns`` messages. ``trained_spans`` has the
+    ``start`` and ``end``, in code points, of each stretch that the loss applies to.
     """
     place = F.struct(*_ORDER).alias("place")
     with Workspace(messages.sparkSession, "chats") as workspace:
-        numbered = workspace.store(_numbered(messages, part_turns))
+        numbered = _in_parts(messages, part_turns, workspace)
         kept = store_result(_maximal_parts(numbered, workspace), "maximal-chats")
         # Only the messages beyond a first part need theirs looked up, and most logs have none.
         overflow = store_result(numbered.where("part > 0").select("conv_id", place, "part"), "chat-overflow")
 
     placed = _cleaned(messages).select("*", place).join(overflow, ["conv_id", "place"], "left").fillna(0, "part")
     in_order = F.sort_array(F.collect_set(F.struct(*_ORDER, "text")))
-    parts = placed.groupBy(*_PART).agg(in_order.alias("messages")).join(kept, _PART, "left_semi")
+    parts = placed.groupBy(*_PART).agg(in_order.alias("messages")).join(kept, _PART)
 
     def render(message: Column) -> Column:
         head = F.concat(F.lit(template.opening), template.defuse(message["role"]), F.lit(template.after_role))
@@ -87,6 +88,7 @@ def format_chats(
     texts = F.transform("rendered", lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.separator)))
     return parts.withColumn("rendered", F.transform("messages", render)).select(
         *_PART,
+        "n_parts",
         F.size("rendered").alias("n_turns"),
         F.array_join(texts, "").alias("text"),
         F.aggregate("rendered", nothing, locate)["spans"].alias("trained_spans"),
@@ -94,27 +96,35 @@ def format_chats(
 
 
 def maximal_conversations(messages: DataFrame, part_turns: int = DEFAULT_PART_TURNS) -> DataFrame:
-    """``conv_id`` and ``part`` of the conversations that begin no longer one. Of equal ones, the first stays.
+    """The parts of the conversations that begin no longer one. Of equal conversations, the first stays.
 
     Conversations are compared by 128-bit hashes of their roles and texts. No text is shuffled.
     """
     with Workspace(messages.sparkSession, "chats") as workspace:
-        numbered = workspace.store(_numbered(messages, part_turns))
+        numbered = _in_parts(messages, part_turns, workspace)
         return store_result(_maximal_parts(numbered, workspace), "maximal-chats")
 
 
-def _numbered(messages: DataFrame, part_turns: int) -> DataFrame:
+def _in_parts(messages: DataFrame, part_turns: int, workspace: Workspace) -> DataFrame:
     """Each different message without its text: its ``position`` from 1, its ``part``, and whether it ``is_last``."""
     if part_turns < 1:
         raise ValueError(f"A part must have at least one turn, got {part_turns}")
     digests = _cleaned(messages).drop("text").distinct().withColumn("messages", F.lit(1))
-    return running_totals(digests, _ORDER, ["messages"], by=["conv_id"]).selectExpr(
+    ranked = running_totals(digests, _ORDER, ["messages"], by=["conv_id"]).selectExpr(
         "conv_id",
         *_ORDER,
         "messages_before + 1 AS position",
-        f"messages_before div {part_turns} AS part",
+        f"messages_before div {part_turns} AS stretch",
         "messages_before + 1 = messages_total AS is_last",
     )
+    ranked = workspace.store(ranked)
+
+    later = ranked.where("stretch > 0")
+    cuts = later.groupBy("conv_id", "stretch").agg(F.expr("min(position) FILTER (WHERE role = 'user') AS cut"))
+    counted = cuts.withColumn("cuts", F.count("cut").over(Window.partitionBy("conv_id").orderBy("stretch")))
+    placed = later.join(counted, ["conv_id", "stretch"]).withColumn("part", F.expr("cuts - IF(position < cut, 1, 0)"))
+    first = ranked.where("stretch = 0").withColumnRenamed("stretch", "part")
+    return first.unionByName(workspace.store(placed.select(*first.columns)))
 
 
 def _maximal_parts(numbered: DataFrame, workspace: Workspace) -> DataFrame:
@@ -126,7 +136,8 @@ def _maximal_parts(numbered: DataFrame, workspace: Workspace) -> DataFrame:
     firsts = prefixes.where("is_last").groupBy("position", *_HASH).agg(F.min("conv_id").alias("conv_id"))
     continued = prefixes.selectExpr("position - 1 AS position", *(f"previous_{half} AS {half}" for half in _HASH))
     maximal = firsts.join(continued.distinct(), ["position", *_HASH], "left_anti")
-    return prefixes.select(*_PART).distinct().join(maximal, "conv_id", "left_semi")
+    parts = prefixes.select(*_PART).distinct().join(maximal, "conv_id", "left_semi")
+    return parts.withColumn("n_parts", F.count("*").over(Window.partitionBy("conv_id")))
 
 
 def _cleaned(messages: DataFrame) -> DataFrame:

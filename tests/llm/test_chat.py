@@ -15,6 +15,17 @@ def rendered(turns) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
+def _rendered_parts(turns: list, part_turns: int) -> list[str]:
+    parts, is_due = [[]], False
+    for number, turn in enumerate(turns):
+        is_due |= number > 0 and number % part_turns == 0
+        if is_due and turn[0] == "user":
+            parts.append([])
+            is_due = False
+        parts[-1].append(turn)
+    return list(map(rendered, parts))
+
+
 @pytest.mark.parametrize("part_turns", [4096, 3])
 def test_only_conversations_that_begin_no_other_are_rendered(spark, part_turns):
     rng = random.Random(18)
@@ -28,7 +39,7 @@ def test_only_conversations_that_begin_no_other_are_rendered(spark, part_turns):
         for number, turn in enumerate(turns)
     ]
     expected = {
-        conv_id: rendered(turns)
+        conv_id: _rendered_parts(turns, part_turns)
         for conv_id, turns in chats.items()
         if not any(
             longer[: len(turns)] == turns and (longer != turns or other < conv_id) for other, longer in chats.items()
@@ -37,8 +48,8 @@ def test_only_conversations_that_begin_no_other_are_rendered(spark, part_turns):
     messages = with_clashes(table(spark, MESSAGES, rng.sample(rows, len(rows)) + rows[:99]), "part", "position", "high")
     found = {}
     for part in format_chats(messages, part_turns=part_turns).orderBy("part").collect():
-        assert part.n_turns <= part_turns
-        found[part.conv_id] = found.get(part.conv_id, "") + part.text
+        found.setdefault(part.conv_id, []).append(part.text)
+        assert (part.part + 1, part.n_parts) == (len(found[part.conv_id]), len(expected[part.conv_id]))
     assert found == expected
 
 
