@@ -7,7 +7,7 @@ The buckets grow in number with the corpus, so one task never sorts more than ab
 Two things keep that so for any corpus:
 
 - Of a fingerprint that is frequent in a batch, only the first sighting goes to its bucket. The others
-  wait in a block of their own and get its answer by a salted join.
+  wait, still packed, and ask for its answer once per batch.
 - Where one shuffle would cut batches into tiny blocks, the buckets are reached in several, as in a
   radix sort. Each thins out the frequent fingerprints again.
 """
@@ -22,8 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from creditloom.llm.arrays import list_array, mix, runs_of, starts_run, sums_of
+from creditloom.llm.arrays import lengths_of, list_array, mix, owners_of, runs_of, starts_run, sums_of
 from creditloom.llm.grouping import with_group_totals
 from creditloom.llm.workspace import Workspace
 
@@ -34,7 +36,11 @@ _WAITING = -1
 _BLOCKS = (
     "bucket long, lane long, high array<int>, low array<int>, doc_id array<long>, note array<long>, proxies array<long>"
 )
-_ANSWERS = "doc_id long, note long, frequency long, first_doc long, first_note long, awaited long"
+_ANSWER = ("frequency", "first_doc", "first_note")
+_AWAITED = (
+    "awaited long, origin long, doc_ids array<long>, notes array<long>, "
+    "answer struct<frequency: long, first_doc: long, first_note: long>"
+)
 
 
 class Sightings(NamedTuple):
@@ -58,6 +64,13 @@ class Exchange:
     fan_out_bits: int = 14
 
 
+class Summary(NamedTuple):
+    """What a task makes of the shared sightings that it has at hand, before any of them becomes a row."""
+
+    schema: str = "doc_id long, note long, frequency long, first_doc long, first_note long"
+    condense: Callable[[pa.Table], pa.Table] = lambda shared: shared
+
+
 class _Entries(NamedTuple):
     """Sightings under way. ``proxies`` counts the documents that one stands for, or is 0 if none waits for it."""
 
@@ -77,8 +90,9 @@ def shared_fingerprints(
     workspace: Workspace,
     exchange: Exchange = Exchange(),
     shorten: bool = True,
+    summary: Summary = Summary(),
 ) -> DataFrame:
-    """The sightings of every fingerprint that ``sight`` finds in more than one document.
+    """The sightings of every fingerprint that ``sight`` finds in more than one document, or their ``summary``.
 
     Each has its ``doc_id`` and ``note``, and three values that are equal for all sightings of its
     fingerprint: their ``frequency``, and ``first_doc`` and ``first_note``, the smallest among them.
@@ -101,12 +115,21 @@ def shared_fingerprints(
     blocks = rows.mapInArrow(deal_batches, _BLOCKS)
     for deal in later:
         blocks = blocks.groupBy("bucket", "lane").applyInArrow(_dealing_again(deal), _BLOCKS)
-    answers = workspace.store(blocks.groupBy("bucket", "lane").applyInArrow(_answer, _ANSWERS))
+    schema = StructType.fromDDL(f"{summary.schema}, {_AWAITED}")
+    no_rows = to_arrow_schema(schema).empty_table()
 
-    told = {name: (F.max, f"own.{name}") for name in ("frequency", "first_doc", "first_note")}
-    waiting = answers.where("awaited IS NOT NULL").select("doc_id", "note", "awaited", F.struct(*told).alias("own"))
-    answered = with_group_totals(waiting, ["awaited"], ["doc_id", "note"], **told).drop("own")
-    return answers.where("awaited IS NULL").unionByName(answered.where("frequency IS NOT NULL")).drop("awaited")
+    def answer(bucket: pa.Table) -> pa.Table:
+        if bucket["bucket"][0].as_py() == _WAITING:
+            return pa.concat_tables([no_rows, _questions(bucket)], promote_options="default")
+        shared, awaited = _answer(bucket)
+        return pa.concat_tables([no_rows, summary.condense(shared), awaited], promote_options="default")
+
+    answers = workspace.store(blocks.groupBy("bucket", "lane").applyInArrow(answer, schema))
+    told = {name: (F.max, f"answer.{name}") for name in _ANSWER}
+    waiting = answers.where("awaited IS NOT NULL").select(*StructType.fromDDL(_AWAITED).names)
+    answered = with_group_totals(waiting, ["awaited"], ["origin"], **told).drop("answer").dropna()
+    late = answered.groupBy("origin").applyInArrow(lambda asked: summary.condense(_unpacked(asked)), summary.schema)
+    return answers.where("awaited IS NULL").select(*late.columns).unionByName(late)
 
 
 def _deal(entries: _Entries, shift: int, lanes: int) -> pa.Table:
@@ -147,12 +170,31 @@ def _thin_out(entries: _Entries) -> tuple[_Entries, _Entries]:
     return entries._replace(proxies=proxies).take(~waits), entries.take(waits)
 
 
-def _answer(blocks: pa.Table) -> pa.Table:
-    """The shared entries of one bucket. Those that are waited for, and those that wait, name their fingerprint."""
+def _questions(blocks: pa.Table) -> pa.Table:
+    """The waiting entries of one batch, in one row per fingerprint."""
     entries = _entries(blocks)
-    if blocks["bucket"][0].as_py() == _WAITING:
-        return _answers(entries, [pa.nulls(len(entries.note), pa.int64())] * 3, None)
+    entries = entries.take(np.argsort(entries.fingerprint, kind="stable"))
+    starts, sizes = runs_of(entries.fingerprint)
+    return pa.table(
+        {
+            "awaited": entries.fingerprint[starts].view(np.int64),
+            "origin": np.full(len(starts), blocks["lane"][0].as_py()),
+            "doc_ids": list_array(entries.doc_id, sizes),
+            "notes": list_array(entries.note, sizes),
+        }
+    )
 
+
+def _unpacked(asked: pa.Table) -> pa.Table:
+    """The sightings of questions that have got their answers."""
+    doc_ids, notes = (asked[name].combine_chunks() for name in ("doc_ids", "notes"))
+    answers = asked.select(_ANSWER).take(owners_of(lengths_of(doc_ids)))
+    return pa.table([doc_ids.flatten(), notes.flatten(), *answers.columns], ["doc_id", "note", *_ANSWER])
+
+
+def _answer(blocks: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The shared sightings of one bucket, and the answers that others wait for."""
+    entries = _entries(blocks)
     entries = entries.take(np.argsort(entries.fingerprint))
     _, sizes = runs_of(entries.fingerprint)
     entries = entries.take(np.repeat(sizes > 1, sizes) | (entries.proxies > 1))
@@ -165,14 +207,10 @@ def _answer(blocks: pa.Table) -> pa.Table:
     first_doc = per_entry(np.minimum, entries.doc_id)
     first_note = per_entry(np.minimum, np.where(entries.doc_id == first_doc, entries.note, np.iinfo(np.int64).max))
     shared = per_entry(np.logical_or, (entries.doc_id != first_doc) | (entries.proxies > 1))
-    found = [frequency[shared], first_doc[shared], first_note[shared]]
-    return _answers(entries.take(shared), found, entries.proxies[shared] == 0)
-
-
-def _answers(entries: _Entries, found: list, not_awaited: np.ndarray | None) -> pa.Table:
-    awaited = pa.array(entries.fingerprint.view(np.int64), mask=not_awaited)
-    names = ["doc_id", "note", "frequency", "first_doc", "first_note", "awaited"]
-    return pa.table([entries.doc_id, entries.note, *found, awaited], names)
+    sightings = pa.table([entries.doc_id, entries.note, frequency, first_doc, first_note], ["doc_id", "note", *_ANSWER])
+    answer = pa.StructArray.from_arrays([frequency, first_doc, first_note], _ANSWER)
+    awaited = pa.table({"awaited": entries.fingerprint.view(np.int64), "answer": answer})
+    return sightings.filter(shared), awaited.filter(shared & (entries.proxies > 0))
 
 
 def _blocks(entries: _Entries, buckets: np.ndarray, lane: int) -> pa.Table:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import mix, sums_of
 from creditloom.llm.divide_skip import InvertedIndex
 from creditloom.llm.documents import texts_of
-from creditloom.llm.fingerprints import Exchange, Sightings, shared_fingerprints
+from creditloom.llm.fingerprints import Exchange, Sightings, Summary, shared_fingerprints
 from creditloom.llm.grouping import connected_components, with_group_totals
 from creditloom.llm.shingles import Hashes, shingles_of, words_of
 from creditloom.llm.workspace import Workspace, prepare_python_tasks, store_result
@@ -124,12 +124,13 @@ def _find_visits(docs: DataFrame, join: JaccardJoin, workspace: Workspace) -> tu
     sets = _describe_sets(texts, join, workspace)
     shingle_count = sets.agg(F.sum("size")).first()[0] or 0
     in_order = texts.sortWithinPartitions("doc_id", "text")
-    shared = shared_fingerprints(in_order, partial(_sight, join), shingle_count, workspace, join.exchange)
+    counts = Summary("doc_id long, magnitude int, home long, shingles long", _count_classes)
+    shared = shared_fingerprints(in_order, partial(_sight, join), shingle_count, workspace, join.exchange, True, counts)
 
     # If two documents first meet at a shingle, they share at most the rest of either set from there on.
-    classes = shared.groupBy("doc_id", "frequency", F.col("first_doc").alias("home")).count()
-    commoner = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("home"))
-    rests = classes.withColumn("rest", F.sum("count").over(commoner))
+    classes = shared.groupBy("doc_id", "magnitude", "home").agg(F.sum("shingles").alias("shingles"))
+    commoner = Window.partitionBy("doc_id").orderBy(F.desc("magnitude"), F.desc("home"))
+    rests = classes.withColumn("rest", F.sum("shingles").over(commoner))
     rests = rests.groupBy("doc_id", "home").agg(F.max("rest").alias("rest"))
 
     part, whole = join.ratio.as_integer_ratio()
@@ -173,6 +174,14 @@ def _sight(join: JaccardJoin, batch: pa.RecordBatch) -> Sightings:
     return Sightings(values, np.repeat(batch["doc_id"].to_numpy()[firsts], counts), np.zeros(len(values), np.int64))
 
 
+def _count_classes(shared: pa.Table) -> pa.Table:
+    """A document's shingles per home and per power of two of their frequency, which is all that orders them."""
+    _, magnitude = np.frexp(shared["frequency"].to_numpy())
+    classes = pa.table({"doc_id": shared["doc_id"], "magnitude": magnitude, "home": shared["first_doc"]})
+    counted = classes.group_by(classes.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counted.rename_columns({"count_all": "shingles"})
+
+
 def _own_tiles(visits: DataFrame) -> DataFrame:
     """Each home's visitors in blocks. One in sixteen also joins an earlier block, so near copies connect across."""
     block = F.expr("pmod(xxhash64(doc_id), blocks)")
