@@ -52,13 +52,14 @@ class RuleEnsemble:
     def probability(self, statistics: str) -> Column:
         """The chance of good quality, from the column of ``text_statistics`` with the given name."""
         terms = [F.when(_holds(rule, statistics), weight).otherwise(0.0) for rule, weight in self.weights.items()]
-        return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
+        chance = 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
+        return F.when(F.col(statistics)["words"] > 0, chance).otherwise(0.0)
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the chance that each whole ``text`` is good, in place of any column of that name.
 
-        Nothing but the text matters, so repeated rows score alike. Null scores as the empty text, and an
-        empty table stays empty.
+        Nothing but the text matters, so repeated rows score alike. A null, empty or blank text scores 0,
+        since it has nothing to learn from although it breaks no rule. An empty table stays empty.
         """
         require_columns(docs, ["text"])
         prepare_python_tasks(docs.sparkSession)
@@ -101,7 +102,7 @@ class RuleLearner:
         """Learn from the documents whose ``label`` is 0 or 1. Other labels and null ids are ignored.
 
         Repeated rows count once, and a document with both labels counts for both. Without examples
-        of both classes there are no rules, and every text gets the smoothed share of good ones.
+        of both classes there are no rules, and every text with words gets the smoothed share of good ones.
         """
         require_columns(labels, ["doc_id", label])
         prepare_python_tasks(docs.sparkSession)

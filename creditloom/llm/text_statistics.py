@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import bytes_of, ranges, starts_run, sums_of
+from creditloom.llm.arrays import bytes_of, offsets_of, ranges, starts_run, sums_of
 from creditloom.llm.shingles import shingles_of, words_of
 
 # Any text repeats more words the longer it gets, so repeats are counted within stretches of this many.
@@ -16,6 +16,7 @@ _STRETCH_WORDS = 200
 _PUNCTUATION = ".,;:'\"()-"
 _BYTE_CLASSES = {
     "capital_share": string.ascii_uppercase.encode(),
+    "vowel_share": b"aeiouAEIOU",
     "digit_share": string.digits.encode(),
     "punctuation_share": _PUNCTUATION.encode(),
     "symbol_share": "".join(sign for sign in string.punctuation if sign not in _PUNCTUATION).encode(),
@@ -29,6 +30,7 @@ STATISTICS = (
     "repeated_word_share",
     "repeated_phrase_share",
     "stutter_share",
+    "sentences_per_word",
     *_BYTE_CLASSES,
 )
 
@@ -36,8 +38,8 @@ STATISTICS = (
 def text_statistics(text: Column) -> Column:
     """A struct of the ``STATISTICS``, all 0 for a null or empty text.
 
-    A phrase is three words, and a stutter is a word that equals the one before it. The remaining
-    shares are of the text's UTF-8 bytes.
+    A phrase is three words, a stutter is a word that equals the one before it, and a sentence ends with a
+    word that ends in a full stop or a question mark. The remaining shares are of the text's UTF-8 bytes.
     """
     return F.arrow_udf(_measure, ", ".join(f"{name} double" for name in STATISTICS))(text)
 
@@ -58,10 +60,17 @@ def _measure(texts: pa.Array) -> pa.Array:
         _share(words.counts - in_stretches.distinct().counts, words.counts),
         _share(phrases.counts - phrases.distinct().counts, phrases.counts),
         _share(sums_of(stutters, words.counts), words.counts),
+        _share(_count_sentences(content, lengths), words.counts),
         *(_share(byte_counts[:, list(members)].sum(axis=1), lengths) for members in _BYTE_CLASSES.values()),
     ]
     return pa.StructArray.from_arrays(values, STATISTICS)
 
 
+def _count_sentences(content: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    offsets, ends = offsets_of(lengths), np.flatnonzero((content == ord(".")) | (content == ord("?"))) + 1
+    ends = ends[(content.take(ends, mode="clip") <= ord(" ")) | np.isin(ends, offsets)]
+    return np.diff(np.searchsorted(ends, offsets, "right"))
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)

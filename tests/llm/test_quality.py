@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,9 +40,11 @@ def model(docs, labels):
 
 def test_statistics_by_hand(spark):
     prepare_python_tasks(spark)
-    texts = documents(spark, enumerate(["Go go go go\n12, é#", None, ""]))
+    texts = documents(spark, enumerate(["Go go go go\n12, é#", None, "", "Is 1.5 less? It is."]))
     found = by_key(texts.select("doc_id", text_statistics(F.col("text")).alias("of")), "doc_id")
-    assert list(found[0].of) == pytest.approx([6, 19 / 6, 3 / 6, 1 / 4, 3 / 6, *(n / 19 for n in (1, 2, 1, 1, 1, 2))])
+    byte_shares = [count / 19 for count in (1, 4, 2, 1, 1, 1, 2)]
+    assert list(found[0].of) == pytest.approx([6, 19 / 6, 3 / 6, 1 / 4, 3 / 6, 0, *byte_shares])
+    assert found[3].of.sentences_per_word == 2 / 5
     assert list(found[1].of) == list(found[2].of) == [0] * len(STATISTICS)
 
 
@@ -60,6 +63,21 @@ def test_a_few_rules_sort_held_out_documents(docs, model):
     assert len(kept ^ {doc_id for doc_id in range(200, 400) if doc_id % 10 >= 3}) <= 4
 
 
+def test_the_weights_solve_the_lasso_and_a_replay_gives_the_scores(docs, model):
+    rows = model.score(docs).withColumn("of", text_statistics(F.col("text"))).orderBy("doc_id").collect()
+    holds = np.array(
+        [[all((row.of[name] > at) == above for name, above, at in rule) for rule in model.weights] for row in rows]
+    )
+    weights = np.array(list(model.weights.values()))
+    chances = 1 / (1 + np.exp(-model.intercept - holds @ weights))
+    assert [row.score for row in rows] == pytest.approx(chances)
+
+    # At the optimum, the log loss pulls on each weight just as hard as the penalty does.
+    misses = (chances - (np.arange(400) % 10 >= 3))[:200]
+    assert misses.mean() == pytest.approx(0, abs=2e-4)
+    assert misses @ holds[:200] / 200 == pytest.approx(-RuleLearner.penalty * np.sign(weights), abs=2e-4)
+
+
 def test_the_fit_ignores_layout_repeats_and_unusable_labels(spark, docs, labels, model):
     odd_labels = table(spark, LABELS, [(None, 1), (300, None), (301, 7), (9999, 0)])
     shuffled = with_clashes(docs.union(docs).repartition(5), "label", "statistics", "features")
@@ -74,16 +92,16 @@ def test_a_model_survives_json(model):
 def test_rules_compile_to_the_logistic_of_their_weights(spark):
     rows = list(enumerate(["STOP NOW", "STOP NOW", "STOP IT RIGHT NOW", "stop now", None, ""]))
     scored = SHOUTING.score(with_clashes(documents(spark, rows), "score"))
-    assert_same_rows(scored, [(*row, 1 / (1 + math.exp(3 if row[0] < 2 else -2))) for row in rows])
+    assert_same_rows(scored, [(*row, bool(row[1]) / (1 + math.exp(3 if row[0] < 2 else -2))) for row in rows])
     kept = SHOUTING.keep_good(with_clashes(documents(spark, rows), "score"))
-    assert_same_rows(kept, [(*row, "clash") for row in rows[2:]])
+    assert_same_rows(kept, [(*row, "clash") for row in rows[2:4]])
 
 
 def test_odd_texts_get_scores_and_long_ones_are_judged_whole(spark, model):
     rng = random.Random(11)
     junk_after_prose = f"{prose(rng, 500)} {' '.join(f'{word.upper()}!!' for word in words(rng, 200_000))}"
     scores = [row.score for row in model.score(documents(spark, enumerate([*ODD_TEXTS, junk_after_prose]))).collect()]
-    assert all(0 < score < 1 for score in scores) and scores[-1] < 0.5
+    assert scores[:3] == [0, 0, 0] and all(0 < score < 1 for score in scores[3:]) and scores[-1] < 0.5
 
 
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, docs, labels):
