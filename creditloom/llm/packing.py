@@ -3,6 +3,9 @@
 Only a document that is longer than a sequence is cut, and nothing is dropped. The pieces are dealt to
 shards by hash, which gives each shard the corpus's mix of sources however large one of them is. Each
 shard is packed by best-fit decreasing: a piece goes to the fullest bin that has room and no conflict.
+
+Only the pieces of one shard can share a bin, so near duplicates need to be known only there. Each shard
+finds them by MinHash sketches, for a fraction of what an exact join of the corpus costs.
 """
 
 import math
@@ -15,11 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.llm.arrays import list_array, mix, owners_of
 from creditloom.llm.documents import text_version
+from creditloom.llm.shingles import shingles_of, words_of
 from creditloom.llm.tokenizing import LibraryEncoder
 from creditloom.llm.workspace import Workspace, prepare_python_tasks, store_result
 from creditloom.validation import require_columns
 
+# A sketch has the smallest shingle hash in each of 24 times 4 parts of the hash space. At a Jaccard
+# similarity of 0.8, all but about one pair in 100,000 agree on some band of four.
+_BANDS, _BAND_WIDTH, _SHINGLE_WORDS = 24, 4, 5
+
 _PLACEMENTS = (
     "doc_id long, version long, source string, cluster long, "
     "token_start long, n_tokens int, bin_id long, bin_offset int"
@@ -50,32 +59,40 @@ def pack_documents(
 ) -> DataFrame:
     """``pack_lengths`` for whole texts, each as long as its tokens and an end token.
 
-    ``cluster`` is an integer that duplicates share, such as a near-duplicate component. By default equal
-    texts are a cluster. A null or empty text is the end token alone, and in no default cluster.
+    ``cluster`` is an integer that duplicates share, such as a ``component_id`` of the Jaccard join. By default,
+    texts whose sketches share a band are a cluster: equal and nearly equal ones, and some that share less.
+    A null, empty or blank text is the end token alone, and in no default cluster.
     """
     require_columns(docs, ["doc_id", "text", "source"])
-    encoder = LibraryEncoder(definition).share(docs.sparkSession)
-
-    def count_tokens(texts: pa.Array) -> pa.Array:
-        return encoder.value.encode(texts).value_lengths()
-
-    cluster = F.when(F.col("text") != "", text_version()) if cluster is None else cluster
-    length = F.arrow_udf(count_tokens, "int")("text") + 1
-    measured = docs.select("doc_id", text_version(), "source", cluster.alias("cluster"), length.alias("n_tokens"))
-    return pack_lengths(measured, packing)
+    encoder, is_sketched = LibraryEncoder(definition).share(docs.sparkSession), cluster is None
+
+    def measure(texts: pa.Array) -> pa.Array:
+        sketches = _sketches(texts) if is_sketched else pa.nulls(len(texts), pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([encoder.value.encode(texts).value_lengths(), sketches], ["tokens", "sketch"])
+
+    measured = docs.select(
+        "doc_id",
+        text_version(),
+        "source",
+        F.lit(cluster).alias("cluster"),
+        F.arrow_udf(measure, "tokens int, sketch array<int>")("text").alias("of"),
+    )
+    return pack_lengths(measured.withColumn("n_tokens", F.col("of.tokens") + 1), packing, F.col("of.sketch"))
 
 
-def pack_lengths(measured: DataFrame, packing: Packing = Packing()) -> DataFrame:
+def pack_lengths(measured: DataFrame, packing: Packing = Packing(), sketch: Column | None = None) -> DataFrame:
     """Place documents, given as ``doc_id``, text ``version``, ``source``, ``cluster`` and ``n_tokens``.
 
     There is a row for each piece: its ``n_tokens`` from ``token_start`` on lie at ``bin_offset`` in ``bin_id``.
     A null source or cluster conflicts with nothing. Rows without an id or without tokens are left out,
     repeated rows count once, other columns are ignored, and of equally long pieces the smaller id goes first.
-    An empty table gives an empty result.
+    Documents of a shard that are linked by shared elements of their ``sketch`` get the smallest of their ids
+    as their cluster. An empty table gives an empty result.
     """
     require_columns(measured, ["doc_id", "version", "source", "cluster", "n_tokens"])
     prepare_python_tasks(measured.sparkSession)
-    traits = F.expr("min(struct(bigint(n_tokens) AS length, string(source) AS source, bigint(cluster) AS cluster))")
+    given = map(F.expr, ("bigint(n_tokens) AS length", "string(source) AS source", "bigint(cluster) AS cluster"))
+    traits = F.min(F.struct(*given, F.lit(sketch).cast("array<int>").alias("sketch")))
     keys = (F.col(key).cast("long").alias(key) for key in ("doc_id", "version"))
     documents = measured.where("doc_id IS NOT NULL").groupBy(*keys).agg(traits.alias("traits"))
     # Before the aggregation, Spark would push this filter down and tokenise every text a second time for it.
@@ -116,9 +133,38 @@ def packed_sequences(docs: DataFrame, placements: DataFrame, definition: str, en
     )
 
 
+def _sketches(texts: pa.Array) -> pa.ListArray:
+    """A hash of each band that has any shingle. One pass finds all minima (Li, Owen and Zhang, 2012)."""
+    shingles, slots, unset = shingles_of(words_of(texts), _SHINGLE_WORDS), _BANDS * _BAND_WIDTH, 2**64 - 1
+    minima = np.full(len(texts) * slots, unset, np.uint64)
+    places = owners_of(shingles.counts) * slots + (shingles.values % slots).astype(np.int64)
+    np.minimum.at(minima, places, shingles.values)
+    bands = minima.reshape(len(texts), _BANDS, _BAND_WIDTH)
+    is_used = (bands < unset).any(axis=2)
+    return list_array(mix(bands).sum(axis=2)[is_used].astype(np.int32), is_used.sum(axis=1))
+
+
+def _with_sketch_clusters(pieces: pa.Table) -> pa.Table:
+    doc_ids, parents, holders = pieces["doc_id"].to_pylist(), {}, {}
+
+    def root(doc_id: int) -> int:
+        while (parent := parents.setdefault(doc_id, doc_id)) != doc_id:
+            parents[doc_id] = parents[parent]
+            doc_id = parent
+        return doc_id
+
+    for doc_id, sketch in zip(doc_ids, pieces["sketch"].to_pylist()):
+        for other in {holders.setdefault(band, doc_id) for band in sketch or ()}:
+            kept, absorbed = sorted((root(doc_id), root(other)))
+            parents[absorbed] = kept
+    given = zip(doc_ids, pieces["cluster"].to_pylist())
+    clusters = pa.array([root(doc_id) if doc_id in parents else cluster for doc_id, cluster in given], pa.int64())
+    return pieces.drop_columns(["cluster", "sketch"]).append_column("cluster", clusters)
+
+
 def _pack_shard(pieces: pa.Table, packing: Packing) -> pa.Table:
     ties = [(key, "ascending") for key in ("doc_id", "version", "token_start")]
-    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
+    pieces = _with_sketch_clusters(pieces).sort_by([("n_tokens", "descending"), *ties])
     seats = min(packing.per_source or 0, len(pieces))
     sources, bits = _seat_masks(pieces["source"].to_pylist(), seats, first_bit=0)
     clusters, _ = _seat_masks(pieces["cluster"].to_pylist(), 1, first_bit=bits)

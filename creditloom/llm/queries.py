@@ -103,7 +103,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_placements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 2,048 that keep sources and copies apart."""
+    """The place of every document's tokens in sequences of 2,048 that keep sources and near duplicates apart."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents"), read_tokenizer(spark, TOKENIZER))
 
 

@@ -14,7 +14,7 @@ from creditloom.llm import queries
 from tests.llm.corpus import repeated_spans, without
 from tests.llm.test_chat import rendered
 from tests.llm.test_credentials import sure_parts
-from tests.support import assert_same_rows, by_key, pairwise_auc
+from tests.support import assert_same_rows, by_key, pairwise_auc, table
 
 
 def _sha256(content: str | bytes) -> str:
@@ -57,7 +57,7 @@ def test_a_query_matches_its_statement(spark, folder, ask, query, statement):
     assert_same_rows(query(spark, folder), ask(statement))
 
 
-def test_quality_scores_predict_held_out_labels(spark, folder, ask, texts):
+def test_quality_scores_predict_held_out_labels_without_seeing_them(spark, folder, ask, texts, tmp_path):
     scores = by_key(queries.quality_scores(spark, folder), "doc_id")
     assert set(scores) == set(texts)
     for doc_id, row in scores.items():
@@ -66,6 +66,11 @@ def test_quality_scores_predict_held_out_labels(spark, folder, ask, texts):
     assert sum(row.predicted == label for row, label in held_out) >= 0.95 * len(held_out)
     assert pairwise_auc([row.score for row, _ in held_out], [label for _, label in held_out]) > 0.9
 
+    (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
+    flipped = [(doc_id, label ^ scores[doc_id].held_out) for doc_id, label, _ in ask("FROM labels")]
+    table(spark, "doc_id long, quality int", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert_same_rows(queries.quality_scores(spark, str(tmp_path)), scores.values())
+
 
 def test_the_round_trip_has_the_digests_of_the_library(spark, folder, definition, ids):
     library = Tokenizer.from_str(definition)
@@ -92,9 +97,12 @@ def test_stored_tokens_lie_end_to_end(spark, folder, ids):
     assert_same_rows(queries.stored_tokens(spark, folder), zip(ids, accumulate(counts, initial=0), counts, checksums))
 
 
-def test_placements_hold_all_tokens_in_well_filled_bins(spark, folder, ids):
-    per_document, per_bin = Counter(), Counter()
-    for piece in queries.sequence_placements(spark, folder).collect():
+def test_placements_hold_all_tokens_in_well_filled_bins_without_conflicts(spark, folder, ask, ids):
+    per_document, per_bin, pieces = Counter(), Counter(), queries.sequence_placements(spark, folder).collect()
+    components = {doc_id: component for doc_id, _, component in ask(queries.DUPLICATE_GROUPS_SQL)}
+    for groups in (components, dict(ask("SELECT doc_id, source FROM documents"))):
+        assert len({(piece.bin_id, groups[piece.doc_id]) for piece in pieces}) == len(pieces)
+    for piece in pieces:
         per_document[piece.doc_id] += piece.n_tokens
         per_bin[piece.bin_id] += piece.n_tokens
     assert per_document == {doc_id: len(one) + 1 for doc_id, one in ids.items()}

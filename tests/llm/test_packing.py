@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from creditloom.llm.packing import Packing, pack_documents, pack_lengths, packed_sequences
-from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, all_links, edited, prose, shingle_set, with_clashes
 from tests.support import assert_same_rows, table
 
 MEASURED = "doc_id long, version long, source string, cluster long, n_tokens long"
@@ -66,6 +66,22 @@ def test_sequences_hold_whole_texts_and_keep_copies_apart(spark, definition, lib
         assert len(sequence.token_ids) <= 64 and [texts[doc_id] for doc_id in sequence.doc_ids].count("twin") < 2
 
 
+def test_near_duplicates_share_no_bin_and_other_texts_fill_the_room(spark, definition):
+    rng = random.Random(32)
+    originals = [prose(rng, rng.randint(5, 90)) for _ in range(40)]
+    texts = dict(enumerate(edited(rng, text, rng.randint(0, 1)) for text in originals for _ in range(8)))
+    docs = table(spark, "doc_id long, text string, source string", [(*row, None) for row in texts.items()])
+    placed = pack_documents(docs, definition).collect()
+    bins = {piece.doc_id: piece.bin_id for piece in placed}
+    links = all_links({doc_id: shingle_set(text) for doc_id, text in texts.items()})
+    assert sum(texts[one] != texts[other] for one, other in links) > 100
+    assert all(bins[one] != bins[other] for one, other in links)
+    assert sum(piece.n_tokens for piece in placed) > 0.8 * 2048 * len(set(bins.values()))
+
+    given = pack_documents(docs, definition, cluster=docs.doc_id % 2).collect()
+    assert len({(piece.bin_id, piece.doc_id % 2) for piece in given}) == len(texts)
+
+
 def test_sequences_are_not_filled_from_other_texts_or_at_another_capacity(spark, definition):
     docs = table(spark, "doc_id long, text string, source string", [(7, prose(random.Random(16), 80), None)])
     placements = pack_documents(docs, definition, Packing(64))
