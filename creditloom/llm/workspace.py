@@ -3,10 +3,12 @@
 import io
 import itertools
 import zipfile
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,13 +23,19 @@ BATCH_BYTES = 2 * 2**20
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARCHIVE = "creditloom-modules.zip"
 
+# Operators may run in several threads, which share their session's settings and files.
+_session_lock = Lock()
+_running_writes: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+
 
 def prepare_python_tasks(spark: SparkSession) -> None:
     """Send this library to the executors, once, and bound Arrow batches unless the session does so itself."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        spark.sparkContext.addPyFile(_write_archive(spark))
+    with _session_lock:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+        if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(_write_archive(spark))
 
 
 def store_result(df: DataFrame, label: str) -> DataFrame:
@@ -63,13 +71,19 @@ class Workspace:
 
 @contextmanager
 def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Have Spark free a write's shuffle files when it ends. The last of concurrent writes restores the setting."""
+    with _session_lock:
+        _running_writes[spark] += 1
+        _cleanup_before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _session_lock:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _cleanup_before.pop(spark))
 
 
 def _write_archive(spark: SparkSession) -> str:
