@@ -1,7 +1,7 @@
 import random
 import re
 
-from creditloom.llm.credentials import find_credentials, redact_credentials
+from creditloom.llm.credentials import DETECTORS, find_credentials, redact_credentials
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -58,6 +58,37 @@ def test_weak_candidates_need_a_complementary_part_nearby(spark):
     assert found == [parts for _, parts in LINKS]
 
 
+def _linked_parts(text: str, reach: int) -> list[tuple[str, int, int]]:
+    """The weak candidates that are reported, from comparing every two parts of a paragraph."""
+    breaks = [match.start() for match in re.finditer(r"\n[ \t\r]*\n", text)]
+    parts = [
+        (detector, *match.span(1), sum(at < match.start(1) for at in breaks))
+        for detector in DETECTORS
+        for match in re.finditer(detector.pattern, text, re.ASCII)
+        if len(match[1]) >= detector.weak_from
+    ]
+    return [
+        (f"linked_{detector.kind}", start, end)
+        for detector, start, end, scope in parts
+        if end - start < (detector.sure_from or len(text))
+        and any(
+            (detector.role == "secret") != (other.role == "secret") and max(start - last, first - end) <= reach
+            for other, first, last, other_scope in parts
+            if other_scope == scope
+        )
+    ]
+
+
+def test_links_are_those_of_comparing_every_two_parts(spark):
+    rng = random.Random(33)
+    bits = [ACCESS_ID, BARE_KEY, HEX, "user=sam", "password=tulip7", "host=db.example.test", "pg://a:b@c.test", "\n\n"]
+    texts = ["".join(f"{bit} {'é' * rng.randrange(50)} " for bit in rng.choices(bits, k=12)) for _ in range(300)]
+    expected = [(doc_id, *part) for doc_id, text in enumerate(texts) for part in _linked_parts(text, 30)]
+    assert 500 < len(expected) < sum(len(_linked_parts(text, 300)) for text in texts)
+    found = find_credentials(documents(spark, enumerate(texts)), reach=30).where("NOT is_sure")
+    assert_same_rows(found.select("doc_id", "kind", "start", "end"), expected)
+
+
 def test_redaction_touches_only_the_reported_parts(spark, capsys):
     cases = [(1, f"é token={HEX}x 😀 {ACCESS_ID}", "é token=# 😀 #"), (1, f"{HEX}!", "#!"), (None, f"({HEX})", "(#)")]
     cases += [(2, "user=sam password=tulip7", "user=# password=#")] * 2 + [(3, text, text) for text in ODD_TEXTS]
