@@ -1,4 +1,4 @@
-"""From raw documents to a packing plan for training sequences.
+"""From raw documents to token sequences that are ready to train on.
 
 Each stage works on all that the one before it kept. Its result is written as Parquet and read again, so
 a lost executor never costs more than part of one stage. All stages but the last return the columns
@@ -10,6 +10,7 @@ An empty table passes through all of them. Texts are used whole, whatever their
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.credentials import redact_credentials
 from creditloom.llm.documents import text_version, unused_name
 from creditloom.llm.jaccard import drop_near_duplicates
-from creditloom.llm.packing import pack_documents
+from creditloom.llm.packing import Packing, pack_documents, packed_sequences
 from creditloom.llm.queries import TOKENIZER, fit_quality_model, read_corpus_table
 from creditloom.llm.repeats import remove_repeats
 from creditloom.llm.tokenizing import read_tokenizer
@@ -26,33 +27,46 @@ from creditloom.sources.scratch import scratch_folder, scratch_scope
 from creditloom.sources.sinks import write_table
 from creditloom.sources.versions import new_version
 
+# The id of the tokenizer's <|endoftext|>.
+END_OF_TEXT = 49407
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. A null text is judged as empty, and equal texts alike."""
+    """Drop the rows that the quality classifier rejects, null and blank texts included. Equal texts fare alike."""
     return fit_quality_model(docs, sf_dir).keep_good(docs)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Rows without words or without an id all stay."""
+    """Keep the smallest id of each group of near duplicates. Rows without words or without an id all stay.
+
+    Rows with one id are one document, so repeated rows all stay or all go.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what a smaller id has said already, and drop the rows that this leaves blank. Null texts stay null."""
+    """Cut what a smaller id has said already, and drop the rows that this leaves blank. Null texts stay null.
+
+    Repeated rows are cut alike, and not against each other.
+    """
     is_changed = unused_name(docs, "is_changed")
     edited = _edit_texts(docs, remove_repeats, is_changed)
     return edited.where(~F.col(is_changed) | F.col("text").rlike(r"\S")).drop(is_changed)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder. Every row stays, and null texts stay null."""
+    """Replace credentials by a placeholder. Every row stays, repeated ones too, and null texts stay null."""
     is_changed = unused_name(docs, "is_changed")
     return _edit_texts(docs, redact_credentials, is_changed).drop(is_changed)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each document that has an id, once, in sequences of 2,048 tokens. A null text is an end token."""
-    return pack_documents(docs, read_tokenizer(spark, TOKENIZER))
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, packing: Packing = Packing()) -> DataFrame:
+    """Fill sequences with each document that has an id, once however often its row comes.
+
+    A sequence has its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces. A null text is an end token.
+    """
+    definition = read_tokenizer(spark, TOKENIZER)
+    return packed_sequences(docs, pack_documents(docs, definition, packing), definition, END_OF_TEXT, packing.capacity)
 
 
 STAGES = [
@@ -64,15 +78,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_path: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_path: str | None = None, packing: Packing = Packing()) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the last one's result.
 
     One new version under ``output_path``, or under a scratch folder, gets a table for each stage. A stage's
     intermediate tables are removed as soon as that is written.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    stages = dict(STAGES) | {"best_fit_packing": partial(pack_sequences, packing=packing)}
     with new_version(spark, output_path or scratch_folder(spark, "corpus")) as folder:
-        for name, stage in STAGES:
+        for name, stage in stages.items():
             with scratch_scope():
                 docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
@@ -91,5 +106,10 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="the folder that gets a new version with every stage's result")
+    parser.add_argument("--length", type=int, default=Packing.capacity, help="the most tokens in a sequence")
+    parser.add_argument(
+        "--per-source", type=int, default=Packing.per_source, help="the most pieces of a source in a sequence (0: any)"
+    )
     arguments = parser.parse_args()
-    run(session_builder("corpus pipeline").getOrCreate(), arguments.data, arguments.output)
+    limits = Packing(arguments.length, arguments.per_source or None)
+    run(session_builder("corpus pipeline").getOrCreate(), arguments.data, arguments.output, limits)
