@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from creditloom.llm.packing import Packing
 from creditloom.sources.versions import current_version
 from tests.llm.corpus import prose, with_clashes
 from tests.support import table
@@ -27,20 +28,28 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_i
     labels = [(doc_id, 1) for doc_id in (*texts, 303)] + [(doc_id, 0) for doc_id in junk]
     columns = _store(spark, tmp_path, [*(texts | junk | planted).items(), *odd], labels)
 
-    placements = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    sequences = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", Packing(4096, per_source=2)).collect()
     folder = current_version(spark, f"{tmp_path}/out")
     stages = [spark.read.parquet(f"{folder}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     good, distinct, cut, redacted = ({row.doc_id: row.text for row in stage.collect()} for stage in stages)
     assert all(stage.columns == columns for stage in stages)
     assert stages[-1].where("n_chars != length(text) OR spans != 'clash' OR is_changed != 'clash'").isEmpty()
 
-    assert good.keys() >= {*texts, *planted} and not good.keys() & junk.keys()
+    assert good.keys() >= {*texts, *planted} and not good.keys() & {*junk, 400, 401}
+    for stage, by_id in zip(stages, (good, distinct, cut, redacted)):
+        assert sorted(row.doc_id for row in stage.dropna(subset="doc_id").collect()) == sorted([*{*by_id} - {None}, 5])
     assert good.keys() - distinct.keys() == {300, 301}
     assert cut == distinct | {302: f"{own} "}
     assert redacted == cut | {303: f"{other} token=[REDACTED]"}
-    for doc_id in redacted.keys() - {None}:
-        placed = sum(piece.n_tokens for piece in placements if piece.doc_id == doc_id)
-        assert placed == len(library_ids(redacted[doc_id])) + 1
+
+    pieces = [
+        (doc_id, sequence.token_ids[start:end])
+        for sequence in sequences
+        for doc_id, start, end in zip(sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], None])
+    ]
+    ids = {doc_id: [*library_ids(redacted[doc_id]), *library_ids("<|endoftext|>")] for doc_id in {*redacted} - {None}}
+    expected = [(doc_id, one[at : at + 4096]) for doc_id, one in ids.items() for at in range(0, len(one), 4096)]
+    assert sorted(pieces) == sorted(expected) and max(len(sequence.token_ids) for sequence in sequences) == 4096
 
 
 def test_editing_stages_keep_blank_rows_unless_they_blanked_them(spark):
