@@ -42,10 +42,12 @@ class Delivery:
         return cls(*(read_file_table(spark, data_dir, name, data_set) for name in FILE_TABLES))
 
     @classmethod
-    def from_files(cls, spark: SparkSession, applications: str, accounts: str, enquiries: str) -> "Delivery":
+    def from_files(
+        cls, spark: SparkSession, applications: str, accounts: str, enquiries: str, strict_quotes: bool = False
+    ) -> "Delivery":
         """Plain CSV and JSON files of any size. Each path may name a file, a folder or a pattern."""
         documents = (read_json_files(spark, path) for path in (accounts, enquiries))
-        return cls(read_application_files(spark, applications), *documents)
+        return cls(read_application_files(spark, applications, strict_quotes), *documents)
 
     def parse(self) -> dict[str, DataFrame]:
         """The parsed rows of each table of files."""

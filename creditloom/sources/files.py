@@ -17,14 +17,27 @@ from creditloom.validation import fail_on_rejects
 OK = "ok"
 
 
-def read_files(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
-    """The files at a path, folder or pattern, each read whole, with their location as ``file_id``.
+def whole_files(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
+    """The files at a path, folder or pattern that have any bytes, each read whole, with their location as ``file_id``.
 
     A file that is not UTF-8 has a null body. ``only`` is a condition on ``_metadata`` that picks files.
     """
-    scan = spark.read.format("binaryFile").load(path)
+    scan = _scan(spark, path)
     picked = scan if only is None else scan.where(only)
-    files = picked.selectExpr("_metadata.file_path AS file_id", "try_validate_utf8(string(content)) AS body")
+    return picked.selectExpr("_metadata.file_path AS file_id", "try_validate_utf8(string(content)) AS body")
+
+
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """The ``bytes`` of the ``whole_files``, none of which is opened. Fails if the path has no file at all."""
+    scan = _scan(spark, path)
+    if not len(scan._jdf.inputFiles()):
+        raise FileNotFoundError(f"There is no file at {path}")
+    return scan.selectExpr("_metadata.file_path AS file_id", "length AS bytes")
+
+
+def read_files(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
+    """The ``whole_files`` and the empty ones."""
+    scan, files = _scan(spark, path), whole_files(spark, path, only)
 
     # Spark lists files of zero bytes but gives no row for them, which would hide a failed transfer.
     def location(name: str):
@@ -38,6 +51,10 @@ def read_files(spark: SparkSession, path: str, only: Column | None = None) -> Da
     return files.unionByName(empty.withColumn("body", F.lit("")))
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path)
+
+
 def status_without_body(files: DataFrame) -> Column:
     """The status of a file that has no body: its ``fault``, or else ``unreadable``."""
     return F.coalesce(*(name for name in files.columns if name == "fault"), F.lit("unreadable"))

@@ -22,6 +22,9 @@ from creditloom.validation import require_columns
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "error"}
 
+# Neighbouring records are alike, so they compress better in runs than dealt out one by one.
+_RECORDS_PER_RUN = 256
+
 
 def ingest_json_files(files: DataFrame, schema: StructType, strict: bool = False) -> Ingested:
     """The records of the accepted files, and the rejected files. Strict mode fails if there are any."""
@@ -59,6 +62,18 @@ def audit_json_files(files: DataFrame) -> DataFrame:
     return documents.withColumns({name: F.expr(f"bigint({count})") for name, count in counts.items()}).drop("lists")
 
 
+def split_documents(files: DataFrame) -> DataFrame:
+    """``file_id`` and a ``body`` for each record, spread over the cluster. A rejected file has only its ``fault``.
+
+    The task that holds a file only checks it and copies out its records as text. Parsing them is left to all.
+    """
+    judged = _with_status(files, "struct<>").withColumn("fault", F.nullif("status", F.lit(OK)))
+    records = F.when(F.isnull("fault"), F.flatten(F.from_json("body", "array<array<string>>", _OPTIONS)))
+    listed = judged.select("file_id", "fault", F.posexplode_outer(records).alias("place", "record"))
+    spread = listed.repartition("file_id", F.expr(f"place div {_RECORDS_PER_RUN}"))
+    return spread.selectExpr("file_id", "fault", "IF(fault IS NULL, concat_ws('', '[[', record, ']]'), NULL) AS body")
+
+
 def field_census(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     """How many records and files of the accepted ones have each field that occurs or is ``expected``."""
     documents = _documents(files.select("file_id", "body"), "map<string, string>")
@@ -89,6 +104,11 @@ def field_census(files: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def _documents(files: DataFrame, record_type: str) -> DataFrame:
     """Replace ``body`` by ``status`` and ``lists``, which is null unless the file is accepted."""
+    judged = _with_status(files, record_type).drop("body", "fault")
+    return judged.withColumn("lists", F.when(F.col("status") == OK, F.col("lists")))
+
+
+def _with_status(files: DataFrame, record_type: str) -> DataFrame:
     require_columns(files, ["file_id", "body"])
     parsed = files.withColumn("lists", _parse_whole(f"array<array<{record_type}>>").getField("document"))
     status = (
@@ -98,8 +118,7 @@ def _documents(files: DataFrame, record_type: str) -> DataFrame:
         .when(_parse_whole("string").isNull(), "malformed")
         .otherwise("wrong_shape")
     )
-    judged = parsed.withColumn("status", status).drop("body", "fault")
-    return judged.withColumn("lists", F.when(F.col("status") == OK, F.col("lists")))
+    return parsed.withColumn("status", status)
 
 
 def _misspells_infinity() -> Column:

@@ -1,20 +1,26 @@
 """Plain CSV and JSON files of any size, as tables of files.
 
 A file is normally one row, and so is parsed by one task. A file above ``spark.creditloom.maxWholeFileBytes``
-is read in splits instead and cut into one small document per record, which the same parsers then read.
-It is cut only after a pass has shown that this gives the records and the verdict of the whole. Where a
-record could reach across a cut (a nested object, a brace or line break inside quotes), the file is
-rejected as ``too_large`` rather than left to one task. Raise the limit to have it parsed whole.
+becomes many small documents instead, which the same parsers then read all over the cluster. Its records and
+its verdict are the same either way.
+
+- CSV is streamed by Spark's own source, which follows quoted fields across line breaks.
+- JSON whose records all end at their first closing brace is read in splits.
+- Any other JSON is parsed in two steps: one task lists a file's records as text, and after a shuffle all
+  tasks parse those. That task holds the file, so one beyond Spark's limit of 2 GB fails the job by name.
 """
 
-from collections.abc import Callable
+import csv
+import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.sources.csv_files import audit_application_files, is_complete_line
-from creditloom.sources.files import OK, read_files
-from creditloom.sources.json_files import audit_json_files
+from creditloom.sources.csv_files import HEADER_NAMES, audit_application_files, leaves_quote_open
+from creditloom.sources.files import OK, read_files, whole_files
+from creditloom.sources.json_files import audit_json_files, split_documents
 from creditloom.sources.scratch import scratch_table
 
 MAX_WHOLE_BYTES_SETTING = "spark.creditloom.maxWholeFileBytes"
@@ -23,37 +29,68 @@ DEFAULT_MAX_WHOLE_BYTES = 32 * 2**20
 # Leaves a JSON parser where any record of a list of lists does, so it can stand in for all that came before.
 _UP_TO_A_RECORD = "[[{}"
 
+_CSV_OPTIONS = {"multiLine": True, "escape": '"', "lineSep": "\n", "unescapedQuoteHandling": "RAISE_ERROR"}
+_BLANK_LINE = "^\N{BYTE ORDER MARK}?\r?\\z"
+_LINES_PER_DOCUMENT = 1000
+
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     """The JSON files at a path, folder or pattern. A large accepted file has a row per record."""
-    return _read(spark, path, "}", _cut_json)
+    is_large = _is_large(spark)
+    pieces = _pieces(spark, path, "}", is_large)
+    if pieces.isEmpty():
+        return read_files(spark, path)
 
+    cut, large_files = _cut_json(pieces)
+    nested = split_documents(whole_files(spark, path, _is_among(large_files.where("NOT is_cut"))))
+    return read_files(spark, path, ~is_large).unionByName(cut).unionByName(nested, allowMissingColumns=True)
 
-def read_application_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files at a path, folder or pattern. A large accepted file has a row per line."""
-    return _read(spark, path, "\n", _cut_csv)
 
+def read_application_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """The CSV files at a path, folder or pattern. A large accepted file has a row per thousand lines.
 
-def _read(
-    spark: SparkSession, path: str, separator: str, cut: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-) -> DataFrame:
-    """``cut`` turns the pieces between separators into documents, and tells for each file whether it ``is_cut``."""
-    limit = int(spark.conf.get(MAX_WHOLE_BYTES_SETTING, str(DEFAULT_MAX_WHOLE_BYTES)))
-    is_large = F.col("_metadata.file_size") > limit
-    splits = spark.read.text(path, lineSep=separator).where(is_large)
-    if splits.isEmpty():
+    A small file may have a field whose quote is not closed, and such a field is then read as it stands. In
+    a large file one can fail the job. With ``strict`` it always does, or else makes the file ``malformed``.
+    """
+    is_large = F.lit(True) if strict else _is_large(spark)
+    lines = _pieces(spark, path, "\n", is_large)
+    if lines.isEmpty():
         return read_files(spark, path)
 
-    documents, large_files = cut(
-        splits.selectExpr(
+    files = scratch_table(_survey_csv(lines), "large-files")
+    is_broken = F.expr("is_text AND ends_open AND quotes % 2 = 1") & strict
+    is_plain = F.expr("is_text AND NOT ends_open AND first_line IS NOT NULL") & ~leaves_quote_open(F.col("first_line"))
+    by_header = files.where(is_plain & (F.col("status") == OK)).groupBy("first_line").agg(F.collect_list("file_id"))
+    parts = [
+        read_files(spark, path, ~is_large | _is_among(files.where(~is_plain & ~is_broken))),
+        files.where(is_broken).selectExpr("file_id", "'malformed' AS fault"),
+        files.where(is_plain & (F.col("status") != OK)).selectExpr("file_id", "first_line AS body"),
+        *(_stream_csv(spark, header, file_ids) for header, file_ids in by_header.collect()),
+    ]
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def _is_large(spark: SparkSession) -> Column:
+    return F.col("_metadata.file_size") > int(spark.conf.get(MAX_WHOLE_BYTES_SETTING, str(DEFAULT_MAX_WHOLE_BYTES)))
+
+
+def _is_among(files: DataFrame) -> Column:
+    """Picks files before they are opened. Their names are among those that the driver has listed for the scan."""
+    return F.col("_metadata.file_path").isin([row.file_id for row in files.select("file_id").collect()])
+
+
+def _pieces(spark: SparkSession, path: str, separator: str, only: Column) -> DataFrame:
+    """Each ``piece`` between separators, null if it is not UTF-8, read in splits."""
+    return (
+        spark.read.text(path, lineSep=separator)
+        .where(only)
+        .selectExpr(
             "_metadata.file_path AS file_id",
             "_metadata.file_size",
             "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
             "try_validate_utf8(value) AS piece",
         )
     )
-    uncut = large_files.where("NOT is_cut").selectExpr("file_id", "string(NULL) AS body", "'too_large' AS fault")
-    return read_files(spark, path, ~is_large).unionByName(documents).unionByName(uncut, allowMissingColumns=True)
 
 
 def _cut_json(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,23 +115,50 @@ def _cut_json(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     return documents.unionByName(cut.where(~is_accepted).selectExpr("file_id", "ending AS body")), files
 
 
-def _cut_csv(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every line is put under its file's header. A file with an unfit header is left with that alone."""
-    # Positions are numbered anew by every scan, so the lines are stored to make both readers agree.
-    lines = scratch_table(pieces, "lines")
-    filled_at = F.when(~F.col("piece").isin("", "\r"), F.col("position"))
-    not_compressed = _bytes_read() <= F.max("file_size")
-    starts = lines.groupBy("file_id").agg(
-        (F.bool_and(is_complete_line(F.col("piece"))) & (F.count(filled_at) > 0) & not_compressed).alias("is_cut"),
-        F.min(filled_at).alias("first_position"),
-        F.min_by("piece", filled_at).alias("first_line"),
+def _survey_csv(lines: DataFrame) -> DataFrame:
+    """Per file: its ``first_line`` with its ``status`` as a header, and whether its last lone quote ``ends_open``."""
+    line = F.col("piece")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    files = lines.groupBy("file_id").agg(
+        (F.every(line.isNotNull()) & (_bytes_read() <= F.max("file_size"))).alias("is_text"),
+        F.min_by(line, F.when(~line.rlike(_BLANK_LINE), F.col("position"))).alias("first_line"),
+        leaves_quote_open(F.max_by(line, F.when(quotes % 2 == 1, F.col("position")))).alias("ends_open"),
+        F.sum(quotes).alias("quotes"),
     )
-    files = scratch_table(audit_application_files(starts.withColumn("body", F.col("first_line"))), "large-files")
+    return audit_application_files(files.withColumn("body", F.col("first_line")))
+
+
+def _stream_csv(spark: SparkSession, header: str, file_ids: list[str]) -> DataFrame:
+    """The known columns of files that share a header, as small documents."""
+    (names,) = csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")])
+    fields = [f"_{place}" for place in range(len(names))]
+    # With a column that is never read, Spark takes lines of any length without treating them as errors.
+    schema = ", ".join(f"{field} string" for field in (*fields, "_surplus"))
+    rows = spark.read.csv(list(map(_as_pattern, file_ids)), schema, **_CSV_OPTIONS)
+
+    def value(place: int) -> Column:
+        is_last = F.coalesce(F.lit(None), *fields[place + 1 :]).isNull()
+        return F.when(is_last, F.regexp_replace(fields[place], r"\r\z", "")).otherwise(F.col(fields[place]))
+
+    known = {name: value(names.index(name)) for name in HEADER_NAMES.values() if name in names}
+    bare = F.array(*(F.translate(text, '\N{BYTE ORDER MARK}"', "") for text in known.values()))
+    cells = F.array(*(F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"')) for text in known.values()))
+    is_blank = F.col(fields[0]).rlike(_BLANK_LINE).eqNullSafe(True) & F.coalesce(*fields[1:]).isNull()
+
+    # The lines that read like the header make one document, whose own header is the first of them.
+    is_header, own_header = bare == F.lit(list(known)), F.lit(",".join(known))
+    lines = rows.where(~is_blank).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.when(~is_header, F.expr(f"monotonically_increasing_id() div {_LINES_PER_DOCUMENT}")).alias("document"),
+        F.when(is_header, own_header).otherwise(F.array_join(cells, ",", "")).alias("line"),
+    )
+    body = F.concat_ws("\n", F.when(F.col("document").isNotNull(), own_header), F.collect_list("line"))
+    return lines.groupBy("file_id", "document").agg(body.alias("body")).drop("document")
+
 
-    is_header = F.col("position") == F.col("first_position")
-    body = F.concat_ws("\n", "first_line", F.when(~is_header, F.col("piece")))
-    kept = lines.join(files.where("is_cut"), "file_id").where(is_header | (F.col("status") == OK))
-    return kept.select("file_id", body.alias("body")), files
+def _as_pattern(file_id: str) -> str:
+    """The path pattern that matches only the file with this URI."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file_id))
 
 
 def _bytes_read() -> Column:

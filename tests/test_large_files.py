@@ -4,6 +4,7 @@ import gzip
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from creditloom import schemas
@@ -39,6 +40,8 @@ WHOLE_JSON = [
     "\N{BYTE ORDER MARK}" + DOCUMENT,
     json.dumps(RECORDS),
     "[" + "[], " * 50 + "[]]",
+    DOCUMENT.replace("{}", '"{}"'),
+    DOCUMENT.replace("{}", r'{"a": {}, "uid": "\ud83d\ude00", "enquiry_type": [1.50], "enquiry_amt": NaN}'),
 ]
 CUT_CSV = [
     "\N{BYTE ORDER MARK}\r\n\nTARGET,NAME_CONTRACT_TYPE,uid\r\n" + LINES + '\n1,5" loan\nlone\rreturn\n""\n,\r',
@@ -50,6 +53,9 @@ WHOLE_CSV = [
     "\n" * 200,
     "uid,NAME_CONTRACT_TYPE\na,b",
     "uid,NAME_CONTRACT_TYPE\n" + LINES + 'a,"two\nlines"\n' + LINES,
+    '\N{BYTE ORDER MARK}"uid",NAME_CONTRACT_TYPE\r\n' + '"a\r\n\n",\\b \r\n#, "c"\r\n"\\""",\0\n' * 99,
+    "uid,NAME_CONTRACT_TYPE\n" + LINES + 'a,"never closed\nb,c\n',
+    'uid,"a long\nheader",NAME_CONTRACT_TYPE\n' + LINES,
 ]
 
 READERS = {
@@ -71,18 +77,25 @@ def _write(folder, contents) -> str:
 
 
 @pytest.mark.parametrize("kind", READERS)
-def test_a_file_reads_as_it_does_whole_or_is_reported_as_too_large(spark, tmp_path, kind):
+def test_a_large_file_has_the_records_and_the_verdict_of_a_small_one(spark, tmp_path, kind):
     read, parse, cut, whole = READERS[kind]
     not_utf8, packed = cut[0].encode().replace("é".encode(), b"\xe9", 1), gzip.compress(cut[0].encode())
     uncuttable = [not_utf8, *map(str.encode, whole)]
     path = _write(tmp_path, [*uncuttable, *map(str.encode, cut)])
     (tmp_path / "packed.txt.gz").write_bytes(packed)
 
-    numbers = "|".join(str(number) for number, content in enumerate(uncuttable) if len(content) > 100)
-    is_refused, parsed = F.col("file_id").rlike(rf"(file%20({numbers})\.txt|\.gz)$"), parse(read(spark, path))
-    assert_same_rows(parsed.where(~is_refused), parse(read_files(spark, path)).where(~is_refused))
-    reports = rows_of(parsed.where(is_refused).select("status", "is_record"))
-    assert reports == [("too_large", False)] * {"json": 12, "csv": 4}[kind]
+    assert_same_rows(parse(read(spark, path)), parse(read_files(spark, path)))
+
+
+def test_the_records_of_a_nested_file_are_parsed_by_many_tasks_or_fail_by_name(spark, tmp_path, configure, many_slices):
+    nested = json.dumps([[{**record, "more": {"text": "}]"}} for record in RECORDS * 100]])
+    parsed = parse_json_files(read_json_files(spark, _write(tmp_path, [nested.encode()])), schemas.ENQUIRIES)
+    per_task = [count for _, count in rows_of(parsed.where("is_record").groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 6000 and max(per_task) < 3000
+
+    configure("spark.sql.sources.binaryFile.maxLength", len(nested) - 1)
+    with pytest.raises(Py4JJavaError, match="file%200.txt"):
+        parsed.count()
 
 
 @pytest.mark.parametrize("limit", [100, 10**6])
@@ -100,5 +113,14 @@ def test_flat_and_cut_off_files_are_never_read_whole(spark, tmp_path, configure,
     read, parse, cut, _ = READERS[kind]
     files = read(spark, _write(tmp_path, map(str.encode, cut)))
 
-    assert rows_of(files.agg(F.count_distinct("file_id"), F.max(F.length("body")) < 200)) == [(len(cut), True)]
+    is_small = {"json": F.length("body") < 200, "csv": F.regexp_count("body", F.lit("\n")) <= 1000}[kind]
+    assert rows_of(files.agg(F.count_distinct("file_id"), F.every(is_small))) == [(len(cut), True)]
     assert parse(files).where("is_record").count() == {"json": 121, "csv": 905}[kind]
+
+
+def test_quoted_line_breaks_are_followed_without_holding_the_file(spark, tmp_path, configure):
+    configure("spark.sql.sources.binaryFile.maxLength", 100)
+    lines = "".join(f'"U\n{number}",Cash loans\n' for number in range(2500))
+    files = read_application_files(spark, _write(tmp_path, [f"uid,NAME_CONTRACT_TYPE\n{lines}".encode()]))
+    assert_same_rows(parse_application_files(files).select("uid"), [(f"U\n{number}",) for number in range(2500)])
+    assert files.count() > 2
