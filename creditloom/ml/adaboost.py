@@ -22,7 +22,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.ordered import ranked_values
+from creditloom.ml.inputs import quantile_cuts, sum_cells
+from creditloom.ml.trees import Node, Tree, sum_of_leaves
 
 ALGORITHMS = ("discrete", "real")
 
@@ -30,9 +31,6 @@ ALGORITHMS = ("discrete", "real")
 _BINS = 128
 _CODES = 2 * _BINS
 
-# A partition's sums take at most 4 KB per feature. Beyond this many, the cluster merges them first.
-_MAX_UNMERGED_PARTITIONS = 16
-
 # Shares of target 1 are kept this far from 0 and 1, so that their log-odds are finite.
 _SMALLEST_SHARE = 2.0**-52
 
@@ -53,6 +51,11 @@ class Stump:
     left_vote: float
     right_vote: float
 
+    def as_tree(self) -> Tree:
+        """The stump as a tree of votes. A stump does not keep its sides' weights."""
+        split = Node(math.nan, None, self.feature, math.nextafter(self.threshold, math.inf), False)
+        return {1: split, 2: Node(math.nan, self.left_vote), 3: Node(math.nan, self.right_vote)}
+
 
 class AdaBoostModel(Model, HasFeaturesCol, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable):
     """Scores rows with a column expression. The chance of target 1 is ``1 / (1 + exp(-2 * F))``."""
@@ -69,20 +72,11 @@ class AdaBoostModel(Model, HasFeaturesCol, HasProbabilityCol, DefaultParamsReada
         return self.copy({self.stumpsJson: json.dumps([asdict(stump) for stump in stumps])})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        stumps = F.from_json(
-            F.lit(self.getOrDefault(self.stumpsJson)),
-            "array<struct<feature: int, threshold: double, left_vote: double, right_vote: double>>",
-        )
-
-        def add_vote(so_far, stump):
-            goes_left = F.get("_values", stump.feature) <= stump.threshold
-            return so_far + F.when(goes_left, stump.left_vote).otherwise(stump.right_vote)
-
+        votes = sum_of_leaves([stump.as_tree() for stump in self.stumps], self.getFeaturesCol())
         return (
-            dataset.withColumn("_values", vector_to_array(F.col(self.getFeaturesCol())))
-            .withColumn("_risk", 1 / (1 + F.exp(-2 * F.aggregate(stumps, F.lit(0.0), add_vote))))
+            dataset.withColumn("_risk", 1 / (1 + F.exp(-2 * votes)))
             .withColumn(self.getProbabilityCol(), array_to_vector(F.expr("array(1 - _risk, _risk)")))
-            .drop("_values", "_risk")
+            .drop("_risk")
         )
 
 
@@ -148,24 +142,14 @@ class AdaBoostClassifier(
 
 def _candidate_thresholds(rows: DataFrame) -> dict[int, np.ndarray]:
     """Sorted thresholds for every feature that is not constant."""
-    cells = rows.selectExpr("posexplode_outer(values) AS (feature, cell)")
-    ranked = ranked_values(cells, F.col("cell"), by=["feature"]).withColumn("upto", F.expr("rows_before + rows"))
-    steps = _BINS - 1
-    at_quantile = f"rows_before = 0 OR upto * {steps} div rows_total > rows_before * {steps} div rows_total"
-    cuts = ranked.where(at_quantile).where("upto < rows_total").groupBy("feature").agg(F.collect_list("value"))
-
     # A threshold sits a hair above its value, so that rounding noise in that value cannot change its side.
-    values = {feature: np.sort(found) for feature, found in sorted(cuts.collect())}
+    values = quantile_cuts(rows, _BINS - 1)
     return {feature: found + np.abs(found) * 2.0**-24 + 1e-12 for feature, found in values.items()}
 
 
 def _sum_weights(blocks: DataFrame, log_weights: np.ndarray, scale: float) -> np.ndarray:
     """The total weight per feature, bin and class."""
-    partial = blocks.mapInArrow(_weigher(log_weights.reshape(-1, _CODES), scale), "cell long, weight double")
-    if blocks.rdd.getNumPartitions() > _MAX_UNMERGED_PARTITIONS:
-        partial = partial.groupBy("cell").sum("weight")
-    cells, weights = (column.to_numpy() for column in partial.toArrow().columns)
-    return np.bincount(cells, weights, log_weights.size).reshape(log_weights.shape)
+    return sum_cells(blocks, _weigher(log_weights.reshape(-1, _CODES), scale), log_weights.shape)
 
 
 def _best_split(weights: np.ndarray, is_candidate: np.ndarray) -> tuple[int, int, np.ndarray]:
@@ -198,7 +182,7 @@ def _encoder(thresholds: dict[int, np.ndarray]):
 
 
 def _weigher(log_weights: np.ndarray, scale: float):
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums, used_slots = np.zeros(log_weights.shape), np.flatnonzero(log_weights.any(axis=1))
         for block in (block for batch in batches for block in batch["codes"]):
             codes = np.frombuffer(block.as_buffer(), np.uint8).reshape(len(log_weights), -1)
@@ -207,7 +191,6 @@ def _weigher(log_weights: np.ndarray, scale: float):
                 log_weight += log_weights[slot, codes[slot]]
             weight = np.exp(log_weight)
             sums += [np.bincount(column, weight, _CODES) for column in codes]
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "weight": sums.ravel()[cells]})
+        return sums
 
     return weigh

@@ -1,23 +1,19 @@
-"""The three model families. An instance of one is a *setting*: a full choice of its parameters."""
+"""The model families. An instance of one is a *setting*: a full choice of its parameters."""
 
-import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import ClassVar
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.ml.adaboost import ALGORITHMS, AdaBoostClassifier, AdaBoostModel
+from creditloom.ml.forests import Cut, ForestClassifier
+from creditloom.ml.second_order import SecondOrderBoosting, SecondOrderModel
 from creditloom.operators.sampling import DEFAULT_SEED, balanced_weight, ratio_weight
 
 # MLlib grows no tree deeper than this.
@@ -34,11 +30,11 @@ class RandomForest:
 
     Attributes:
         min_leaf: The fewest rows in a leaf.
-        min_split: The fewest rows in a node that is split, enforced as half as many per leaf.
+        min_split: The fewest rows in a node that is split.
         split_features: How many features each split tries: ``sqrt``, a number or a fraction.
         bins: Thresholds are tried at this many quantiles of each feature.
-        weighting: ``balanced`` or ``balanced_subsample``. A large bootstrap sample has the class ratio
-            of the whole, so both are fitted alike.
+        weighting: ``balanced`` weighs the classes over all fitted rows, and ``balanced_subsample`` over each
+            tree's bootstrap sample, which takes a fit per tree.
     """
 
     family: ClassVar[str] = "random_forest"
@@ -59,8 +55,17 @@ class RandomForest:
 
     def as_fitted(self) -> "RandomForest":
         """The setting as MLlib carries it out, and as reports name it. Settings that agree here give one model."""
-        leaf = max(self.min_leaf, math.ceil(self.min_split / 2))
-        return replace(self, depth=min(self.depth, MAX_DEPTH), min_leaf=leaf, min_split=2, weighting="balanced")
+        return replace(self, depth=min(self.depth, MAX_DEPTH))
+
+    @property
+    def cut(self) -> Cut:
+        """What makes this setting's model out of a larger forest."""
+        return Cut(self.trees, self.depth, self.min_split)
+
+    @property
+    def is_rebalanced(self) -> bool:
+        """Whether trees differ in their class weights. Without a bootstrap, each tree's sample is all rows."""
+        return self.bootstrap and self.weighting == "balanced_subsample"
 
     def weight(self, negatives: int, positives: int) -> Column:
         """A row's weight, given the class sizes of the fitted rows."""
@@ -69,7 +74,9 @@ class RandomForest:
     def estimator(self) -> Estimator:
         """A new estimator with this setting."""
         fitted = self.as_fitted()
-        return _ForestClassifier(
+        return ForestClassifier(
+            min_split=fitted.min_split,
+            rebalanced=fitted.is_rebalanced,
             numTrees=fitted.trees,
             maxDepth=fitted.depth,
             minInstancesPerNode=fitted.min_leaf,
@@ -131,6 +138,27 @@ class BoostedTrees:
         )
 
 
+@dataclass(frozen=True)
+class SecondOrderTrees(SecondOrderBoosting):
+    """Second-order boosting with features drawn per tree and a side for null, weighted like ``BoostedTrees``."""
+
+    family: ClassVar[str] = "second_order_trees"
+
+    def as_fitted(self) -> "SecondOrderTrees":
+        """The setting itself: every parameter is carried out as given."""
+        return self
+
+    def start_of(self, longer: SecondOrderModel) -> SecondOrderModel:
+        """This setting's model, taken from one that was boosted further."""
+        return longer.with_trees(longer.trees[: self.trees])
+
+    weight = BoostedTrees.weight
+
+    def estimator(self) -> SecondOrderBoosting:
+        """The setting fits its own models."""
+        return self
+
+
 @dataclass(frozen=True)
 class BoostedStumps:
     """AdaBoost on decision stumps, starting from equal weights."""
@@ -160,8 +188,8 @@ class BoostedStumps:
         )
 
 
-Setting = RandomForest | BoostedTrees | BoostedStumps
-FAMILIES = {family.family: family for family in (RandomForest, BoostedTrees, BoostedStumps)}
+Setting = RandomForest | BoostedTrees | SecondOrderTrees | BoostedStumps
+FAMILIES = {family.family: family for family in (RandomForest, BoostedTrees, SecondOrderTrees, BoostedStumps)}
 
 
 def grid_of(family: type[Setting], **choices) -> tuple[Setting, ...]:
@@ -173,20 +201,27 @@ def runs_of(settings: Iterable[Setting]) -> list[list[Setting]]:
     """The different models among the settings, grouped so that one fit gives all of a group.
 
     Boosting never revises an earlier step, so settings that differ only in how long they boost share
-    the fit of the longest, which comes last.
+    the fit of the longest, which comes last. Forests that differ only in their ``cut`` share the ``covering`` one.
     """
     runs = defaultdict(dict)
     for setting in (setting.as_fitted() for setting in settings):
         match setting:
-            case BoostedTrees():
+            case BoostedTrees() | SecondOrderTrees():
                 runs[replace(setting, trees=0)][setting.trees] = setting
             case BoostedStumps():
                 runs[replace(setting, stumps=0)][setting.stumps] = setting
-            case _:
-                runs[setting][0] = setting
+            case RandomForest():
+                uncut = replace(setting, trees=0, depth=0, min_split=0, weighting=WEIGHTINGS[setting.is_rebalanced])
+                runs[uncut][setting.cut, setting.weighting] = setting
     return [[run[length] for length in sorted(run)] for run in runs.values()]
 
 
+def covering(forests: Sequence[RandomForest]) -> RandomForest:
+    """The smallest forest that all those of a run can be cut from."""
+    trees, depths, min_splits = zip(*(forest.cut for forest in forests))
+    return replace(forests[0], trees=max(trees), depth=max(depths), min_split=min(min_splits))
+
+
 TRAINING_GRID = grid_of(BoostedTrees, learning_rate=(0.05, 0.1))
 
 COMPARISON_GRID = (
@@ -195,6 +230,9 @@ COMPARISON_GRID = (
     *grid_of(BoostedStumps, algorithm=ALGORITHMS),
 )
 
+# All 36 are cut from one forest.
+PRUNING_GRID = grid_of(RandomForest, trees=(25, 50, 100, 200), depth=(5, 10, 20), min_split=(2, 5, 10))
+
 # The exhaustive search: 576 forest, 576 boosted-tree and 40 boosted-stump settings.
 FULL_GRID = (
     *grid_of(
@@ -207,7 +245,7 @@ FULL_GRID = (
         weighting=("balanced", "balanced_subsample"),
     ),
     *grid_of(
-        BoostedTrees,
+        SecondOrderTrees,
         trees=(100, 200, 500, 1000),
         learning_rate=(0.01, 0.05, 0.1, 0.2),
         depth=(3, 6, 10, 15),
@@ -227,23 +265,12 @@ FULL_GRID = (
 # because it evaluates cached properties while listing parameters. A plain property defers that work.
 
 
-class _ForestModel(RandomForestClassificationModel):
-    @property
-    def trees(self):
-        return super().trees
-
-
 class _BoostedModel(GBTClassificationModel):
     @property
     def trees(self):
         return super().trees
 
 
-class _ForestClassifier(RandomForestClassifier):
-    def _create_model(self, java_model) -> _ForestModel:
-        return _ForestModel(java_model)
-
-
 class _BoostedClassifier(GBTClassifier):
     def _create_model(self, java_model) -> _BoostedModel:
         return _BoostedModel(java_model)

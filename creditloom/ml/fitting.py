@@ -5,12 +5,14 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.ml.adaboost import AdaBoostModel
-from creditloom.ml.families import Setting
+from creditloom.ml.families import SecondOrderTrees, Setting
+from creditloom.ml.inputs import FITS_FLOATS, LARGEST_FLOAT, input_vector
+from creditloom.ml.second_order import SecondOrderModel
+from creditloom.ml.stages import ProbabilityColumns
 from creditloom.schemas import APPLICATION_COLUMNS
 from creditloom.sources.scratch import checkpoint
 from creditloom.sources.tables import small_table
@@ -22,16 +24,18 @@ MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
 SPREAD_PARTITIONS = 64
 
-_LARGEST_FLOAT = 3.4e38
-_FITS_FLOATS = f"greatest(array_max(features), -array_min(features)) <= {_LARGEST_FLOAT}"
-
 # Tells MLlib the number of classes, which it would otherwise find with a pass over the rows.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 _log = logging.getLogger(__name__)
 
 
-def lay_out(matrix: DataFrame, rows: int | None = None) -> DataFrame:
+def keeps_missing(learner: Setting | Model) -> bool:
+    """Whether a setting or model tells a null feature from 0."""
+    return isinstance(learner, SecondOrderTrees | SecondOrderModel)
+
+
+def lay_out(matrix: DataFrame, rows: int | None = None, precision: str = "float") -> DataFrame:
     """Spread a stored matrix evenly over partitions, in a fixed order, for repeated passes.
 
     MLlib draws its samples by partition and position. With both determined by the rows alone, a rerun,
@@ -39,18 +43,18 @@ def lay_out(matrix: DataFrame, rows: int | None = None) -> DataFrame:
     """
     rows = matrix.count() if rows is None else rows
     partitions = max(1, min(rows // MIN_PARTITION_ROWS, SPREAD_PARTITIONS), math.ceil(rows / MAX_PARTITION_ROWS))
-    single = matrix.withColumn("features", F.col("features").cast("array<float>"))
-    return checkpoint(single.repartition(partitions, *APPLICATION_COLUMNS).sortWithinPartitions(*APPLICATION_COLUMNS))
+    stored = matrix.withColumn("features", F.col("features").cast(f"array<{precision}>"))
+    return checkpoint(stored.repartition(partitions, *APPLICATION_COLUMNS).sortWithinPartitions(*APPLICATION_COLUMNS))
 
 
 def count_examples(examples: DataFrame) -> tuple[int, int]:
     """The number of rows with target 0 and with target 1. Warns of those that have a feature too large to fit."""
-    counts = ("count_if(target = 0)", "count_if(target = 1)", f"count_if(NOT {_FITS_FLOATS})")
+    counts = ("count_if(target = 0)", "count_if(target = 1)", f"count_if(NOT {FITS_FLOATS})")
     negatives, positives, clipped = examples.selectExpr(*counts).first()
     if not negatives + positives:
         raise NoExamplesError("There are no labelled applications to fit a model on")
     if clipped:
-        _log.warning("%d examples have a feature beyond %g, which counts as that much", clipped, _LARGEST_FLOAT)
+        _log.warning("%d examples have a feature beyond %g, which counts as that much", clipped, LARGEST_FLOAT)
     return negatives, positives
 
 
@@ -62,26 +66,25 @@ def weighted(setting: Setting, examples: DataFrame) -> DataFrame:
 def fit(setting: Setting, examples: DataFrame) -> Model:
     """Fit on rows from ``lay_out``. They get the setting's class weights unless they have a ``weight``."""
     rows = examples if "weight" in examples.columns else weighted(setting, examples)
-    return setting.estimator().fit(as_vectors(rows.select("features", "target", "weight")))
+    return setting.estimator().fit(as_vectors(rows.select("features", "target", "weight"), keeps_missing(setting)))
 
 
 def fit_matrix(setting: Setting, matrix: DataFrame) -> Model:
     """Lay a stored matrix out and fit on it. One count serves both the layout and the weights."""
     sizes = count_examples(matrix)
-    return fit(setting, lay_out(matrix, sum(sizes)).withColumn("weight", setting.weight(*sizes)))
+    examples = lay_out(matrix, sum(sizes), "double" if keeps_missing(setting) else "float")
+    return fit(setting, examples.withColumn("weight", setting.weight(*sizes)))
 
 
-def as_vectors(examples: DataFrame) -> DataFrame:
+def as_vectors(examples: DataFrame, keep_missing: bool = False) -> DataFrame:
     """The examples with ``features`` and ``target`` in the form that MLlib takes."""
-    return examples.withColumn("features", _vector()).withMetadata("target", _TWO_CLASSES)
+    return examples.withColumn("features", input_vector(keep_missing)).withMetadata("target", _TWO_CLASSES)
 
 
 def predict(model: Model, matrix: DataFrame) -> DataFrame:
     """Replace ``features`` by ``probability_0`` and ``probability_1``, the chances of each target."""
-    risk = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(matrix.withColumn("features", _vector())).withColumn("probability_1", risk)
-    carried = matrix.drop("features").columns
-    return scored.select(*carried, F.expr("1 - probability_1 AS probability_0"), "probability_1")
+    vectors = matrix.withColumn("features", input_vector(keeps_missing(model)))
+    return ProbabilityColumns().transform(model.transform(vectors))
 
 
 def unscored(matrix: DataFrame) -> DataFrame:
@@ -122,11 +125,18 @@ def stump_table(spark: SparkSession, model: AdaBoostModel | None, names: Sequenc
     )
 
 
-def _vector() -> Column:
-    """The features at single precision, which hides the order in which sums happened to be added.
-
-    MLlib refuses infinity, so an absurd amount becomes the largest number that there is room for.
-    """
-    features = "cast(features AS array<float>)"
-    clipped = f"cast(transform(features, x -> greatest(least(x, {_LARGEST_FLOAT}), -{_LARGEST_FLOAT})) AS array<float>)"
-    return array_to_vector(F.expr(f"IF({_FITS_FLOATS}, {features}, {clipped})")).alias("features")
+def tree_table(spark: SparkSession, model: SecondOrderModel | None, names: Sequence[str]) -> DataFrame:
+    """A second-order model, one row per node. Node n has the children 2n and 2n + 1."""
+    rows, name_of = [], dict(enumerate(names)).get
+    for tree_number, tree in enumerate(model.trees if model else [], start=1):
+        candidates = list(map(name_of, tree.candidates))
+        rows += [
+            (tree_number, number, candidates, name_of(node.feature), node.threshold, node.missing_left, node.value)
+            for number, node in tree.nodes.items()
+        ]
+    return small_table(
+        spark,
+        rows,
+        "tree_number int, node int, candidates array<string>, "
+        "feature string, threshold double, missing_left boolean, leaf_value double",
+    )

@@ -1,20 +1,18 @@
 """A fitted classifier together with everything that scoring needs to feed it correctly."""
 
-import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.categories import Vocabulary
-from creditloom.ml.fitting import predict
-from creditloom.operators.encoding import feature_array
+from creditloom.ml.fitting import keeps_missing
+from creditloom.ml.stages import FeatureAssembler, ProbabilityColumns
 from creditloom.operators.features import FEATURE_NAMES, STANDARD_FEATURES, FeatureSet
 from creditloom.schemas import APPLICATION_COLUMNS
-from creditloom.sources.filesystem import read_text, write_json, write_lines
+from creditloom.sources.filesystem import write_json, write_lines
 from creditloom.sources.versions import current_version, new_version
 
-CLASSIFIER = "classifier"
+PIPELINE = "pipeline"
 FEATURE_LIST = "features.txt"
 COLUMN_LIST = "columns.txt"
 CATEGORIES = "categories.json"
@@ -29,12 +27,19 @@ class RiskModel:
     features: tuple[str, ...] = FEATURE_NAMES
     feature_set: FeatureSet = STANDARD_FEATURES
 
+    @property
+    def pipeline(self) -> PipelineModel:
+        """All of the model as Spark ML stages, from a feature table to its scores."""
+        assembler = FeatureAssembler.of(self.features, self.feature_set, keeps_missing(self.classifier))
+        return PipelineModel([assembler, self.classifier, ProbabilityColumns()])
+
     def score(self, table: DataFrame) -> DataFrame:
         """Add ``probability_0`` and ``probability_1`` to a feature table, which may be a stream.
 
-        Inputs are matched by name, null counts as 0, and a missing feature is an error.
+        Inputs are matched by name, and an absent column is an error. Null counts as 0, except with
+        second-order trees, which have learned a side for it.
         """
-        return predict(self.classifier, table.withColumn("features", feature_array(table, self.features)))
+        return self.pipeline.transform(table)
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Publish the model as a new version under ``path``, and return that version's folder."""
@@ -43,9 +48,9 @@ class RiskModel:
         return folder
 
     def write_into(self, spark: SparkSession, folder: str) -> None:
-        """Write the model's files into a version that the caller publishes."""
+        """Write the ``pipeline`` into a version that the caller publishes, and its lists for people to read."""
         options = asdict(self.feature_set)
-        PipelineModel([self.classifier]).save(f"{folder}/{CLASSIFIER}")
+        self.pipeline.save(f"{folder}/{PIPELINE}")
         write_lines(spark, f"{folder}/{FEATURE_LIST}", self.features)
         write_lines(spark, f"{folder}/{COLUMN_LIST}", (*APPLICATION_COLUMNS, *self.feature_set.names()))
         write_json(spark, f"{folder}/{CATEGORIES}", options.pop("vocabulary"))
@@ -54,10 +59,5 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         """The newest complete model under ``path``, or the one version that ``path`` names."""
-        folder = current_version(spark, path)
-        vocabulary = Vocabulary.from_json(read_text(spark, f"{folder}/{CATEGORIES}"))
-        return cls(
-            classifier=PipelineModel.load(f"{folder}/{CLASSIFIER}").stages[0],
-            features=tuple(read_text(spark, f"{folder}/{FEATURE_LIST}").split()),
-            feature_set=FeatureSet(vocabulary, **json.loads(read_text(spark, f"{folder}/{FEATURE_OPTIONS}"))),
-        )
+        assembler, classifier, _ = PipelineModel.load(f"{current_version(spark, path)}/{PIPELINE}").stages
+        return cls(classifier, tuple(assembler.getInputCols()), assembler.feature_set)

@@ -35,10 +35,11 @@ def feature_array(table: DataFrame, features: Sequence[str], fill: float | None
     return F.transform(cells, lambda cell: F.coalesce(cell, F.lit(fill)))
 
 
-def model_matrix(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The labelled applications of a feature table, each with its inputs as the array ``features``."""
+def model_matrix(table: DataFrame, features: Sequence[str], fill: float | None = 0.0) -> DataFrame:
+    """The labelled applications of a feature table, each with its ``feature_array`` as ``features``."""
     require_columns(table, APPLICATION_COLUMNS)
-    return table.where(is_labelled()).select(*APPLICATION_COLUMNS, feature_array(table, features).alias("features"))
+    inputs = feature_array(table, features, fill)
+    return table.where(is_labelled()).select(*APPLICATION_COLUMNS, inputs.alias("features"))
 
 
 def name_at(position: Column, names: Sequence[str]) -> Column:

@@ -36,7 +36,9 @@ def write_stored_table(path: Path, name: str, rows: Iterable[Sequence]) -> Path:
 
 
 def matrix_of(spark: SparkSession, values: Iterable[Iterable[float]], targets: Iterable[int]) -> DataFrame:
-    rows = [(f"U{n}", None, int(target), list(map(float, row))) for n, (row, target) in enumerate(zip(values, targets))]
+    """A model matrix, with null for NaN."""
+    arrays = ([None if math.isnan(value) else float(value) for value in row] for row in values)
+    rows = [(f"U{n}", None, int(target), array) for n, (array, target) in enumerate(zip(arrays, targets))]
     return table(spark, f"{schemas.APPLICATIONS.toDDL()}, features array<double>", rows)
 
 

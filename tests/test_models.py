@@ -8,11 +8,20 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from creditloom.categories import Vocabulary
 from creditloom.ml import elimination, tuning
-from creditloom.ml.families import FULL_GRID, BoostedStumps, BoostedTrees, RandomForest, grid_of, runs_of
+from creditloom.ml.families import (
+    FULL_GRID,
+    BoostedStumps,
+    BoostedTrees,
+    RandomForest,
+    SecondOrderTrees,
+    grid_of,
+    runs_of,
+)
 from creditloom.ml.fitting import fit, importance_table, lay_out, predict, stump_table
 from creditloom.ml.risk_model import RiskModel
 from creditloom.operators.features import FeatureSet
@@ -25,6 +34,8 @@ SMALL_SETTINGS = [
     RandomForest(trees=10, depth=3),
     BoostedTrees(trees=5, depth=2, row_share=0.7, feature_share=0.7),
     BoostedStumps(stumps=5, algorithm="real"),
+    RandomForest(trees=6, depth=3, min_split=10, weighting="balanced_subsample"),
+    SecondOrderTrees(trees=2, depth=2, row_share=0.7),
 ]
 
 
@@ -61,8 +72,11 @@ def test_every_family_learns_and_survives_saving(spark, training, setting, tmp_p
     assert (loaded.features, loaded.feature_set) == (model.features, model.feature_set)
     rescored = loaded.score(unseen.select(*reversed(unseen.columns)))
     assert_same_rows(rescored.select("uid", "target", "probability_0", "probability_1"), scores)
-    with pytest.raises(ValueError, match="weak"):
-        loaded.score(unseen.drop("weak"))
+    plain = PipelineModel.load(str(tmp_path / "new" / "model" / "v000001" / "pipeline"))
+    assert_same_rows(plain.transform(unseen).drop(*NAMES), scores)
+    for score in (loaded.score, plain.transform):
+        with pytest.raises(ValueError, match="weak"):
+            score(unseen.drop("weak"))
 
 
 @pytest.mark.parametrize("setting", SMALL_SETTINGS, ids=lambda setting: setting.family)
@@ -147,16 +161,16 @@ def test_boosted_stumps_stop_when_perfect_or_useless(spark):
 def test_the_full_grid_has_every_setting_and_shares_equal_fits(spark):
     assert Counter(setting.family for setting in set(FULL_GRID)) == {
         "random_forest": 576,
-        "boosted_trees": 576,
+        "second_order_trees": 576,
         "adaboost": 40,
     }
-    assert len({setting.as_fitted() for setting in FULL_GRID if setting.family == "random_forest"}) == 120
+    assert len({setting.as_fitted() for setting in FULL_GRID if setting.family == "random_forest"}) == 432
     assert RandomForest(depth=100).estimator().getMaxDepth() == 30
 
 
 def test_reports_name_the_parameters_that_were_fitted(spark):
     asked = RandomForest(depth=100, min_split=10, weighting="balanced_subsample")
-    trials = [tuning.Trial(asked, 1, (0.7,)), tuning.Trial(RandomForest(depth=30, min_leaf=5), 2, (0.7,))]
+    trials = [tuning.Trial(asked, 1, (0.7,)), tuning.Trial(replace(asked, depth=30), 2, (0.7,))]
     alias, plain = tuning.trial_table(spark, trials).collect()
     assert (alias.is_alias, plain.is_alias, json.loads(alias.requested)["depth"]) == (True, False, 100)
     assert alias.parameters == plain.parameters == plain.requested == json.dumps(trials[0].summary()["parameters"])
@@ -175,7 +189,7 @@ def test_a_bounded_fit_keeps_the_class_ratio_and_scores_the_whole_fold(folds):
 
 def test_grid_search_agrees_with_out_of_fold_scores(spark, folds):
     forest = RandomForest(trees=5, depth=3)
-    grid = [replace(forest, depth=0), forest, BoostedStumps(stumps=2), replace(forest, weighting="balanced_subsample")]
+    grid = [replace(forest, depth=0), forest, BoostedStumps(stumps=2), forest]
     trials = tuning.search_grid(folds, grid)
     assert rows_of(tuning.trial_table(spark, trials).select("family", "setting", "is_best")) == [
         ("random_forest", 1, False),
@@ -198,7 +212,7 @@ def test_settings_that_share_a_boosting_run_score_as_if_fitted_alone(folds):
         *grid_of(BoostedStumps, stumps=(1, 3), algorithm=["real"]),
     ]
     assert runs_of(grid) == [[grid[1], grid[0]], [grid[2], grid[3]]]
-    assert len(runs_of(FULL_GRID)) == 120 + 144 + 10
+    assert len(runs_of(FULL_GRID)) == 9 + 144 + 10
 
     trials = tuning.search_grid(replace(folds, usable=(0,)), grid)
     assert len({trial.mean_auc for trial in trials}) == 4
@@ -208,13 +222,13 @@ def test_settings_that_share_a_boosting_run_score_as_if_fitted_alone(folds):
 
 
 def test_a_stopped_search_goes_on_where_it_was_unless_the_examples_changed(folds, tmp_path, monkeypatch):
-    grid, fitted, failing = grid_of(RandomForest, trees=[2], depth=(1, 2)), [], {2}
+    grid, fitted, failing = grid_of(RandomForest, trees=[2], depth=[2], min_leaf=(1, 2)), [], {2}
     one_fold = replace(folds, usable=(1,))
 
     def watched_fit(setting, examples):
-        if setting.depth in failing:
+        if setting.min_leaf in failing:
             raise InterruptedError
-        fitted.append(setting.depth)
+        fitted.append(setting.min_leaf)
         return fit(setting, examples)
 
     monkeypatch.setattr(tuning, "fit", watched_fit)
