@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A row of a file table holds a whole file, and the default batch of 4,096 of those can fill a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Only with this does Spark trust the order of a bucketed table's files, and not sort them again for a join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Spark removes the files of a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column expression was written doubles the time that it takes to build a wide plan.
