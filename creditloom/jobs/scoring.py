@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 
 from creditloom.concurrency import run_concurrently
 from creditloom.jobs.intake import Intake, take_in
+from creditloom.jobs.shapes import measured_features
 from creditloom.ml.calibration import Calibration
 from creditloom.ml.risk_model import RiskModel
+from creditloom.ml.shapley import EXPLANATION_COLUMNS, explain
 from creditloom.operators.features import scoring_feature_table
 from creditloom.schemas import SCORE_COLUMNS
 from creditloom.sources.deliveries import Delivery
 from creditloom.sources.scratch import scratch_scope
-from creditloom.sources.sinks import write_predictions, write_tables
+from creditloom.sources.sinks import write_predictions, write_table, write_tables
+from creditloom.sources.tables import Records
 from creditloom.sources.versions import new_version
 
 _log = logging.getLogger(__name__)
@@ -27,33 +30,58 @@ def score_delivery(
     as_of: date,
     strict: bool = False,
     calibration_path: str | None = None,
+    reasons: int | None = None,
 ) -> DataFrame:
     """Score every distinct application of a delivery, and return the scores.
 
     The accounts are not cleaned as they are for training. One new version under ``output_path`` gets
-    ``predictions`` (CSV), ``scores`` and the rejected files and records (Parquet). Strict mode fails on
-    any reject before it writes anything. Every error reaches the caller. With a saved calibration of
-    the model, ``scores`` also has each ``calibrated_probability``.
+    ``predictions`` (CSV), ``scores``, the ``shapes`` of all steps and the rejected files and records (Parquet).
+    Strict mode fails on any reject before it writes anything. Every error reaches the caller.
+
+    With a saved calibration of the model, ``scores`` also has each ``calibrated_probability``. With a number
+    of ``reasons``, it has every feature's contribution and names so many of those that raise the risk most.
     """
     spark = delivery.flag_files.sparkSession
     calibration = Calibration.load(spark, calibration_path) if calibration_path else None
     model, intake = run_concurrently(
         spark, lambda: RiskModel.load(spark, model_path), lambda: take_in(delivery, as_of, strict)
     )
-    return score_intake(intake, model, output_path, as_of, calibration)
+    return score_intake(intake, model, output_path, as_of, calibration, reasons)
 
 
 def score_intake(
-    intake: Intake, model: RiskModel, output_path: str, as_of: date, calibration: Calibration | None = None
+    intake: Intake,
+    model: RiskModel,
+    output_path: str,
+    as_of: date,
+    calibration: Calibration | None = None,
+    reasons: int | None = None,
 ) -> DataFrame:
     """``score_delivery`` for a delivery that is parsed already."""
     spark = intake.records.applications.sparkSession
-    scores = model.score(scoring_feature_table(intake.records, as_of, model.feature_set)).select(*SCORE_COLUMNS)
+    features = measured_features(intake, as_of, model.feature_set, training=False)
+    if reasons is None:
+        scores = model.score(features.table).select(*SCORE_COLUMNS)
+    else:
+        scores = explain(model, features.table, reasons).select(*SCORE_COLUMNS, *EXPLANATION_COLUMNS)
     if calibration:
         scores = calibration.apply(scores)
 
     with new_version(spark, output_path) as folder:
         written = write_tables({"scores": scores, **intake.rejects}, folder)
+        write_table(features.shapes(len(model.features)), f"{folder}/shapes")
         write_predictions(written["scores"], f"{folder}/predictions")
     _log.info("Published predictions in %s", folder)
     return written["scores"]
+
+
+@scratch_scope()
+def score_records(records: Records, model_path: str, output_path: str, as_of: date) -> DataFrame:
+    """Publish the ``scores`` and ``predictions`` of stored applications under a saved model, and return the scores."""
+    spark = records.applications.sparkSession
+    model = RiskModel.load(spark, model_path)
+    scores = model.score(scoring_feature_table(records, as_of, model.feature_set)).select(*SCORE_COLUMNS)
+    with new_version(spark, output_path) as folder:
+        written = write_table(scores, f"{folder}/scores")
+        write_predictions(written, f"{folder}/predictions")
+    return written

@@ -12,6 +12,7 @@ from creditloom.categories import Vocabulary
 from creditloom.concurrency import map_concurrently
 from creditloom.jobs.intake import take_in
 from creditloom.jobs.selection import chi_square_ranking, labelled_table
+from creditloom.jobs.shapes import measured_features
 from creditloom.ml.families import TRAINING_GRID, Setting
 from creditloom.ml.fitting import fit, fit_matrix, predict
 from creditloom.ml.risk_model import RiskModel
@@ -64,10 +65,9 @@ def training_matrix(
     features: Sequence[str] | None = None,
     holdout_share: float = HOLDOUT_SHARE,
 ) -> DataFrame:
-    """Clean the records and store their model matrix, with the holdout marked as ``is_holdout``."""
+    """Clean the records and store their model matrix, with its nulls, and the holdout marked as ``is_holdout``."""
     table = training_feature_table(records, as_of, feature_set)
-    matrix = model_matrix(table, feature_set.names() if features is None else features)
-    return scratch_table(matrix.withColumn("is_holdout", in_holdout(holdout_share)), "matrix")
+    return _stored_matrix(table, feature_set.names() if features is None else features, holdout_share)
 
 
 def fit_without_holdout(matrix: DataFrame, setting: Setting) -> Model:
@@ -93,13 +93,15 @@ def train(
     """Tune over ``grid`` in five folds, refit the winner, measure it on the holdout and save it.
 
     ``features`` narrows the model's inputs, for example to the list that a selection job kept. One new
-    version under ``model_path`` gets the model, its ``scores``, the ``trials`` and the rejected files and
-    records. Strict mode fails on any reject before it writes anything.
+    version under ``model_path`` gets the model, its ``scores``, the ``trials``, the ``shapes`` of all steps
+    and the rejected files and records. Strict mode fails on any reject before it writes anything.
     """
     features = feature_set.names() if features is None else tuple(features)
     intake = take_in(delivery, as_of, strict)
-    matrix = training_matrix(intake.records, as_of, feature_set, features)
-    return _tune_and_publish(matrix, model_path, as_of, grid, feature_set, features, intake.rejects)
+    measured = measured_features(intake, as_of, feature_set, training=True)
+    matrix = _stored_matrix(measured.table, features, HOLDOUT_SHARE)
+    reports = {"shapes": measured.shapes(len(features)), **intake.rejects}
+    return _tune_and_publish(matrix, model_path, as_of, grid, feature_set, features, reports)
 
 
 @scratch_scope()
@@ -122,12 +124,23 @@ def select_tune_refit(
     kept = {rule: tuple(features) for rule in model_paths if (features := kept_features(ranking, rule))}
 
     def run(rule: str) -> TrainingRun:
-        matrix = model_matrix(table, kept[rule]).withColumn("is_holdout", in_holdout(HOLDOUT_SHARE))
+        matrix = model_matrix(table, kept[rule], fill=None).withColumn("is_holdout", in_holdout(HOLDOUT_SHARE))
         return _tune_and_publish(matrix, model_paths[rule], as_of, grid, feature_set, kept[rule], {"ranking": ranking})
 
     return dict(zip(kept, map_concurrently(table.sparkSession, run, kept)))
 
 
+@scratch_scope()
+def fit_on_all(
+    records: Records, model_path: str, as_of: date, setting: Setting, feature_set: FeatureSet = STANDARD_FEATURES
+) -> RiskModel:
+    """Fit a setting that is decided on, with no holdout, and publish it as a new version under ``model_path``."""
+    classifier = fit_matrix(setting, training_matrix(records, as_of, feature_set))
+    model = RiskModel(classifier, feature_set.names(), feature_set)
+    model.save(records.applications.sparkSession, model_path)
+    return model
+
+
 @scratch_scope()
 def compare_settings(
     records: Records,
@@ -153,6 +166,11 @@ def compare_settings(
     return written["trials"]
 
 
+def _stored_matrix(table: DataFrame, features: Sequence[str], holdout_share: float) -> DataFrame:
+    matrix = model_matrix(table, features, fill=None)
+    return scratch_table(matrix.withColumn("is_holdout", in_holdout(holdout_share)), "matrix")
+
+
 def _tune_and_publish(
     matrix: DataFrame,
     model_path: str,

@@ -77,6 +77,9 @@ _STATISTICS = {
     "positive_share": Formula(f"{_POSITIVES} / _row_count", "count_if({column} > 0) / count(*)"),
 }
 
+# The statistic that counts a group's rows, whatever the column holds.
+ROW_COUNT = Formula("bigint(_row_count)", "count(*)")
+
 
 def count_of(category: str) -> Formula:
     """The statistic that counts the values equal to a category."""

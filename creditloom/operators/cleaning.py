@@ -76,14 +76,16 @@ def contradictory_closed_loans(accounts: DataFrame) -> DataFrame:
     return distinct_rows(accounts.where(F.col("amount_overdue") > 0).where(is_contradictory()))
 
 
-def clean_training_accounts(accounts: DataFrame) -> DataFrame:
+def clean_training_accounts(accounts: DataFrame, distinct: bool = False) -> DataFrame:
     """Drop accounts with an outlying log amount, and contradictory closed loans.
 
-    The quartiles count repeated rows once. The result is a plain filter on the input that leaves the
-    repeats in, so that the next step can remove them in the shuffle that it needs anyway.
+    The quartiles count repeated rows once, which takes a shuffle unless the accounts are known to be
+    ``distinct``. The result is a plain filter on the input that leaves the repeats in, so that the next step
+    can remove them in the shuffle that it needs anyway.
     """
     require_columns(accounts, ["loan_amount", "amount_overdue", "closed_date", "payment_hist_string"])
-    return accounts.where(~_has_outlying_amount(distinct_rows(accounts)) & ~is_contradictory())
+    is_outlier = _has_outlying_amount(accounts if distinct else distinct_rows(accounts))
+    return accounts.where(~is_outlier & ~is_contradictory())
 
 
 def cleaning_funnel(accounts: DataFrame, as_of: date) -> DataFrame:

@@ -16,7 +16,7 @@ from creditloom.categories import STANDARD_VOCABULARY, Vocabulary
 from creditloom.concurrency import run_concurrently
 from creditloom.functions.names import quoted
 from creditloom.operators import rollups
-from creditloom.operators.aggregate import Measure, aggregate
+from creditloom.operators.aggregate import ROW_COUNT, Measure, aggregate
 from creditloom.operators.calendar import account_census, with_account_dates, with_enquiry_dates
 from creditloom.operators.cleaning import clean_training_accounts
 from creditloom.operators.encoding import one_hot
@@ -82,7 +82,7 @@ def account_profile(accounts: DataFrame, as_of: date, feature_set: FeatureSet =
     """
     # A sum over no accounts would read 0. The mean of the same block tells whether there were any.
     blocks = {"total_payments__mean": rollups.PAYMENT_MEASURES, "loan_duration__mean": rollups.ACCOUNT_DATE_MEASURES}
-    return _summarise_accounts(accounts, as_of, feature_set).withColumns(
+    return _with_a_type(_summarise_accounts(accounts, as_of, feature_set)).withColumns(
         {
             measure.name: F.expr(f"IF({mean} IS NULL, NULL, {measure.name})")
             for mean, block in blocks.items()
@@ -94,16 +94,7 @@ def account_profile(accounts: DataFrame, as_of: date, feature_set: FeatureSet =
 
 def enquiry_profile(enquiries: DataFrame, as_of: date, feature_set: FeatureSet = STANDARD_FEATURES) -> DataFrame:
     """The enquiry features of every applicant who has an enquiry with a type."""
-    require_columns(enquiries, ENQUIRY_COLUMNS)
-
-    def derive(rows: DataFrame) -> DataFrame:
-        if not feature_set.enquiry_dates:
-            return rows
-        usable_date = F.when(enquiry_fault(as_of).isNull(), F.col("enquiry_date"))
-        return with_enquiry_dates(rows.withColumn("enquiry_date", usable_date), as_of)
-
-    measures = (*feature_set.enquiry_measures(), Measure("enquiry_type", "count", "_typed"))
-    return aggregate(enquiries, "uid", measures, derive, distinct=True).where("_typed > 0").drop("_typed")
+    return _with_a_type(_summarise_enquiries(enquiries, as_of, feature_set))
 
 
 def applicant_history(
@@ -117,7 +108,34 @@ def applicant_history(
 
     If the records are those of only some applicants, give the ``calendar_end`` of all accounts.
     """
-    return _unpack(_packed_history(accounts, enquiries, as_of, feature_set, calendar_end))
+    return unpack_profiles(_packed_history(accounts, enquiries, as_of, feature_set, calendar_end))
+
+
+def counted_history(accounts: DataFrame, enquiries: DataFrame, as_of: date, feature_set: FeatureSet) -> DataFrame:
+    """A row for every ``uid`` of any record, with its two packed profiles and its ``counts``.
+
+    Those are its distinct ``accounts`` and ``enquiries``, and its 0 or 1 rows in the ``account_profile``, the
+    ``enquiry_profile`` and the ``history``. Their sums are the sizes of those tables.
+    """
+    asked, borrowed = run_concurrently(
+        accounts.sparkSession,
+        lambda: _summarise_enquiries(enquiries, as_of, feature_set),
+        lambda: _summarise_accounts(accounts, as_of, feature_set),
+    )
+    asked, borrowed = (
+        summary.selectExpr("uid", f"_records AS {records}", f"IF(_typed > 0, {_packed(summary)}, NULL) AS {name}")
+        for summary, records, name in ((asked, "enquiries", "_asked"), (borrowed, "accounts", "_borrowed"))
+    )
+    has_history = "isnotnull(_asked)" if feature_set.require_enquiry else "isnotnull(_asked) OR isnotnull(_borrowed)"
+    profiles = "int(isnotnull(_borrowed)) AS account_profile, int(isnotnull(_asked)) AS enquiry_profile"
+    counts = f"struct(accounts, enquiries, {profiles}, int({has_history}) AS history) AS counts"
+    both = asked.join(borrowed.hint("merge"), "uid", "full")
+    return _gaps_as_zeros(both.selectExpr("uid", "_asked", "_borrowed", counts))
+
+
+def unpack_profiles(table: DataFrame) -> DataFrame:
+    """Replace the packed profiles by a column per feature."""
+    return table.selectExpr("* EXCEPT (_asked, _borrowed)", "_asked.*", "_borrowed.*")
 
 
 def attach_history(
@@ -135,7 +153,7 @@ def attach_history(
 def feature_table(records: Records, as_of: date, feature_set: FeatureSet = STANDARD_FEATURES) -> DataFrame:
     """One row per distinct application: its own columns followed by ``feature_set.names()``."""
     history = _packed_history(records.accounts, records.enquiries, as_of, feature_set)
-    return _unpack(attach_history(records.applications.distinct(), history, feature_set))
+    return unpack_profiles(attach_history(records.applications.distinct(), history, feature_set))
 
 
 def training_feature_table(records: Records, as_of: date, feature_set: FeatureSet = STANDARD_FEATURES) -> DataFrame:
@@ -149,6 +167,19 @@ def scoring_feature_table(records: Records, as_of: date, feature_set: FeatureSet
     return feature_table(replace(records, applications=unlabelled), as_of, feature_set)
 
 
+def _summarise_enquiries(enquiries: DataFrame, as_of: date, feature_set: FeatureSet) -> DataFrame:
+    require_columns(enquiries, ENQUIRY_COLUMNS)
+
+    def derive(rows: DataFrame) -> DataFrame:
+        if not feature_set.enquiry_dates:
+            return rows
+        usable_date = F.when(enquiry_fault(as_of).isNull(), F.col("enquiry_date"))
+        return with_enquiry_dates(rows.withColumn("enquiry_date", usable_date), as_of)
+
+    measures = (*feature_set.enquiry_measures(), *_tallies("enquiry_type"))
+    return aggregate(enquiries, "uid", measures, derive, distinct=True)
+
+
 def _summarise_accounts(
     accounts: DataFrame, as_of: date, feature_set: FeatureSet, calendar_end: date | None = None
 ) -> DataFrame:
@@ -159,8 +190,16 @@ def _summarise_accounts(
     def derive(rows: DataFrame) -> DataFrame:
         return with_payment_features(with_account_dates(rows, as_of, holidays_until, feature_set.juneteenth))
 
-    measures = (*feature_set.account_measures(), Measure("credit_type", "count", "_typed"))
-    return aggregate(accounts, "uid", measures, derive, distinct=True, census=census).where("_typed > 0").drop("_typed")
+    measures = (*feature_set.account_measures(), *_tallies("credit_type"))
+    return aggregate(accounts, "uid", measures, derive, distinct=True, census=census)
+
+
+def _tallies(type_column: str) -> tuple[Measure, Measure]:
+    return Measure(type_column, "count", "_typed"), Measure(type_column, ROW_COUNT, "_records")
+
+
+def _with_a_type(summary: DataFrame) -> DataFrame:
+    return summary.where("_typed > 0").drop("_typed", "_records")
 
 
 def _packed_history(
@@ -173,22 +212,24 @@ def _packed_history(
     """
     asked, borrowed = run_concurrently(
         accounts.sparkSession,
-        lambda: _pack(enquiry_profile(enquiries, as_of, feature_set), "_asked"),
+        lambda: _pack(_summarise_enquiries(enquiries, as_of, feature_set), "_asked"),
         lambda: _pack(_summarise_accounts(accounts, as_of, feature_set, calendar_end), "_borrowed"),
     )
-    history = asked.join(borrowed.hint("merge"), "uid", "left" if feature_set.require_enquiry else "full")
+    return _gaps_as_zeros(asked.join(borrowed.hint("merge"), "uid", "left" if feature_set.require_enquiry else "full"))
 
+
+def _gaps_as_zeros(history: DataFrame) -> DataFrame:
     def or_zeros(profile: StructField) -> Column:
         zeros = F.expr(f"struct({', '.join('0' for _ in profile.dataType)})").cast(profile.dataType)
-        return F.coalesce(profile.name, zeros).alias(profile.name)
+        return F.coalesce(profile.name, zeros)
 
-    return history.select("uid", *map(or_zeros, history.schema.fields[1:]))
+    return history.withColumns({name: or_zeros(history.schema[name]) for name in ("_asked", "_borrowed")})
 
 
-def _pack(profile: DataFrame, name: str) -> DataFrame:
-    fields = (f"coalesce({feature}, 0) AS {feature}" for feature in map(quoted, profile.columns[1:]))
-    return profile.selectExpr("uid", f"struct({', '.join(fields)}) AS {name}")
+def _pack(summary: DataFrame, name: str) -> DataFrame:
+    return _with_a_type(summary).selectExpr("uid", f"{_packed(summary)} AS {name}")
 
 
-def _unpack(table: DataFrame) -> DataFrame:
-    return table.selectExpr("* EXCEPT (_asked, _borrowed)", "_asked.*", "_borrowed.*")
+def _packed(summary: DataFrame) -> str:
+    features = (quoted(name) for name in summary.columns if name not in ("uid", "_typed", "_records"))
+    return f"struct({', '.join(f'coalesce({feature}, 0) AS {feature}' for feature in features)})"

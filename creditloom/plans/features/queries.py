@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.jobs.intake import pooled_records, stage
+from creditloom.concurrency import map_concurrently
+from creditloom.jobs.intake import take_in
+from creditloom.jobs.shapes import publish_features
 from creditloom.operators import aggregate, calendar, encoding, features, payments, rollups, sketches
 from creditloom.operators.dedup import distinct_rows
 from creditloom.plans import REPORTING_DATE
-from creditloom.sources.deliveries import Delivery
+from creditloom.sources.deliveries import Delivery, stack_by_source
+from creditloom.sources.scratch import scratch_folder
 from creditloom.sources.tables import read_records, read_table
 
 LOAN_BOOK_SPEC = {
@@ -122,10 +125,23 @@ def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the delivered files that are to be scored."""
-    records = pooled_records(stage(Delivery.from_tables(spark, data_dir, "test")))
+    records = take_in(Delivery.from_tables(spark, data_dir, "test"), REPORTING_DATE).records
     return features.scoring_feature_table(records, REPORTING_DATE)
 
 
+def run_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns at every step from the delivered files to the model, for training and for scoring."""
+
+    def shapes_of(data_set: str) -> DataFrame:
+        intake = take_in(Delivery.from_tables(spark, data_dir, data_set), REPORTING_DATE)
+        output_path, training = scratch_folder(spark, "features"), data_set == "train"
+        return publish_features(intake, output_path, REPORTING_DATE, features.STANDARD_FEATURES, training)
+
+    runs = ("train", "test")
+    shapes = stack_by_source(dict(zip(runs, map_concurrently(spark, shapes_of, runs))))
+    return shapes.withColumnRenamed("source_table", "data_set")
+
+
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training examples, each with its 96 inputs in the model's order."""
     return encoding.model_matrix(training_feature_table(spark, data_dir), features.FEATURE_NAMES)
