@@ -14,10 +14,14 @@ from creditloom.jobs import profiling, selection, training
 from creditloom.jobs.backfill import backfill
 from creditloom.jobs.history import HistoryStore
 from creditloom.jobs.intake import publish_records, take_in
+from creditloom.jobs.plain_import import import_plain_files
+from creditloom.jobs.promotion import DEFAULT_Z, challenge
 from creditloom.jobs.recalibration import recalibrate
+from creditloom.jobs.rescoring import rescore_portfolio
 from creditloom.jobs.scoring import score_delivery
+from creditloom.jobs.selection import DEFAULT_MAX_FIT_ROWS, DEFAULT_MAX_RANKING_ROWS
 from creditloom.jobs.stores import AccountStore, EnquiryStore
-from creditloom.ml.families import COMPARISON_GRID, FAMILIES, FULL_GRID, TRAINING_GRID, Setting, grid_of
+from creditloom.ml.families import COMPARISON_GRID, FAMILIES, FULL_GRID, PRUNING_GRID, TRAINING_GRID, Setting, grid_of
 from creditloom.ml.risk_model import RiskModel
 from creditloom.operators.features import FeatureSet, feature_table, training_feature_table
 from creditloom.operators.screening import DEFAULT_LEVEL, SELECTION_RULES
@@ -29,7 +33,7 @@ from creditloom.sources.tables import read_records, read_table, stream_table
 from creditloom.sources.versions import new_version
 from creditloom.streaming import ingest, rollups, scoring
 
-NAMED_GRIDS = {"training": TRAINING_GRID, "comparison": COMPARISON_GRID, "full": FULL_GRID}
+NAMED_GRIDS = {"training": TRAINING_GRID, "comparison": COMPARISON_GRID, "pruning": PRUNING_GRID, "full": FULL_GRID}
 
 Options = argparse.Namespace
 
@@ -47,6 +51,11 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     publish_records(_delivery(spark, options, options.data_set), options.output, options.as_of, options.strict)
 
 
+def _import(spark: SparkSession, options: Options) -> None:
+    """Turn a whole export of plain files into stored tables, or fail if any file cannot be read in full."""
+    import_plain_files(spark, options.applications, options.accounts, options.enquiries, options.output)
+
+
 def _profile(spark: SparkSession, options: Options) -> None:
     """Report the shapes, nulls, histograms and box plots of the stored records."""
     profiling.profile_inputs(read_records(spark, options.data), options.output)
@@ -82,6 +91,7 @@ def _eliminate(spark: SparkSession, options: Options) -> None:
         step=options.step,
         max_fit_rows=options.max_fit_rows or None,
         feature_set=_feature_set(spark, options),
+        max_ranking_rows=options.max_ranking_rows or None,
     )
 
 
@@ -109,10 +119,31 @@ def _select_and_train(spark: SparkSession, options: Options) -> None:
         raise ValueError(f"No feature is {options.rule} at the level {options.level}")
 
 
+def _fit(spark: SparkSession, options: Options) -> None:
+    """Fit and save one model setting on all stored labelled applications."""
+    records, setting = read_records(spark, options.data), FAMILIES[options.family](**options.parameters)
+    training.fit_on_all(records, options.model, options.as_of, setting, _feature_set(spark, options))
+
+
+def _challenge(spark: SparkSession, options: Options) -> None:
+    """Retrain with newly labelled files, and publish whichever of the saved and the new model is to be used."""
+    intake = take_in(Delivery.from_tables(spark, options.data, "train"), options.as_of, options.strict)
+    records, setting = read_records(spark, options.data), FAMILIES[options.family](**options.parameters)
+    challenge(records, intake, options.model, options.output, options.as_of, setting, options.z)
+
+
 def _score(spark: SparkSession, options: Options) -> None:
     """Score delivered files with a saved model."""
     delivery = _delivery(spark, options, "test")
-    score_delivery(delivery, options.model, options.output, options.as_of, options.strict, options.calibration)
+    score_delivery(
+        delivery, options.model, options.output, options.as_of, options.strict, options.calibration, options.reasons
+    )
+
+
+def _rescore(spark: SparkSession, options: Options) -> None:
+    """Score the stored applications before and after a refresh, and count the moves between risk bands."""
+    applications = f"{options.data}/flags.parquet"
+    rescore_portfolio(spark, applications, options.history, options.model, options.output, options.since)
 
 
 def _recalibrate(spark: SparkSession, options: Options) -> None:
@@ -211,6 +242,9 @@ def _grid(spark: SparkSession, name_or_path: str) -> Sequence[Setting]:
 
 _ARGUMENTS = {
     "records": {"choices": ("accounts", "enquiries")},
+    "applications": {"help": "a CSV file, or a folder or pattern of such"},
+    "accounts": {"help": "a JSON file, or a folder or pattern of such"},
+    "enquiries": {"help": "a JSON file, or a folder or pattern of such"},
     "--data": {"required": True, "metavar": "DIR", "help": "the folder of the stored Parquet tables"},
     "--output": {"required": True, "metavar": "DIR", "help": "where to publish the result"},
     "--model": {"required": True, "metavar": "DIR", "help": "the folder of the saved model"},
@@ -222,7 +256,14 @@ _ARGUMENTS = {
     "--categories": {"metavar": "DIR", "help": "use learned category lists instead of the standard ones"},
     "--max-categories": {"type": int, "default": DEFAULT_MAX_CATEGORIES, "help": "fail if the lists hold more"},
     "--max-fit-rows": {"type": int, "help": "fit each model on a stratified sample of this size (0: on all rows)"},
+    "--max-ranking-rows": {"type": int, "help": "the same for the forests that put the features in order"},
     "--calibration": {"metavar": "DIR", "help": "add calibrated probabilities, by the result of recalibrate"},
+    "--reasons": {"type": int, "metavar": "N", "help": "explain each score, and name N main reasons against it"},
+    "--family": {"choices": FAMILIES, "default": "boosted_trees", "help": "the kind of model"},
+    "--parameters": {"type": json.loads, "default": {}, "metavar": "JSON", "help": 'such as {"trees": 200}'},
+    "--z": {"type": float, "default": DEFAULT_Z, "help": "the standard errors by which the new model must lead"},
+    "--history": {"required": True, "metavar": "DIR", "help": "the output of refresh"},
+    "--since": {"metavar": "VERSION", "help": "the earlier version of the history (default: the last but one)"},
     "--enquiry-dates": {"action": "store_true", "help": "add six features on when credit was sought"},
     "--accounts-suffice": {"action": "store_true", "help": "use the accounts of applicants who have no enquiries"},
     "--full-calendar": {"action": "store_true", "help": "count holidays after the latest closing too"},
@@ -239,19 +280,23 @@ _ARGUMENTS = {
 
 _FEATURE_SET = "--categories --max-categories --enquiry-dates --accounts-suffice --full-calendar --juneteenth"
 
-# A command that lists no --data reads a delivery, from either --data or --files.
+# DELIVERY stands for either --data or --files.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
-    "ingest": (_ingest, "--output --as-of --data-set --strict"),
+    "ingest": (_ingest, "DELIVERY --output --as-of --data-set --strict"),
+    "import": (_import, "applications accounts enquiries --output"),
     "profile": (_profile, "--data --output"),
     "categories": (_categories, "--data --output --min-rows"),
     "features": (_features, f"--data --output --as-of --clean {_FEATURE_SET}"),
     "select": (_select, f"--data --output --as-of --rule --level --strict {_FEATURE_SET}"),
-    "eliminate": (_eliminate, f"--data --output --as-of --step --max-fit-rows {_FEATURE_SET}"),
+    "eliminate": (_eliminate, f"--data --output --as-of --step --max-fit-rows --max-ranking-rows {_FEATURE_SET}"),
     "compare": (_compare, f"--data --output --as-of --grid --features --max-fit-rows {_FEATURE_SET}"),
-    "train": (_train, f"--model --as-of --grid --features --strict {_FEATURE_SET}"),
+    "train": (_train, f"DELIVERY --model --as-of --grid --features --strict {_FEATURE_SET}"),
     "select-and-train": (_select_and_train, f"--data --model --as-of --rule --level --grid {_FEATURE_SET}"),
-    "score": (_score, "--model --output --as-of --strict --calibration"),
-    "recalibrate": (_recalibrate, "--model --output --as-of --strict"),
+    "fit": (_fit, f"--data --model --as-of --family --parameters {_FEATURE_SET}"),
+    "challenge": (_challenge, "--data --model --output --as-of --family --parameters --z --strict"),
+    "score": (_score, "DELIVERY --model --output --as-of --strict --calibration --reasons"),
+    "rescore": (_rescore, "--data --history --model --output --since"),
+    "recalibrate": (_recalibrate, "DELIVERY --model --output --as-of --strict"),
     "backfill": (_backfill, "--data --output --dates"),
     "merge": (_merge, "records --data --output --compact"),
     "refresh": (_refresh, f"--data --output --as-of --compact {_FEATURE_SET}"),
@@ -261,7 +306,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "stream-scores": (_stream_scores, "--data --model --output --as-of --every"),
 }
 
-_OWN_DEFAULTS = {"compare": {"grid": "comparison"}, "eliminate": {"max_fit_rows": selection.DEFAULT_MAX_FIT_ROWS}}
+_OWN_DEFAULTS = {
+    "compare": {"grid": "comparison"},
+    "eliminate": {"max_fit_rows": DEFAULT_MAX_FIT_ROWS, "max_ranking_rows": DEFAULT_MAX_RANKING_ROWS},
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -269,12 +317,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        if "--data" not in arguments.split():
+        if arguments.startswith("DELIVERY"):
             source = command.add_mutually_exclusive_group(required=True)
             source.add_argument("--data", metavar="DIR", help="the folder of the stored tables of files")
             kinds = ("APPLICATIONS", "ACCOUNTS", "ENQUIRIES")
             source.add_argument("--files", nargs=3, metavar=kinds, help="a file, folder or pattern for each input")
-        for argument in arguments.split():
+        for argument in arguments.removeprefix("DELIVERY").split():
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(run=run, as_of=date.today(), grid="training")
         command.set_defaults(**_OWN_DEFAULTS.get(name, {}))

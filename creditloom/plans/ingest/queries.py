@@ -79,9 +79,14 @@ def latest_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's bureau features after all deliveries were applied, and whether the applicant ``is_new``."""
+    history = refreshed_history(spark, data_dir).read()
+    features = feature_array(history, history.drop("uid", "is_new").columns)
+    return history.select("uid", features.alias("features"), "is_new")
+
+
+def refreshed_history(spark: SparkSession, data_dir: str) -> HistoryStore:
+    """The store behind ``history_refresh_job``: one version of the stored records, and one with the deliveries."""
     store = HistoryStore(spark, scratch_folder(spark, "history-store"), REPORTING_DATE)
     store.start(*(read_table(spark, data_dir, name) for name in ("accounts", "enquiries")))
     store.merge(*(read_file_table(spark, data_dir, name) for name in _JSON_TABLES))
-    history = store.read()
-    features = feature_array(history, history.drop("uid", "is_new").columns)
-    return history.select("uid", features.alias("features"), "is_new")
+    return store

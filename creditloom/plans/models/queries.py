@@ -13,19 +13,32 @@ from pyspark.sql import functions as F
 from creditloom.concurrency import run_concurrently
 from creditloom.jobs import selection, training
 from creditloom.jobs.intake import Intake, take_in
+from creditloom.jobs.promotion import DEFAULT_Z, challenge
 from creditloom.jobs.recalibration import recalibrate
-from creditloom.jobs.scoring import score_intake
+from creditloom.jobs.rescoring import rescore_portfolio
+from creditloom.jobs.scoring import score_intake, score_records
 from creditloom.ml import tuning
 from creditloom.ml.elimination import ELIMINATION_FOREST, eliminate
-from creditloom.ml.families import COMPARISON_GRID, TRAINING_GRID, BoostedStumps, BoostedTrees, RandomForest, Setting
-from creditloom.ml.fitting import fit_matrix, importance_table, predict, stump_table, unscored
+from creditloom.ml.families import (
+    COMPARISON_GRID,
+    PRUNING_GRID,
+    TRAINING_GRID,
+    BoostedStumps,
+    BoostedTrees,
+    RandomForest,
+    SecondOrderTrees,
+    Setting,
+)
+from creditloom.ml.fitting import fit_matrix, importance_table, predict, stump_table, tree_table, unscored
 from creditloom.ml.risk_model import RiskModel
+from creditloom.ml.shapley import DEFAULT_REASONS
 from creditloom.operators import metrics
 from creditloom.operators.encoding import feature_array
 from creditloom.operators.features import FEATURE_NAMES, STANDARD_FEATURES, FeatureSet, scoring_feature_table
 from creditloom.operators.screening import DEFAULT_LEVEL, SELECTION_RULES
 from creditloom.plans import REPORTING_DATE
 from creditloom.plans.features.queries import feature_table
+from creditloom.plans.ingest.queries import refreshed_history
 from creditloom.schemas import APPLICATION_COLUMNS, APPLICATION_KEY
 from creditloom.sources.deliveries import Delivery
 from creditloom.sources.scratch import scratch_folder
@@ -34,6 +47,8 @@ from creditloom.validation import NoExamplesError
 
 DEFAULT_FOREST = RandomForest(trees=100, depth=10, min_leaf=1)
 SCORING_SETTING = BoostedTrees(trees=100, depth=3, learning_rate=0.1)
+MISSING_AWARE_SETTING = SecondOrderTrees(trees=100, depth=3, learning_rate=0.1, feature_share=0.7)
+REBALANCED_FOREST = RandomForest(trees=100, depth=10, min_split=10, weighting="balanced_subsample")
 
 # Elimination fits 200 deep forests, whose cost follows their rows. With this many rows each, one machine
 # has an answer in about a minute. Choose features for a real model with ``selection.DEFAULT_MAX_FIT_ROWS``.
@@ -50,6 +65,11 @@ def random_forest(spark: SparkSession, data_dir: str, setting: RandomForest = DE
     return scores
 
 
+def rebalanced_forest(spark: SparkSession, data_dir: str, setting: RandomForest = REBALANCED_FOREST) -> DataFrame:
+    """``random_forest`` with class weights from each tree's own sample, and no split of fewer than ten rows."""
+    return random_forest(spark, data_dir, setting)
+
+
 def boosted_trees(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
     """Training and holdout applications, scored by the gradient-boosted model that is saved for scoring."""
     model, scores = _fit_and_score(spark, data_dir, setting)
@@ -58,6 +78,22 @@ def boosted_trees(spark: SparkSession, data_dir: str, setting: BoostedTrees = SC
     return scores
 
 
+def missing_aware_boosting_job(
+    spark: SparkSession, data_dir: str, setting: SecondOrderTrees = MISSING_AWARE_SETTING
+) -> DataFrame:
+    """Second-order trees on all labelled applications, node by node. They tell "no history" from a history of zeros.
+
+    The model is saved, and every stored application is scored with it as reloaded.
+    """
+    records, model_path = read_records(spark, data_dir), scratch_folder(spark, "model")
+    try:
+        model = training.fit_on_all(records, model_path, REPORTING_DATE, setting)
+    except NoExamplesError:
+        return tree_table(spark, None, FEATURE_NAMES)
+    score_records(records, model_path, scratch_folder(spark, "predictions"), REPORTING_DATE)
+    return tree_table(spark, model.classifier, model.features)
+
+
 def adaboost_discrete(spark: SparkSession, data_dir: str, stumps: int = 50, learning_rate: float = 1.0) -> DataFrame:
     """Discrete AdaBoost on all labelled applications, stump by stump."""
     model = _boost_stumps(spark, data_dir, BoostedStumps(stumps, learning_rate, "discrete"))
@@ -97,6 +133,14 @@ def grid_search_cv(spark: SparkSession, data_dir: str, grid: Sequence[Setting] =
     return trials.drop("parameters", "requested", "is_alias")
 
 
+def forest_pruning_search(spark: SparkSession, data_dir: str, grid: Sequence[RandomForest] = PRUNING_GRID) -> DataFrame:
+    """How many trees a forest needs and where they should stop, by cross-validated ROC AUC from one fit per fold."""
+    records, output_path = read_records(spark, data_dir), scratch_folder(spark, "trials")
+    trials = training.compare_settings(records, output_path, REPORTING_DATE, grid)
+    cuts = trials.withColumn("cut", F.from_json("parameters", "trees int, depth int, min_split int"))
+    return cuts.select("setting", "cut.*", "fold_aucs", "mean_auc", "is_best")
+
+
 def recursive_elimination(
     spark: SparkSession,
     data_dir: str,
@@ -121,7 +165,10 @@ def elimination_ranking(
     step: int = 5,
     max_fit_rows: int | None = QUICK_FIT_ROWS,
 ) -> DataFrame:
-    """All features by how long they survive ``recursive_elimination``, with the ones to keep marked."""
+    """All features by how long they survive ``recursive_elimination``, with the ones to keep marked.
+
+    ``max_fit_rows`` bears only on how many are kept. Their order comes from up to ``DEFAULT_MAX_RANKING_ROWS`` rows.
+    """
     records, output_path = read_records(spark, data_dir), scratch_folder(spark, "selection")
     return selection.select_by_elimination(records, output_path, REPORTING_DATE, forest, step, max_fit_rows).ranking
 
@@ -188,6 +235,38 @@ def scoring_job(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCOR
     return score_intake(intake, model, scratch_folder(spark, "predictions"), REPORTING_DATE)
 
 
+def score_explanation_job(
+    spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING, reasons: int = DEFAULT_REASONS
+) -> DataFrame:
+    """The scores of ``scoring_job``, each with its features' Shapley values and the main reasons against it."""
+    model, intake = _saved_model_and_intake(spark, data_dir, setting, "test")
+    scores = score_intake(intake, model, scratch_folder(spark, "predictions"), REPORTING_DATE, reasons=reasons)
+    return scores.drop("probability_0")
+
+
+def portfolio_rescoring_job(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
+    """Every stored application's score and risk band, before and after the deliveries refreshed its bureau features."""
+    model_path, store = run_concurrently(
+        spark, lambda: _saved_model(spark, data_dir, setting), lambda: refreshed_history(spark, data_dir)
+    )
+    return rescore_portfolio(spark, f"{data_dir}/flags.parquet", store.path, model_path, scratch_folder(spark, "moves"))
+
+
+def challenger_promotion_job(
+    spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING, z: float = DEFAULT_Z
+) -> DataFrame:
+    """New labelled applications under the saved model and a retrained one, with the verdict on replacing it."""
+    delivery = Delivery.from_tables(spark, data_dir, "train")
+    model_path, intake = run_concurrently(
+        spark, lambda: _saved_model(spark, data_dir, setting), lambda: take_in(delivery, REPORTING_DATE)
+    )
+    stored, output_path = read_records(spark, data_dir), scratch_folder(spark, "current-model")
+    outcome = challenge(stored, intake, model_path, output_path, REPORTING_DATE, setting, z)
+    figures = zip(("champion_auc", "challenger_auc", "standard_error"), outcome.comparison)
+    verdict = {name: F.lit(figure).cast("double") for name, figure in figures}
+    return outcome.scores.withColumns({**verdict, "promoted": F.lit(outcome.promoted)})
+
+
 def learned_category_job(spark: SparkSession, data_dir: str, setting: BoostedTrees = SCORING_SETTING) -> DataFrame:
     """Score the delivered files with a saved model whose categories were learned from the training records.
 
@@ -215,14 +294,19 @@ def fit_scoring_model(
     return RiskModel(classifier, feature_set.names(), feature_set)
 
 
+def _saved_model(
+    spark: SparkSession, data_dir: str, setting: Setting, feature_set: FeatureSet = STANDARD_FEATURES
+) -> str:
+    return fit_scoring_model(spark, data_dir, setting, feature_set).save(spark, scratch_folder(spark, "model"))
+
+
 def _saved_model_and_intake(
     spark: SparkSession, data_dir: str, setting: Setting, data_set: str, feature_set: FeatureSet = STANDARD_FEATURES
 ) -> tuple[RiskModel, Intake]:
     """Fit, save and reload the model, and meanwhile parse the files of one data set."""
 
     def saved_model() -> RiskModel:
-        fitted = fit_scoring_model(spark, data_dir, setting, feature_set)
-        return RiskModel.load(spark, fitted.save(spark, scratch_folder(spark, "model")))
+        return RiskModel.load(spark, _saved_model(spark, data_dir, setting, feature_set))
 
     delivery = Delivery.from_tables(spark, data_dir, data_set)
     return tuple(run_concurrently(spark, saved_model, lambda: take_in(delivery, REPORTING_DATE)))

@@ -1,12 +1,13 @@
 """The ready-made queries that SQL cannot state, on a small loan book with a planted signal."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pytest
 
-from creditloom.ml.families import BoostedStumps, BoostedTrees, RandomForest
+from creditloom.ml.families import BoostedStumps, BoostedTrees, RandomForest, SecondOrderTrees, grid_of
 from creditloom.operators.features import FEATURE_NAMES
 from creditloom.operators.rollups import PAYMENT_MEASURES
 from creditloom.plans.evaluation import queries as evaluation
@@ -29,6 +30,13 @@ QUERIES = {
     "select_tune_refit_job": partial(models.select_tune_refit_job, grid=[BoostedTrees(1, 0.5, depth=0), BOOSTED]),
     "nothing_selected": partial(models.select_tune_refit_job, rules=["significant"], level=-1.0),
     "model_recalibration_job": partial(models.model_recalibration_job, setting=BOOSTED),
+    "challenger_promotion_job": partial(models.challenger_promotion_job, setting=BOOSTED),
+    "portfolio_rescoring_job": partial(models.portfolio_rescoring_job, setting=BOOSTED),
+    "score_explanation_job": partial(models.score_explanation_job, setting=BOOSTED),
+    "learned_category_job": partial(models.learned_category_job, setting=BOOSTED),
+    "missing_aware_boosting_job": partial(models.missing_aware_boosting_job, setting=SecondOrderTrees(2, depth=1)),
+    "forest_pruning_search": partial(models.forest_pruning_search, grid=grid_of(RandomForest, trees=[9], depth=(0, 2))),
+    "rebalanced_forest": partial(models.rebalanced_forest, setting=replace(models.REBALANCED_FOREST, trees=5)),
     "random_forest": partial(models.random_forest, setting=FOREST),
     "feature_importance": partial(models.feature_importance, setting=FOREST),
     "boosted_trees": partial(models.boosted_trees, setting=BOOSTED),
@@ -54,6 +62,7 @@ EMPTY_WITHOUT_LABELS = (
     "adaboost_real",
     "training_job",
     "select_tune_refit_job",
+    "missing_aware_boosting_job",
 )
 
 LATE, TARGETS = np.array([(IS_LATE.get(uid, False), target) for uid, _, target in LABELLED]).T
@@ -80,7 +89,7 @@ def unlabelled_result(spark, tmp_path_factory):
     yield from _results(spark, folder, [*EMPTY_WITHOUT_LABELS, "feature_importance", "scoring_job"])
 
 
-@pytest.mark.parametrize("name", ["random_forest", "boosted_trees", "training_job"])
+@pytest.mark.parametrize("name", ["random_forest", "rebalanced_forest", "boosted_trees", "training_job"])
 def test_models_rank_their_holdout(result, name):
     scores = result(name)
     assert_same_rows(scores[list(APPLICATION_COLUMNS)].itertuples(index=False), LABELLED)
@@ -126,13 +135,44 @@ def test_without_a_labelled_application_no_feature_matters_and_scoring_fails(unl
         unlabelled_result("scoring_job")
 
 
-@pytest.mark.parametrize("name", ["scoring_job", "stream_scoring"])
+@pytest.mark.parametrize("name", ["scoring_job", "stream_scoring", "score_explanation_job"])
 def test_the_saved_model_scores_the_same_everywhere(result, name):
     both = result("model_roundtrip").merge(result(name), on=list(APPLICATION_KEY), how="outer")
     assert len(both) == len(APPLICATIONS)
     assert list(both.probability_before) == list(both.probability_after) == list(both.probability_1)
 
 
+def test_late_payers_are_told_that_their_payments_count_against_them(result):
+    explained = result("score_explanation_job")
+    late = explained[explained.uid.map(IS_LATE).eq(True)]
+    assert {reasons[0] for reasons in late.reasons} <= SIGNAL_FEATURES and set(late.contributions.map(len)) == {96}
+
+
+def test_a_delivery_with_nothing_new_moves_no_score_and_gives_no_challenge(result):
+    both = result("portfolio_rescoring_job").merge(result("scoring_job"), on=list(APPLICATION_KEY), how="outer")
+    assert list(both.probability_before) == list(both.probability_after) == list(both.probability_1)
+    assert not both.changed_features.any() and list(both.had_history) == list(both.uid.isin(IS_LATE))
+    bands = 1 + 10 * (both.probability_1.rank(method="min") - 1) // len(both)
+    assert list(both.band_before) == list(both.band_after) == list(bands)
+    assert result("challenger_promotion_job").empty
+
+
+def test_learned_categories_line_up_with_a_delivery(result):
+    scores = result("learned_category_job").set_index(list(APPLICATION_KEY))
+    # Both products, the one enquiry type and the one credit type.
+    assert list(scores.category_features["U0", "Revolving loans"]) == [0, 1, 1, 1]
+    assert list(scores.category_features["U1", "Cash loans"]) == [1, 0, 1, 2]
+    assert list(scores.category_features["no history", "Cash loans"]) == [1, 0, 0, 0]
+    assert pairwise_auc(scores.probability_1[[row[:2] for row in LABELLED]], TARGETS) > 0.75
+
+
+def test_second_order_trees_and_cut_forests_find_the_signal(result):
+    nodes = result("missing_aware_boosting_job")
+    assert len(nodes) == 6 and set(nodes.feature.dropna()) <= SIGNAL_FEATURES
+    unsplit, split = result("forest_pruning_search").sort_values("depth").itertuples()
+    assert unsplit.mean_auc == 0.5 and split.mean_auc > 0.75 and split.is_best
+
+
 def test_deciles_add_up_to_the_scored_rows(result):
     scores, deciles = result("boosted_trees"), result("score_deciles")
     for name, sample in {"holdout": scores[scores.is_holdout], "train": scores[~scores.is_holdout]}.items():
