@@ -33,6 +33,9 @@ from creditloom.llm.workspace import Workspace
 _FEW = 4
 _WAITING = -1
 
+# The last shuffle gets a task for this many buckets, up to a number of tasks that Spark can still track.
+_BUCKETS_PER_TASK, _MAX_TASKS = 2, 2**16
+
 _BLOCKS = (
     "bucket long, lane long, high array<int>, low array<int>, doc_id array<long>, note array<long>, proxies array<long>"
 )
@@ -124,7 +127,10 @@ def shared_fingerprints(
         shared, awaited = _answer(bucket)
         return pa.concat_tables([no_rows, summary.condense(shared), awaited], promote_options="default")
 
-    answers = workspace.store(blocks.groupBy("bucket", "lane").applyInArrow(answer, schema))
+    tasks = min(2**bits // _BUCKETS_PER_TASK, _MAX_TASKS)
+    dealt = blocks.withColumn("task", F.expr(f"int(IF(bucket = {_WAITING}, lane, bucket) % {tasks})"))
+    buckets = dealt.repartitionById(tasks, "task").groupBy("task", "bucket", "lane")
+    answers = workspace.store(buckets.applyInArrow(answer, schema))
     told = {name: (F.max, f"answer.{name}") for name in _ANSWER}
     waiting = answers.where("awaited IS NOT NULL").select(*StructType.fromDDL(_AWAITED).names)
     answered = with_group_totals(waiting, ["awaited"], ["origin"], **told).drop("answer").dropna()
