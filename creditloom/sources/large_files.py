@@ -41,8 +41,11 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     if pieces.isEmpty():
         return read_files(spark, path)
 
-    cut, large_files = _cut_json(pieces)
-    nested = split_documents(whole_files(spark, path, _is_among(large_files.where("NOT is_cut"))))
+    # Parsing pieces that are no records is slow, and in a nested file most do not even start like one.
+    strays = pieces.where(~F.col("piece").rlike(r"^[\s\[\],]*+\{")).groupBy("file_id").count()
+    is_nested = _is_among(strays.where("count > 1"))
+    cut, tried = _cut_json(_pieces(spark, path, "}", is_large & ~is_nested))
+    nested = split_documents(whole_files(spark, path, is_nested | _is_among(tried.where("NOT is_cut"))))
     return read_files(spark, path, ~is_large).unionByName(cut).unionByName(nested, allowMissingColumns=True)
 
 
