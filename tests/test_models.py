@@ -268,6 +268,20 @@ def test_elimination_keeps_the_signal(spark, folds):
     assert result.ranks["constant"] == max(result.ranks.values())
 
 
+def test_only_the_curve_is_fitted_on_bounded_folds_and_the_ranking_on_all_rows(folds, monkeypatch):
+    fitted_rows, fit_in_parts = [], elimination._fit_in_parts
+
+    def watched_fit(forest, vectors, parts):
+        fitted_rows.append(vectors.count())
+        return fit_in_parts(forest, vectors, parts)
+
+    monkeypatch.setattr(elimination, "_fit_in_parts", watched_fit)
+    monkeypatch.setattr(elimination.Elimination, "best_count", 1)
+    one_fold = replace(folds, usable=(0,)).bounded(20)
+    result = elimination.rank_features(one_fold, NAMES, RandomForest(trees=6, depth=3), step=4)
+    assert fitted_rows == [20, 20, 600] and result.kept == ["signal"]
+
+
 def test_the_fewest_features_win_a_tie():
     assert elimination.feature_counts(96, 5) == list(range(96, 0, -5))
     assert elimination.feature_counts(8, 5) == [8, 3, 1]
