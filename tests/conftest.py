@@ -8,8 +8,8 @@ from creditloom.session import session_builder
 
 pytest.register_assert_rewrite("tests.support")
 
-# The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
-QUICK_START_JVM = "-XX:+UseParallelGC -Xmn500m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+# The tests run thousands of tiny jobs, which make little garbage each and generate a great deal of code.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn500m -XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=600m"
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.session.timeZone", "UTC")

@@ -3,6 +3,7 @@
 Tests that need full-size boosting runs of their own are marked ``slow``; ``pytest -m slow`` runs them.
 """
 
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -19,7 +20,8 @@ from creditloom.plans.models import queries as models
 from creditloom.plans.statements import statement
 from creditloom.plans.streams import queries as streams
 from creditloom.schemas import APPLICATION_KEY
-from tests.support import assert_same_rows, duck, pairwise_auc
+from tests.support import assert_same_rows, duck, pairwise_auc, rows_of
+from tests.test_second_order import replayed_log_odds
 
 slow = pytest.mark.slow
 
@@ -141,6 +143,32 @@ def test_learned_categories_each_have_their_own_position(result, stated, folder)
     assert list(counts["credit_type=Mortgage"]) == list(scores.credit_type_count_mortgage.fillna(0))
 
 
+def test_explanations_add_up_and_hold_late_payments_against_an_applicant(result, stated):
+    explained = stated("scoring_feature_table").merge(result("score_explanation_job"), on=list(APPLICATION_KEY))
+    contributions = np.stack(explained.contributions)
+    assert np.allclose(1 / (1 + np.exp(-explained.base_value - contributions.sum(axis=1))), explained.probability_1)
+    explained["of_payments"] = contributions[:, [FEATURE_NAMES.index(one.name) for one in PAYMENT_MEASURES]].sum(axis=1)
+    for late_payments in (explained.late_payments__sum, explained.late_payments__sum.fillna(0)):
+        punctual, late = explained.groupby(np.sign(late_payments)).of_payments.mean()
+        assert late > punctual
+
+
+@slow
+def test_replayed_second_order_trees_rank_the_defaults(spark, folder, stated):
+    table = stated("training_feature_table").query("uid.notna() and target in (0, 1)")
+    values, targets = table[list(FEATURE_NAMES)].astype(float).to_numpy().round(6), table.target.to_numpy(int)
+    nodes = rows_of(models.missing_aware_boosting_job(spark, folder))
+    log_odds = replayed_log_odds(nodes, FEATURE_NAMES, values, targets, models.MISSING_AWARE_SETTING)
+    assert pairwise_auc(log_odds, targets) >= 0.7
+
+
+def test_second_order_trees_rank_their_holdout(spark, folder):
+    matrix = models._matrix(spark, folder)
+    model = training.fit_without_holdout(matrix, replace(models.MISSING_AWARE_SETTING, trees=15))
+    scores = rows_of(predict(model, matrix.where("is_holdout")).select("probability_1", "target"))
+    assert pairwise_auc(*zip(*scores)) >= 0.62
+
+
 def test_streamed_scores_rank_the_stored_labels(result, folder):
     labels = duck(folder).sql("SELECT DISTINCT * FROM flags WHERE target IN (0, 1)").df()
     scores = labels.merge(result("stream_scoring"), on=list(APPLICATION_KEY))
