@@ -11,9 +11,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from creditloom.llm import queries
+from creditloom.llm.lattice import read_lattice
 from tests.llm.corpus import repeated_spans, without
 from tests.llm.test_chat import rendered
 from tests.llm.test_credentials import sure_parts
+from tests.llm.test_likelihood import plain_scores
 from tests.support import assert_same_rows, by_key, pairwise_auc, table
 
 
@@ -123,3 +125,9 @@ def test_training_chats_are_the_maximal_renderings(spark, folder, ask):
     firsts = {rendered(row[1:] for row in rows): conv_id for conv_id, rows in logged}
     expected = [(conv_id, text) for text, conv_id in firsts.items() if sum(one.startswith(text) for one in firsts) == 1]
     assert_same_rows(queries.training_chats(spark, folder).select("conv_id", "text"), expected)
+
+
+def test_likelihoods_are_those_of_scoring_each_text_on_its_own(spark, folder, texts):
+    lattice = read_lattice(spark, queries.PIECE_VOCABULARY)
+    expected = plain_scores(list(texts.items()), lattice, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 != 2)
+    assert_same_rows(queries.document_likelihoods(spark, folder), expected)
