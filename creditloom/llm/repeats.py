@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import binary_array, bytes_of, mix, offsets_of, owners_of, ranges, starts_run, true_runs
 from creditloom.llm.documents import merge_spans, span_lists, splice, text_version, texts_of, unused_name, with_lists
-from creditloom.llm.fingerprints import Exchange, Sightings, shared_fingerprints
+from creditloom.llm.fingerprints import Exchange, Sightings, Summary, shared_fingerprints
 from creditloom.llm.grouping import with_group_totals
 from creditloom.llm.suffix_array import repeat_tree
 from creditloom.llm.workspace import Workspace, prepare_python_tasks, store_result
@@ -43,6 +43,7 @@ _COUNT_BITS = 24
 # A task hands over about this many occurrences, or bytes of repeats, at a time.
 _BATCH_SIZE = 2**18
 
+_WINDOWS = "doc_id long, block long, first_doc long, first_block long, start long, end long"
 _SPANS = "doc_id long, version long, start int, end int, content binary"
 _OCCURRENCES = "repeat_id string, length int, doc_id long, start int"
 
@@ -116,7 +117,8 @@ def _passes(docs: DataFrame, search: RepeatSearch, workspace: Workspace) -> Iter
         in_order = pieces.sortWithinPartitions("doc_id", "version", "start")
         sight = partial(_sight_anchors, search.min_length, choices)
         anchors = min(windows, 3 * windows // (2 * choices))
-        shared = shared_fingerprints(in_order, sight, anchors, workspace, search.exchange, shorten=not is_last)
+        runs = Summary(_WINDOWS, partial(_join_windows, search.piece_windows))
+        shared = shared_fingerprints(in_order, sight, anchors, workspace, search.exchange, not is_last, runs)
 
         shards = _cut(pieces, _deal(shared, search, workspace), search)
         settle = _settler(search.min_length, is_last)
@@ -185,15 +187,23 @@ def _leading_bytes(words: np.ndarray, count: int) -> np.ndarray:
     return words & np.uint64(2 ** (8 * min(count, 8)) - 1)
 
 
+def _join_windows(piece_windows: int, shared: pa.Table) -> pa.Table:
+    """The windows of a task's shared sightings, in one row where they follow each other and have one home."""
+    doc_id, note, _, first_doc, first_note = (column.to_numpy() for column in shared.columns)
+    start, first_start = note >> _COUNT_BITS, first_note >> _COUNT_BITS
+    end = start + note % 2**_COUNT_BITS
+    windows = np.stack([doc_id, start // piece_windows, first_doc, first_start // piece_windows, start, end])
+    *keys, start, end = windows[:, np.lexsort((note, doc_id))]
+
+    begins = np.logical_or.reduce([*map(starts_run, keys), start != np.roll(end, 1)])
+    columns = [*(values[begins] for values in (*keys, start)), end[np.roll(begins, -1)]]
+    return pa.table(columns, ["doc_id", "block", "first_doc", "first_block", "start", "end"])
+
+
 def _deal(shared: DataFrame, search: RepeatSearch, workspace: Workspace) -> DataFrame:
     """Unite shared windows to runs with one home, and give each a ``shard`` and, at a split home, a ``part``."""
-    start, first_start = (f"shiftright({note}, {_COUNT_BITS})" for note in ("note", "first_note"))
     windows = shared.selectExpr(
-        "doc_id",
-        f"{start} div {search.piece_windows} AS block",
-        f"xxhash64(first_doc, {first_start} div {search.piece_windows}) AS home",
-        f"int({start}) AS start",
-        f"int({start} + (note & {2**_COUNT_BITS - 1})) AS end",
+        "doc_id", "block", "xxhash64(first_doc, first_block) AS home", "int(start) AS start", "int(end) AS end"
     )
     runs = merge_spans(windows, ["doc_id", "block", "home"])
     runs = workspace.store(runs.withColumn("load", F.expr(f"end - start + {search.min_length}")))
