@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.vector_tiles import Block, Tiling, cheapest_matches, finite_vectors
+from creditloom.llm.vector_tiles import Block, Search, Tiling, cheapest_matches, finite_vectors
 
 DEFAULT_SCALE = 256
 
@@ -34,17 +34,21 @@ def top_inner_products(
     An empty table gives an empty result.
     """
     sides = finite_vectors(queries), finite_vectors(candidates)
-    matches = cheapest_matches(*sides, k, partial(_search_tile, scale), "decimal(20, 0)", tiling)
+    matches = cheapest_matches(*sides, k, partial(_index, scale), "decimal(20, 0)", tiling)
     overflow = F.raise_error(F.format_string("The score of vector %d for query %d overflows", "vec_id", "query_id"))
     return matches.withColumn("score", F.coalesce(F.expr("try_cast(-cost AS long)"), overflow)).drop("cost")
 
 
-def _search_tile(scale: int, queries: Block, candidates: Block, k: int) -> Iterator[tuple[np.ndarray, list[int]]]:
+def _index(scale: int, candidates: Block, k: int) -> Search:
     index = _SliceIndex(_quantised(candidates.vectors, scale))
-    for query_id, vector in zip(*queries):
-        sums, constant = index.weighted_sum(_quantised(vector, scale))
-        rows = _top_rows(sums, _bitmaps(candidates.ids != query_id), k)
-        yield rows, [max(-_OVERFLOW, min(-constant - value, _OVERFLOW)) for value in _values_at(sums, rows)]
+
+    def search(queries: Block) -> Iterator[tuple[np.ndarray, list[int]]]:
+        for query_id, vector in zip(*queries):
+            sums, constant = index.weighted_sum(_quantised(vector, scale))
+            rows = _top_rows(sums, _bitmaps(candidates.ids != query_id), k)
+            yield rows, [max(-_OVERFLOW, min(-constant - value, _OVERFLOW)) for value in _values_at(sums, rows)]
+
+    return search
 
 
 def _quantised(vectors: np.ndarray, scale: int) -> np.ndarray:

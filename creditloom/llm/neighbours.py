@@ -7,13 +7,14 @@ are measured again in double precision, and no true neighbour is lost.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.vector_tiles import Block, Tiling, cheapest_matches, finite_vectors
+from creditloom.llm.vector_tiles import Block, Search, Tiling, cheapest_matches, finite_vectors
 
 _LARGEST_CODE = 127
 _PAIRS_PER_PRODUCT = 2**20
@@ -34,7 +35,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, t
         finite_vectors(side).where(F.exists("embedding", lambda component: component != 0))
         for side in (queries, candidates)
     )
-    return cheapest_matches(queries, candidates, k, _search_tile, "double", tiling).withColumnRenamed("cost", "score")
+    return cheapest_matches(queries, candidates, k, _index, "double", tiling).withColumnRenamed("cost", "score")
 
 
 class _Quantised(NamedTuple):
@@ -55,17 +56,20 @@ def _quantise(vectors: np.ndarray) -> _Quantised:
     return _Quantised(codes, scale, square, error)
 
 
-def _search_tile(queries: Block, candidates: Block, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _index(candidates: Block, k: int) -> Search:
     offered = _quantise(candidates.vectors)
     # NumPy has no fast integer product, but floats multiply codes exactly while the sums fit their mantissa.
     exact_type = np.float32 if offered.codes.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
-    offered_codes = offered.codes.T.astype(exact_type)
+    return partial(_search, candidates, offered._replace(codes=offered.codes.astype(exact_type)), k)
+
+
+def _search(candidates: Block, offered: _Quantised, k: int, queries: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     step, last_kept = max(1, _PAIRS_PER_PRODUCT // len(candidates.ids)), min(k, len(candidates.ids)) - 1
 
     for at in range(0, len(queries.ids), step):
         vectors = queries.vectors[at : at + step].astype(np.float64)
         asking = _quantise(vectors)
-        products = (asking.codes.astype(exact_type) @ offered_codes) * np.outer(asking.scale, offered.scale)
+        products = (asking.codes.astype(offered.codes.dtype) @ offered.codes.T) * np.outer(asking.scale, offered.scale)
         distances = np.sqrt(np.maximum(np.add.outer(asking.square, offered.square) - 2 * products, 0))
         errors = np.add.outer(asking.error, offered.error)
 

@@ -1,13 +1,16 @@
 """Searching all vectors for a set of queries, one tile at a time.
 
-Queries and candidates are dealt to blocks by hash, and a *tile* is a block of each. A tile keeps only
-each query's best, and a heap per query merges those. No task holds more than one tile, however many
-vectors are equal, and nothing is broadcast.
+Queries and candidates are dealt to blocks by hash, and a *tile* is a block of each. A task indexes a
+tile's candidates once and streams its queries past that index. A block of queries is never held, so it
+can be large, and up to a million queries no candidate is shuffled or indexed twice.
+
+A tile keeps only each query's best, and a heap per query merges those. No task holds more than one
+index and one batch of queries, however many vectors are equal, and nothing is broadcast.
 """
 
 import heapq
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -15,23 +18,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creditloom.llm.arrays import starts_run
 from creditloom.llm.workspace import prepare_python_tasks
 from creditloom.validation import require_columns
 
 _RESULTS_PER_BATCH = 10_000
 
+# The order in which a task reads its vectors.
+_ORDER = ("tile", "length", "is_query", "id")
+
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many queries and candidates a tile has. Neither changes the result."""
+    """About how many queries and candidates a tile has. Neither changes the result.
 
-    queries: int = 4096
+    The candidates set a task's memory. The queries set only its time, which is what a lost executor costs.
+    """
+
+    queries: int = 2**20
     candidates: int = 16384
 
 
@@ -43,7 +51,10 @@ class Block(NamedTuple):
 
 
 # For each query of a block in turn: the rows of its best candidates, and their costs.
-TileSearch = Callable[[Block, Block, int], Iterator[tuple[np.ndarray, np.ndarray]]]
+Search = Callable[[Block], Iterator[tuple[np.ndarray, Sequence]]]
+
+# Indexes a block of candidates, for searches of so many matches.
+Indexer = Callable[[Block, int], Search]
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
@@ -58,7 +69,7 @@ def finite_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def cheapest_matches(
-    queries: DataFrame, candidates: DataFrame, k: int, search: TileSearch, cost_type: str, tiling: Tiling
+    queries: DataFrame, candidates: DataFrame, k: int, index: Indexer, cost_type: str, tiling: Tiling
 ) -> DataFrame:
     """Each query's ``k`` candidates of lowest cost as ``query_id``, ``rank``, ``vec_id`` and ``cost``.
 
@@ -71,13 +82,8 @@ def cheapest_matches(
     found = StructType.fromDDL(f"query_id long, ids array<long>, costs array<{cost_type}>")
     ranked = StructType.fromDDL(f"query_id long, rank int, vec_id long, cost {cost_type}")
 
-    def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not asking or not offered:
-            return to_arrow_schema(found).empty_table()
-        query_block, candidate_block = _block(asking), _block(offered)
-        rows, costs = zip(*search(query_block, candidate_block, k))
-        columns = [query_block.ids, [candidate_block.ids[best] for best in rows], list(costs)]
-        return pa.table(columns, schema=to_arrow_schema(found))
+    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(columns, schema=to_arrow_schema(found)) for columns in _matches(batches, index, k))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for results in batched(_merge_by_query(batches, k), _RESULTS_PER_BATCH):
@@ -85,32 +91,53 @@ def cheapest_matches(
 
     rows = max(1, math.ceil(queries.count() / tiling.queries))
     columns = max(1, math.ceil(candidates.count() / tiling.candidates))
-    asking = _in_tiles(queries, "row", rows, "column", columns)
-    offered = _in_tiles(candidates, "column", columns, "row", rows)
-    partial = asking.cogroup(offered).applyInArrow(search_tile, found)
+    asking = _in_tiles(queries, True, rows, f"sequence(block * {columns}, (block + 1) * {columns} - 1)")
+    offered = _in_tiles(candidates, False, columns, f"sequence(block, {rows * columns - 1}, {columns})")
+    # A tile's work is far larger than its bytes, so tiles are dealt out in turn and never coalesced by size.
+    tasks = min(rows * columns, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tiles = offered.unionByName(asking).repartitionById(tasks, F.expr(f"int(tile % {tasks})"))
+    partial = tiles.sortWithinPartitions(*_ORDER, "vector").mapInArrow(search_tiles, found)
     return partial.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, ranked)
 
 
-def _in_tiles(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
-    """Group vectors by tile: each is in one block of its own side, which meets all blocks of the other."""
-    dealt = vectors.selectExpr(
+def _in_tiles(vectors: DataFrame, is_query: bool, blocks: int, tiles_of_block: str) -> DataFrame:
+    """Each vector is in one ``block`` of its own side, which meets all blocks of the other."""
+    return vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).selectExpr(
         "vec_id AS id",
         "embedding AS vector",
         "size(embedding) AS length",
-        f"int(pmod(xxhash64(vec_id), {own_blocks})) AS `{own}`",
-        f"explode(sequence(0, {other_blocks - 1})) AS `{other}`",
+        f"{is_query} AS is_query",
+        f"explode({tiles_of_block}) AS tile",
     )
-    return dealt.groupBy("length", "row", "column")
 
 
-def _block(rows: pa.Table) -> Block:
-    ids = rows["id"].to_numpy()
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), rows["length"][0].as_py())
-    order = np.argsort(ids)
-    if not starts_run(ids[order]).all():
-        order = np.lexsort((*vectors.T[::-1], ids))
-        order = order[starts_run(ids[order])]
-    return Block(ids[order], vectors[order])
+def _matches(batches: Iterator[pa.RecordBatch], index: Indexer, k: int) -> Iterator[list]:
+    """For each batch of a tile's queries: their ids, the ids of their best candidates there, and the costs."""
+    for _, stretches in groupby(_stretches(batches), itemgetter(0)):
+        offered, search = [], None
+        for _, is_query, block in stretches:
+            if not is_query:
+                offered.append(block)
+                continue
+            if offered:
+                candidates = Block(*map(np.concatenate, zip(*offered)))
+                offered, search = [], index(candidates, k)
+            if search:
+                rows, costs = zip(*search(block))
+                yield [block.ids, [candidates.ids[best] for best in rows], list(costs)]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, Block]]:
+    """Cut sorted batches wherever the tile, the length or the side changes. An id keeps its first vector."""
+    previous = np.full((1, len(_ORDER)), -1)
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in _ORDER])
+        changes, previous = keys != np.concatenate([previous, keys[:-1]]), keys[-1:]
+        kept = np.flatnonzero(changes.any(axis=1))
+        for rows in filter(len, np.split(kept, np.flatnonzero(changes[kept, :-1].any(axis=1)))):
+            tile, length, is_query, _ = keys[rows[0]].tolist()
+            vectors = batch["vector"].take(rows).flatten().to_numpy().reshape(len(rows), length)
+            yield (tile, length), bool(is_query), Block(keys[rows, -1], vectors)
 
 
 def _merge_by_query(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple]:

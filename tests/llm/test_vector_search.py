@@ -6,7 +6,8 @@ from pyspark.errors import SparkRuntimeException
 
 from creditloom.llm.bit_slices import top_inner_products
 from creditloom.llm.neighbours import nearest_neighbours
-from creditloom.llm.vector_tiles import Tiling
+from creditloom.llm.vector_tiles import Tiling, cheapest_matches
+from creditloom.llm.workspace import BATCH_BYTES_SETTING
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows, table
 
@@ -72,6 +73,37 @@ def test_huge_vectors_take_part_and_only_a_returned_overflow_fails(spark):
         top_inner_products(query, candidates, k=4).collect()
 
 
+def test_candidates_are_indexed_once_however_many_batches_of_queries_pass(spark, configure):
+    configure(BATCH_BYTES_SETTING, 2000)
+    indexed, passed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def index(candidates, k):
+        indexed.add(len(candidates.ids))
+
+        def search(queries):
+            passed.add(1)
+            for gaps in np.abs(queries.vectors - candidates.vectors.T):
+                yield np.argsort(gaps)[:k], np.sort(gaps)[:k]
+
+        return search
+
+    queries = spark.range(10_000).selectExpr("id AS vec_id", "array(id % 300 + 0.25D) AS embedding")
+    candidates = spark.range(300).selectExpr("id AS vec_id", "array(float(id)) AS embedding")
+    found = cheapest_matches(queries, candidates, 1, index, "double", Tiling(candidates=100)).collect()
+    assert sorted(map(tuple, found)) == [(query_id, 1, query_id % 300, 0.25) for query_id in range(10_000)]
+    assert indexed.value == 300 and passed.value > 30
+
+
+def test_an_id_keeps_its_first_vector_across_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    lowest, highest = -(2**63), 2**63 - 1
+    rows = [(lowest, [float(value)]) for value in (5, 1, 9, 1, 7)] + [(highest, [4.0])] * 4 + [(highest - 1, [3.0])]
+    embeddings = table(spark, EMBEDDINGS, rows)
+    expected = [(lowest, 1, highest - 1, 2.0), (highest - 1, 1, highest, 1.0), (highest, 1, highest - 1, 1.0)]
+    expected += [(lowest, 2, highest, 3.0), (highest - 1, 2, lowest, 2.0), (highest, 2, lowest, 3.0)]
+    assert sorted(map(tuple, nearest_neighbours(embeddings, embeddings).collect())) == sorted(expected)
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
 def test_without_other_vectors_nothing_is_found(spark, search):
     none, one = table(spark, EMBEDDINGS, []), table(spark, EMBEDDINGS, [(1, [1.0, 2.0])])
