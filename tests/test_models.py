@@ -268,6 +268,35 @@ def test_elimination_keeps_the_signal(spark, folds):
     assert result.ranks["constant"] == max(result.ranks.values())
 
 
+@pytest.mark.parametrize(("nodes_per_pass", "passes"), [(10**6, [3]), (1, [1, 1, 1])])
+def test_forests_that_are_scored_together_have_the_accuracy_of_each_alone(folds, monkeypatch, nodes_per_pass, passes):
+    forest, (fitted, held_out) = RandomForest(trees=6, depth=6), folds.split(1)
+    alone, survivors = {}, {}
+    for kept, model in elimination._shrinking_forests(fitted, forest, [5, 3, 1]):
+        narrowed = held_out.withColumn("features", F.array(*(F.col("features")[position] for position in kept)))
+        scores = predict(model, narrowed).collect()
+        alone[len(kept)] = (None, np.mean([(row.probability_1 > 0.5) == row.target for row in scores]), None)
+        survivors[len(kept)] = kept
+
+    scored, accuracies = [], elimination._accuracies
+
+    def watched_accuracies(steps, examples):
+        scored.append(len(steps))
+        return accuracies(steps, examples)
+
+    monkeypatch.setattr(elimination, "_accuracies", watched_accuracies)
+    monkeypatch.setattr(elimination, "_NODES_PER_PASS", nodes_per_pass)
+    result = elimination.eliminate(replace(folds, usable=(1,)), len(NAMES), forest, step=2)
+    assert result == elimination.Elimination(alone, (survivors,)) and scored == passes
+
+
+def test_agreement_counts_the_folds_that_keep_a_feature_at_the_best_number(spark):
+    survivors = {3: [0, 1, 2], 2: [0, 1], 1: [0]}, {3: [0, 1, 2], 2: [0, 2], 1: [2]}
+    result = elimination.Elimination({3: (0.7, 0.7), 2: (0.9, 0.8), 1: (0.6, 0.6)}, survivors)
+    assert rows_of(result.agreement(spark, "abc")) == [("a", [1, 2], 2), ("b", [2, 3], 1), ("c", [3, 1], 1)]
+    assert rows_of(elimination.Elimination({1: (None,)}).agreement(spark, "a")) == [("a", [], 0)]
+
+
 def test_only_the_curve_is_fitted_on_bounded_folds_and_the_ranking_on_all_rows(folds, monkeypatch):
     fitted_rows, fit_in_parts = [], elimination._fit_in_parts
 
