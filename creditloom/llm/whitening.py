@@ -10,6 +10,7 @@ commonest is fitted, the larger on a tie, and the others take no part either. Re
 are returned as often as they occur. An empty table gives no components and an empty result.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructType
@@ -29,10 +30,14 @@ from pyspark.sql.types import IntegerType, StructType
 from creditloom.llm.arrays import lengths_of, list_array
 from creditloom.llm.vector_tiles import finite_vectors
 from creditloom.llm.workspace import prepare_python_tasks
+from creditloom.sources.filesystem import read_text, write_json
 from creditloom.sources.scratch import checkpoint
+from creditloom.sources.versions import current_version, new_version
 
 DEFAULT_BLOCK_BYTES = 8 * 2**20
 
+_SAVED = "whitening.json"
+
 # After its vector, a block's row has the two halves of its id and a 1, which padding lacks. These
 # columns pass through the projection unchanged, so the result needs no join to find its ids.
 _TAGS = 3
@@ -92,6 +97,20 @@ class Whitening:
         signs = [np.sign(max(axis, key=abs)) for axis in axes.T[kept]]
         return cls(count, mean, axes[:, kept] * signs, variances[kept], float(np.trace(covariance)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The newest whitening under ``path``, or the version that it names, exactly as it was saved."""
+        saved = json.loads(read_text(spark, f"{current_version(spark, path)}/{_SAVED}"))
+        mean, axes, variances = (np.array(saved[name], float) for name in ("mean", "axes", "variances"))
+        return cls(saved["count"], mean, axes.reshape(len(mean), len(variances)), variances, saved["total_variance"])
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Publish a new version and return its folder, so that later vectors and queries get the same coordinates."""
+        fields = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        with new_version(spark, path) as folder:
+            write_json(spark, f"{folder}/{_SAVED}", fields)
+        return folder
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

@@ -45,6 +45,20 @@ def test_whitened_vectors_have_the_identity_as_covariance_and_new_ones_nearly_so
     assert np.cov(_in_id_order(whitening.apply(new))[1].T) == pytest.approx(np.eye(6), abs=0.15)
 
 
+def test_a_saved_whitening_gives_later_vectors_the_same_coordinates(spark, tmp_path):
+    rng, path = np.random.default_rng(33), str(tmp_path)
+    vectors = rng.normal(size=(60, 5)) @ rng.normal(size=(5, 5)) + 1e6
+    fitted = Whitening.fit(_table(spark, vectors[:50]), 3)
+    first = fitted.save(spark, path)
+    Whitening.fit(_table(spark, vectors[:0])).save(spark, path)
+
+    loaded = Whitening.load(spark, first)
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(fitted).items())
+    expected = (vectors[50:] - fitted.mean) @ fitted.axes / np.sqrt(fitted.variances)
+    assert _in_id_order(loaded.apply(_table(spark, vectors[50:])))[1] == pytest.approx(expected)
+    assert Whitening.load(spark, path).axes.shape == (0, 0)
+
+
 def test_odd_rows_take_no_part_and_repeated_ones_count(spark):
     vectors = np.random.default_rng(30).normal(size=(40, 3))
     rows = [*enumerate(vectors.tolist()), (39, vectors[39].tolist())]
