@@ -21,6 +21,7 @@ from creditloom.llm.likelihood import score_documents
 from creditloom.llm.neighbours import nearest_neighbours
 from creditloom.llm.packing import pack_documents
 from creditloom.llm.quality import DEFAULT_CUTOFF, RuleEnsemble, RuleLearner
+from creditloom.llm.repeat_groups import repeat_groups
 from creditloom.llm.repeats import with_repeated_spans
 from creditloom.llm.token_store import TokenStore, ids_crc32
 from creditloom.llm.tokenizing import read_tokenizer
@@ -120,6 +121,13 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal repeat of 50 bytes or more across documents, with how often it occurs and one of its places."""
+    groups, suffixes = repeat_groups(read_corpus_table(spark, data_dir, "documents"))
+    placed = groups.join(suffixes, F.col("first") == F.col("rank"))
+    return placed.selectExpr("repeat_id", "length", "end - first AS n_occurrences", "doc_id", "start")
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest among all vectors, for each vector whose id is a multiple of 100."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")

@@ -40,12 +40,9 @@ from creditloom.llm.workspace import Workspace, prepare_python_tasks, store_resu
 # A sighting's note is the place of its first window, followed by this many bits for the number of windows.
 _COUNT_BITS = 24
 
-# A task hands over about this many occurrences, or bytes of repeats, at a time.
-_BATCH_SIZE = 2**18
-
 _WINDOWS = "doc_id long, block long, first_doc long, first_block long, start long, end long"
 _SPANS = "doc_id long, version long, start int, end int, content binary"
-_OCCURRENCES = "repeat_id string, length int, doc_id long, start int"
+_OPENINGS = "doc_id long, version long, start int, window long, before int"
 
 
 @dataclass(frozen=True)
@@ -86,24 +83,18 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     return with_repeated_spans(docs, search, spans).withColumn("text", text).drop(spans)
 
 
-def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """The repeats across documents that cannot be extended, with a row for each occurrence.
+def repeat_starts(docs: DataFrame, search: RepeatSearch, workspace: Workspace) -> DataFrame:
+    """``doc_id``, ``version`` and ``start`` wherever a maximal repeat begins, and of some other places, maybe twice.
 
-    ``repeat_id`` is a hash of the repeat's ``length`` bytes, which begin at ``start`` in ``doc_id``.
-    A repeat ends where its home changes, as at a stretch that an even earlier document has, and an
-    occurrence ends with its piece. A split home lists the repeats that are maximal in any of its parts,
-    each with its occurrences in all of them.
+    Its first window follows different bytes. A shard of whole homes sees that itself, and the parts of a
+    split home tell each other. The byte before a segment is not known, and counts as different.
     """
-    with Workspace(docs.sparkSession, "repeats") as workspace:
-        shards, *later_passes = (shards for shards, _ in _passes(docs, search, workspace))
-        shards = workspace.store(shards)
-        whole = shards.where("part < 0").groupBy("shard").applyInArrow(_lister(search.min_length), _OCCURRENCES)
-        examples = [
-            split.groupBy("shard", "part").applyInArrow(_example_finder(search.min_length), _SPANS)
-            for split in (shards.where("part >= 0"), *later_passes)
-        ]
-        sought = workspace.store(_with_first_shard(reduce(DataFrame.unionByName, examples), shards, search))
-        return store_result(whole.unionByName(_look_up(sought, shards, search)).distinct(), "maximal-repeats")
+    shards, _ = next(_passes(docs, search, workspace))
+    windows = workspace.store(shards.groupBy("shard", "part").applyInArrow(_opener(search.min_length), _OPENINGS))
+    extremes = {f"{total.__name__}_{name}": (total, name) for total in (F.min, F.max) for name in ("doc_id", "before")}
+    seen = with_group_totals(windows, ["window"], ["doc_id"], **extremes)
+    diverse = seen.where("min_doc_id < max_doc_id AND (min_before < max_before OR max_before > 255)")
+    return diverse.select("doc_id", "version", "start")
 
 
 def _passes(docs: DataFrame, search: RepeatSearch, workspace: Workspace) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -235,31 +226,6 @@ def _cut(pieces: DataFrame, runs: DataFrame, search: RepeatSearch) -> DataFrame:
     return met.select("shard", "part", "doc_id", "version", "is_apart", start.alias("start"), content.alias("content"))
 
 
-def _with_first_shard(examples: DataFrame, shards: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Each different ``content`` with its ``shard`` of the first pass, where all of its occurrences went."""
-    block = F.expr(f"start div {search.piece_windows}").alias("block")
-    one_each = examples.groupBy("content").agg(F.min(F.struct("doc_id", "version", "start")).alias("example"))
-    places = one_each.select("content", "example.*").select("*", block)
-    last_window = F.col("start") + F.length("content") - search.min_length
-    runs = shards.select("doc_id", "version", block, "shard", F.col("start").alias("first"), last_window.alias("last"))
-    met = places.join(runs.distinct(), ["doc_id", "version", "block"])
-    return met.where(F.col("start").between(F.col("first"), F.col("last"))).select("shard", "content")
-
-
-def _look_up(sought: DataFrame, shards: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The occurrences of the ``sought`` repeats. Each part of a shard meets them in batches of its own size."""
-    is_sought = F.col("part").isNull()
-    totals = {"load": (F.sum, F.when(is_sought, F.length("content"))), "low": (F.min, "part"), "high": (F.max, "part")}
-    sides = shards.unionByName(sought, allowMissingColumns=True)
-    met = with_group_totals(sides, ["shard"], ["doc_id", "content"], **totals).where("load > 0")
-
-    batches = F.ceil(F.col("load") / search.shard_bytes)
-    batch = F.when(is_sought, F.array(F.pmod(F.xxhash64("content"), batches)))
-    part = F.when(is_sought, F.sequence("low", "high")).otherwise(F.array("part"))
-    tiles = met.withColumn("batch", F.explode(batch.otherwise(F.sequence(F.lit(0), batches - 1))))
-    return tiles.withColumn("tile", F.explode(part)).groupBy("shard", "tile", "batch").applyInArrow(_find, _OCCURRENCES)
-
-
 class _Shard:
     """A shard's segments end to end, each closed by a symbol of its own, with the tree of their repeats."""
 
@@ -279,12 +245,6 @@ class _Shard:
     def bytes_left(self, places: np.ndarray) -> np.ndarray:
         return self._offsets[self._segment_of[places] + 1] - 1 - places
 
-    def shared_repeats(self) -> np.ndarray:
-        """The maximal nodes that occur in more than one document."""
-        changes = np.cumsum(starts_run(self.column_at("doc_id", self.tree.suffixes)))
-        nodes = np.flatnonzero(self.tree.maximal)
-        return nodes[changes[self.tree.end[nodes] - 1] > changes[self.tree.first[nodes]]]
-
     def contents(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         return binary_array(self.symbols[ranges(starts, lengths)].astype(np.uint8), offsets_of(lengths))
 
@@ -315,67 +275,16 @@ def _settler(min_length: int, is_last: bool) -> Callable[[pa.Table], pa.Table]:
     return settle
 
 
-def _lister(min_length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def list_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = _Shard(pa.Table.from_batches(batches), min_length)
-        tree, content = shard.tree, shard.symbols.astype(np.uint8)
-        nodes = shard.shared_repeats()
-        for some in _in_batches(nodes, (tree.end - tree.first)[nodes]):
-            first, sizes, lengths = tree.first[some], tree.end[some] - tree.first[some], tree.length[some]
-            strings = (content[start : start + length] for start, length in zip(tree.suffixes[first], lengths))
-            ids = pa.array(map(xxhash.xxh3_128_hexdigest, strings), pa.string())
-            places = tree.suffixes[ranges(first, sizes)]
-            yield pa.record_batch(
-                {
-                    "repeat_id": ids.take(owners_of(sizes)),
-                    "length": np.repeat(lengths, sizes).astype(np.int32),
-                    "doc_id": shard.column_at("doc_id", places),
-                    "start": shard.place_in_text(places),
-                }
-            )
-
-    return list_occurrences
-
-
-def _example_finder(min_length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def find_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One occurrence of each repeat, with its ``content``."""
-        shard = _Shard(pa.Table.from_batches(batches), min_length)
-        tree, nodes = shard.tree, shard.shared_repeats()
-        for some in _in_batches(nodes, tree.length[nodes]):
-            starts, lengths = tree.suffixes[tree.first[some]], tree.length[some]
-            yield from shard.spans(starts, lengths, shard.contents(starts, lengths)).to_batches()
-
-    return find_examples
-
-
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where a tile's sought repeats, the rows without a ``part``, occur in its segments."""
-    tile = pa.Table.from_batches(batches)
-    segments = tile.filter(tile["part"].is_valid())
-    texts = segments["content"].to_pylist()
-    joined, offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
-    doc_ids, starts = segments["doc_id"].to_numpy(), segments["start"].to_numpy()
-    for repeat in tile.filter(tile["part"].is_null())["content"].to_pylist():
-        places = np.fromiter(_places_of(repeat, joined), np.int64)
-        segment = np.searchsorted(offsets, places, "right") - 1
-        inside = places + len(repeat) <= offsets[segment + 1]
-        if count := int(inside.sum()):
-            yield pa.record_batch(
-                {
-                    "repeat_id": pa.repeat(xxhash.xxh3_128_hexdigest(repeat), count),
-                    "length": np.full(count, len(repeat), np.int32),
-                    "doc_id": doc_ids[segment[inside]],
-                    "start": (starts[segment] + places - offsets[segment])[inside].astype(np.int32),
-                }
-            )
-
-
-def _places_of(repeat: bytes, text: bytes) -> Iterator[int]:
-    place = -1
-    while (place := text.find(repeat, place + 1)) >= 0:
-        yield place
-
-
-def _in_batches(nodes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    return np.split(nodes, np.flatnonzero(np.diff(np.cumsum(sizes) // _BATCH_SIZE)) + 1)
+def _opener(min_length: int) -> Callable[[pa.Table], pa.Table]:
+    def find_openings(segments: pa.Table) -> pa.Table:
+        """A hash of each window that may follow different bytes, with the symbol before it."""
+        shard = _Shard(segments, min_length)
+        places, content = shard.tree.suffixes, shard.symbols.astype(np.uint8).tobytes()
+        if segments["part"][0].as_py() >= 0:
+            places = np.flatnonzero(shard.bytes_left(np.arange(len(content))) >= min_length)
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(content[at : at + min_length]) for at in places.tolist()), "u8")
+        columns = {name: shard.column_at(name, places) for name in ("doc_id", "version")}
+        start, before = shard.place_in_text(places), shard.symbols[places - 1]
+        return pa.table({**columns, "start": start, "window": hashes.view(np.int64), "before": before})
+
+    return find_openings

@@ -1,18 +1,22 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import batched, combinations
 from os.path import commonprefix
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from creditloom.llm.fingerprints import Exchange
-from creditloom.llm.repeats import RepeatSearch, maximal_repeats, remove_repeats, with_repeated_spans
+from creditloom.llm.queries import read_corpus_table, repeated_passages
+from creditloom.llm.repeat_groups import Gap, maximal_repeats, repeat_groups, scan_gaps
+from creditloom.llm.repeats import RepeatSearch, remove_repeats, with_repeated_spans
 from creditloom.llm.suffix_array import enhanced_suffix_array, repeat_tree
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, repeated_spans, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 TINY_SHARDS = {"piece_windows": 200, "shard_bytes": 2000, "exchange": Exchange(bucket_size=1024, fan_out_bits=3)}
 SHORT_TEXTS = st.lists(st.lists(st.integers(0, 2), max_size=14), min_size=1, max_size=5)
@@ -33,6 +37,28 @@ def _corpus() -> list[tuple[int, str | None]]:
     return list(zip(rng.sample(range(-50, 10**4), len(texts)), texts))
 
 
+def _plain_repeats(rows: list[tuple], min_length: int = 50) -> list[tuple]:
+    """The rows of ``maximal_repeats``, from extending all occurrences of every window byte by byte."""
+    windows, found = defaultdict(list), []
+    for doc_id, content in {(doc_id, (text or "").encode()) for doc_id, text in rows if doc_id is not None}:
+        for start in range(len(content) - min_length + 1):
+            windows[content[start : start + min_length]].append((doc_id, content, start))
+    waiting = [(min_length, places) for places in windows.values()]
+    while waiting:
+        length, places = waiting.pop()
+        before = {content[start - 1] if start else None for _, content, start in places}
+        if len({doc_id for doc_id, _, _ in places}) < 2 or (len(before) == 1 and None not in before):
+            continue
+        after = defaultdict(list)
+        for doc_id, content, start in places:
+            after[content[start + length : start + length + 1]].append((doc_id, content, start))
+        if after.pop(b"", None) or len(after) > 1:
+            repeat_id = xxhash.xxh3_128_hexdigest(content[start : start + length])
+            found += [(repeat_id, length, doc_id, start) for doc_id, _, start in places]
+        waiting += [(length + 1, some) for some in after.values()]
+    return sorted(found)
+
+
 def _spans(marked) -> list[tuple]:
     return [(row.doc_id, row.text, [tuple(span) for span in row.spans]) for row in marked.collect()]
 
@@ -117,6 +143,48 @@ def test_a_passage_that_is_split_over_tasks_is_listed_with_all_occurrences(spark
         assert places == {(at, match.start()) for at, text in enumerate(contents) for match in anywhere.finditer(text)}
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 3)), max_size=25), st.integers(1, 8))
+def test_scanning_in_slices_closes_every_interval_with_its_marks(inner, size):
+    lengths, marks = zip((0, 0), *inner, (0, 0))
+    expected = [
+        (first, end, min(lengths[first + 1 : end]), np.bitwise_or.reduce(marks[first + 1 : end]))
+        for first, end in combinations(range(len(lengths)), 2)
+        if min(lengths[first + 1 : end], default=0) > max(lengths[first], lengths[end])
+    ]
+    gaps = [Gap(rank, rank, *shown) for rank, shown in enumerate(zip(lengths, marks))]
+    closed, remaining = (sum(parts, []) for parts in zip(*map(scan_gaps, batched(gaps, size))))
+    closed += scan_gaps(remaining)[0]
+    assert sorted((gap.first, gap.end, gap.length, gap.marks) for gap in closed) == expected
+
+
+@pytest.mark.parametrize("search", [RepeatSearch(), RepeatSearch(**TINY_SHARDS)])
+def test_listed_repeats_are_the_maximal_ones_whatever_the_pieces_and_shards(spark, search):
+    rows = _corpus()
+    rows += [*rows[:5], (None, rows[0][1]), (rows[0][0], rows[120][1])]
+    docs = with_clashes(documents(spark, rows), "start", "version", "rank")
+    assert sorted(rows_of(maximal_repeats(docs, search))) == _plain_repeats(rows)
+
+
+def test_a_repeat_runs_through_many_pieces_and_past_an_older_passage(spark):
+    rng = random.Random(32)
+    line = prose(rng, 20)
+    long = f"{prose(rng, 12_000)} {line} {prose(rng, 12_000)}"
+    rows = [(1, line), (2, f"<{long}>"), (3, f"[[{long}]]")]
+    found = repeat_groups(documents(spark, rows))
+    assert sorted(row.length for row in found.groups.collect()) == [len(line.encode()), len(long.encode())]
+    assert sorted(rows_of(found.occurrences().drop("version"))) == _plain_repeats(rows)
+    assert found.suffixes.count() < 30
+
+
+def test_the_stored_documents_repeated_passages(spark, data_dir):
+    folder = data_dir("sf0.001")
+    expected = _plain_repeats(rows_of(read_corpus_table(spark, folder, "documents").select("doc_id", "text")))
+    found = rows_of(repeated_passages(spark, folder))
+    assert sorted((row[:2], row[2]) for row in found) == sorted(Counter(row[:2] for row in expected).items())
+    assert found and {(*row[:2], *row[3:]) for row in found} <= set(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert maximal_repeats(documents(spark, [])).isEmpty()
