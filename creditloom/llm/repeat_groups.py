@@ -35,7 +35,6 @@ from pyspark.sql.types import StructType
 from creditloom.llm.documents import text_version, texts_of
 from creditloom.llm.repeats import RepeatSearch, repeat_starts
 from creditloom.llm.workspace import BATCH_BYTES, Workspace, store_result
-from creditloom.operators.ordered import running_totals
 
 _GROWTH = 8
 _SLICES_PER_SCAN = 256
@@ -65,7 +64,7 @@ class RepeatGroups(NamedTuple):
     suffixes: DataFrame
 
     def occurrences(self) -> DataFrame:
-        """``repeat_id``, ``length``, ``doc_id``, ``version`` and ``start``. Many tasks share a common repeat's rows."""
+        """``repeat_id``, ``length``, ``doc_id``, ``version`` and ``start``. A common repeat takes many tasks."""
         runs = self.groups.withColumn("first", F.expr(f"explode(sequence(first, end - 1, {_RANKS_PER_ROW}))"))
         ranks = f"explode(sequence(first, least(first + {_RANKS_PER_ROW}, end) - 1)) AS rank"
         ranked = runs.repartition("repeat_id", "first").selectExpr("repeat_id", "length", ranks)
@@ -79,12 +78,11 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Rep
         starts, shortest, ranks, found = repeat_starts(docs, search, workspace), search.min_length, 0, []
         while True:
             cut = shortest * _GROWTH
-            ordered = _in_order(workspace.store(_suffixes(texts, starts, cut)), ranks, search.shard_bytes)
-            suffixes = workspace.store(ordered.select("rank", *_PLACE, "slice"))
-            count, last_slice = suffixes.agg(F.count("*"), F.zeroifnull(F.max("slice"))).first()
+            ordered = _in_order(_suffixes(texts, starts, cut), ranks, max(1, search.shard_bytes // cut), workspace)
+            count, last_slice = ordered.agg(F.count("*"), F.zeroifnull(F.max("slice"))).first()
             intervals = _maximal_intervals(ordered, last_slice, shortest, workspace)
 
-            found.append(RepeatGroups(intervals.where(f"length < {cut}"), suffixes.drop("slice")))
+            found.append(RepeatGroups(intervals.where(f"length < {cut}"), ordered.select("rank", *_PLACE)))
             longer = found[-1]._replace(groups=intervals.where(f"length = {cut}"))
             if longer.groups.isEmpty():
                 return RepeatGroups(*(store_result(reduce(DataFrame.union, parts), "repeats") for parts in zip(*found)))
@@ -105,7 +103,7 @@ def _suffixes(texts: DataFrame, starts: DataFrame, cut: int) -> DataFrame:
             (doc_id, version, start, content[start - 1] if start else _NO_BYTE, content[start : start + cut])
             for batch in batches
             for doc_id, version, content, places in zip(*batch.to_pydict().values())
-            for start in places
+            for start in sorted(places)
         )
         for some in batched(rows, max(1, BATCH_BYTES // cut)):
             yield pa.record_batch(list(zip(*some)), schema=to_arrow_schema(schema))
@@ -115,15 +113,23 @@ def _suffixes(texts: DataFrame, starts: DataFrame, cut: int) -> DataFrame:
     return texts.join(per_text, key).dropDuplicates(key).mapInArrow(cut_out, schema)
 
 
-def _in_order(suffixes: DataFrame, first_rank: int, slice_bytes: int) -> DataFrame:
-    """Add each suffix's ``rank``, its ``slice``, that of the next one, and whether it ``is_last``."""
-    loaded = suffixes.withColumns({"rows": F.lit(1), "bytes": F.length("suffix")})
-    return running_totals(loaded, ["suffix", *_PLACE], ["rows", "bytes"]).selectExpr(
+def _in_order(suffixes: DataFrame, first_rank: int, slice_rows: int, workspace: Workspace) -> DataFrame:
+    """Add each suffix's ``rank``, its ``slice``, that of the next one, and whether it ``is_last``.
+
+    The bytes are stored only once they are sorted, when neighbours are alike and compress well.
+    """
+    ranges = suffixes.repartitionByRange("suffix", *_PLACE).sortWithinPartitions("suffix", *_PLACE)
+    numbered = ranges.withColumns({"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
+    stored = workspace.store(numbered)
+    sizes = stored.groupBy("task").agg(F.count("*").alias("size"), F.min("id").alias("first_id"))
+    shift, total = "sum(size) OVER (ORDER BY task) - size - first_id AS shift", "sum(size) OVER () AS total"
+    shifts = F.broadcast(sizes.selectExpr("task", shift, total))  # one row per shuffle partition
+    return stored.join(shifts, "task").selectExpr(
         *suffixes.columns,
-        f"{first_rank} + rows_before AS rank",
-        f"bytes_before div {slice_bytes} AS slice",
-        f"(bytes_before + bytes) div {slice_bytes} AS next_slice",
-        "rows_before + 1 = rows_total AS is_last",
+        f"{first_rank} + id + shift AS rank",
+        f"(id + shift) div {slice_rows} AS slice",
+        f"least(id + shift + 1, total - 1) div {slice_rows} AS next_slice",
+        "id + shift + 1 = total AS is_last",
     )
 
 

@@ -159,7 +159,7 @@ def test_scanning_in_slices_closes_every_interval_with_its_marks(inner, size):
 
 
 @pytest.mark.parametrize("search", [RepeatSearch(), RepeatSearch(**TINY_SHARDS)])
-def test_listed_repeats_are_the_maximal_ones_whatever_the_pieces_and_shards(spark, search):
+def test_listed_repeats_are_the_maximal_ones_whatever_the_pieces_and_shards(spark, many_slices, search):
     rows = _corpus()
     rows += [*rows[:5], (None, rows[0][1]), (rows[0][0], rows[120][1])]
     docs = with_clashes(documents(spark, rows), "start", "version", "rank")
