@@ -81,7 +81,8 @@ def find_credentials(
 
     A part has its detector's ``number`` and ``kind``, with ``linked_`` in front for a weak one, and its
     ``role``. It lies from ``start`` to before ``end`` in code points, and from ``byte_start`` to before
-    ``byte_end`` in UTF-8. Linked parts have at most ``reach`` characters between them.
+    ``byte_end`` in UTF-8. Its whole match, with any lead-in such as ``password=``, begins at the code point
+    ``match_start``. Linked parts have at most ``reach`` characters between them.
     """
     require_columns(docs, ["doc_id", "text"])
     if reach < 0:
@@ -126,7 +127,7 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     scope = F.count_if(F.col("role") == "break").over(Window.partitionBy(*_KEYS).orderBy("start"))
     placed = ends.where("is_candidate").withColumns(starts).withColumn("scope", scope)
     columns = ["number", "kind", "role", "is_sure", "start", "end", "byte_start", "byte_end", "scope"]
-    return placed.where("role != 'break'").select(*_KEYS, *columns)
+    return placed.where("role != 'break'").selectExpr(*_KEYS, *columns, "end - match_length AS match_start")
 
 
 def _matches(text: Column, detector: Detector, number: int) -> Column:
@@ -148,11 +149,13 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
             F.octet_length(stretch).alias("byte_step"),
             F.length(part).alias("length"),
             F.octet_length(part).alias("byte_length"),
+            F.length(match["whole"]).alias("match_length"),
         )
 
     stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{detector.pattern})"), 0).alias("stretch")
     parts = F.regexp_extract_all(text, F.lit(detector.pattern), 1).alias("part")
-    described = F.transform(F.arrays_zip(stretches, parts), describe)
+    wholes = F.regexp_extract_all(text, F.lit(detector.pattern), 0).alias("whole")
+    described = F.transform(F.arrays_zip(stretches, parts, wholes), describe)
     return F.when(text.rlike(detector.pattern), described).otherwise(F.array())
 
 

@@ -78,12 +78,16 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's credentials as ``kind:start:end``, with counts and a digest of those that need no link."""
+    """Every document's credentials as ``kind:start:end``, with counts and a digest of those that need no link.
+
+    Such a span is a whole match, so that of an assignment begins with its name. A linked span is the part alone.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     part = F.struct("start", "number", "is_sure", F.concat_ws(":", "kind", "start", "end").alias("span"))
     counts = {f"n_{kind}": F.count_if(F.col("kind") == kind) for kind in ("assign", "access", "hex")}
     found = (
         find_credentials(docs)
+        .withColumn("start", F.expr("IF(is_sure, match_start, start)"))
         .groupBy(F.struct("doc_id", "version").alias("key"))
         .agg(F.sort_array(F.collect_list(part)).alias("parts"), *(count.alias(name) for name, count in counts.items()))
     )

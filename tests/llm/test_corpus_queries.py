@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from creditloom.llm import queries
 from creditloom.llm.lattice import read_lattice
-from tests.llm.corpus import repeated_spans, without
+from tests.llm.corpus import documents, repeated_spans, without
 from tests.llm.test_chat import rendered
 from tests.llm.test_credentials import sure_parts
 from tests.llm.test_likelihood import plain_scores
@@ -87,12 +87,21 @@ def test_the_credential_report_counts_and_lists_the_sure_parts(spark, folder, te
     report = by_key(queries.credential_report(spark, folder), "doc_id")
     assert set(report) == set(texts) and any(row.spans for row in report.values())
     for doc_id, row in report.items():
-        parts = sure_parts(texts[doc_id])
+        parts = sure_parts(texts[doc_id], group=0)
         kinds, spans = Counter(part[0] for part in parts), ",".join(":".join(map(str, part)) for part in parts)
         assert row[1:5] == (kinds["assign"], kinds["access"], kinds["hex"], _sha256(spans))
         assert ",".join(span for span in row.spans.split(",") if not span.startswith("linked_")) == spans
 
 
+def test_a_reported_assignment_begins_with_its_name(spark, tmp_path):
+    # The secrets are made up for the test.
+    rows = [(1, "😀 Token = '0123456789abcdef'"), (2, "passwd=too-short"), (3, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:27,hex:11:27"
+    expected = [(1, 1, 0, 1, _sha256(spans), spans), *((doc_id, 0, 0, 0, _sha256(""), "") for doc_id in (2, 3))]
+    assert_same_rows(queries.credential_report(spark, str(tmp_path)), expected)
+
+
 def test_stored_tokens_lie_end_to_end(spark, folder, ids):
     counts = [len(one) + 1 for one in ids.values()]
     checksums = [zlib.crc32(struct.pack(f"<{len(one) + 1}I", *one, 1)) for one in ids.values()]

@@ -28,12 +28,12 @@ LINKS = [
 ]
 
 
-def sure_parts(text: str) -> list[tuple[str, int, int]]:
+def sure_parts(text: str, group: int = 1) -> list[tuple[str, int, int]]:
     """The parts that need no link, in order, from matching first and dropping the short ones afterwards."""
     assigned = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assigned, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     matches = [(kind, match, least) for kind, pattern, least in kinds for match in re.finditer(pattern, text)]
-    found = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
+    found = [(kind, *match.span(group)) for kind, match, least in matches if len(match[1]) >= least]
     return sorted(found, key=lambda part: part[1])
 
 
