@@ -5,7 +5,7 @@ word starts with a space.
 """
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from math import exp, inf, log, log1p
 from pathlib import Path
 
@@ -19,6 +19,12 @@ from creditloom.llm.tokenizing import TOKENIZER_FOLDER_VARIABLE
 # SentencePiece writes this character for a space.
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# In re-estimation the present probabilities count as this many uses, so that no piece becomes impossible.
+PRIOR_USES = 1000
+
+# A match of a piece: the place of its last byte, and its length, score and number.
+_Edge = tuple[int, tuple[int, float, int]]
+
 
 class PieceLattice:
     """A vocabulary with each piece's natural log probability as its ``scores``.
@@ -35,8 +41,8 @@ class PieceLattice:
 
         # The matcher works on text, and Latin-1 has a character for each byte.
         self._matcher = ahocorasick.Automaton()
-        for piece, score in self.scores.items():
-            self._matcher.add_word(piece.decode("latin-1"), (len(piece), score))
+        for number, (piece, score) in enumerate(self.scores.items()):
+            self._matcher.add_word(piece.decode("latin-1"), (len(piece), score, number))
         self._matcher.make_automaton()
 
     @classmethod
@@ -54,18 +60,30 @@ class PieceLattice:
         return cls({piece.replace(_SPACE_MARK, " ").encode(): score for piece, score in scores.items()})
 
     def log_probability(self, content: bytes) -> float:
-        """The forward recursion, in log space so that a string of any length keeps its precision.
+        """The natural log of the summed probabilities of all segmentations."""
+        return _forward(self._matcher.iter(content.decode("latin-1")), len(content))[-1]
 
-        Each match of a piece is an edge of the lattice. Matches come in the order of their ends, so the
-        sum at an edge's start is complete when the edge is taken.
+    def expected_uses(self, contents: Iterable[bytes]) -> np.ndarray:
+        """How often the strings use each piece of ``scores``, with every segmentation weighed by its chance.
+
+        Backwards from a string's end, each place shares the chance of passing it among the edges that end there.
         """
-        forward = [0.0] + [-inf] * len(content)
-        for last, (length, score) in self._matcher.iter(content.decode("latin-1")):
-            larger, smaller = forward[last + 1], forward[last + 1 - length] + score
-            if larger < smaller:
-                larger, smaller = smaller, larger
-            forward[last + 1] = larger + log1p(exp(smaller - larger))
-        return forward[-1]
+        uses = [0.0] * len(self.scores)
+        for content in contents:
+            edges = list(self._matcher.iter(content.decode("latin-1")))
+            forward, passing = _forward(edges, len(content)), [0.0] * len(content) + [1.0]
+            for last, (length, score, number) in reversed(edges):
+                end = last + 1
+                chance = passing[end] * exp(forward[end - length] + score - forward[end])
+                passing[end - length] += chance
+                uses[number] += chance
+        return np.array(uses)
+
+    def re_estimated(self, uses: Sequence[float]) -> "PieceLattice":
+        """The same pieces after a round of expectation maximisation that found these ``expected_uses``."""
+        with np.errstate(divide="ignore"):
+            scores = np.logaddexp(np.log(uses), log(PRIOR_USES) + np.array(list(self.scores.values())))
+        return PieceLattice(dict(zip(self.scores, scores.tolist())))
 
 
 def read_lattice(spark: SparkSession, name: str, folder: str | None = None) -> PieceLattice:
@@ -75,6 +93,20 @@ def read_lattice(spark: SparkSession, name: str, folder: str | None = None) -> P
     return PieceLattice.from_sentencepiece(bytes(model))
 
 
+def _forward(edges: Iterable[_Edge], size: int) -> list[float]:
+    """The forward recursion, in log space so that a string of any length keeps its precision.
+
+    Edges come in the order of their ends, so the sum at an edge's start is complete when the edge is taken.
+    """
+    forward = [0.0] + [-inf] * size
+    for last, (length, score, _) in edges:
+        larger, smaller = forward[last + 1], forward[last + 1 - length] + score
+        if larger < smaller:
+            larger, smaller = smaller, larger
+        forward[last + 1] = larger + log1p(exp(smaller - larger))
+    return forward
+
+
 def _by_zipf(ranks: Mapping[str, float]) -> dict[str, float]:
     """BPE lists its alphabet after all merges, whatever their frequency, so the two are ranked apart."""
     ordered = sorted(ranks, key=ranks.get, reverse=True)

@@ -5,7 +5,8 @@ then an end token. Before each word the model may end the text, as often as the
 It spells the word with the pieces of an existing vocabulary. No piece spans two words, so the sum over
 all segmentations of a document is the product of the sums over its words.
 
-1. The corpus counts its words, and the lattice of each different word is summed once.
+1. The corpus counts its words. The pieces may then learn their probabilities from the training words, and
+   the lattice of each different word is summed once.
 2. The commonest words, a bounded number, are sent to the texts. They make up most of the tokens and all
    of the skew.
 3. The remaining tokens are joined with their words. No text is ever shuffled.
@@ -37,7 +38,11 @@ _TERMS = ("n_known", "base_score", "score", "blended_score")
 
 
 def score_documents(
-    docs: DataFrame, lattice: PieceLattice, is_training: Column | None = None, common_words: int = DEFAULT_COMMON_WORDS
+    docs: DataFrame,
+    lattice: PieceLattice,
+    is_training: Column | None = None,
+    common_words: int = DEFAULT_COMMON_WORDS,
+    em_rounds: int = 0,
 ) -> DataFrame:
     """A row for each row of ``docs``, with three base-10 log probabilities of its whole text.
 
@@ -48,6 +53,8 @@ def score_documents(
 
     ``n_known`` of the ``n_tokens`` occur among the ``train_tokens``. Counts come from the rows for which
     ``is_training`` is true, by default all, and the others are ``held_out``. ``common_words`` changes only the plan.
+    With ``em_rounds``, so many rounds of expectation maximisation first fit the lattice to all training words. Each
+    different word counts once there, because new words resemble the rare ones more than the common ones.
 
     A null, empty or blank text is the end token alone. Repeated rows count and are returned as often as
     they occur, a null ``doc_id`` is kept, other columns are ignored, and an empty table gives an empty result.
@@ -58,7 +65,10 @@ def score_documents(
     texts = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), text_or_empty().alias("text"))
 
     with Workspace(docs.sparkSession, "likelihood") as workspace:
-        lexicon = workspace.store(_lexicon(texts, lattice))
+        counted = workspace.store(_count_words(texts)) if em_rounds else _count_words(texts)
+        for _ in range(em_rounds):
+            lattice = _re_estimate(lattice, counted.where(F.col("count") > 0))
+        lexicon = workspace.store(_lexicon(counted, lattice))
         words, distinct = lexicon.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0)).first()
         ends = texts.where("NOT held_out").count()
         of_word, of_end = _terms(words, distinct, ends)
@@ -81,9 +91,8 @@ def score_documents(
         return store_result(scores, "likelihoods")
 
 
-def _lexicon(texts: DataFrame, lattice: PieceLattice) -> DataFrame:
-    """Per word: its ``key``, its ``uses`` in all texts, its ``count`` in training, and its ``spelling`` score."""
-    shared = texts.sparkSession.sparkContext.broadcast(lattice)  # the size of the vocabulary
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Per ``word``: its ``uses`` in all texts, and its ``count`` in training."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, codes, counts = coded_words(batch["text"])
@@ -91,12 +100,32 @@ def _lexicon(texts: DataFrame, lattice: PieceLattice) -> DataFrame:
         totals = [np.bincount(some, minlength=len(words)) for some in (codes, trained)]
         return pa.record_batch([words, *totals], ["word", "uses", "count"])
 
+    counted = texts.mapInArrow(lambda batches: map(count, batches), "word binary, uses long, count long")
+    return counted.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
+
+
+def _re_estimate(lattice: PieceLattice, words: DataFrame) -> PieceLattice:
+    """One round of expectation maximisation. Only a sum per piece leaves the cluster."""
+    shared = words.sparkSession.sparkContext.broadcast(lattice)  # the size of the vocabulary
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = shared.value.expected_uses(b" " + word for batch in batches for word in batch["word"].to_pylist())
+        pieces = np.flatnonzero(uses)
+        yield pa.record_batch([pieces, uses[pieces]], ["piece", "uses"])
+
+    totals = words.select("word").mapInArrow(expect, "piece long, uses double").groupBy("piece").sum("uses")
+    pieces, uses = (column.to_numpy() for column in totals.toArrow().columns)
+    return lattice.re_estimated(np.bincount(pieces, uses, len(lattice.scores)))
+
+
+def _lexicon(totals: DataFrame, lattice: PieceLattice) -> DataFrame:
+    """The counted words by their ``key``, each with its ``spelling`` score."""
+    shared = totals.sparkSession.sparkContext.broadcast(lattice)  # the size of the vocabulary
+
     def spell(words: pa.Array) -> pa.Array:
         marginal = shared.value.log_probability
         return pa.array([marginal(b" " + word) for word in words.to_numpy(zero_copy_only=False)], pa.float64())
 
-    counted = texts.mapInArrow(lambda batches: map(count, batches), "word binary, uses long, count long")
-    totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
     key = F.when(F.length("word") < _KEY_BYTES, F.col("word")).otherwise(F.unhex(F.sha2("word", 256)))
     spelling = F.arrow_udf(spell, "double")("word") / math.log(10)
     return totals.select(key.alias("key"), "uses", "count", spelling.alias("spelling"))

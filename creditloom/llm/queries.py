@@ -29,6 +29,7 @@ from creditloom.sources.scratch import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+PIECE_EM_ROUNDS = 2
 END_ID = 1
 
 # DuckDB statements for the same results, over the tables as views.
@@ -150,7 +151,11 @@ def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log probability over all its segmentations, with word counts from six sevenths of them."""
+    """Every document's log probability over all its segmentations, under a model learned from six sevenths of them.
+
+    In ``score`` a word is either a whole training word or spelt in pieces. ``lattice_score`` has the pieces alone.
+    """
     is_training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     docs = read_corpus_table(spark, data_dir, "documents")
-    return score_documents(docs, read_lattice(spark, PIECE_VOCABULARY), is_training)
+    scores = score_documents(docs, read_lattice(spark, PIECE_VOCABULARY), is_training, em_rounds=PIECE_EM_ROUNDS)
+    return scores.selectExpr("* EXCEPT (score, blended_score)", "blended_score AS score", "score AS lattice_score")

@@ -1,6 +1,7 @@
 """The ready-made queries on the supplied tables, with their production settings."""
 
 import hashlib
+import random
 import struct
 import zlib
 from collections import Counter
@@ -15,7 +16,7 @@ from creditloom.llm.lattice import read_lattice
 from tests.llm.corpus import documents, repeated_spans, without
 from tests.llm.test_chat import rendered
 from tests.llm.test_credentials import sure_parts
-from tests.llm.test_likelihood import plain_scores
+from tests.llm.test_likelihood import plain_scores, plainly_fitted
 from tests.support import assert_same_rows, by_key, pairwise_auc, table
 
 
@@ -137,6 +138,19 @@ def test_training_chats_are_the_maximal_renderings(spark, folder, ask):
 
 
 def test_likelihoods_are_those_of_scoring_each_text_on_its_own(spark, folder, texts):
-    lattice = read_lattice(spark, queries.PIECE_VOCABULARY)
-    expected = plain_scores(list(texts.items()), lattice, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 != 2)
+    training = {doc_id: text for doc_id, text in texts.items() if zlib.crc32(str(doc_id).encode()) % 7 != 2}
+    lattice = plainly_fitted(read_lattice(spark, queries.PIECE_VOCABULARY), training.values(), queries.PIECE_EM_ROUNDS)
+    plain = plain_scores(list(texts.items()), lattice, lambda doc_id: doc_id in training)
+    expected = [(*base, blended, spelt) for *base, spelt, blended in plain]
     assert_same_rows(queries.document_likelihoods(spark, folder), expected)
+
+
+def test_held_out_texts_score_about_as_well_as_under_the_baseline(spark, tmp_path):
+    # The language is made up for the test. A fifth of its words are long, and most of those occur only once.
+    rng, syllables = random.Random(25), ["qu", "zo", "ky", "vé", "xa", "ju"]
+    lengths = [1, 1, 2, 2, 5] * 12
+    rows = [(doc_id, " ".join("".join(rng.choices(syllables, k=k)) for k in lengths)) for doc_id in range(200)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    held_out = queries.document_likelihoods(spark, str(tmp_path)).where("held_out").collect()
+    assert len(held_out) > 20 and all(row.n_known < row.n_tokens for row in held_out)
+    assert all(1.5 * row.base_score < row.score < 0 for row in held_out)

@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from collections.abc import Iterable
 from itertools import product
 
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from creditloom.llm.lattice import PieceLattice, read_lattice
+from creditloom.llm.lattice import PRIOR_USES, PieceLattice, read_lattice
 from creditloom.llm.likelihood import score_documents
 from creditloom.llm.queries import PIECE_VOCABULARY
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words
@@ -53,6 +54,40 @@ def plain_scores(rows: list[tuple], lattice: PieceLattice, is_training) -> list[
     return found
 
 
+def plainly_fitted(lattice: PieceLattice, texts: Iterable[str], em_rounds: int) -> PieceLattice:
+    """The lattice after expectation maximisation on the different words of the texts, all in one process."""
+    different = {b" " + word for text in texts for word in text.encode().lower().split()}
+    for _ in range(em_rounds):
+        lattice = lattice.re_estimated(lattice.expected_uses(different))
+    return lattice
+
+
+def _segmentations(content: bytes) -> list[list[bytes]]:
+    heads = [content[:end] for end in range(1, len(content) + 1) if content[:end] in SMALL.scores]
+    return [[head, *rest] for head in heads for rest in _segmentations(content[len(head) :])] if content else [[]]
+
+
+def test_re_estimation_weighs_every_segmentation_by_its_chance():
+    contents, uses = [b" ababa", b" ba", " é".encode(), b""], dict.fromkeys(SMALL.scores, 0.0)
+    for content in contents:
+        for pieces in _segmentations(content):
+            chance = math.exp(sum(map(SMALL.scores.get, pieces))) / _by_listing_segmentations(content, SMALL.scores)
+            for piece in pieces:
+                uses[piece] += chance
+    assert SMALL.expected_uses(contents) == pytest.approx(list(uses.values()))
+
+    weights = {piece: uses[piece] + PRIOR_USES * math.exp(score) for piece, score in SMALL.scores.items()}
+    expected = {piece: math.log(weight / sum(weights.values())) for piece, weight in weights.items()}
+    assert SMALL.re_estimated(list(uses.values())).scores == pytest.approx(expected)
+
+
+def test_a_lattice_without_training_words_keeps_its_probabilities(spark):
+    rows = [(1, "a ab"), (2, None)]
+    found = score_documents(documents(spark, rows), SMALL, F.col("doc_id") == 2, em_rounds=1)
+    assert_same_rows(found, plain_scores(rows, SMALL, lambda doc_id: doc_id == 2))
+    assert score_documents(documents(spark, []), SMALL, em_rounds=1).isEmpty()
+
+
 @settings(deadline=None)
 @given(st.text("ab é\x00", max_size=12))
 def test_the_recursion_sums_every_segmentation(text):
