@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -88,6 +90,21 @@ def by_key(df: DataFrame, key: str = "uid") -> dict:
     return found
 
 
+@contextmanager
+def tasks_of(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, has the number of tasks of each stage of its jobs, in order."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    tasks += [info.numTasks for info in map(tracker.getStageInfo, sorted(stages)) if info]
+
+
 def pairwise_auc(scores: Iterable[float], targets: Iterable[int]) -> float:
     """The ROC AUC by its definition, from every pair of a default and a repayment."""
     scores, targets = np.asarray(scores), np.asarray(targets)
