@@ -5,6 +5,7 @@ Repeated rows count once in every figure but ``raw_rows``.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from pyspark.sql.types import NumericType
 from creditloom.functions.amounts import log_amount
 from creditloom.functions.names import quoted
 from creditloom.operators.cleaning import fences
-from creditloom.operators.dedup import count_copies, distinct_rows
+from creditloom.operators.dedup import TASK, count_copies, count_copies_in_tasks, distinct_rows, with_task
 from creditloom.operators.ordered import QUARTILES, quantiles_of_ranked, running_totals
+from creditloom.operators.skew import tasks_for
 from creditloom.sources.tables import small_table
 
 # A numeric column with fewer different values than this is discrete.
@@ -53,19 +55,37 @@ def table_cells(tables: Sequence[DataFrame], carry: Sequence[str] = ()) -> DataF
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """What every report on the tables can be made from, so that they are read and freed of repeats once.
 
-    A numeric column has one row per different ``number``, and any other column a single row. A row has
+    A numeric column has one row per different ``number``, and any other column a row per task. A row has
     the ``column_id``, and its ``raw_rows``, ``distinct_rows``, ``null_count`` and ``distinct_values``.
     """
-    types = [field.dataType for table in tables.values() for field in table.schema]
-    is_numeric = F.col("column_id").isin([at for at, kind in enumerate(types) if isinstance(kind, NumericType)])
-    cells = table_cells([count_copies(table) for table in tables.values()], carry=["copies"])
-    values = cells.groupBy("column_id", "value").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    return values.groupBy("column_id", F.when(is_numeric, F.col("value").cast("double")).alias("number")).agg(
+    first_ids = accumulate((len(table.columns) for table in tables.values()), initial=0)
+    parts = (
+        _value_counts(table).withColumn("column_id", F.col("column_id") + first_id)
+        for table, first_id in zip(tables.values(), first_ids)
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _value_counts(table: DataFrame) -> DataFrame:
+    """In a large table, both rows and values are dealt to as many tasks as keep each one's hash tables small."""
+    cell, tasks = ["column_id", "value"], tasks_for(table)
+    sums = F.sum("copies").alias("copies"), F.sum("rows").alias("rows")
+    place = [TASK] if tasks > 1 else []
+    rows = count_copies_in_tasks(table, tasks) if place else count_copies(table)
+    cells = table_cells([rows], carry=["copies", *place]).withColumn("rows", F.lit(1))
+    values = cells.groupBy(*place, *cell).agg(*sums)
+    if place:
+        values = with_task(values, cell, tasks).repartitionById(tasks, TASK).groupBy(TASK, *cell).agg(*sums)
+
+    numeric = [at for at, field in enumerate(table.schema) if isinstance(field.dataType, NumericType)]
+    number = F.when(F.col("column_id").isin(numeric), F.col("value").cast("double")).alias("number")
+    counted = values.groupBy(*place, "column_id", number).agg(
         F.sum("copies").alias("raw_rows"),
         F.sum("rows").alias("distinct_rows"),
         F.sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_count"),
         F.count("*").alias("distinct_values"),
     )
+    return counted.drop(TASK)
 
 
 def column_profile(tables: Mapping[str, DataFrame], counted: DataFrame | None = None) -> DataFrame:
