@@ -10,7 +10,7 @@ from creditloom.functions.dates import parse_date
 from creditloom.functions.history import lateness_stage, months_oldest_first
 from creditloom.operators.calendar import keep_dated_accounts, with_parsed_dates
 from creditloom.operators.dedup import distinct_rows
-from creditloom.operators.skew import summarise_by_key
+from creditloom.operators.skew import summarise_by_key, tasks_for
 from creditloom.validation import require_columns
 
 
@@ -113,7 +113,7 @@ def accounts_as_of(accounts: DataFrame, reporting_dates: Sequence[date]) -> Data
             )
         )
 
-    return summarise_by_key(accounts, "uid", summarise)
+    return summarise_by_key(accounts, "uid", summarise, tasks_for(accounts))
 
 
 def _count_histories(accounts: DataFrame, by: str) -> DataFrame:
