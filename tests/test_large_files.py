@@ -2,12 +2,14 @@
 
 import gzip
 import json
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from creditloom import schemas
+from creditloom.sources import nested_json
 from creditloom.sources.csv_files import parse_application_files
 from creditloom.sources.deliveries import Delivery
 from creditloom.sources.files import read_files
@@ -94,8 +96,21 @@ def test_the_records_of_a_nested_file_are_parsed_by_many_tasks_or_fail_by_name(s
     assert sum(per_task) == 6000 and max(per_task) < 3000
 
     configure("spark.sql.sources.binaryFile.maxLength", len(nested) - 1)
+    assert parsed.count() == 6000
+    broken = read_json_files(spark, _write(tmp_path, [nested.replace(":", ";", 1).encode()]))
     with pytest.raises(Py4JJavaError, match="file%200.txt"):
-        parsed.count()
+        parse_json_files(broken, schemas.ENQUIRIES).count()
+
+
+def test_nested_files_are_never_read_whole_wherever_their_splits_begin(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.sources.binaryFile.maxLength", 100)
+    monkeypatch.setattr(nested_json, "_PIECES_PER_CHUNK", 7)
+    chance = random.Random(3)
+    uids = ["".join(chance.choices('}{]["\\é,', k=chance.choice([0, 3, 9, 200]))) for _ in range(150)] + ["}" * 5000]
+    text = json.dumps([[{"more": {"a": [{}, {"b": "}"}]}, "uid": uid}] for uid in uids], ensure_ascii=False)
+    files = read_json_files(spark, _write(tmp_path, [text.encode(), text[:-3].encode()]))
+    expected = [*((uid, "ok") for uid in uids), (None, "malformed")]
+    assert_same_rows(parse_json_files(files, schemas.ENQUIRIES).select("uid", "status"), expected)
 
 
 @pytest.mark.parametrize("limit", [100, 10**6])
