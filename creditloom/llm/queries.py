@@ -153,9 +153,10 @@ def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability over all its segmentations, under a model learned from six sevenths of them.
 
-    In ``score`` a word is either a whole training word or spelt in pieces. ``lattice_score`` has the pieces alone.
+    ``score`` is the ``blended_score``, in which a word is either a whole training word or spelt in pieces.
+    ``lattice_score`` has the pieces alone.
     """
     is_training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     docs = read_corpus_table(spark, data_dir, "documents")
     scores = score_documents(docs, read_lattice(spark, PIECE_VOCABULARY), is_training, em_rounds=PIECE_EM_ROUNDS)
-    return scores.selectExpr("* EXCEPT (score, blended_score)", "blended_score AS score", "score AS lattice_score")
+    return scores.withColumn("lattice_score", F.col("score")).withColumn("score", F.col("blended_score"))

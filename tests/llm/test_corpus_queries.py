@@ -141,7 +141,7 @@ def test_likelihoods_are_those_of_scoring_each_text_on_its_own(spark, folder, te
     training = {doc_id: text for doc_id, text in texts.items() if zlib.crc32(str(doc_id).encode()) % 7 != 2}
     lattice = plainly_fitted(read_lattice(spark, queries.PIECE_VOCABULARY), training.values(), queries.PIECE_EM_ROUNDS)
     plain = plain_scores(list(texts.items()), lattice, lambda doc_id: doc_id in training)
-    expected = [(*base, blended, spelt) for *base, spelt, blended in plain]
+    expected = [(*base, blended, blended, spelt) for *base, spelt, blended in plain]
     assert_same_rows(queries.document_likelihoods(spark, folder), expected)
 
 
