@@ -1,9 +1,12 @@
+import pickle
+
 import numpy as np
 import pytest
 
 from creditloom.ml import histograms, inputs
 from creditloom.ml.families import SecondOrderTrees
 from creditloom.ml.fitting import fit, tree_table
+from creditloom.ml.trees import ROOT, Node
 from tests.support import matrix_of, rows_of, table, tasks_of
 from tests.test_second_order import NAMES, planted_gaps, replayed_log_odds
 
@@ -29,6 +32,19 @@ def test_a_tree_of_many_nodes_is_as_on_replay(spark):
     replayed_log_odds(rows_of(tree_table(spark, model, NAMES)), NAMES, values, targets, setting)
 
 
+def test_a_pass_reads_few_bytes_for_features_that_go_together(spark):
+    values = "transform(sequence(1, 60), step -> double(id * step % 7)) AS values"
+    rows = spark.range(20_000).selectExpr(values, "id % 2 AS target", "1 + id % 3 AS weight")
+    with histograms.BoostedRows(rows, [np.arange(7.0)] * 60) as boosted:
+        draw, root = histograms.Draw(list(range(60))), {ROOT: Node(0.0, 0.0)}
+        (sums,) = boosted._sums(root, [ROOT], lambda target, _: (target, 1.0), draw)
+        assert len(pickle.dumps(boosted._blocks.collect())) < 15 * 20_000
+    ids = np.arange(20_000)
+    for step, found in enumerate(sums, start=1):
+        expected = [np.bincount(ids * step % 7 + 1, (1 + ids % 3) * factor, 8).tolist() for factor in (ids % 2, 1)]
+        assert found.T.tolist() == expected
+
+
 @pytest.mark.parametrize("rows_per_range", [10**6, 70])
 def test_quantile_cuts_are_exact_in_any_number_of_ranges(spark, monkeypatch, rows_per_range):
     monkeypatch.setattr(inputs, "_ROWS_PER_RANGE", rows_per_range)
