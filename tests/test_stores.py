@@ -7,7 +7,7 @@ import pytest
 from creditloom import schemas
 from creditloom.jobs.history import HistoryStore
 from creditloom.jobs.stores import AccountStore, EnquiryStore
-from creditloom.operators.skew import MAX_GROUP_ROWS_SETTING
+from creditloom.operators.skew import MAX_GROUP_ROWS_SETTING, key_sieve
 from creditloom.operators.upserts import UpsertTable
 from creditloom.sources import filesystem
 from creditloom.sources.versions import current_version
@@ -115,3 +115,20 @@ def test_a_writer_that_names_its_last_version_lists_no_others(spark, tmp_path, m
         second = upserts.upsert(rows(("a", 2)), after=first)
     assert Path(second).name == upserts.version() == "v000003"
     assert_same_rows(upserts.read(), [("a", 2), ("b", 1)])
+
+
+def test_a_bucketed_table_is_read_without_a_shuffle_and_null_equals_null(spark, tmp_path):
+    upserts = UpsertTable(spark, str(tmp_path), ["key"], bucketed=True)
+    upserts.replace(table(spark, "key string, value int", [("a", 1), ("b", 1), (None, 1)]), tasks=3)
+    upserts.upsert(table(spark, "key string, value int", [("a", 2), ("c", 2)]))
+    assert upserts.buckets() == 3 and "Exchange" not in upserts.read()._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(upserts.read(), [("a", 2), ("b", 1), ("c", 2), (None, 1)])
+    assert_same_rows(upserts.read(lambda rows: rows.where("value = 1").select("key")), [("b",), (None,)])
+    upserts.upsert(table(spark, "key string, value int", [(None, 3), ("c", 3)]))
+    assert_same_rows(upserts.read(), [("a", 2), ("b", 1), ("c", 3), (None, 3)])
+
+
+def test_a_sieve_keeps_every_wanted_key_and_hardly_any_other(spark):
+    rows = spark.range(20_000).selectExpr("string(nullif(id, 0)) AS key", "id")
+    kept = [row.id for row in key_sieve(rows.where("id % 4 = 0"), "key")(rows).collect()]
+    assert set(kept) >= set(range(0, 20_000, 4)) and len(kept) < 5_050
