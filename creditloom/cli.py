@@ -19,7 +19,6 @@ from creditloom.jobs.promotion import DEFAULT_Z, challenge
 from creditloom.jobs.recalibration import recalibrate
 from creditloom.jobs.rescoring import rescore_portfolio
 from creditloom.jobs.scoring import score_delivery
-from creditloom.jobs.selection import DEFAULT_MAX_FIT_ROWS, DEFAULT_MAX_RANKING_ROWS
 from creditloom.jobs.stores import AccountStore, EnquiryStore
 from creditloom.ml.families import COMPARISON_GRID, FAMILIES, FULL_GRID, PRUNING_GRID, TRAINING_GRID, Setting, grid_of
 from creditloom.ml.risk_model import RiskModel
@@ -308,7 +307,6 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
 
 _OWN_DEFAULTS = {
     "compare": {"grid": "comparison"},
-    "eliminate": {"max_fit_rows": DEFAULT_MAX_FIT_ROWS, "max_ranking_rows": DEFAULT_MAX_RANKING_ROWS},
 }
 
 
