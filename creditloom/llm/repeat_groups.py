@@ -4,7 +4,8 @@ A repeat is *maximal* if no byte precedes all its occurrences and none follows t
 suffixes of the corpus its occurrences are one interval, so they are named without being written out.
 
 1. The shards of ``repeats`` tell where a maximal repeat may start. Only those suffixes are sorted, across
-   the cluster, and the order is cut into slices of bounded size however many suffixes are alike.
+   the cluster, and the order is cut into slices of bounded size however many suffixes are alike. They
+   travel to their slice once, in sorted and compressed runs, in which what neighbours share takes no room.
 2. A stack scan of the *gaps* between a slice's neighbours closes the intervals that lie inside it, and
    tests their left diversity. The few gaps that stay open are scanned with those of the next slices.
 3. Suffixes are cut short for sorting. Those of an interval that is still diverse at the cut go round
@@ -19,26 +20,46 @@ at least two ids and never crosses the end of a document. Repeated rows count on
 take no part, and other columns are ignored. An empty table gives an empty result.
 """
 
+import json
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched, pairwise
+from functools import partial, reduce
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.llm.documents import text_version, texts_of
 from creditloom.llm.repeats import RepeatSearch, repeat_starts
-from creditloom.llm.workspace import BATCH_BYTES, Workspace, store_result
+from creditloom.llm.workspace import Workspace, store_result
+from creditloom.operators.skew import gathering_tasks, key_sieve
 
 _GROWTH = 8
 _SLICES_PER_SCAN = 256
 _RANKS_PER_ROW = 2**16
+_RANKS_PER_BLOCK = 256
+
+# A slice has about as many bytes as so many shards. Beside its own bytes, a suffix takes so many in a task.
+_SHARDS_PER_SLICE = 128
+_SUFFIX_OVERHEAD = 256
+_SAMPLES_PER_SLICE = 16
+
+# The runs of a task come from so many bytes of texts and starts at a time.
+_RUN_SOURCE_BYTES = 2**26
+_START_BYTES = 128
+_LEADING_BYTES = 32
+
+# Until the sizes of the slices are known, a rank is the number of a slice followed by this many bits.
+_RANK_BITS = 32
 
 # What a gap can show of its two suffixes: different bytes before them, and different documents.
 _DIVERSE, _SHARED = 1, 2
@@ -47,8 +68,27 @@ _DIVERSE, _SHARED = 1, 2
 _NO_BYTE = -1
 
 _PLACE = ("doc_id", "version", "start")
-_SUFFIXES = "doc_id long, version long, start int, before int, suffix binary"
-_INTERVALS = "slice long, is_closed boolean, first long, end long, length int, marks int, repeat_id string"
+_STRETCHES = "doc_id long, version long, offset int, content binary, starts array<int>"
+_SUFFIXES = "suffix binary, doc_id long, version long, start int, before int"
+_INTERVALS = "slice long, is_closed boolean, first long, end long, length int, marks int, repeat_id binary"
+_RANKED = "rank long, doc_id long, version long, start int"
+
+# The fields of ``_SUFFIXES``, by which suffixes are ordered.
+Suffix = tuple[bytes, int, int, int, int]
+
+
+class _Stretch(NamedTuple):
+    """The bytes of a text from ``offset`` on that the suffixes at some ``starts`` in that ``content`` need."""
+
+    doc_id: int
+    version: int
+    offset: int
+    content: bytes
+    starts: list[int]
+
+    def suffix(self, start: int, cut: int) -> Suffix:
+        before = self.content[start - 1] if start else _NO_BYTE
+        return self.content[start : start + cut], self.doc_id, self.version, self.offset + start, before
 
 
 class RepeatGroups(NamedTuple):
@@ -73,20 +113,29 @@ class RepeatGroups(NamedTuple):
 
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> RepeatGroups:
     """The maximal repeats of ``search.min_length`` bytes or more. The other sizes change only the ranks."""
-    texts = texts_of(docs).select("doc_id", text_version(), F.col("text").cast("binary").alias("content"))
     with Workspace(docs.sparkSession, "repeat-groups") as workspace:
         starts, shortest, ranks, found = repeat_starts(docs, search, workspace), search.min_length, 0, []
         while True:
             cut = shortest * _GROWTH
-            ordered = _in_order(_suffixes(texts, starts, cut), ranks, max(1, search.shard_bytes // cut), workspace)
-            count, last_slice = ordered.agg(F.count("*"), F.zeroifnull(F.max("slice"))).first()
-            intervals = _maximal_intervals(ordered, last_slice, shortest, workspace)
-
-            found.append(RepeatGroups(intervals.where(f"length < {cut}"), ordered.select("rank", *_PLACE)))
-            longer = found[-1]._replace(groups=intervals.where(f"length = {cut}"))
-            if longer.groups.isEmpty():
+            stretches = _stretches(docs, starts, cut, workspace)
+            bounds = _slice_bounds(stretches, cut, search.shard_bytes * _SHARDS_PER_SLICE)
+            scanned = workspace.store(_scan_slices(_sorted_runs(stretches, cut, bounds), bounds, shortest))
+            suffixes = scanned.where("rank IS NOT NULL")
+            sizes = sorted(suffixes.groupBy(F.shiftright("rank", _RANK_BITS)).count().collect())  # one row per slice
+            *firsts, ranks = accumulate((size for _, size in sizes), initial=ranks)
+            suffixes = suffixes.select(_overall("rank", firsts), *_PLACE)
+            intervals = _maximal_intervals(scanned, len(bounds.value), workspace).select(
+                F.lower(F.hex("repeat_id")).alias("repeat_id"),
+                "length",
+                *(_overall(name, firsts) for name in ("first", "end")),
+            )
+            bounds.destroy()
+
+            found.append(RepeatGroups(intervals.where(f"length < {cut}"), suffixes))
+            longer = intervals.where(f"length = {cut}")
+            if longer.isEmpty():
                 return RepeatGroups(*(store_result(reduce(DataFrame.union, parts), "repeats") for parts in zip(*found)))
-            starts, shortest, ranks = longer.occurrences(), cut, ranks + count
+            starts, shortest = _members(suffixes, longer, workspace), cut
 
 
 def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -94,69 +143,127 @@ def maximal_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
     return repeat_groups(docs, search).occurrences().drop("version")
 
 
-def _suffixes(texts: DataFrame, starts: DataFrame, cut: int) -> DataFrame:
-    """Up to ``cut`` bytes from each of the ``starts``, with the byte before them."""
-    schema = StructType.fromDDL(_SUFFIXES)
+def _stretches(docs: DataFrame, starts: DataFrame, cut: int, workspace: Workspace) -> DataFrame:
+    """The parts of the texts that hold ``cut`` bytes from each of the ``starts``, and the byte before."""
+    schema, key = StructType.fromDDL(_STRETCHES), ["doc_id", "version"]
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (doc_id, version, start, content[start - 1] if start else _NO_BYTE, content[start : start + cut])
-            for batch in batches
-            for doc_id, version, content, places in zip(*batch.to_pydict().values())
-            for start in sorted(places)
-        )
-        for some in batched(rows, max(1, BATCH_BYTES // cut)):
-            yield pa.record_batch(list(zip(*some)), schema=to_arrow_schema(schema))
+        for batch in filter(len, batches):
+            rows = []
+            for doc_id, version, content, places in zip(*batch.to_pydict().values()):
+                for near in np.split(np.array(places), np.flatnonzero(np.diff(places) > cut) + 1):
+                    offset = max(int(near[0]) - 1, 0)
+                    rows.append((doc_id, version, offset, content[offset : int(near[-1]) + cut], near - offset))
+            yield pa.record_batch(list(zip(*rows)), schema=to_arrow_schema(schema))
 
-    key = ["doc_id", "version"]
-    per_text = starts.groupBy(*key).agg(F.collect_set("start").alias("starts"))
-    return texts.join(per_text, key).dropDuplicates(key).mapInArrow(cut_out, schema)
+    per_text = workspace.store(starts.groupBy(*key).agg(F.sort_array(F.collect_set("start")).alias("starts")))
+    texts = texts_of(docs).transform(key_sieve(per_text, "doc_id"))
+    contents = texts.select("doc_id", text_version(), F.col("text").cast("binary").alias("content"))
+    if (tasks := gathering_tasks(per_text)) > 1:
+        contents, per_text = contents.repartition(tasks, *key), per_text.repartition(tasks, *key)
+    # A task holds a bounded number of lists, and the texts stream past them unsorted.
+    return workspace.store(contents.join(per_text.hint("shuffle_hash"), key).mapInArrow(cut_out, schema))
 
 
-def _in_order(suffixes: DataFrame, first_rank: int, slice_rows: int, workspace: Workspace) -> DataFrame:
-    """Add each suffix's ``rank``, its ``slice``, that of the next one, and whether it ``is_last``.
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Stretch]:
+    return (stretch for batch in batches for stretch in map(_Stretch, *batch.to_pydict().values()))
 
-    The bytes are stored only once they are sorted, when neighbours are alike and compress well.
-    """
-    ranges = suffixes.repartitionByRange("suffix", *_PLACE).sortWithinPartitions("suffix", *_PLACE)
-    numbered = ranges.withColumns({"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
-    stored = workspace.store(numbered)
-    sizes = stored.groupBy("task").agg(F.count("*").alias("size"), F.min("id").alias("first_id"))
-    shift, total = "sum(size) OVER (ORDER BY task) - size - first_id AS shift", "sum(size) OVER () AS total"
-    shifts = F.broadcast(sizes.selectExpr("task", shift, total))  # one row per shuffle partition
-    return stored.join(shifts, "task").selectExpr(
-        *suffixes.columns,
-        f"{first_rank} + id + shift AS rank",
-        f"(id + shift) div {slice_rows} AS slice",
-        f"least(id + shift + 1, total - 1) div {slice_rows} AS next_slice",
-        "id + shift + 1 = total AS is_last",
-    )
-
-
-def _maximal_intervals(ordered: DataFrame, last_slice: int, shortest: int, workspace: Workspace) -> DataFrame:
-    """The intervals of ``shortest`` common bytes or more that are diverse on the left and span documents."""
-    schema = StructType.fromDDL(_INTERVALS)
 
-    def scanned(number: int, gaps: Iterable[Gap]) -> pa.Table:
-        closed, remaining = scan_gaps(gaps)
-        rows = [{**vars(gap), "slice": number, "is_closed": False} for gap in remaining]
-        rows += [{**vars(gap), "is_closed": True} for gap in closed if gap.marks == _DIVERSE | _SHARED]
-        return pa.Table.from_pylist(rows, to_arrow_schema(schema))
+def _slice_bounds(stretches: DataFrame, cut: int, slice_bytes: int) -> Broadcast:
+    """The last suffix of each slice but the last. The sample that they come from has no bearing on the result."""
+    schema = StructType.fromDDL(_SUFFIXES)
 
-    def scan_suffixes(key: tuple, suffixes: pa.Table) -> pa.Table:
-        return scanned(key[0].as_py(), _gaps(suffixes.sort_by("rank").to_pylist(), key[0].as_py(), shortest))
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng(TaskContext.get().partitionId())
+        for stretch in _read(batches):
+            starts = np.array(stretch.starts, np.int64)
+            sizes = np.minimum(len(stretch.content) - starts, cut) + _SUFFIX_OVERHEAD
+            for start in starts[chance.random(len(starts)) * slice_bytes < sizes * _SAMPLES_PER_SLICE].tolist():
+                yield pa.record_batch(list(zip(stretch.suffix(start, cut))), schema=to_arrow_schema(schema))
+
+    sample = stretches.mapInArrow(draw, schema).distinct().orderBy("suffix", *_PLACE)
+    chosen = sample.where(F.monotonically_increasing_id() % _SAMPLES_PER_SLICE == 0).toArrow()  # one row per slice
+    return stretches.sparkSession.sparkContext.broadcast(sorted(zip(*chosen.to_pydict().values()))[1:-1])
+
+
+def _sorted_runs(stretches: DataFrame, cut: int, bounds: Broadcast) -> DataFrame:
+    """All suffixes, in a packed ``run`` for each ``slice`` that a bounded lot of stretches has any of."""
+    schema = to_arrow_schema(StructType.fromDDL(_SUFFIXES))
+
+    def runs_of(lot: list[_Stretch]) -> Iterator[pa.RecordBatch]:
+        """Only the suffixes that begin alike, and those of one run, are written out at a time."""
+        alike, lead = defaultdict(list), min(cut, _LEADING_BYTES)
+        for stretch in lot:
+            for start in stretch.starts:
+                alike[stretch.content[start : start + lead]].append((stretch, start))
+        groups = ({stretch.suffix(start, cut) for stretch, start in alike.pop(key)} for key in sorted(alike))
+        in_order = (suffix for group in groups for suffix in sorted(group))
+        for number, run in groupby(in_order, partial(bisect_left, bounds.value)):
+            packed = pa.BufferOutputStream()
+            with pa.CompressedOutputStream(packed, "zstd") as stream:
+                stream.write(pa.record_batch(list(zip(*run)), schema=schema).serialize())
+            yield pa.record_batch({"slice": [number], "run": [packed.getvalue().to_pybytes()]})
+
+    def in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, size = [], 0
+        for stretch in _read(batches):
+            lot.append(stretch)
+            size += len(stretch.content) + _START_BYTES * len(stretch.starts)
+            if size >= _RUN_SOURCE_BYTES:
+                yield from runs_of(lot)
+                lot, size = [], 0
+        yield from runs_of(lot)
+
+    return stretches.mapInArrow(in_runs, "slice long, run binary")
+
+
+def _scan_slices(runs: DataFrame, bounds: Broadcast, shortest: int) -> DataFrame:
+    """Merge each slice's runs. Gives the rows of its scan, and a row with the ``rank`` and place of each suffix."""
+    suffixes, intervals, ranked = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_SUFFIXES, _INTERVALS, _RANKED))
+
+    def unpacked(run: pa.BinaryScalar) -> Iterator[Suffix]:
+        content = pa.CompressedInputStream(pa.BufferReader(run.as_buffer()), "zstd").read()
+        return zip(*pa.ipc.read_record_batch(pa.py_buffer(content), suffixes).to_pydict().values())
+
+    def scan(key: tuple, parts: pa.Table) -> pa.Table:
+        number = key[0].as_py()
+        rows = sorted(dict.fromkeys(suffix for run in parts["run"] for suffix in unpacked(run)))
+        found = _scanned(number, _gaps(rows, number, bounds.value, shortest), intervals)
+        places = pa.table([np.arange(len(rows)) + (number << _RANK_BITS), *list(zip(*rows))[1:4]], schema=ranked)
+        return pa.concat_tables([found, places], promote_options="default")
+
+    # Runs are far smaller than the work on them, so Spark's choice by size would leave too few tasks.
+    dealt = runs.withColumn("slice", F.col("slice").cast("int")).repartitionById(len(bounds.value) + 1, "slice")
+    return dealt.groupBy("slice").applyInArrow(scan, f"{_INTERVALS}, {_RANKED}")
+
+
+def _overall(name: str, firsts: list[int]) -> Column:
+    """A rank among all suffixes, from one within a slice and the first rank of each slice."""
+    first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<long>"), F.shiftright(name, _RANK_BITS).cast("int"))
+    return (first + F.col(name) % 2**_RANK_BITS).alias(name)
+
+
+def _maximal_intervals(scanned: DataFrame, last_slice: int, workspace: Workspace) -> DataFrame:
+    """The intervals that the slices closed, and those that their remaining gaps close together."""
+    schema = StructType.fromDDL(_INTERVALS)
 
     def scan_remains(key: tuple, remains: pa.Table) -> pa.Table:
         rows = remains.drop_columns(["slice", "is_closed"]).sort_by("first").to_pylist()
-        return scanned(key[0].as_py(), (Gap(**row) for row in rows))
+        return _scanned(key[0].as_py(), (Gap(**row) for row in rows), to_arrow_schema(schema))
 
-    dealt = ordered.withColumn("scan", F.explode(F.array_distinct(F.array("slice", "next_slice"))))
-    scans = [workspace.store(dealt.groupBy("scan").applyInArrow(scan_suffixes, schema))]
+    scans = [scanned.select(*schema.names)]
     while last_slice:
         remains = scans[-1].where("NOT is_closed").withColumn("slice", F.expr(f"slice div {_SLICES_PER_SCAN}"))
         scans.append(workspace.store(remains.groupBy("slice").applyInArrow(scan_remains, schema)))
         last_slice //= _SLICES_PER_SCAN
-    return reduce(DataFrame.union, scans).where("is_closed").select("repeat_id", "length", "first", "end")
+    return reduce(DataFrame.union, scans).where("is_closed")
+
+
+def _members(suffixes: DataFrame, intervals: DataFrame, workspace: Workspace) -> DataFrame:
+    """The suffixes that lie in one of some disjoint intervals."""
+    blocks = f"explode(sequence(first div {_RANKS_PER_BLOCK}, (end - 1) div {_RANKS_PER_BLOCK})) AS block"
+    is_inside = F.expr(f"rank div {_RANKS_PER_BLOCK} = block AND rank >= first AND rank < end")
+    return suffixes.join(workspace.store(intervals.selectExpr("first", "end", blocks)), is_inside, "left_semi")
 
 
 @dataclass
@@ -170,7 +277,7 @@ class Gap:
     end: int
     length: int = 0
     marks: int = 0
-    repeat_id: str | None = None
+    repeat_id: bytes | None = None
 
 
 def scan_gaps(gaps: Iterable[Gap]) -> tuple[list[Gap], list[Gap]]:
@@ -191,23 +298,32 @@ def scan_gaps(gaps: Iterable[Gap]) -> tuple[list[Gap], list[Gap]]:
     return closed, stack
 
 
-def _gaps(rows: list[dict], number: int, shortest: int) -> Iterator[Gap]:
-    """The gap before each suffix of a slice. Every slice but the first is given the suffix before its own."""
-    if not number:
-        yield Gap(rows[0]["rank"], rows[0]["rank"])
-    for previous, row in pairwise(rows):
-        common = _common_prefix(previous["suffix"], row["suffix"])
+def _scanned(number: int, gaps: Iterable[Gap], schema: pa.Schema) -> pa.Table:
+    """The gaps that a slice leaves open, and its intervals that are diverse on the left and span documents."""
+    closed, remaining = scan_gaps(gaps)
+    rows = [{**vars(gap), "slice": number, "is_closed": False} for gap in remaining]
+    rows += [{**vars(gap), "is_closed": True} for gap in closed if gap.marks == _DIVERSE | _SHARED]
+    return pa.Table.from_pylist(rows, schema)
+
+
+def _gaps(rows: list[Suffix], number: int, bounds: list[Suffix], shortest: int) -> Iterator[Gap]:
+    """The gap before each suffix of a slice. The suffix before the slice is one of the ``bounds``."""
+    first = number << _RANK_BITS
+    neighbours = pairwise([bounds[number - 1] if number else (b"", 0, 0, 0, _NO_BYTE), *rows])
+    for rank, ((other, other_id, _, _, other_before), (own, own_id, _, _, before)) in enumerate(neighbours, first):
+        common = _common_prefix(other, own)
         if len(common) < shortest:
-            yield Gap(row["rank"], row["rank"])
+            yield Gap(rank, rank)
             continue
-        is_diverse = row["before"] == _NO_BYTE or row["before"] != previous["before"]
-        marks = _DIVERSE * is_diverse | _SHARED * (row["doc_id"] != previous["doc_id"])
-        yield Gap(row["rank"], row["rank"], len(common), marks, xxhash.xxh3_128_hexdigest(common))
-    if rows[-1]["is_last"]:
-        yield Gap(rows[-1]["rank"] + 1, rows[-1]["rank"] + 1)
+        marks = _DIVERSE * (before == _NO_BYTE or before != other_before) | _SHARED * (own_id != other_id)
+        yield Gap(rank, rank, len(common), marks, xxhash.xxh3_128_digest(common))
+    if number == len(bounds):
+        yield Gap(first + len(rows), first + len(rows))
 
 
 def _common_prefix(one: bytes, other: bytes) -> bytes:
+    """Of two strings in sorted order."""
+    if other.startswith(one):
+        return one
     size = min(len(one), len(other))
-    differing = int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])
-    return one[: size - (differing.bit_length() + 7) // 8]
+    return one[: (np.frombuffer(one, np.uint8, size) != np.frombuffer(other, np.uint8, size)).argmax()]

@@ -22,19 +22,19 @@ Other columns pass through, and an empty table gives an empty result.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import binary_array, bytes_of, mix, offsets_of, owners_of, ranges, starts_run, true_runs
 from creditloom.llm.documents import merge_spans, span_lists, splice, text_version, texts_of, unused_name, with_lists
 from creditloom.llm.fingerprints import Exchange, Sightings, Summary, shared_fingerprints
 from creditloom.llm.grouping import with_group_totals
-from creditloom.llm.suffix_array import repeat_tree
+from creditloom.llm.suffix_array import RepeatTree, repeat_tree
 from creditloom.llm.workspace import Workspace, prepare_python_tasks, store_result
 
 # A sighting's note is the place of its first window, followed by this many bits for the number of windows.
@@ -42,7 +42,9 @@ _COUNT_BITS = 24
 
 _WINDOWS = "doc_id long, block long, first_doc long, first_block long, start long, end long"
 _SPANS = "doc_id long, version long, start int, end int, content binary"
-_OPENINGS = "doc_id long, version long, start int, window long, before int"
+_STARTS = "doc_id long, version long, start int"
+_EXTREMES = {"min_doc_id": F.min, "max_doc_id": F.max, "min_before": F.min, "max_before": F.max}
+_OPENINGS = f"{_STARTS}, content binary, window long, {' long, '.join(_EXTREMES)} long, shard long, part long"
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def with_repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch(),
     The list ``name``, which replaces any column so called, has each run's ``start`` and ``end`` in order.
     """
     with Workspace(docs.sparkSession, "repeats") as workspace:
-        found = reduce(DataFrame.unionByName, (spans for _, spans in _passes(docs, search, workspace)))
+        found = reduce(DataFrame.unionByName, _passes(docs, search, workspace))
         return with_lists(docs, store_result(span_lists(found, name), "repeated-spans"), name)
 
 
@@ -87,37 +89,44 @@ def repeat_starts(docs: DataFrame, search: RepeatSearch, workspace: Workspace) -
     """``doc_id``, ``version`` and ``start`` wherever a maximal repeat begins, and of some other places, maybe twice.
 
     Its first window follows different bytes. A shard of whole homes sees that itself, and the parts of a
-    split home tell each other. The byte before a segment is not known, and counts as different.
+    split home tell each other, in a row per different window. The byte before a segment is not known, and
+    counts as different.
     """
-    shards, _ = next(_passes(docs, search, workspace))
-    windows = workspace.store(shards.groupBy("shard", "part").applyInArrow(_opener(search.min_length), _OPENINGS))
-    extremes = {f"{total.__name__}_{name}": (total, name) for total in (F.min, F.max) for name in ("doc_id", "before")}
-    seen = with_group_totals(windows, ["window"], ["doc_id"], **extremes)
+    shards, key = _shards(_pieces(texts_of(docs), search), search, workspace, is_last=False), ["shard", "part"]
+    found = workspace.store(shards.groupBy(*key).applyInArrow(_opener(search.min_length), _OPENINGS))
+    extremes = {name: total(name).over(Window.partitionBy("window")) for name, total in _EXTREMES.items()}
+    seen = found.where("window IS NOT NULL").withColumns(extremes)
     diverse = seen.where("min_doc_id < max_doc_id AND (min_before < max_before OR max_before > 255)")
-    return diverse.select("doc_id", "version", "start")
+    wanted = workspace.store(diverse.select(*key, "window")).groupBy(*key)
+    stretches = found.where("content IS NOT NULL").drop("window", *_EXTREMES).groupBy(*key)
+    return stretches.cogroup(wanted).applyInArrow(_locator(search.min_length), _STARTS)
 
 
-def _passes(docs: DataFrame, search: RepeatSearch, workspace: Workspace) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The shards of each pass, and the repeated spans that were found in them."""
-    prepare_python_tasks(docs.sparkSession)
+def _passes(docs: DataFrame, search: RepeatSearch, workspace: Workspace) -> Iterator[DataFrame]:
+    """The repeated spans that each pass finds."""
     pieces = _pieces(texts_of(docs), search)
-    for choices, is_last in ((max(1, (search.min_length - 6) // 2), False), (1, True)):
-        windows = pieces.agg(F.sum(F.length("content") - search.min_length + 1)).first()[0] or 0
-        if is_last and not windows:
+    for is_last in (False, True):
+        if is_last and pieces.isEmpty():
             return
-        in_order = pieces.sortWithinPartitions("doc_id", "version", "start")
-        sight = partial(_sight_anchors, search.min_length, choices)
-        anchors = min(windows, 3 * windows // (2 * choices))
-        runs = Summary(_WINDOWS, partial(_join_windows, search.piece_windows))
-        shared = shared_fingerprints(in_order, sight, anchors, workspace, search.exchange, not is_last, runs)
-
-        shards = _cut(pieces, _deal(shared, search, workspace), search)
-        settle = _settler(search.min_length, is_last)
+        shards, settle = _shards(pieces, search, workspace, is_last), _settler(search.min_length, is_last)
         spans = workspace.store(shards.groupBy("shard", "part").applyInArrow(settle, _SPANS))
-        yield shards, spans.where("content IS NULL").drop("content")
+        yield spans.where("content IS NULL").drop("content")
         pieces = spans.where("content IS NOT NULL").drop("end")
 
 
+def _shards(pieces: DataFrame, search: RepeatSearch, workspace: Workspace, is_last: bool) -> DataFrame:
+    """The segments that each ``shard`` and ``part`` gets. In the last pass, every window is its own anchor."""
+    prepare_python_tasks(pieces.sparkSession)
+    choices = 1 if is_last else max(1, (search.min_length - 6) // 2)
+    windows = pieces.agg(F.sum(F.length("content") - search.min_length + 1)).first()[0] or 0
+    in_order = pieces.sortWithinPartitions("doc_id", "version", "start")
+    sight = partial(_sight_anchors, search.min_length, choices)
+    anchors = min(windows, 3 * windows // (2 * choices))
+    runs = Summary(_WINDOWS, partial(_join_windows, search.piece_windows))
+    shared = shared_fingerprints(in_order, sight, anchors, workspace, search.exchange, not is_last, runs)
+    return _cut(pieces, _deal(shared, search, workspace), search)
+
+
 def _pieces(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """Cut texts so that each window lies in one piece, whose ``content`` begins at byte ``start``."""
 
@@ -134,8 +143,7 @@ def _pieces(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 def _sight_anchors(window: int, choices: int, pieces: pa.RecordBatch) -> Sightings:
     """One sighting for each run of windows with equal anchors."""
     content, lengths = bytes_of(pieces["content"])
-    padded = np.concatenate([content, np.zeros(window + 8, np.uint8)])
-    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    words = _words(content, window)
     anchors = _anchor_places(words, len(content), window, choices)
 
     offsets = offsets_of(lengths)
@@ -147,10 +155,7 @@ def _sight_anchors(window: int, choices: int, pieces: pa.RecordBatch) -> Sightin
     inside = bounds[:-1] < window_ends[piece]
     starts, counts, piece = bounds[:-1][inside], np.diff(bounds)[inside], piece[inside]
 
-    size, fingerprints = window - choices + 1, np.zeros(len(starts), np.uint64)
-    for at in range(0, size, 8):
-        fingerprints = mix(fingerprints + _leading_bytes(words[anchors[starts] + at], size - at))
-
+    fingerprints = _fingerprints(words, anchors[starts], window - choices + 1)
     runs = np.flatnonzero(starts_run(fingerprints) | starts_run(piece))
     piece, counts = piece[runs], np.add.reduceat(counts, runs)
     places = pieces["start"].to_numpy()[piece] + starts[runs] - offsets[piece]
@@ -174,6 +179,19 @@ def _anchor_places(words: np.ndarray, count: int, window: int, choices: int) ->
     return np.where(chosen - places < choices, chosen, chosen - choices)
 
 
+def _words(content: np.ndarray, padding: int = 0) -> np.ndarray:
+    """The eight bytes from each place on, as a number."""
+    padded = np.concatenate([content, np.zeros(padding + 8, np.uint8)])
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+
+
+def _fingerprints(words: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    fingerprints = np.zeros(len(places), np.uint64)
+    for at in range(0, size, 8):
+        fingerprints = mix(fingerprints + _leading_bytes(words[places + at], size - at))
+    return fingerprints
+
+
 def _leading_bytes(words: np.ndarray, count: int) -> np.ndarray:
     return words & np.uint64(2 ** (8 * min(count, 8)) - 1)
 
@@ -234,7 +252,11 @@ class _Shard:
         self._segments, self._offsets = segments, offsets_of(lengths + 1)
         self._segment_of = owners_of(lengths + 1)
         self.symbols = np.insert(content.astype(np.int32), offsets_of(lengths)[1:], 256 + np.arange(len(lengths)))
-        self.tree = repeat_tree(self.symbols, min_length)
+        self._min_length = min_length
+
+    @cached_property
+    def tree(self) -> RepeatTree:
+        return repeat_tree(self.symbols, self._min_length)
 
     def column_at(self, name: str, places: np.ndarray) -> np.ndarray:
         return self._segments[name].to_numpy()[self._segment_of[places]]
@@ -277,14 +299,38 @@ def _settler(min_length: int, is_last: bool) -> Callable[[pa.Table], pa.Table]:
 
 def _opener(min_length: int) -> Callable[[pa.Table], pa.Table]:
     def find_openings(segments: pa.Table) -> pa.Table:
-        """A hash of each window that may follow different bytes, with the symbol before it."""
+        """The windows that may follow different bytes: the stretches that have them, and a row for each hash."""
         shard = _Shard(segments, min_length)
-        places, content = shard.tree.suffixes, shard.symbols.astype(np.uint8).tobytes()
-        if segments["part"][0].as_py() >= 0:
-            places = np.flatnonzero(shard.bytes_left(np.arange(len(content))) >= min_length)
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(content[at : at + min_length]) for at in places.tolist()), "u8")
-        columns = {name: shard.column_at(name, places) for name in ("doc_id", "version")}
-        start, before = shard.place_in_text(places), shard.symbols[places - 1]
-        return pa.table({**columns, "start": start, "window": hashes.view(np.int64), "before": before})
+        is_open = shard.bytes_left(np.arange(len(shard.symbols))) >= min_length
+        if segments["part"][0].as_py() < 0:
+            is_open &= np.bincount(shard.tree.suffixes, minlength=len(is_open)) > 0
+        starts, ends = true_runs(is_open)
+        lengths, places = ends - starts + min_length - 1, np.flatnonzero(is_open)
+        stretches = shard.spans(starts, lengths, shard.contents(starts, lengths)).drop_columns("end")
+
+        hashes = _fingerprints(_words(shard.symbols.astype(np.uint8)), places, min_length).view(np.int64)
+        order = np.argsort(hashes)
+        places, firsts = places[order], np.flatnonzero(starts_run(hashes[order]))
+        shown = shard.column_at("doc_id", places), shard.symbols[places - 1].astype(np.int64)
+        extremes = [extreme.reduceat(values, firsts) for values in shown for extreme in (np.minimum, np.maximum)]
+        windows = pa.table([hashes[order[firsts]], *extremes], ["window", *_EXTREMES])
+
+        found = pa.concat_tables([stretches, windows], promote_options="default")
+        for name in ("shard", "part"):
+            found = found.append_column(name, pa.repeat(segments[name][0], len(found)))
+        return found
 
     return find_openings
+
+
+def _locator(min_length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def locate(stretches: pa.Table, wanted: pa.Table) -> pa.Table:
+        """Every place where a shard's stretches have one of the wanted windows."""
+        shard = _Shard(stretches, min_length)
+        places = np.flatnonzero(shard.bytes_left(np.arange(len(shard.symbols))) >= min_length)
+        hashes = _fingerprints(_words(shard.symbols.astype(np.uint8)), places, min_length).view(np.int64)
+        places = places[np.asarray(pc.is_in(hashes, wanted["window"].combine_chunks()))]
+        columns = {name: shard.column_at(name, places) for name in ("doc_id", "version")}
+        return pa.table({**columns, "start": shard.place_in_text(places)})
+
+    return locate

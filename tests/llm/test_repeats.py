@@ -10,6 +10,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from creditloom.llm import repeat_groups as listing
 from creditloom.llm.fingerprints import Exchange
 from creditloom.llm.queries import read_corpus_table, repeated_passages
 from creditloom.llm.repeat_groups import Gap, maximal_repeats, repeat_groups, scan_gaps
@@ -177,6 +178,21 @@ def test_a_repeat_runs_through_many_pieces_and_past_an_older_passage(spark):
     assert found.suffixes.count() < 30
 
 
+def test_the_suffixes_of_near_copies_travel_in_a_fraction_of_their_bytes(spark, monkeypatch):
+    def weighed(runs, *others):
+        sizes.append(runs.selectExpr("sum(length(run))").first()[0])
+        return scan(runs, *others)
+
+    rng, sizes, scan = random.Random(33), [], listing._scan_slices
+    popular = prose(rng, 120)
+    rows = [(doc_id, edited(rng, popular, 1)) for doc_id in range(200)]
+    monkeypatch.setattr(listing, "_scan_slices", weighed)
+    monkeypatch.setattr(listing, "_SLICES_PER_SCAN", 4)
+    found = repeat_groups(documents(spark, rows), RepeatSearch(shard_bytes=8000))
+    assert sorted(rows_of(found.occurrences().drop("version"))) == _plain_repeats(rows)
+    assert sum(sizes) < 40 * found.suffixes.count()
+
+
 def test_the_stored_documents_repeated_passages(spark, data_dir):
     folder = data_dir("sf0.001")
     expected = _plain_repeats(rows_of(read_corpus_table(spark, folder, "documents").select("doc_id", "text")))
