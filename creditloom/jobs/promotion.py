@@ -44,11 +44,13 @@ def challenge(
     as_of: date,
     setting: Setting = BoostedTrees(),
     z: float = DEFAULT_Z,
+    stored_matrix: DataFrame | None = None,
 ) -> Challenge:
     """Fit a challenger on stored and new examples, and promote it if its ROC AUC leads by ``z`` standard errors.
 
     New examples are the delivery's labelled applications from applicants without a stored one. A holdout
-    of them, which neither model has seen, decides. The challenger gets the champion's features.
+    of them, which neither model has seen, decides. The challenger gets the champion's features. Give the
+    ``training_matrix`` of the stored records with those features as ``stored_matrix`` if it is at hand.
 
     One new version under ``output_path`` gets the winner as its model, so ``RiskModel.load(output_path)`` is
     always the one current model. Beside it go the ``challenger``, the ``scores``, ``decision.json`` and the
@@ -61,7 +63,9 @@ def challenge(
     def examples(records: Records) -> DataFrame:
         return training_matrix(records, as_of, champion.feature_set, champion.features)
 
-    old, delivered = run_concurrently(spark, lambda: examples(stored), lambda: examples(intake.records))
+    old, delivered = run_concurrently(
+        spark, lambda: examples(stored) if stored_matrix is None else stored_matrix, lambda: examples(intake.records)
+    )
     new = scratch_table(delivered.join(stored.applications.select("uid").distinct(), "uid", "left_anti"), "examples")
     challenger = replace(champion, classifier=fit_matrix(setting, old.unionByName(new.where("NOT is_holdout"))))
 
