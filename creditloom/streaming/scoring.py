@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.ml.risk_model import RiskModel
+from creditloom.operators.encoding import feature_array, unpack_features
 from creditloom.operators.features import applicant_history, attach_history
 from creditloom.schemas import APPLICATION_KEY, SCORE_COLUMNS, SCORES
 from creditloom.sources.scratch import scratch_table
@@ -27,14 +28,18 @@ def score_applications(
     """Append one prediction per applicant and product, the same that batch scoring would give.
 
     The bureau records are summarised once when the stream starts. Until it ends, the summary is cached
-    in the join's own layout, so that each batch shuffles only its own rows.
+    in the join's own layout, so that each batch shuffles only its own rows. It holds just the model's inputs,
+    in one array that sorts and joins copy as a block.
     """
     model = RiskModel.load(applications.sparkSession, model_path)
-    stored = scratch_table(applicant_history(accounts, enquiries, as_of, model.feature_set), "history")
+    summary = applicant_history(accounts, enquiries, as_of, model.feature_set)
+    inputs = feature_array(summary, model.bureau_features, fill=None).alias("_inputs")
+    stored = scratch_table(summary.select("uid", inputs), "history")
     history = stored.repartition("uid").sortWithinPartitions("uid").persist()
     try:
         new_applications = first_sightings(applications.select(*APPLICATION_KEY))
-        scores = model.score(attach_history(new_applications, history, model.feature_set))
+        found = attach_history(new_applications, history, model.feature_set)
+        scores = model.score(unpack_features(found, "_inputs", model.bureau_features))
         stream = append_to_folder(scores.select(*SCORE_COLUMNS), output_path, every)
     except BaseException:
         history.unpersist()
