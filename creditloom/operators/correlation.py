@@ -3,24 +3,34 @@
 MLlib's version sorts every cell and gathers equal values in one task, and most feature values here are
 0. So each different value is ranked once instead. The rows are cut into blocks of bounded size, each
 block is handed the ranks of just the values that it has, and the blocks' products are added up.
+
+A block's values travel as sorted runs, to a task per feature and range of values. The sample that places those
+ranges has no bearing on the result. The task functions are closures, so that executors need not have this
+package installed.
 """
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.amounts import comparable
 from creditloom.operators.encoding import name_at
-from creditloom.operators.ordered import running_totals
 from creditloom.sources.scratch import scratch_table
 from creditloom.validation import require_columns
 
 BLOCK_ROWS = 20_000
 
+# A task ranks as many values of a feature as so many blocks have. A run gives so many to the sample for the bounds.
+_BLOCKS_PER_RANGE = 100
+_SAMPLED_PER_RUN = 8
+
 
 def correlated_features(
     matrix: DataFrame, names: Sequence[str], threshold: float = 0.9, block_rows: int = BLOCK_ROWS
@@ -30,15 +40,14 @@ def correlated_features(
     Values are compared at six decimals, and ties share their mean rank. Constant features are in no pair.
     """
     require_columns(matrix, ["features"])
-    identity = F.xxhash64(*matrix.drop("features").columns).alias("identity")
-    rows = scratch_table(matrix.select(identity, F.transform("features", comparable).alias("features")), "ranking")
-    blocks = max(math.ceil(rows.count() / block_rows), 1)
-    rows = rows.select(F.pmod("identity", F.lit(blocks)).alias("block"), "features")
+    blocks = scratch_table(_coded_blocks(matrix, block_rows), "ranking")
+    ranks = scratch_table(_ranks_in_ranges(blocks, _range_bounds(blocks, len(names))), "ranks")
 
     products = (
-        rows.groupBy("block")
-        .cogroup(_centred_ranks(rows).groupBy("block"))
-        .applyInArrow(_block_products(len(names)), "a long, b long, product double")
+        blocks.select("block", "position", "codes")
+        .groupBy("block")
+        .cogroup(ranks.groupBy("block"))
+        .applyInArrow(_block_products(_range_shifts(ranks), block_rows), "a long, b long, product double")
         .groupBy("a", "b")
         .agg(F.sum("product").alias("product"))
     )
@@ -50,32 +59,105 @@ def correlated_features(
     )
 
 
-def _centred_ranks(rows: DataFrame) -> DataFrame:
-    """For each value that a block has: its mean rank among all rows, less the mean of all ranks."""
-    cells = rows.selectExpr("block AS owner", "posexplode(features) AS (position, value)")
-    in_blocks = scratch_table(cells.groupBy("position", "value", "owner").count(), "block-values")
-    counts = in_blocks.groupBy("position", "value").agg(F.sum("count").alias("rows"))
-    ranks = running_totals(counts, ["value"], ["rows"], by=["position"]).selectExpr(
-        "position", "value", "rows_before + (rows - rows_total) / 2 AS rank"
-    )
-    return in_blocks.join(ranks, ["position", "value"]).selectExpr("owner AS block", "position", "value", "rank")
-
-
-def _block_products(width: int):
-    """The task function, as a closure so that executors need not have this package installed."""
-
-    def products(rows: pa.Table, ranks: pa.Table) -> pa.Table:
-        values = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        ranks = ranks.sort_by([("position", "ascending"), ("value", "ascending")])
-        known, rank = ranks["value"].to_numpy(), ranks["rank"].to_numpy()
-        starts = np.searchsorted(ranks["position"].to_numpy(), np.arange(width + 1))
-        ranked = np.stack(
-            [
-                rank[start + np.searchsorted(known[start:end], column)]
-                for column, start, end in zip(values.T, starts, starts[1:])
-            ]
-        )
-        a, b = np.triu_indices(width)
+def _coded_blocks(matrix: DataFrame, block_rows: int) -> DataFrame:
+    """Per block and feature: the sorted ``run`` of its values, their ``counts``, and the rows' ``codes`` in the run."""
+
+    def rounded(values: np.ndarray) -> np.ndarray:
+        """The same as ``comparable`` gives."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            millionths = values * 1e6
+            is_clear = np.abs(millionths - np.rint(millionths)) < 0.5 - np.abs(millionths) * 2.0**-50
+        result, exact = np.rint(millionths) / 1e6, Context(400, ROUND_HALF_UP)
+        for at in np.flatnonzero(~is_clear & np.isfinite(values)):
+            result[at] = float(exact.quantize(Decimal(str(values[at])), Decimal("1e-6")))
+        return result + 0.0
+
+    def coded(block: int, position: int, column: np.ndarray) -> dict:
+        run, codes, counts = np.unique(rounded(column), return_inverse=True, return_counts=True)
+        return {
+            "block": block,
+            "position": position,
+            "sample": np.random.default_rng(block).choice(run, _SAMPLED_PER_RUN),
+            "run": run.tobytes(),
+            "counts": counts.astype(np.int32).tobytes(),
+            "codes": codes.astype(np.min_scalar_type(block_rows)).tobytes(),
+        }
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []
+        for batch in batches:
+            rest = pa.concat_batches([rest, batch]) if len(rest) else batch
+            while len(rest) >= block_rows:
+                yield rest[:block_rows]
+                rest = rest[block_rows:]
+        if len(rest):
+            yield rest
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in enumerate(in_blocks(batches), TaskContext.get().partitionId() << 32):
+            columns = np.ascontiguousarray(np.asarray(rows["features"].flatten()).reshape(len(rows), -1).T, float)
+            yield pa.RecordBatch.from_pylist([coded(block, *column) for column in enumerate(columns)])
+
+    schema = "block long, position long, sample array<double>, run binary, counts binary, codes binary"
+    return matrix.select("features").mapInArrow(encode, schema)
+
+
+def _range_bounds(blocks: DataFrame, width: int) -> dict[int, list[float]]:
+    """Per feature, the values that cut its runs into ranges of about the same size."""
+    ranges = math.ceil(blocks.count() / max(width, 1) / _BLOCKS_PER_RANGE)
+    if ranges <= 1:
+        return {}
+    sample = blocks.selectExpr("position", "explode(sample) AS value")
+    bounds = F.percentile_approx("value", [number / ranges for number in range(1, ranges)])
+    return dict(sample.groupBy("position").agg(bounds).collect())  # one row per feature
+
+
+def _ranks_in_ranges(blocks: DataFrame, bounds: dict[int, list[float]]) -> DataFrame:
+    """For each ``part`` of a run: its values' mean ``ranks`` among the ``rows`` of that range, less a half."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            parts = []
+            for row in batch.to_pylist():
+                run, counts = np.frombuffer(row["run"]), np.frombuffer(row["counts"], np.int32)
+                ends = pairwise([0, *np.searchsorted(run, bounds.get(row["position"], [])), len(run)])
+                parts += [
+                    row | {"run": run[start:end].tobytes(), "counts": counts[start:end].tobytes(), "part": part}
+                    for part, (start, end) in enumerate(ends)
+                    if start < end
+                ]
+            yield pa.RecordBatch.from_pylist(parts)
+
+    def rank(parts: pa.Table) -> pa.Table:
+        runs = list(map(np.frombuffer, parts["run"].to_pylist()))
+        _, places = np.unique(np.concatenate(runs), return_inverse=True)
+        counts = np.bincount(places, np.frombuffer(b"".join(parts["counts"].to_pylist()), np.int32))
+        ranks = np.split((np.cumsum(counts) - counts / 2)[places], np.cumsum(list(map(len, runs)))[:-1])
+        found = {"ranks": [some.tobytes() for some in ranks], "rows": np.full(len(runs), int(counts.sum()))}
+        return pa.table({name: parts[name] for name in ("block", "position", "part")} | found)
+
+    runs = blocks.select("block", "position", "run", "counts")
+    parts = runs.mapInArrow(cut, f"{runs.schema.toDDL()}, part long").groupBy("position", "part")
+    return parts.applyInArrow(rank, "block long, position long, part long, ranks binary, rows long")
+
+
+def _range_shifts(ranks: DataFrame) -> dict[tuple[int, int], float]:
+    """What turns the ranks within a feature's range into those among all rows, less the mean of all ranks."""
+    before, totals = {}, Counter()
+    for position, part, rows in sorted(ranks.select("position", "part", "rows").distinct().collect()):  # one per range
+        before[position, part] = totals[position]
+        totals[position] += rows
+    return {(position, part): rows - totals[position] / 2 for (position, part), rows in before.items()}
+
+
+def _block_products(shifts: dict[tuple[int, int], float], block_rows: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def products(columns: pa.Table, parts: pa.Table) -> pa.Table:
+        ranks = [[] for _ in range(len(columns))]
+        for row in parts.sort_by("part").to_pylist():
+            ranks[row["position"]].append(np.frombuffer(row["ranks"]) + shifts[row["position"], row["part"]])
+        codes, kind = columns.sort_by("position")["codes"].to_pylist(), np.min_scalar_type(block_rows)
+        ranked = np.stack([np.concatenate(some)[np.frombuffer(packed, kind)] for some, packed in zip(ranks, codes)])
+        a, b = np.triu_indices(len(ranked))
         return pa.table({"a": a, "b": b, "product": (ranked @ ranked.T)[a, b]})
 
     return products
