@@ -4,6 +4,11 @@ The population stability index (stored against delivered rows) and the informati
 against defaults) are the same sum over bins: ``(b - a) * ln(b / a)``, for the groups' shares a and b.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +20,11 @@ NULL_BIN = -1
 # Shares are raised to this, so that an empty bin does not make the sum infinite.
 _SMALLEST_SHARE = 0.0001
 
+_BATCHES_PER_COUNT = 4
+
 
-def compare_in_bins(cells: DataFrame, bins: int = 10) -> DataFrame:
-    """One row per feature ``position`` and occupied ``bin``, from cells with ``value`` and ``is_base``.
+def compare_in_bins(rows: DataFrame, bins: int = 10) -> DataFrame:
+    """One row per feature ``position`` and occupied ``bin``, from rows with the array ``features`` and ``is_base``.
 
     The bins are cut at the exact quantiles of the base group, with values compared at six decimals.
     Nulls go to ``NULL_BIN``. A row has the bin's ``lowest`` and ``highest`` value, each group's rows and
@@ -25,8 +32,9 @@ def compare_in_bins(cells: DataFrame, bins: int = 10) -> DataFrame:
     empty group makes its share and the last two null.
     """
     counts = (
-        cells.groupBy("position", comparable(F.col("value")).alias("value"))
-        .agg(F.expr("count_if(is_base) AS base"), F.expr("count_if(NOT is_base) AS other"))
+        partial_counts(rows)
+        .groupBy("position", comparable(F.col("value")).alias("value"))
+        .agg(F.expr("sum(base) AS base"), F.expr("sum(other) AS other"))
         .withColumn("known", F.expr("IF(value IS NULL, 0, base)"))
     )
     ranked = running_totals(counts, ["value"], ["known", "base", "other"], by=["position"])
@@ -42,3 +50,25 @@ def compare_in_bins(cells: DataFrame, bins: int = 10) -> DataFrame:
     )
     base, other = (F.expr(f"IF({g}_share < {_SMALLEST_SHARE}, {_SMALLEST_SHARE}, {g}_share)") for g in groups)
     return binned.withColumns({"log_ratio": F.log(other / base), "divergence": (other - base) * F.log(other / base)})
+
+
+def partial_counts(rows: DataFrame) -> DataFrame:
+    """How many ``base`` and ``other`` rows have a ``value`` at a ``position``, among a few batches at a time.
+
+    Most features have few different values, so this gives far fewer rows than there are cells.
+    """
+
+    # A closure, so that executors need not have this package installed.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in map(pa.concat_batches, batched(filter(len, batches), _BATCHES_PER_COUNT)):
+            cells, is_base = some["features"].flatten(), np.asarray(some["is_base"])
+            columns = (np.asarray(part).reshape(len(some), -1).T for part in (cells, cells.is_valid()))
+            for position, (column, is_known) in enumerate(zip(*columns)):
+                values, total = np.unique(column[is_known], return_counts=True)
+                base = np.diff(np.searchsorted(np.sort(column[is_known & is_base]), values, "right"), prepend=0)
+                base, total = np.append(base, is_base.sum() - base.sum()), np.append(total, len(some) - total.sum())
+                value = pa.concat_arrays([pa.array(values), pa.nulls(1, pa.float64())])
+                counts = {"position": np.full(len(value), position, np.int32), "value": value, "base": base}
+                yield pa.record_batch({**counts, "other": total - base}).filter(total > 0)
+
+    return rows.select("is_base", "features").mapInArrow(count, "position int, value double, base long, other long")

@@ -60,11 +60,10 @@ def feature_drift(stored: DataFrame, delivered: DataFrame, names: Sequence[str],
     bin of their own. An empty table makes its share and the index null.
     """
 
-    def cells(table: DataFrame, is_stored: bool) -> DataFrame:
-        values = F.posexplode(feature_array(table, names, fill=None)).alias("position", "value")
-        return table.select(F.lit(is_stored).alias("is_base"), values)
+    def side(table: DataFrame, is_stored: bool) -> DataFrame:
+        return table.select(F.lit(is_stored).alias("is_base"), feature_array(table, names, fill=None).alias("features"))
 
-    binned = compare_in_bins(cells(stored, True).unionByName(cells(delivered, False)), bins)
+    binned = compare_in_bins(side(stored, True).unionByName(side(delivered, False)), bins)
     drift = binned.groupBy("position").agg(
         F.expr("sum(divergence) AS psi"),
         F.expr(f"sum(base_share * int(bin = {NULL_BIN})) AS stored_null_share"),
